@@ -9,10 +9,11 @@ from docklake.analytics import basis
 from docklake.analytics.basis import BIKES, DOCKS, MAX_SILENCE, READING_TIMELINE
 from docklake.feeds import STAMP
 from docklake.functions import clock
-from docklake.functions.aggregates import greatest_pair
+from docklake.functions.aggregates import greatest_pair, pack, unpack
 from docklake.functions.clock import LOCAL_ZONE, MICROS_PER_SECOND, SLOT
 from docklake.operators import quantiles
 from docklake.operators.sequences import Timeline, runs, with_next
+from docklake.operators.slots import per_slot
 
 
 def ten_minute_grid(status: DataFrame, max_age_slots: int = 6) -> DataFrame:
@@ -22,22 +23,14 @@ def ten_minute_grid(status: DataFrame, max_age_slots: int = 6) -> DataFrame:
     null after that; ``age_slots`` says how old the value is.
     """
     micros_into_slot = F.pmod(F.unix_micros(STAMP), F.lit(SLOT * MICROS_PER_SECOND))
-    _, latest_bikes = greatest_pair(micros_into_slot, F.col(BIKES))
-    observed = (
-        status.where(F.col(BIKES) >= 0)
-        .groupBy("station_id", clock.period(STAMP, SLOT).alias("slot"))
-        .agg(latest_bikes.cast("int").alias("bikes"))
-    )
-    next_slot = F.lead("slot").over(Window.partitionBy("station_id").orderBy("slot"))
-    return (
-        observed.withColumn("empty_slots", F.coalesce(next_slot - F.col("slot") - 1, F.lit(0)).cast("int"))
-        .withColumn("age_slots", F.explode(F.sequence(F.lit(0), "empty_slots")))
-        .select(
-            "station_id",
-            clock.period_start(F.col("slot") + F.col("age_slots"), SLOT).alias("slot_start"),
-            F.when(F.col("age_slots") <= max_age_slots, F.col("bikes")).alias("bikes"),
-            "age_slots",
-        )
+    observed = per_slot(status.where(F.col(BIKES) >= 0), "station_id", pack(micros_into_slot, F.col(BIKES)))
+    _, latest_bikes = unpack(F.col("value"))
+    ages = F.sequence(F.lit(0), F.coalesce(F.col("empty_slots").cast("int"), F.lit(0)))
+    return observed.withColumn("age_slots", F.explode(ages)).select(
+        "station_id",
+        clock.period_start(F.col("slot") + F.col("age_slots"), SLOT).alias("slot_start"),
+        F.when(F.col("age_slots") <= max_age_slots, latest_bikes.cast("int")).alias("bikes"),
+        "age_slots",
     )
 
 
@@ -97,6 +90,17 @@ def anomalies(status: DataFrame, zone: str = LOCAL_ZONE, min_peers: int = 20, sp
     return readings.join(unusual, [*peers, "bikes"]).select("station_id", STAMP, "bikes", "usual_bikes", "spread")
 
 
+def near_zeros(status: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The status rows that can bear on a run of zeros: those in the half hour of a zero, or in the next.
+
+    That is a small part of the table, and the only part that has to be put in order.
+    """
+    half_hour = clock.period(STAMP, MAX_SILENCE)
+    zeros = status.where(F.array_contains(F.array(*counts), 0))
+    relevant = zeros.select("station_id", F.explode(F.array(half_hour, half_hour + 1)).alias("half_hour")).distinct()
+    return status.withColumn("half_hour", half_hour).join(relevant, relevant.columns, "left_semi").drop("half_hour")
+
+
 def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Maximal runs of zero readings that follow each other closely, with the close reading that ended each."""
 
@@ -120,7 +124,8 @@ def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 def outage_episodes(status: DataFrame) -> DataFrame:
     """Each stretch in which a station had no bikes (kind 'empty') or no free docks (kind 'full')."""
-    counts = status.groupBy("station_id", STAMP).agg(F.max(BIKES).alias("empty"), F.max(DOCKS).alias("full"))
+    relevant = near_zeros(status, [BIKES, DOCKS])
+    counts = relevant.groupBy("station_id", STAMP).agg(F.max(BIKES).alias("empty"), F.max(DOCKS).alias("full"))
     readings = counts.unpivot(["station_id", STAMP], ["empty", "full"], "kind", "available")
     return zero_episodes(readings.where(F.col("available") >= 0), ["station_id", "kind"], "available")
 

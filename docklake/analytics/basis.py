@@ -5,14 +5,15 @@ most one row per station and ten minutes, which makes a window per station safe
 Readings have no such bound and go through `docklake.operators.sequences`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP
-from docklake.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, SLOT, epoch_near, micros_between, truncate
+from docklake.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, epoch_near, micros_between
 from docklake.functions.geo import is_located
 from docklake.operators.rows import newest_row
 from docklake.operators.sequences import Timeline
+from docklake.operators.slots import per_slot
 
 BIKES = "num_bikes_available"
 DOCKS = "num_docks_available"
@@ -34,26 +35,19 @@ def readings(status: DataFrame) -> DataFrame:
 
 
 def levels(status: DataFrame) -> DataFrame:
-    """``bikes``: a station's largest non-negative bike count in the ten minutes from ``slot_start``."""
-    slot_start = truncate(STAMP, SLOT).alias("slot_start")
-    return status.where(F.col(BIKES) >= 0).groupBy("station_id", slot_start).agg(F.max(BIKES).alias("bikes"))
+    """``bikes``: a station's largest non-negative bike count in a ten-minute slot.
 
-
-def by_slot() -> Window:
-    """A station's levels in time order."""
-    return Window.partitionBy("station_id").orderBy("slot_start")
-
-
-def level_change() -> Column:
-    """Over `levels`: the level minus that of the slot just before; null if that slot has none."""
-    adjacent = F.unix_seconds("slot_start") - F.unix_seconds(F.lag("slot_start").over(by_slot())) == SLOT
-    return F.when(adjacent, F.col("bikes") - F.lag("bikes").over(by_slot()))
+    ``change`` is that level minus the level of the slot just before, and null if that slot has none. The columns
+    ``slot``, ``slot_start`` and ``empty_slots`` are those of `per_slot`.
+    """
+    return per_slot(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES)).selectExpr(
+        "station_id", "slot", "slot_start", "empty_slots", "value AS bikes", "value - value_before AS change"
+    )
 
 
 def changes(status: DataFrame) -> DataFrame:
-    """``change``: the `level_change` of every station and slot that has one, zeros included."""
-    changed = levels(status).select("station_id", "slot_start", level_change().alias("change"))
-    return changed.where(F.col("change").isNotNull())
+    """The `levels` that have a change, zero included. Nothing is inferred across missing slots."""
+    return levels(status).where(F.col("change").isNotNull())
 
 
 def station_regions(stations: DataFrame) -> DataFrame:

@@ -7,27 +7,16 @@ from docklake.analytics import basis
 from docklake.analytics.basis import BIKES
 from docklake.feeds import STAMP
 from docklake.operators.skew import lookup_join
-from docklake.operators.temporal import asof_join, rows_per_day
-
-
-def _load_per_region(load_per_station: DataFrame, memberships: DataFrame) -> DataFrame:
-    """`rows_per_day` of status rows once they carry a region, worked out without joining the rows themselves."""
-    return (
-        load_per_station.join(memberships, "station_id", "left")
-        .groupBy("region_id", "day")
-        .agg(F.sum("rows").alias("rows"))
-    )
+from docklake.operators.temporal import asof_join, rows_per_day, snapshot_join
 
 
 def with_station_details(status: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
     """Every status row with the station's name, capacity and region, and that region's name, as listed at the time."""
     facts = status.select("station_id", STAMP, BIKES)
-    load = rows_per_day(facts, "station_id")
-    placed = asof_join(facts, stations, "station_id", ["capacity", "name", "region_id"], load).select(
+    placed = snapshot_join(facts, stations, "station_id", ["capacity", "name", "region_id"]).select(
         *facts.columns, F.col("match.name").alias("station_name"), "match.capacity", "match.region_id"
     )
-    regions_ever = stations.select("station_id", "region_id").distinct()
-    named = asof_join(placed, regions, "region_id", ["name"], _load_per_region(load, regions_ever))
+    named = snapshot_join(placed, regions, "region_id", ["name"])
     return named.select(*placed.columns, F.col("match.name").alias("region_name"))
 
 
@@ -36,7 +25,7 @@ def with_weather(status: DataFrame, stations: DataFrame, weather: DataFrame) ->
     facts, regions = status.select("station_id", STAMP, BIKES), basis.station_regions(stations)
     placed = lookup_join(facts, regions, ["station_id"], "left")
     conditions = ["temp", "rain_1h", "weather_main"]
-    load = _load_per_region(rows_per_day(facts, "station_id"), regions)
+    load = rows_per_day(facts, "station_id").join(regions, "station_id", "left").drop("station_id")
     recent = F.when(basis.follows_closely(F.col("match")[STAMP], F.col(STAMP)), F.col("match"))
     return asof_join(placed, weather, "region_id", conditions, load).select(
         *placed.columns, recent[STAMP].alias("weather_at"), *(recent[name].alias(name) for name in conditions)

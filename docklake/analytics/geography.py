@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from docklake.analytics import basis
 from docklake.analytics.basis import BIKES
-from docklake.feeds import STAMP
 from docklake.functions import clock
-from docklake.functions.clock import LOCAL_ZONE, SLOT
+from docklake.functions.clock import LOCAL_ZONE
 from docklake.functions.geo import on_earth
 from docklake.operators.components import connected_components
 from docklake.operators.skew import lookup_join
+from docklake.operators.slots import slot_stretches
 from docklake.operators.spatial import OTHER_PLACE, PLACE, pairs_within, with_nearest
 from docklake.scratch import materialize
 
@@ -93,7 +93,7 @@ def neighbour_correlation(
     pairs = pairs_within(_positions(stations), walk_m).select(
         F.col("station_id").alias("station_a"), F.col("other_station_id").alias("station_b"), "distance_m"
     )
-    stretches = _level_stretches(status)
+    stretches = slot_stretches(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES))
     spreads = F.sqrt(F.var_pop("a") * F.var_pop("b"))
     return (
         pairs.where(F.col("station_a") < F.col("station_b"))
@@ -107,13 +107,6 @@ def neighbour_correlation(
     )
 
 
-def _level_stretches(status: DataFrame, slots: int = 24) -> DataFrame:
-    """`basis.levels` as one array per station and stretch of slots, so that joins move few rows and ids."""
-    numbered = status.where(F.col(BIKES) >= 0).withColumn("slot", F.pmod(clock.period(STAMP, SLOT), F.lit(slots)))
-    levels = ", ".join(f"max(if(slot = {slot}, {BIKES}, null))" for slot in range(slots))
-    return numbered.groupBy("station_id", clock.period(STAMP, slots * SLOT)).agg(F.expr(f"array({levels})"))
-
-
 def availability_heatmap(
     status: DataFrame, stations: DataFrame, cells_per_degree: int = 128, zone: str = LOCAL_ZONE
 ) -> DataFrame:

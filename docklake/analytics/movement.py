@@ -38,7 +38,6 @@ def rebalancing_events(status: DataFrame, min_bikes: int = 10) -> DataFrame:
     is_jump = F.abs("change") >= min_bikes
     return (
         basis.levels(status)
-        .withColumn("change", basis.level_change())
         .where(is_jump | (F.col("bikes") == 0))
         .withColumn("next_empty_at", F.min(empty_at).over(later_slots))
         .where(is_jump)

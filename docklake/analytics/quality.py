@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.analytics import basis
@@ -13,7 +13,8 @@ from docklake.feeds import STAMP
 from docklake.functions import clock
 from docklake.functions.clock import HOUR, SLOT
 from docklake.operators.rows import newest_row, union_all
-from docklake.operators.temporal import asof_join
+from docklake.operators.slots import per_slot
+from docklake.operators.temporal import snapshot_join
 
 SERVICE_FLAGS = ("is_installed", "is_renting", "is_returning")
 DOCK_COUNTS = (BIKES, "num_bikes_disabled", DOCKS, "num_docks_disabled")
@@ -145,27 +146,22 @@ def station_freshness(status: DataFrame, stale_after: int = HOUR) -> DataFrame:
 
 def coverage_gaps(status: DataFrame) -> DataFrame:
     """The runs of ten-minute slots in which a station has no row at all, between its first and its last."""
-    covered = status.select("station_id", clock.period(STAMP, SLOT).alias("slot")).distinct()
-    next_slot = F.lead("slot").over(Window.partitionBy("station_id").orderBy("slot"))
-    return (
-        covered.withColumn("next_slot", next_slot)
-        .select(
-            "station_id",
-            clock.period_start(F.col("slot") + 1, SLOT).alias("gap_start"),
-            clock.period_start("next_slot", SLOT).alias("gap_end"),
-            (F.col("next_slot") - F.col("slot") - 1).alias("missed_slots"),
-        )
-        .where(F.col("missed_slots") > 0)
+    before_gaps = per_slot(status, "station_id", F.lit(True)).where(F.col("empty_slots") > 0)
+    return before_gaps.select(
+        "station_id",
+        clock.period_start(F.col("slot") + 1, SLOT).alias("gap_start"),
+        clock.period_start(F.col("slot") + 1 + F.col("empty_slots"), SLOT).alias("gap_end"),
+        F.col("empty_slots").alias("missed_slots"),
     )
 
 
 def capacity_mismatch(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: how its reported bikes and docks add up against the capacity listed at the time."""
-    complete = status.where(~_any(F.col(name) < 0 for name in DOCK_COUNTS))
-    docks = sum(F.col(name).cast("bigint") for name in DOCK_COUNTS)
+    plausible = status.where(~_any(F.col(name) < 0 for name in DOCK_COUNTS))
+    totals = plausible.select("station_id", STAMP, sum(F.col(n).cast("bigint") for n in DOCK_COUNTS).alias("docks"))
     difference = F.col("docks") - F.col("match.capacity")
     return (
-        asof_join(complete.select("station_id", STAMP, docks.alias("docks")), stations, "station_id", ["capacity"])
+        snapshot_join(totals, stations, "station_id", ["capacity"])
         .where(difference.isNotNull())
         .groupBy("station_id")
         .agg(

@@ -105,14 +105,11 @@ def bikes_in_use(status: DataFrame, stations: DataFrame, max_age_slots: int = 6,
 
     A station that misses polls keeps its last level for ``max_age_slots`` slots, so that a gap is not read as rides.
     """
-    slot = clock.period("slot_start", SLOT)
-    slots_until_next = F.lead(slot).over(basis.by_slot()) - slot
     fleet = (
         basis.levels(status)
-        .withColumn("extra_slots", F.least(slots_until_next - 1, F.lit(max_age_slots)))
         .join(basis.station_regions(stations), "station_id")
-        .withColumn("age", F.explode(F.sequence(F.lit(0), "extra_slots")))
-        .groupBy("region_id", clock.period_start(slot + F.col("age"), SLOT).alias("slot_start"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.least("empty_slots", F.lit(max_age_slots)))))
+        .groupBy("region_id", clock.period_start(F.col("slot") + F.col("age"), SLOT).alias("slot_start"))
         .agg(F.count("*").alias("stations"), F.sum("bikes").alias("docked_bikes"), F.min("age").alias("least_age"))
         .where(F.col("least_age") == 0)
         .drop("least_age")

@@ -11,10 +11,15 @@ def share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
-def greatest_pair(major: Column, minor: Column) -> tuple[Column, Column]:
-    """Both parts of a group's greatest pair, for ``0 <= major < 2**31`` and ``0 <= minor < 2**32``.
+def pack(major: Column, minor: Column) -> Column:
+    """One number that sorts like the pair, for ``0 <= major < 2**31`` and ``0 <= minor < 2**32``."""
+    return F.shiftleft(major.cast("bigint"), _LOW_BITS) + minor
+
+
+def unpack(packed: Column) -> tuple[Column, Column]:
+    return F.shiftright(packed, _LOW_BITS), packed.bitwiseAND(2**_LOW_BITS - 1)
 
-    ``max(struct(...))`` makes Spark sort its input. Packed into one number, the pair is aggregated in a hash table.
-    """
-    best = F.max(F.shiftleft(major.cast("bigint"), _LOW_BITS) + minor)
-    return F.shiftright(best, _LOW_BITS), best.bitwiseAND(2**_LOW_BITS - 1)
+
+def greatest_pair(major: Column, minor: Column) -> tuple[Column, Column]:
+    """Both parts of a group's greatest pair. ``max(struct(...))`` would sort the input; this uses a hash table."""
+    return unpack(F.max(pack(major, minor)))

@@ -6,6 +6,7 @@ as a variant, to find out exactly what is wrong with it.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,36 +25,36 @@ def decode(polls: DataFrame, feed: Feed) -> DataFrame:
     * ``document``: its typed, still nested content; null if it is rejected.
     """
     json.let_last_key_win(polls.sparkSession)
+    decoded = polls
+    for step in _steps(feed):
+        decoded = decoded.select("*", *step)
+    return decoded.select(*polls.columns, "reason", "missing_paths", "document")
+
+
+@cache
+def _steps(feed: Feed) -> tuple[list[Column], ...]:
+    """The columns to add, in groups that each build on those before. Made once, as streams decode every batch."""
     body, typed, raw, document = F.col("body"), F.col("_typed"), F.col("_raw"), F.col("_document")
-    answered = guards.delivery_failure().isNull()
-    in_doubt = answered & ~_plainly_complete(typed, body, feed)
+    failure = guards.delivery_failure()
+    in_doubt = failure.isNull() & ~_plainly_complete(typed, body, feed)
     # A repeated key whose earlier value misfits fails the typed parse although the document is sound.
     recovered = json.variant_at(raw, (), f"struct<{feed.document_schema.toDDL()}>")
+    missing = F.when(raw.isNotNull(), guards.missing_paths(raw, feed)).otherwise(F.array())
     misfits = F.exists(guards.raw_records(raw, feed), lambda record: F.size(guards.misfit_paths(record, feed)) > 0)
-    reason = F.coalesce(
-        guards.delivery_failure(),
+    content_failure = (
         F.when(in_doubt & raw.isNull(), guards.MALFORMED_JSON)
         .when(F.size("_missing") > 0, guards.MISSING_PATH)
         .when(raw.isNotNull() & misfits, guards.TYPE_MISMATCH)
-        .when(guards.lacks_key(document, feed) | F.col("fetched_at").isNull(), guards.NULL_KEY),
-    )
-    verdict = F.struct(
-        F.col("_reason").alias("reason"),
-        F.col("_missing").alias("missing_paths"),
-        F.when(F.col("_reason").isNull(), document).alias("document"),
+        .when(guards.lacks_key(document, feed) | F.isnull("fetched_at"), guards.NULL_KEY)
     )
+    verdict = "struct(_reason AS reason, _missing AS missing_paths, if(_reason IS NULL, _document, null) AS document)"
     return (
-        polls.withColumn("_typed", F.when(answered, json.parse_struct(body, feed.document_schema)))
-        .withColumn("_raw", F.when(in_doubt, json.parse_variant(body)))
-        .withColumns(
-            {
-                "_document": F.coalesce(typed, recovered),
-                "_missing": F.when(raw.isNotNull(), guards.missing_paths(raw, feed)).otherwise(F.array()),
-            }
-        )
-        .withColumn("_reason", reason)
+        [F.when(failure.isNull(), json.parse_struct(body, feed.document_schema)).alias("_typed")],
+        [F.when(in_doubt, json.parse_variant(body)).alias("_raw")],
+        [F.coalesce(typed, recovered).alias("_document"), missing.alias("_missing")],
+        [F.coalesce(failure, content_failure).alias("_reason")],
         # Filters cannot be pushed below a generator. Below a projection, each would parse the body again.
-        .select(*polls.columns, F.inline(F.array(verdict)))
+        [F.expr(f"inline(array({verdict}))")],
     )
 
 

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP
 from docklake.functions.clock import DAY, period, shift
 from docklake.operators import skew
 from docklake.operators.rows import greatest_row, union_all
+from docklake.operators.sequences import Timeline, runs
+from docklake.scratch import materialize
 
 
 def rows_per_day(facts: DataFrame, key: str) -> DataFrame:
@@ -60,6 +62,39 @@ def asof_join(
     )
 
 
+def snapshot_join(
+    facts: DataFrame, snapshots: DataFrame, key: str, columns: Sequence[str], max_versions: int = 64
+) -> DataFrame:
+    """`asof_join` for a history that mostly repeats itself; ``match`` holds only the ``columns``.
+
+    The snapshots are collapsed into versions, which is often small enough a table to spare the facts a shuffle.
+    A fact is compared with every version of its key, so keys with more than ``max_versions`` go through
+    `asof_join` instead.
+    """
+
+    def values(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in columns))
+
+    believed = greatest_row(snapshots, [key, STAMP], columns)
+    versions = runs(believed, Timeline([key], [STAMP]), columns, lambda a, b: values(a) == values(b)).select(
+        key, F.col("first")[STAMP].alias("_from"), F.col("next")[STAMP].alias("_to"), values(F.col("first")).alias("match")
+    )
+    versions = materialize(versions, "versions")
+    restless = versions.groupBy(key).count().where(F.col("count") > max_versions).select(key)
+
+    def by_period(some_facts: DataFrame) -> DataFrame:
+        in_period = (F.col(STAMP) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(STAMP) < F.col("_to")))
+        joined = some_facts.join(versions.withColumnRenamed(key, "_key"), (F.col(key) == F.col("_key")) & in_period, "left")
+        return joined.select(*facts.columns, "match")
+
+    if restless.isEmpty():
+        return by_period(facts)
+    changes = versions.join(restless, key).select(key, F.col("_from").alias(STAMP), "match.*")
+    merged = asof_join(facts.join(restless, key, "left_semi"), changes, key, columns)
+    merged = merged.withColumn("match", F.col("match").dropFields(STAMP))
+    return by_period(facts.join(restless, key, "left_anti")).unionByName(merged)
+
+
 def band_join(left: DataFrame, right: DataFrame, key: str, left_at: str, right_at: str, seconds: int) -> DataFrame:
     """Pair rows of the same key whose instants are at most ``seconds`` apart. Pass the smaller side as ``right``.
 
