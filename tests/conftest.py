@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from docklake.sinks import Namespace, scratch_schema
+from tests.awkward_tables import write_tables
 from tests.support import local_session
 
 
@@ -24,6 +25,16 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def schema(spark) -> str:
     return scratch_schema(spark)

@@ -40,11 +40,15 @@ def at(minutes: float) -> datetime:
     return NOON + timedelta(minutes=minutes)
 
 
-def frame(spark: SparkSession, rows: Iterable, schema: str | T.StructType) -> DataFrame:
-    """A DataFrame of tuples, or of dicts that may leave out null columns."""
+def arrow_table(rows: Iterable, schema: str | T.StructType) -> pa.Table:
+    """A table of tuples, or of dicts that may leave out null columns."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(dicts, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Iterable, schema: str | T.StructType) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def status_row(station_id: str, minutes: float, bikes: int | None = None, **others) -> dict:
