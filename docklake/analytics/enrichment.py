@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docklake.analytics import basis
 from docklake.analytics.basis import BIKES
 from docklake.feeds import STAMP
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import lookup_join, measured
 from docklake.operators.temporal import asof_join, rows_per_day, snapshot_join
 
 
@@ -22,10 +22,10 @@ def with_station_details(status: DataFrame, stations: DataFrame, regions: DataFr
 
 def with_weather(status: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Every status row with the latest weather of its station's region, unless that is over half an hour old."""
-    facts, regions = status.select("station_id", STAMP, BIKES), basis.station_regions(stations)
+    facts, regions = status.select("station_id", STAMP, BIKES), measured(basis.station_regions(stations))
     placed = lookup_join(facts, regions, ["station_id"], "left")
     conditions = ["temp", "rain_1h", "weather_main"]
-    load = rows_per_day(facts, "station_id").join(regions, "station_id", "left").drop("station_id")
+    load = rows_per_day(facts, "station_id").join(regions.rows, "station_id", "left").drop("station_id")
     recent = F.when(basis.follows_closely(F.col("match")[STAMP], F.col(STAMP)), F.col("match"))
     return asof_join(placed, weather, "region_id", conditions, load).select(
         *placed.columns, recent[STAMP].alias("weather_at"), *(recent[name].alias(name) for name in conditions)

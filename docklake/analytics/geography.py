@@ -9,9 +9,9 @@ from docklake.functions import clock
 from docklake.functions.clock import LOCAL_ZONE
 from docklake.functions.geo import on_earth
 from docklake.operators.components import connected_components
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import lookup_join, measured
 from docklake.operators.slots import slot_stretches
-from docklake.operators.spatial import OTHER_PLACE, PLACE, pairs_within, with_nearest
+from docklake.operators.spatial import OTHER_PLACE, PLACE, neighbourhoods, pairs_within, with_nearest
 from docklake.scratch import materialize
 
 WALK_M = 500
@@ -44,29 +44,33 @@ def nearest_weather_site(stations: DataFrame, sites: DataFrame) -> DataFrame:
 def walk_clusters(stations: DataFrame, walk_m: float = WALK_M) -> DataFrame:
     """Service areas: stations connected by chains of short walks, named after their smallest ``station_id``."""
     positions = _positions(stations)
-    places = positions.groupBy(*PLACE).agg(F.min("station_id").alias("node"), F.count("*").alias("stations"))
-    walks = pairs_within(places, walk_m)
-    clusters = connected_components(walks.where(F.col("node") > F.col("other_node")).select("node", "other_node"))
-    linked = (
-        walks.groupBy(*places.columns)
-        .agg((F.sum("other_stations") - 1).alias("links"))
-        .join(clusters, "node", "left")
-        .withColumn("cluster_id", F.coalesce("component", "node"))
+    places = positions.groupBy(*PLACE).agg(F.min("station_id").alias("id"), F.count("*").alias("weight"))
+    walks = neighbourhoods(places, walk_m)
+    clusters = connected_components(walks.select("id", "other_id")).withColumnRenamed("node", "id")
+    linked = measured(
+        places.join(walks.groupBy("id").agg((F.sum("other_weight") - 1).alias("links")), "id")
+        .join(clusters, "id", "left")
+        .select(*PLACE, "weight", "links", F.coalesce("component", "id").alias("cluster_id"))
     )
-    linked = materialize(linked, "places")
-    sizes = linked.groupBy("cluster_id").agg(F.sum("stations").alias("cluster_size"))
-    return lookup_join(positions, lookup_join(linked, sizes, ["cluster_id"]), PLACE).select(
+    sizes = measured(linked.rows.groupBy("cluster_id").agg(F.sum("weight").alias("cluster_size")))
+    return lookup_join(lookup_join(positions, linked, PLACE), sizes, ["cluster_id"]).select(
         "station_id", "cluster_id", "cluster_size", "links"
     )
 
 
 def empty_station_fallback(status: DataFrame, stations: DataFrame, walk_m: float = WALK_M) -> DataFrame:
-    """For each slot in which a station was empty: how many stations within a walk had bikes, and the nearest."""
+    """For each slot in which a station was empty: how many stations within a walk had bikes, and the nearest.
+
+    Stations that share a position are taken together, both those that ask and those that can help.
+    """
     positions, place_slot = _positions(stations), [*PLACE, "slot_start"]
     placed = basis.levels(status).join(positions, "station_id")
     empty = placed.where(F.col("bikes") == 0)
-    stocked = placed.where(F.col("bikes") > 0).withColumnsRenamed(
-        {**dict(zip(PLACE, OTHER_PLACE)), "station_id": "fallback_id", "bikes": "fallback_bikes"}
+    stocked = (
+        placed.where(F.col("bikes") > 0)
+        .withColumnsRenamed(dict(zip(PLACE, OTHER_PLACE)))
+        .groupBy(*OTHER_PLACE, "slot_start")
+        .agg(F.count("*").alias("stations"), F.min(F.struct("station_id", "bikes")).alias("fallback"))
     )
     options = (
         empty.select(*place_slot)
@@ -74,15 +78,15 @@ def empty_station_fallback(status: DataFrame, stations: DataFrame, walk_m: float
         .join(pairs_within(positions.select(*PLACE).distinct(), walk_m), PLACE)
         .join(stocked, [*OTHER_PLACE, "slot_start"])
         .groupBy(*place_slot)
-        .agg(
-            F.count("*").cast("int").alias("alternatives"),
-            F.min(F.struct("distance_m", "fallback_id", "fallback_bikes")).alias("best"),
-        )
+        .agg(F.sum("stations").alias("alternatives"), F.min(F.struct("distance_m", "fallback")).alias("best"))
     )
-    return (
-        empty.join(options, place_slot, "left")
-        .fillna(0, ["alternatives"])
-        .select("station_id", "slot_start", "alternatives", "best.fallback_id", "best.distance_m", "best.fallback_bikes")
+    return empty.join(options, place_slot, "left").select(
+        "station_id",
+        "slot_start",
+        F.coalesce("alternatives", F.lit(0)).cast("int").alias("alternatives"),
+        F.col("best.fallback.station_id").alias("fallback_id"),
+        "best.distance_m",
+        F.col("best.fallback.bikes").alias("fallback_bikes"),
     )
 
 

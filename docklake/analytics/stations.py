@@ -7,7 +7,7 @@ from docklake.feeds import STAMP
 from docklake.operators.components import connected_components
 from docklake.operators.rows import greatest_row
 from docklake.operators.sequences import Timeline, runs, with_position, with_previous
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import lookup_join, measured
 from docklake.scratch import materialize
 
 TRACKED = ("name", "lat", "lon", "capacity", "region_id")
@@ -109,8 +109,9 @@ def identity_groups(stations: DataFrame, status: DataFrame) -> DataFrame:
         .join(groups, "node", "left")
         .select("station_id", "last_seen", F.coalesce("component", "node").alias("group"))
     )
+    members = materialize(members, "members")
     leaders = members.groupBy("group").agg(
         F.min(F.struct(-F.unix_micros("last_seen"), "station_id"))["station_id"].alias("current_id"),
         F.count("*").alias("group_size"),
     )
-    return lookup_join(members, leaders, ["group"]).drop("group")
+    return lookup_join(members, measured(leaders), ["group"]).drop("group")

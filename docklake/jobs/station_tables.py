@@ -8,7 +8,7 @@ from docklake.analytics.stations import TIE_BREAK, TRACKED
 from docklake.feeds import STAMP, STATIONS
 from docklake.operators.decode import scan
 from docklake.operators.rows import newest_row
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import lookup_join, measured
 from docklake.scratch import materialize
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Namespace, ReplaceTable
 
@@ -94,5 +94,5 @@ def merge_periods(
     raw = history.select(*_SNAPSHOT).union(merged.read()).where(F.col(STAMP) >= earliest)
     starts = stored.withColumnRenamed("valid_from", STAMP).select(*_SNAPSHOT)
     reopened = incoming.groupBy("station_id").agg(F.min(STAMP).alias("reopened_at"))
-    reread = lookup_join(raw, reopened, ["station_id"]).where(F.col(STAMP) >= F.col("reopened_at"))
+    reread = lookup_join(raw, measured(reopened), ["station_id"]).where(F.col(STAMP) >= F.col("reopened_at"))
     return _publish(_periods(starts.union(reread.select(*_SNAPSHOT))), PERIODS_TABLE, catalog, schema)

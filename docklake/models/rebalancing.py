@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docklake.analytics.basis import BIKES
 from docklake.functions.geo import distance_matrix_m, haversine_m, is_located
 from docklake.operators.rows import newest_row
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import lookup_join, measured
 from docklake.operators.spatial import OTHER_PLACE, PLACE
 from docklake.scratch import materialize
 
@@ -87,7 +87,7 @@ def _with_district(nodes: DataFrame, district_size: int) -> DataFrame:
     share_to_the_south = F.size(F.filter("cuts", lambda cut: cut < latitude)) / _MAX_STRIPS
     place = F.row_number().over(Window.partitionBy("region_id", "strip").orderBy("lon", "id")) - 1
     return (
-        lookup_join(nodes, large_regions, ["region_id"], "left")
+        lookup_join(nodes, measured(large_regions), ["region_id"], "left")
         .withColumns({"is_split": F.col("cuts").isNotNull(), "strip": F.floor(share_to_the_south * strips)})
         .withColumn("district", F.to_json(F.struct("region_id", "strip", F.floor(place / district_size).alias("run"))))
         .select(*nodes.columns, "is_split", "district")

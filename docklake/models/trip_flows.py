@@ -15,7 +15,7 @@ from docklake.analytics import basis, movement
 from docklake.feeds import STAMP
 from docklake.functions.geo import distance_matrix_m, haversine_m, is_located
 from docklake.operators.rows import newest_row
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.spatial import OTHER_PLACE, PLACE
 from docklake.scratch import materialize, materialize_counting
 
@@ -47,7 +47,7 @@ def gravity_factors(status: DataFrame, stations: DataFrame, tile_stations: int =
         F.try_divide(F.sum("departures"), F.sum("arrivals")).alias("scale"),
         F.ceil(F.count("*") / tile_stations).cast("int").alias("tiles"),
     )
-    unfitted = lookup_join(active, regions.where(F.col("scale") > 0), ["region_id"]).select(
+    unfitted = lookup_join(active, measured(regions.where(F.col("scale") > 0)), ["region_id"]).select(
         *("station_id", "region_id", *PLACE, "tiles", "departures"),
         (F.col("arrivals") * F.col("scale")).alias("arrivals"),
         F.signum("departures").alias("origin_factor"),
@@ -82,8 +82,8 @@ def _tiled_matrix(factors: DataFrame, own_factor: str, other_factor: str) -> Dat
     rows = side(own_factor, "", "tile_row", "tile_column")
     columns = side(other_factor, "other_", "tile_column", "tile_row")
     trips = F.col("factor") * F.col("other_factor") * _decay(haversine_m(*PLACE, *OTHER_PLACE))
-    # A broadcast join would leave the whole matrix to the few tasks that read the factors.
-    return rows.join(columns.hint("merge"), ["region_id", "tile_row", "tile_column"]).withColumn("trips", trips)
+    tile = ["region_id", "tile_row", "tile_column"]
+    return spread(rows, tile).join(columns.hint("merge"), tile).withColumn("trips", trips)
 
 
 def _fit_in_task(region: pd.DataFrame) -> pd.DataFrame:

@@ -32,7 +32,7 @@ def usage_clusters(status: DataFrame, clusters: int = 4, restarts: int = 4, zone
 
     k-means can settle on a poor split or leave a cluster empty, so the best of several seeded ``restarts`` is kept.
     """
-    profiles, stations = materialize_counting(daily_profiles(status, zone), "profiles", F.lit(True))
+    profiles, stations = materialize_counting(daily_profiles(status, zone), "profiles")
     if not stations:
         return profiles.select("station_id", F.lit(0).alias("cluster_no"), "profile")
 

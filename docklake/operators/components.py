@@ -1,11 +1,12 @@
 """Connected components of a graph given as edges.
 
-Each batch of edges is first contracted inside its task. What still spans batches is joined up by the alternating
-large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which need
-about log n passes whatever the length of the chains, and never gather the neighbours of a node in one place.
+Every task contracts the edges that it holds. While more remain than one task may take, they are joined up by the
+alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+which need about log n passes whatever the length of the chains, and never gather a node's neighbours in one place.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,34 +14,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.operators.skew import lookup_join
-from docklake.scratch import materialize
+from docklake.operators.skew import lookup_join, measured
+from docklake.scratch import materialize, materialize_counting
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges in two non-null columns of one type: each ``node`` with the smallest node of its ``component``.
 
     A node that is the smallest of its component gets no row.
     """
-    links = edges.toDF("node", "component")
-    links = materialize(links.mapInArrow(_contract_batches, links.schema).distinct(), "components")
-    while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links), "components")), "components")
-    return links
+
+    def contracted(links: DataFrame) -> DataFrame:
+        return links.mapInArrow(partial(_contract_in_chunks, edges_per_task), links.schema)
+
+    links, remaining = materialize_counting(contracted(edges.toDF("node", "component")), "links")
+    while remaining > edges_per_task:
+        links, remaining = materialize_counting(_small_star(materialize(_large_star(links), "links")), "links")
+        if _is_star_forest(links):
+            return links
+    return contracted(links.coalesce(1))
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's edges by one edge from every node to the smallest node it reaches within the batch."""
+def _contract_in_chunks(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk = []
     for batch in batches:
-        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        left, right = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        linked = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(linked), nodes.take(root[linked])], schema=batch.schema)
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= chunk_edges:
+            yield _contract(pa.concat_batches(chunk))
+            chunk = []
+    if chunk:
+        yield _contract(pa.concat_batches(chunk))
+
+
+def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace the edges by one from every node to the smallest node that it reaches through them."""
+    nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
+    left, right = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(linked), nodes.take(root[linked])], schema=edges.schema)
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -53,7 +71,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _with_smallest_link(links: DataFrame, end: str) -> DataFrame:
     """Add ``smallest``, the lowest node that one ``end`` of the link itself links down to."""
     smallest = links.groupBy("node").agg(F.min("component").alias("smallest")).withColumnRenamed("node", end)
-    return lookup_join(links, smallest, [end], "left")
+    return lookup_join(links, measured(smallest), [end], "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,21 +1,61 @@
-"""Salting for joins that must keep every fact row, so that aggregating first is no way out of a hot key."""
+"""Joins that must keep every fact row, so that aggregating first is no way out of a hot key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docklake.scratch import materialize_observing
+
+BROADCAST_BYTES = 64 * 2**20
+"""The largest lookup table that is sent to every executor."""
+
 SALT = "_salt"
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 16_384
 MAX_HOT_KEYS = 10_000
-"""Bounds the broadcast list of salted keys. A key that misses the list holds under 0.01% of the rows."""
+"""Bounds the broadcast list of salted keys. A key that misses the list holds under 0.01% of the work."""
+
+
+class Lookup(NamedTuple):
+    """A stored table with few rows per key. ``size_bytes`` is its size as JSON text, so before any compression."""
+
+    rows: DataFrame
+    size_bytes: int
+
+
+def measured(rows: DataFrame) -> Lookup:
+    """Compute a lookup table once, and take its size while it is written."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}))
+    stored, size_bytes = materialize_observing(rows, "lookup", F.sum(row_bytes))
+    return Lookup(stored, size_bytes or 0)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """An inner or left join on ``keys``, and on a further ``condition``, in which no task gets a hot key whole.
+
+    A lookup table of up to `BROADCAST_BYTES` is broadcast, and the facts stay where they are. With a larger one,
+    the facts are counted per key and the hot keys are salted.
+    """
+    columns = [*facts.columns, *(name for name in lookup.rows.columns if name not in keys)]
+    if lookup.size_bytes <= BROADCAST_BYTES:
+        partners = F.broadcast(lookup.rows)
+    else:
+        demand = facts.groupBy(*keys).agg((F.count("*") / ROWS_PER_SALT).alias("salts"))
+        facts, partners = salt_hot_keys(facts, lookup.rows, keys, demand)
+        keys = [*keys, SALT]
+    partners = partners.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
+    matches = [F.col(key) == F.col(f"_lookup_{key}") for key in keys]
+    return facts.join(partners, matches if condition is None else [*matches, condition], how).select(*columns)
 
 
 def salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], demand: DataFrame
+    facts: DataFrame, partners: DataFrame, keys: Sequence[str], demand: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT` to both sides: a hot key's facts are dealt over several salts, its lookup rows copied to each.
+    """Add `SALT` to both sides: a hot key's facts are dealt over several salts, its partners copied to each.
 
     ``demand`` has one row per key, with the number of ``salts`` it should get. It affects only speed.
     """
@@ -32,7 +72,7 @@ def salt_hot_keys(
     copied = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         facts.join(hot, key == F.col("_hot_key"), "left").select(*facts.columns, dealt.alias(SALT)),
-        lookup.join(hot, key == F.col("_hot_key"), "left").select(*lookup.columns, copied.alias(SALT)),
+        partners.join(hot, key == F.col("_hot_key"), "left").select(*partners.columns, copied.alias(SALT)),
     )
 
 
@@ -40,8 +80,9 @@ def _hashable_columns(rows: DataFrame) -> list[str]:
     return [name for name, data_type in rows.dtypes if "map<" not in data_type]
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to a table with one row per key, in which hot keys are spread over many tasks."""
-    demand = facts.groupBy(*keys).agg((F.count("*") / ROWS_PER_SALT).alias("salts"))
-    salted_facts, salted_lookup = salt_hot_keys(facts, lookup, keys, demand)
-    return salted_facts.join(salted_lookup, [*keys, SALT], how).drop(SALT)
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that makes much work of few bytes.
+
+    The number of partitions is stated, because adaptive execution would otherwise merge them for being small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

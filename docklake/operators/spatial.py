@@ -1,19 +1,31 @@
-"""Exact joins by distance, as equi-joins on grid cells.
+"""Exact searches by distance, as equi-joins on grid cells.
 
 Cells are cubes in the space around the globe, so poles and the date line need no special care, and the straight
 line between two points orders them just as the great circle does. Rows that share a position are searched for once.
+
+`with_nearest` and `neighbourhoods` count their targets in nested grids, and open a crowded cell only where its
+bounding box leaves the answer in doubt. So they never list the pairs of a dense spot. Each search finds a bounded
+number of rows per cell, which lets adaptive execution split the searches that meet in one cell.
 """
 
+import math
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.functions.geo import EARTH_RADIUS_M, haversine_m
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import SALT, lookup_join, measured, salt_hot_keys, spread
 from docklake.scratch import materialize, materialize_counting
 
 PLACE = ["lat", "lon"]
 OTHER_PLACE = ["other_lat", "other_lon"]
 
+LEAF_SIZE = 128
+"""The most targets that a cell may hold for a search to compare them one by one."""
+
+PAIRS_PER_SALT = 1_000_000
+
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
 _CELL = ["level", *_CUBE]
@@ -22,116 +34,166 @@ _FINEST_LEVEL = 14  # A side of 6 cm.
 _SLACK_M = 0.001  # Keeps floating-point error from pruning a true neighbour.
 
 
-def _with_coordinates(rows: DataFrame) -> DataFrame:
-    """Add x, y and z in metres, measured from a corner of the root cube."""
-    lat, lon = F.radians("lat"), F.radians("lon")
-    unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return rows.withColumns({axis: (part + 1) * EARTH_RADIUS_M for axis, part in zip(_AXES, unit)})
-
-
-def _in_own_cube(points: DataFrame, side: Column) -> DataFrame:
-    return points.withColumns({f"cube_{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
-
-
-def _in_cubes_within(points: DataFrame, reach: Column, side: Column) -> DataFrame:
-    """Repeat each point for every cube that comes within ``reach`` of it along all three axes."""
-    for axis in _AXES:
-        cubes = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
-        points = points.withColumn(f"cube_{axis}", F.explode(cubes))
-    return points
-
-
 def pairs_within(places: DataFrame, radius_m: float) -> DataFrame:
     """Each row of ``places`` with every row at most ``radius_m`` away, itself included, and their ``distance_m``.
 
     The partner's columns are prefixed with ``other_``. Pass one row per position unless every pair is wanted.
+    The pairs of a crowded cube are shared among many tasks.
     """
     reach = radius_m + _SLACK_M
     points, side = _with_coordinates(places), F.lit(2 * reach)
-    others = _in_own_cube(points, side).select(*_CUBE, *(F.col(name).alias(f"other_{name}") for name in places.columns))
+    searches = _in_cubes_within(points, F.lit(reach), side).drop(*_AXES)
+    others = _in_own_cube(points, side).select(*_CUBE, *_as_other(places.columns))
+    demand = others.groupBy(*_CUBE).agg((F.pow(F.count("*"), 2) / PAIRS_PER_SALT).alias("salts"))
+    searches, others = salt_hot_keys(searches, others, _CUBE, demand)
     return (
-        _in_cubes_within(points, F.lit(reach), side)
-        .drop(*_AXES)
-        .join(others, _CUBE)
-        .drop(*_CUBE)
+        spread(searches, [*_CUBE, SALT])
+        .join(others, [*_CUBE, SALT])
+        .drop(*_CUBE, SALT)
         .withColumn("distance_m", haversine_m(*PLACE, *OTHER_PLACE))
         .where(F.col("distance_m") <= radius_m)
     )
 
 
-def with_nearest(probes: DataFrame, targets: DataFrame, target_id: str, k: int, leaf_size: int = 256) -> DataFrame:
+def neighbourhoods(places: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """Everything at most ``radius_m`` from each place, itself included, as a few huddles instead of all the pairs.
+
+    ``places`` has one row per position, with an ``id`` and a ``weight``. The result has one row per ``id`` and
+    huddle, with the huddle's smallest id and its total weight as ``other_id`` and ``other_weight``. The huddles of
+    a place don't overlap, and the members of a huddle are also within ``radius_m`` of each other.
+    """
+    chord = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
+    reach = chord + _SLACK_M
+    first_level = min(max(math.floor(math.log(_ROOT_SIDE_M / reach, 4)), 0), _FINEST_LEVEL)
+    members = _in_levels(_with_coordinates(places), first_level)
+    totals = (F.min("id").alias("other_id"), F.sum("weight").alias("other_weight"))
+    cells = materialize(_count_cells(members, *totals), "cells")
+
+    starts = _in_cubes_within(_with_coordinates(places).withColumn("level", F.lit(first_level)), F.lit(reach), _side())
+    is_huddle = (F.col("far") <= chord) & (F.col("diagonal") <= chord)
+    found = _descend(starts, cells, lambda pairs: pairs.where(F.col("near") <= reach), ~is_huddle, leaf_size)
+    singles = (
+        found.where(~is_huddle)
+        .select("id", *PLACE, *_CELL)
+        .join(members.select(*_CELL, *_as_other(["id", "weight", *PLACE])), _CELL)
+        .where(haversine_m(*PLACE, *OTHER_PLACE) <= radius_m)
+    )
+    columns = ("id", "other_id", "other_weight")
+    return found.where(is_huddle).select(*columns).union(singles.select(*columns))
+
+
+def with_nearest(probes: DataFrame, targets: DataFrame, target_id: str, k: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Add ``nearest`` to every probe: its ``k`` nearest targets, at any distance, as (distance_m, id) structs.
 
-    Ties go to the smaller id; the array is null if there is no target. Targets are counted in nested grids. Each
-    probe starts at the level that suits the density around it, and opens only those cells of more than
-    ``leaf_size`` targets that may still hold a neighbour, so neither a dense city nor a remote outlier is costly.
+    Ties go to the smaller id; the array is null if there is no target. Each search starts at the level that suits
+    the density around it, so neither a dense city nor a remote outlier is costly.
     """
     smallest_ids = F.row_number().over(Window.partitionBy(*PLACE).orderBy(target_id)) <= k
     contenders = targets.select(F.col(target_id).alias("id"), *PLACE, smallest_ids.alias("can_win")).where("can_win")
-    members = _in_all_levels(_with_coordinates(contenders))
-    places = probes.select(*PLACE).distinct()
-    leaves = _candidate_leaves(places, materialize(_count_cells(members), "cells"), k, leaf_size)
+    members = _in_levels(_with_coordinates(contenders))
+    cells = materialize(_count_cells(members), "cells")
+
+    # The smallest cell around a place that holds k targets says how far its search has to reach.
+    sufficient = cells.where((F.col("size") >= k) | (F.col("level") == 0))
+    level = F.floor(F.log(4.0, _ROOT_SIDE_M / F.col("reach"))).cast("int")
+    searches = (
+        _with_bounds(_in_levels(_with_coordinates(probes.select(*PLACE).distinct())).join(sufficient, _CELL))
+        .groupBy(*PLACE, *_AXES)
+        .agg(F.min("far").alias("reach"))
+        .withColumn("level", F.greatest(F.least(level, F.lit(_FINEST_LEVEL)), F.lit(0)))
+    )
+    starts = _in_cubes_within(searches, F.col("reach"), _side())
+    leaves = _descend(starts, cells, lambda pairs: _without_hopeless(pairs, k), F.lit(True), leaf_size)
 
-    candidates = leaves.join(members.select(*_CELL, "id", *(F.col(n).alias(f"other_{n}") for n in PLACE)), _CELL)
     found = (
-        candidates.select(*PLACE, "id", haversine_m(*PLACE, *OTHER_PLACE).alias("distance_m"))
+        leaves.join(members.select(*_CELL, "id", *_as_other(PLACE)), _CELL)
+        .select(*PLACE, "id", haversine_m(*PLACE, *OTHER_PLACE).alias("distance_m"))
         .withColumn("rank", F.row_number().over(Window.partitionBy(*PLACE).orderBy("distance_m", "id")))
         .where(F.col("rank") <= k)
         .groupBy(*PLACE)
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "id"))).alias("nearest"))
     )
-    return lookup_join(probes, found, PLACE, "left")
+    return lookup_join(probes, measured(found), PLACE, "left")
+
+
+def _as_other(columns: Sequence[str]) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in columns]
+
+
+def _with_coordinates(rows: DataFrame) -> DataFrame:
+    """Add x, y and z in metres, measured from a corner of the root cube."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    unit = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return rows.withColumns({axis: (part + 1) * EARTH_RADIUS_M for axis, part in zip(_AXES, unit)})
 
 
 def _side() -> Column:
     return _ROOT_SIDE_M / F.pow(4, "level")
 
 
-def _in_all_levels(points: DataFrame) -> DataFrame:
-    return _in_own_cube(points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))), _side())
+def _in_own_cube(points: DataFrame, side: Column) -> DataFrame:
+    return points.withColumns({f"cube_{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
+
 
+def _in_levels(points: DataFrame, first_level: int = 0) -> DataFrame:
+    """Repeat each point for its own cell at every level."""
+    levels = F.explode(F.sequence(F.lit(first_level), F.lit(_FINEST_LEVEL)))
+    return _in_own_cube(points.withColumn("level", levels), _side())
 
-def _count_cells(members: DataFrame) -> DataFrame:
-    """Each occupied cell with its ``size`` and the box around its targets."""
+
+def _in_cubes_within(points: DataFrame, reach: Column, side: Column) -> DataFrame:
+    """Repeat each point for every cube that comes within ``reach`` of it along all three axes."""
+    for axis in _AXES:
+        cubes = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
+        points = points.withColumn(f"cube_{axis}", F.explode(cubes))
+    return points
+
+
+def _count_cells(members: DataFrame, *totals: Column) -> DataFrame:
+    """Each occupied cell with its ``size``, the box around its targets, and any further ``totals``."""
     box = [bound(axis).alias(f"{name}_{axis}") for axis in _AXES for name, bound in (("min", F.min), ("max", F.max))]
-    return members.groupBy(*_CELL).agg(F.count("*").alias("size"), *box)
+    return members.groupBy(*_CELL).agg(F.count("*").alias("size"), *box, *totals)
 
 
-def _distance_bounds(pairs: DataFrame) -> DataFrame:
-    """For pairs of a point and a cell: how ``near`` and how ``far`` the cell's targets can be."""
-    near = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
-    far = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in _AXES)
-    return pairs.selectExpr(*PLACE, *_AXES, *_CELL, "size", f"sqrt({near}) near", f"sqrt({far}) + {_SLACK_M} far")
+def _with_bounds(pairs: DataFrame) -> DataFrame:
+    """For pairs of a point and a cell: how ``near`` and ``far`` the cell's targets can be, and its ``diagonal``."""
 
+    def length(along_axis: str) -> str:
+        return "sqrt(" + " + ".join(f"pow({along_axis.format(axis)}, 2)" for axis in _AXES) + ")"
 
-def _candidate_leaves(places: DataFrame, cells: DataFrame, k: int, leaf_size: int) -> DataFrame:
-    """For each place, small cells that together hold all of its ``k`` nearest targets."""
-    sufficient = cells.where((F.col("size") >= k) | (F.col("level") == 0))
-    level = F.floor(F.log(4.0, _ROOT_SIDE_M / F.col("reach"))).cast("int")
-    searches = (
-        _distance_bounds(_in_all_levels(_with_coordinates(places)).join(sufficient, _CELL))
-        .groupBy(*PLACE, *_AXES)
-        .agg(F.min("far").alias("reach"))
-        .withColumn("level", F.greatest(F.least(level, F.lit(_FINEST_LEVEL)), F.lit(0)))
+    return pairs.selectExpr(
+        *(name for name in pairs.columns if not name.startswith(("min_", "max_"))),
+        length("greatest(min_{0} - {0}, {0} - max_{0}, 0)") + " AS near",
+        length("greatest({0} - min_{0}, max_{0} - {0})") + f" + {_SLACK_M} AS far",
+        length("max_{0} - min_{0}") + f" + {_SLACK_M} AS diagonal",
     )
-    candidates = _distance_bounds(_in_cubes_within(searches, F.col("reach"), _side()).join(cells, _CELL))
 
-    crowded = (F.col("size") > leaf_size) & (F.col("level") < _FINEST_LEVEL)
+
+def _descend(
+    starts: DataFrame, cells: DataFrame, prune: Callable[[DataFrame], DataFrame], in_doubt: Column, leaf_size: int
+) -> DataFrame:
+    """Pair searches with their starting cells, and replace crowded cells ``in_doubt`` by their children.
+
+    ``prune`` drops, at each level, the pairs that cannot matter.
+    """
+    search = [name for name in starts.columns if name not in _CELL]
+    must_open = in_doubt & (F.col("size") > leaf_size) & (F.col("level") < _FINEST_LEVEL)
     children = cells.withColumn("parent", F.array(F.col("level") - 1, *(F.shiftright(name, 2) for name in _CUBE)))
+    pairs = _with_bounds(starts.join(cells, _CELL))
     while True:
-        candidates, to_open = materialize_counting(_without_hopeless(candidates, k), "candidates", crowded)
+        pairs, to_open = materialize_counting(prune(pairs), "search", must_open)
         if not to_open:
-            return candidates.select(*PLACE, *_CELL)
-        opened = candidates.where(crowded).select(*PLACE, *_AXES, F.array(*_CELL).alias("parent"))
-        candidates = candidates.where(~crowded).union(_distance_bounds(opened.join(children, "parent")))
+            return pairs
+        opened = spread(pairs.where(must_open), PLACE).select(*search, F.array(*_CELL).alias("parent"))
+        pairs = pairs.where(~must_open).unionByName(_with_bounds(opened.join(children, "parent").drop("parent")))
 
 
-def _without_hopeless(candidates: DataFrame, k: int) -> DataFrame:
+def _without_hopeless(pairs: DataFrame, k: int) -> DataFrame:
     """Drop the cells that begin beyond a distance within which ``k`` targets are certain."""
     per_place = Window.partitionBy(*PLACE)
     enough = F.sum("size").over(per_place.orderBy("far")) >= k
     return (
-        candidates.withColumn("certain", F.when(enough, F.col("far")))
+        pairs.withColumn("certain", F.when(enough, F.col("far")))
         .withColumn("certain", F.min("certain").over(per_place))
         .where(F.col("certain").isNull() | (F.col("near") <= F.col("certain")))
         .drop("certain")

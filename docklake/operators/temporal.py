@@ -10,7 +10,6 @@ from docklake.functions.clock import DAY, period, shift
 from docklake.operators import skew
 from docklake.operators.rows import greatest_row, union_all
 from docklake.operators.sequences import Timeline, runs
-from docklake.scratch import materialize
 
 
 def rows_per_day(facts: DataFrame, key: str) -> DataFrame:
@@ -71,28 +70,33 @@ def snapshot_join(
     A fact is compared with every version of its key, so keys with more than ``max_versions`` go through
     `asof_join` instead.
     """
-
-    def values(row: Column) -> Column:
-        return F.struct(*(row[name].alias(name) for name in columns))
-
-    believed = greatest_row(snapshots, [key, STAMP], columns)
-    versions = runs(believed, Timeline([key], [STAMP]), columns, lambda a, b: values(a) == values(b)).select(
-        key, F.col("first")[STAMP].alias("_from"), F.col("next")[STAMP].alias("_to"), values(F.col("first")).alias("match")
-    )
-    versions = materialize(versions, "versions")
-    restless = versions.groupBy(key).count().where(F.col("count") > max_versions).select(key)
+    versions = skew.measured(_versions(snapshots, key, columns))
+    restless = versions.rows.groupBy(key).count().where(F.col("count") > max_versions)
+    in_period = (F.col(STAMP) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(STAMP) < F.col("_to")))
 
     def by_period(some_facts: DataFrame) -> DataFrame:
-        in_period = (F.col(STAMP) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(STAMP) < F.col("_to")))
-        joined = some_facts.join(versions.withColumnRenamed(key, "_key"), (F.col(key) == F.col("_key")) & in_period, "left")
-        return joined.select(*facts.columns, "match")
+        return skew.lookup_join(some_facts, versions, [key], "left", in_period).select(*facts.columns, "match")
 
     if restless.isEmpty():
         return by_period(facts)
-    changes = versions.join(restless, key).select(key, F.col("_from").alias(STAMP), "match.*")
-    merged = asof_join(facts.join(restless, key, "left_semi"), changes, key, columns)
+    flagged = skew.lookup_join(facts, skew.measured(restless.toDF(key, "_versions")), [key], "left")
+    is_restless = F.col("_versions").isNotNull()
+    changes = versions.rows.select(key, F.col("_from").alias(STAMP), "match.*")
+    merged = asof_join(flagged.where(is_restless).drop("_versions"), changes, key, columns)
     merged = merged.withColumn("match", F.col("match").dropFields(STAMP))
-    return by_period(facts.join(restless, key, "left_anti")).unionByName(merged)
+    return by_period(flagged.where(~is_restless)).unionByName(merged)
+
+
+def _versions(snapshots: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The values of each key as ``match``, with the period ``_from`` and ``_to`` in which they held."""
+
+    def values(row: Column) -> Column:
+        return F.struct(*(row[name].alias(name) for name in columns))
+
+    believed, first = greatest_row(snapshots, [key, STAMP], columns), F.col("first")
+    return runs(believed, Timeline([key], [STAMP]), columns, lambda a, b: values(a) == values(b)).select(
+        key, first[STAMP].alias("_from"), F.col("next")[STAMP].alias("_to"), values(first).alias("match")
+    )
 
 
 def band_join(left: DataFrame, right: DataFrame, key: str, left_at: str, right_at: str, seconds: int) -> DataFrame:

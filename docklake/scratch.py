@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,11 +33,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count in the same pass the rows that meet ``condition``."""
+def materialize_observing(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and compute in the same pass one ``aggregate`` of all rows."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count_if(condition).alias("rows")), label)
-    return stored, written.get["rows"]
+    stored = materialize(rows.observe(written, aggregate.alias("value")), label)
+    return stored, written.get["value"]
+
+
+def materialize_counting(rows: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows, or those that meet ``condition``."""
+    return materialize_observing(rows, label, F.count("*") if condition is None else F.count_if(condition))
 
 
 @contextmanager

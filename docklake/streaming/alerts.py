@@ -8,13 +8,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docklake.analytics import basis
-from docklake.analytics.availability import zero_episodes
+from docklake.analytics.availability import near_zeros, zero_episodes
 from docklake.analytics.basis import BIKES, MAX_SILENCE
 from docklake.feeds import STAMP
 from docklake.functions import clock
 from docklake.functions.clock import HOUR, MINUTE
 from docklake.operators import guards
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import Lookup, lookup_join, measured
 from docklake.operators.temporal import band_join
 from docklake.scratch import cached
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace, ReplaceTable
@@ -139,26 +139,27 @@ def start_empty_alerts(
 
     def update(rows: DataFrame, batch: Batch) -> None:
         seen.append(rows, batch)
-        with cached(rows.groupBy("station_id").agg(F.min(STAMP).alias("changed_at"))) as changed:
-            earliest = changed.agg(F.min(F.unix_seconds("changed_at"))).first()[0]
-            if earliest is None:
-                return
-            since = F.timestamp_seconds(F.lit(earliest - _LOOK_BACK))
-            recent = seen.read().where((F.col("utc_date") >= clock.utc_date(since)) & (F.col(STAMP) >= since))
-            dates = _dates_from(alerts, changed, "changed_at")
-            stored = alerts.read_partitions({"last_date": dates})
-            alerts.replace(_revise_alerts(stored, recent, changed), dates, batch)
+        changed = measured(rows.groupBy("station_id").agg(F.min(STAMP).alias("changed_at")))
+        earliest = changed.rows.agg(F.min(F.unix_seconds("changed_at"))).first()[0]
+        if earliest is None:
+            return
+        since = F.timestamp_seconds(F.lit(earliest - _LOOK_BACK))
+        recent = seen.read().where((F.col("utc_date") >= clock.utc_date(since)) & (F.col(STAMP) >= since))
+        dates = _dates_from(alerts, changed.rows, "changed_at")
+        stored = alerts.read_partitions({"last_date": dates})
+        alerts.replace(_revise_alerts(stored, recent, changed), dates, batch)
 
     return start(counts, namespace, EMPTY_ALERTS_TABLE, update, every)
 
 
-def _revise_alerts(stored: DataFrame, status: DataFrame, changed: DataFrame) -> DataFrame:
+def _revise_alerts(stored: DataFrame, status: DataFrame, changed: Lookup) -> DataFrame:
     """The ``stored`` alerts, given that each station's readings are as before up to its ``changed_at``."""
     look_from = clock.shift("changed_at", -_LOOK_BACK)
     in_reach = basis.follows_closely(F.col("last_at"), F.col("changed_at")).eqNullSafe(True)
-    readings = lookup_join(basis.readings(status), changed, ["station_id"]).where(F.col(STAMP) >= look_from)
+    readings = lookup_join(basis.readings(near_zeros(status, [BIKES])), changed, ["station_id"])
+    readings = readings.where(F.col(STAMP) >= look_from)
 
-    stored = stored.join(changed, "station_id", "left")
+    stored = lookup_join(stored, changed, ["station_id"], "left")
     continued = stored.where(in_reach & (F.col("empty_since") < look_from)).select(
         "station_id", F.struct("empty_since", "alert_at", "last_at").alias("earlier")
     )

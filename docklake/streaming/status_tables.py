@@ -15,7 +15,7 @@ from docklake.functions import clock
 from docklake.functions.clock import DAY, MINUTE
 from docklake.operators.decode import scan
 from docklake.operators.rows import newest_row, union_all
-from docklake.operators.skew import lookup_join
+from docklake.operators.skew import lookup_join, measured
 from docklake.operators.temporal import band_join
 from docklake.scratch import cached
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace, ReplaceTable
@@ -128,6 +128,7 @@ def start_status_weather_pairs(
     batch's pairs are safe, so a batch that is offered again cannot meet its own rows.
     """
     namespace = Namespace(status.sparkSession, catalog, schema)
+    regions = measured(basis.station_regions(stations))
     day = clock.utc_date(STAMP).alias("utc_date")
     status = status.select("station_id", F.col(STAMP).alias("status_at"), BIKES, day)
     weather = weather.select("region_id", F.col(STAMP).alias("weather_at"), "temp", "rain_1h", day)
@@ -148,7 +149,7 @@ def start_status_weather_pairs(
     def update(rows: DataFrame, batch: Batch) -> None:
         arrived = rows.where(F.col("status_at").isNotNull()).select(*status.columns)
         new_weather = rows.where(F.col("weather_at").isNotNull()).select(*weather.columns)
-        with cached(lookup_join(arrived, basis.station_regions(stations), ["station_id"])) as new_status:
+        with cached(lookup_join(arrived, regions, ["station_id"])) as new_status:
             old_weather = _seen_near(seen_weather, "weather_at", new_status, "status_at")
             old_status = _seen_near(seen_status, "status_at", new_weather, "weather_at")
             found = match(new_status, new_weather.unionByName(old_weather)).union(match(old_status, new_weather))
