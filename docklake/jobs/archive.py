@@ -1,6 +1,6 @@
 """An archive of the raw responses of all feeds, from which any load can be replayed."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,10 +33,11 @@ def archive_polls(polls: Mapping[Feed, DataFrame], catalog: str = DEFAULT_CATALO
     return archive.append_missing(offered, ["feed", "poll_id", "fetched_at"])
 
 
-def archived_polls(archive: DataFrame, feed: Feed, first: date, last: date) -> DataFrame:
-    """A feed's responses of some UTC dates, ready to be loaded again. Only their folders are read."""
-    wanted = (F.col("feed") == feed.name) & F.col("fetch_date").between(first, last)
-    return archive.where(wanted).select(*feed.poll_schema.names)
+def archived_polls(archive: DataFrame, feed: Feed, dates: Collection[date] | None = None) -> DataFrame:
+    """A feed's responses, or those of some UTC dates, ready to be loaded again. Only their folders are read."""
+    if dates is not None:
+        archive = archive.where(F.col("fetch_date").isin(list(dates)))
+    return archive.where(F.col("feed") == feed.name).select(*feed.poll_schema.names)
 
 
 def archive_summary(archive: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from docklake.analytics import regions
 from docklake.feeds import REGIONS, STATIONS, STATUS, WEATHER, Feed
-from docklake.jobs.load import load_feeds
-from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Namespace, ReplaceTable
+from docklake.jobs.load import load_feeds, raw_table
+from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, ReplaceTable
 
 BOARD_TABLE = "region_board"
 
@@ -18,8 +18,7 @@ def refresh_board(
     """Load the responses, build the board from the raw tables, swap it in as a whole, and return it."""
     load_feeds(polls, catalog, schema)
     namespace = Namespace(next(iter(polls.values())).sparkSession, catalog, schema)
-    raw = (AppendTable(namespace, feed.table, feed.table_schema) for feed in (STATUS, STATIONS, REGIONS, WEATHER))
-    board = regions.board(*(table.read() for table in raw))
+    board = regions.board(*(raw_table(namespace, feed).read() for feed in (STATUS, STATIONS, REGIONS, WEATHER)))
     table = ReplaceTable(namespace, BOARD_TABLE, board.schema)
     table.replace(board)
     return table.read()

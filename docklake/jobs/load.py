@@ -31,6 +31,11 @@ class LoadReport:
     polls_rejected: int
 
 
+def raw_table(namespace: Namespace, feed: Feed) -> AppendTable:
+    """The append-only table of a feed's rows."""
+    return AppendTable(namespace, feed.table, feed.table_schema)
+
+
 def quarantine_table(feed: Feed) -> str:
     """The table of a feed's rejected responses: all their columns, plus ``reason`` and ``missing_paths``."""
     return f"{feed.polls_table}_quarantine"
@@ -69,7 +74,7 @@ def load_into(
         rejected = _rejected(decoded, feed)
         if strict and (bad := rejected.agg(F.min(F.struct("poll_id", "reason"))).first()[0]):
             raise RejectedPoll(f"Poll {bad.poll_id} of the {feed.name} feed cannot be loaded: {bad.reason}")
-        table = AppendTable(namespace, feed.table, feed.table_schema)
+        table = raw_table(namespace, feed)
         quarantine = AppendTable(namespace, quarantine_table(feed), rejected.schema)
         report = LoadReport(feed.name, table.append(to_rows(decoded, feed), batch), quarantine.append(rejected, batch))
     log.info("%s: %d rows appended, %d polls set aside", table.name, report.rows_appended, report.polls_rejected)
@@ -89,10 +94,10 @@ def load_feed(
 
 
 def load_feeds(
-    polls: Mapping[Feed, DataFrame], catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA
+    polls: Mapping[Feed, DataFrame], catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA, strict: bool = False
 ) -> list[LoadReport]:
     """Load several feeds side by side. If one fails, the others still finish before its error is raised."""
     spark = next(iter(polls.values())).sparkSession
     namespace = Namespace(spark, catalog, schema)
-    loads = {feed.name: partial(load_into, namespace, responses, feed) for feed, responses in polls.items()}
+    loads = {feed.name: partial(load_into, namespace, responses, feed, strict) for feed, responses in polls.items()}
     return list(side_by_side(spark, loads).values())

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP, Feed
 from docklake.functions.clock import on_utc_dates, utc_date
-from docklake.jobs.load import decoded_once, set_aside
+from docklake.jobs.load import decoded_once, raw_table, set_aside
 from docklake.operators.decode import to_rows
 from docklake.scratch import materialize
-from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Namespace, ReplaceTable
+from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, ReplaceTable
 
 
 class CompactionError(RuntimeError):
@@ -25,7 +25,7 @@ def _subject(feed: Feed) -> str:
 
 def import_history(rows: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA) -> int:
     """Append rows that were loaded elsewhere, such as in another environment, and return their number."""
-    return AppendTable(Namespace(rows.sparkSession, catalog, schema), feed.table, feed.table_schema).append(rows)
+    return raw_table(Namespace(rows.sparkSession, catalog, schema), feed).append(rows)
 
 
 def backfill(polls: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA) -> DataFrame:
@@ -35,7 +35,7 @@ def backfill(polls: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schem
     ``rows_added`` and ``rows_skipped`` per UTC ``snapshot_date``.
     """
     namespace = Namespace(polls.sparkSession, catalog, schema)
-    table = AppendTable(namespace, feed.table, feed.table_schema)
+    table = raw_table(namespace, feed)
     key = [_subject(feed), STAMP]
     with decoded_once(polls, feed) as decoded:
         set_aside(decoded, feed, namespace)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docklake.analytics import basis
 from docklake.concurrency import side_by_side
 from docklake.functions.clock import LOCAL_ZONE, local_hour
-from docklake.scratch import materialize_counting
+from docklake.scratch import materialize
 
 
 def daily_profiles(status: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -30,16 +30,19 @@ def daily_profiles(status: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def usage_clusters(status: DataFrame, clusters: int = 4, restarts: int = 4, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each station's profile and ``cluster_no``, by k-means on the profile minus its own average.
 
-    k-means can settle on a poor split or leave a cluster empty, so the best of several seeded ``restarts`` is kept.
+    There are fewer clusters only if there are fewer different shapes. k-means can settle on a poor split or leave a
+    cluster empty, so the best of several seeded ``restarts`` is kept.
     """
-    profiles, stations = materialize_counting(daily_profiles(status, zone), "profiles")
-    if not stations:
+    profiles = materialize(daily_profiles(status, zone), "profiles")
+    shapes = profiles.withColumn("average", F.aggregate("profile", F.lit(0.0), lambda total, x: total + x) / 24)
+    shapes = shapes.withColumn("shape", F.transform("profile", lambda x: x - F.col("average")))
+    k = len(shapes.select("shape").distinct().take(clusters))
+    if k < 2:
         return profiles.select("station_id", F.lit(0).alias("cluster_no"), "profile")
 
-    shapes = profiles.withColumn("average", F.aggregate("profile", F.lit(0.0), lambda total, x: total + x) / 24)
-    shapes = shapes.withColumn("features", array_to_vector(F.transform("profile", lambda x: x - F.col("average"))))
+    shapes = shapes.withColumn("features", array_to_vector("shape"))
     fits = {
-        f"k-means with seed {seed}": partial(KMeans(k=clusters, seed=seed, maxIter=100, initSteps=3).fit, shapes)
+        f"k-means with seed {seed}": partial(KMeans(k=k, seed=seed, maxIter=100, initSteps=k).fit, shapes)
         for seed in range(restarts)
     }
     best = min(side_by_side(status.sparkSession, fits).values(), key=_badness)

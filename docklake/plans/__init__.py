@@ -3,3 +3,22 @@
 They only wire the folder's tables to the rest of the library. Those that run a job write to a new scratch schema,
 never to the folder or to an environment. `docklake.plans.sql` states the same results in plain SQL.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from docklake.plans import availability, loading, models, quality, regions, responses, stations, streams, weather
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def ready_made() -> dict[str, Query]:
+    """Every query of this package, by the name of its function."""
+    return {
+        name: member
+        for module in (loading, responses, quality, stations, availability, regions, weather, models, streams)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,7 +2,7 @@
 
 from docklake.sinks.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, scratch_schema
 from docklake.sinks.staging import Batch
-from docklake.sinks.tables import AppendTable, ReplaceTable, SchemaMismatch
+from docklake.sinks.tables import AppendTable, ReplaceTable, SchemaMismatch, superseded_folders
 
 __all__ = [
     "DEFAULT_CATALOG",
@@ -13,4 +13,5 @@ __all__ = [
     "ReplaceTable",
     "SchemaMismatch",
     "scratch_schema",
+    "superseded_folders",
 ]

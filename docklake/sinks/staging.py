@@ -1,6 +1,6 @@
 """Write first, show later: rows go to a new folder, which is marked once it is complete and verified.
 
-Nothing here deletes or overwrites a file. An attempt that stops early leaves an unmarked folder that no table reads.
+No file is ever overwritten. An attempt that stops early leaves an unmarked folder that no table reads.
 """
 
 import re
@@ -55,6 +55,11 @@ class Folder:
         files, path = self._hadoop()
         files.create(path, False).close()
 
+    def remove(self) -> None:
+        """Remove the folder with all it holds. Only for folders that the same run has made."""
+        files, path = self._hadoop()
+        files.delete(path, True)
+
     def move_files(self, names: list[str], target: "Folder") -> None:
         """Move files to the same relative paths below ``target``, as Spark's own committer ends a write."""
         files, _ = self._hadoop()

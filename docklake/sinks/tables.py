@@ -4,7 +4,9 @@ Both are ordinary catalog tables that any Spark reader can query. Each takes one
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -15,6 +17,9 @@ from pyspark.sql import types as T
 from docklake.sinks.namespace import Namespace, sql_text
 from docklake.sinks.staging import Batch, Folder, completed, stage
 
+READER_GRACE_SECONDS = 3600
+"""How long a run keeps content that it has replaced, for readers that had already begun."""
+
 
 class SchemaMismatch(ValueError):
     """The rows offered to a table differ from it in columns or types. Spark would cast them silently."""
@@ -30,13 +35,22 @@ def _partition_clause(folder: str) -> str:
     return "PARTITION (" + ", ".join(f"`{column}` = {sql_text(unquote(value))}" for column, value in pairs) + ")"
 
 
+def _home_of(namespace: Namespace, table: str) -> Folder:
+    return Folder(namespace.spark, namespace.location) / table
+
+
+def _partition_folders(root: Folder, depth: int) -> dict[str, Folder]:
+    """The partitions that many levels below a folder, by their relative paths."""
+    return {name: root / name for name in root.glob("/".join(["*=*"] * depth))} if depth else {}
+
+
 class _Table:
     def __init__(self, namespace: Namespace, table: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
         self.spark = namespace.spark
         self.name = namespace.qualify(table)
         self.partition_by = list(partition_by)
         self._namespace, self._table, self._schema = namespace, table, schema
-        self._home = Folder(self.spark, namespace.location) / table
+        self._home = _home_of(namespace, table)
 
     def _create_if_missing(self, file_format: str, location: Folder) -> bool:
         if self.spark.catalog.tableExists(self.name):
@@ -72,11 +86,8 @@ class _Table:
         # Rebalancing gives each folder few files, yet splits a large folder over many tasks.
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _partition_folders(self, root: Folder) -> list[str]:
-        return root.glob("/".join(f"{column}=*" for column in self.partition_by)) if self.partition_by else []
-
-    def _add_partitions(self, root: Folder, folders: Iterable[str]) -> None:
-        clauses = [f"{_partition_clause(name)} LOCATION {sql_text((root / name).path)}" for name in folders]
+    def _add_partitions(self, folders: Mapping[str, Folder]) -> None:
+        clauses = [f"{_partition_clause(name)} LOCATION {sql_text(folder.path)}" for name, folder in folders.items()]
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
@@ -90,9 +101,9 @@ class AppendTable(_Table):
         super().__init__(namespace, table, schema, partition_by)
         self._staging = Folder(self.spark, namespace.location) / "_staging" / table
         if self._create_if_missing(self.spark.conf.get("spark.sql.sources.default"), self._home):
-            self._add_partitions(self._home, self._partition_folders(self._home))
+            self._add_partitions(_partition_folders(self._home, len(self.partition_by)))
 
-    def storage(self) -> tuple[str, Folder]:
+    def _storage(self) -> tuple[str, Folder]:
         """The table's format and folder."""
         details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
         return details["provider"].lower(), Folder(self.spark, unquote(details["location"]))
@@ -108,7 +119,11 @@ class AppendTable(_Table):
             writer.insertInto(self.name)
             return written.get["rows"]
 
-        file_format, location = self.storage()
+        file_format, location = self._storage()
+        if file_format == "delta":
+            # Delta's own log knows which batches it has. It does not run a write that it skips, so count apart.
+            self._conform(rows).write.options(txnAppId=batch.writer, txnVersion=batch.number).insertInto(self.name)
+            return rows.count()
         row_count = 0
 
         def write(folder: Folder) -> None:
@@ -118,7 +133,7 @@ class AppendTable(_Table):
 
         staged = stage(self._staging, batch, write)
         staged.move_files(staged.glob("*/" * len(self.partition_by) + "part-*"), location)
-        self._add_partitions(location, self._partition_folders(staged))
+        self._add_partitions({name: location / name for name in _partition_folders(staged, len(self.partition_by))})
         self.spark.catalog.refreshTable(self.name)
         return row_count
 
@@ -137,16 +152,18 @@ class ReplaceTable(_Table):
     """A Parquet table that is replaced whole or, if it has a ``date_column``, date by date.
 
     New content is written beside the old, and the catalog is pointed at it only when it is complete. Readers never
-    see a half-written folder, and the rows may be computed from the table itself.
+    see a half-written folder, and the rows may be computed from the table itself. Content that this object wrote
+    and has replaced since is removed after `READER_GRACE_SECONDS`; for that of other runs see `superseded_folders`.
     """
 
     def __init__(self, namespace: Namespace, table: str, schema: T.StructType, date_column: str | None = None) -> None:
         super().__init__(namespace, table, schema, [date_column] if date_column else [])
         self.date_column = date_column
+        self._own_content: dict[str, Folder] = {}
+        self._own_superseded: deque[tuple[float, Folder]] = deque()
         if self._create_if_missing("parquet", self._home / "empty"):
             # A catalog that lives only as long as its session finds the content of earlier sessions again.
-            for version in completed(self._home):
-                self._point_at(version)
+            self._point_at({name: part for version in completed(self._home) for name, part in self._parts(version)})
 
     def dates(self) -> list[date]:
         """The dates that have a partition."""
@@ -172,6 +189,7 @@ class ReplaceTable(_Table):
         content = self._conform(rows)
         if sort_by:
             content = content.sortWithinPartitions(*self.partition_by, *sort_by)
+        made: list[Folder] = []
 
         def write(folder: Folder) -> None:
             content.write.parquet(folder.path, partitionBy=self.partition_by)
@@ -179,10 +197,14 @@ class ReplaceTable(_Table):
                 verify(self.spark.read.schema(content.schema).parquet(folder.path))
             if self.date_column:
                 replaced = {f"{self.date_column}={day}" for day in (self.dates() if dates is None else dates)}
-                for emptied in replaced.difference(self._partition_folders(folder)):
+                for emptied in replaced.difference(_partition_folders(folder, 1)):
                     (folder / emptied).make()
+            made.append(folder)
 
-        self._point_at(stage(self._home, batch, write))
+        parts = dict(self._parts(stage(self._home, batch, write)))
+        self._point_at(parts)
+        if made:
+            self._retire_own_content(parts)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Insert rows, or replace the stored ones with the same keys. Only the dates they fall in are rewritten."""
@@ -193,13 +215,32 @@ class ReplaceTable(_Table):
     def _registered_folders(self) -> list[str]:
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
-    def _point_at(self, version: Folder) -> None:
-        if self.date_column:
-            folders, registered = set(self._partition_folders(version)), set(self._registered_folders())
-            for name in sorted(folders & registered):
-                location = sql_text((version / name).path)
-                self.spark.sql(f"ALTER TABLE {self.name} {_partition_clause(name)} SET LOCATION {location}")
-            self._add_partitions(version, sorted(folders - registered))
-        else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(version.path)}")
+    def _parts(self, version: Folder) -> Iterable[tuple[str, Folder]]:
+        """What a write replaces: its dates, or under the empty name the whole table."""
+        return _partition_folders(version, 1).items() if self.date_column else [("", version)]
+
+    def _point_at(self, parts: Mapping[str, Folder]) -> None:
+        if not parts:
+            return
+        registered = set(self._registered_folders()) if self.date_column else {""}
+        for name in sorted(registered.intersection(parts)):
+            which = _partition_clause(name) if name else ""
+            self.spark.sql(f"ALTER TABLE {self.name} {which} SET LOCATION {sql_text(parts[name].path)}")
+        self._add_partitions({name: part for name, part in parts.items() if name not in registered})
         self.spark.catalog.refreshTable(self.name)
+
+    def _retire_own_content(self, parts: Mapping[str, Folder]) -> None:
+        now = time.monotonic()
+        self._own_superseded.extend((now, self._own_content[name]) for name in parts if name in self._own_content)
+        self._own_content.update(parts)
+        while self._own_superseded and now - self._own_superseded[0][0] >= READER_GRACE_SECONDS:
+            self._own_superseded.popleft()[1].remove()
+
+
+def superseded_folders(namespace: Namespace, table: str) -> list[str]:
+    """The folders of a `ReplaceTable` whose content has been replaced. Whoever owns the storage may remove them."""
+    versions = {version: _partition_folders(version, 1) for version in completed(_home_of(namespace, table))}
+    if not any(versions.values()):
+        return [version.path for version in versions][:-1]
+    current = {name: part for parts in versions.values() for name, part in parts.items()}
+    return [part.path for parts in versions.values() for name, part in parts.items() if part != current[name]]

@@ -4,9 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from docklake.feeds import REGIONS, STATIONS, STATUS, WEATHER, Feed
 
+SYSTEM_SCHEMA = "system_id bigint, name string, base_url string"
+SITE_SCHEMA = "region_id string, lat double, lon double"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -15,10 +19,10 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def _read(self, table: str, schema) -> DataFrame:
+    def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
-    def _stream(self, table: str, schema) -> DataFrame:
+    def _stream(self, table: str, schema: StructType) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
         return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")
 
@@ -58,9 +62,9 @@ class Dataset:
     @property
     def systems(self) -> DataFrame:
         """The bike-share systems to poll."""
-        return self._read("bike_systems", "system_id bigint, name string, base_url string")
+        return self._read("bike_systems", SYSTEM_SCHEMA)
 
     @property
     def sites(self) -> DataFrame:
         """The places whose weather is wanted."""
-        return self._read("weather_sites", "region_id string, lat double, lon double")
+        return self._read("weather_sites", SITE_SCHEMA)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from docklake.sinks import Batch, Namespace
+from docklake.sinks import AppendTable, Batch, Namespace
 
 TEN_MINUTES = "10 minutes"
 """The default for ``every``, the trigger interval. With ``every=None`` a job handles what is there and stops."""
@@ -28,7 +28,7 @@ def start(
     return writer.queryName(f"{namespace.name}.{job}").start()
 
 
-def follow(namespace: Namespace, table: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+def follow(table: AppendTable, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """An append-only table as a stream. A backlog is worked off in bounded batches, and no file is too old."""
-    reader = namespace.spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
-    return reader.table(namespace.qualify(table))
+    reader = table.spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+    return reader.table(table.name)

@@ -62,7 +62,7 @@ def _polled_slots(random: Random) -> list[int]:
     slots = [random.randrange(4)]
     while slots[-1] < SLOTS:
         slots.append(slots[-1] + _usually(random, random.choice([0, 1, 1, 1, 1]), 2, 3, 3, 4, 7, 8, 13, 19, 25))
-    return [*slots, 7 * 144 + 20, 8 * 144 + 20]
+    return [*slots, 7 * 144 + 20, *range(8 * 144 + 20, 8 * 144 + 44)]
 
 
 def _status(random: Random) -> list[dict]:
@@ -92,6 +92,8 @@ def _status(random: Random) -> list[dict]:
                     STAMP: stamp,
                 }
             )
+        if station_id in STATION_IDS[::2]:
+            rows[-1]["num_bikes_available"] = 11  # Ends with bikes to spare, which the others lack.
     return rows
 
 

@@ -1,14 +1,19 @@
 """Building small tables, and comparing results."""
 
+import io
+import itertools
 import json
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -18,6 +23,9 @@ TABLES = ("bike_systems", "weather_sites", *(name for feed in ALL_FEEDS for name
 
 NOON = datetime(2025, 11, 1, 12, tzinfo=timezone.utc)
 
+AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+"""Settings under which small tables get the plans of large ones."""
+
 
 def local_session(warehouse: Path) -> SparkSession:
     """The time zone is an unusual one on purpose: no result may depend on it."""
@@ -35,6 +43,46 @@ def local_session(warehouse: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_once(monkeypatch, owner: type, method: str, after_calls: int = 0) -> None:
+    """Make one call of a method raise `Stop` instead of running."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stopping(*arguments, **options):
+        if next(calls) == after_calls:
+            raise Stop
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(rows_of(result.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def at(minutes: float) -> datetime:
     """So many minutes after `NOON`."""
     return NOON + timedelta(minutes=minutes)
@@ -63,6 +111,19 @@ def envelope(feed: Feed, records: list) -> str:
     return json.dumps({"ttl": 60, "data": {feed.records_at[-1]: records}})
 
 
+def weather_body(**changes) -> str:
+    """A made-up, sound weather response, with some top-level keys added or replaced."""
+    document = {
+        "weather": [{"main": "Mist", "description": "thin mist"}, {"main": "Clouds", "description": "low clouds"}],
+        "main": {"temp": 11.5, "feels_like": 9.25, "pressure": 1004, "humidity": 71},
+        "wind": {"speed": 6.0, "deg": 250},
+        "clouds": {"all": 40},
+        "visibility": 8000,
+        "dt": 1761998280,
+    }
+    return json.dumps({**document, **changes})
+
+
 def poll(poll_id: int, body: str | None, minutes: float = 0, **others) -> dict:
     """A response row that suits any feed."""
     source = {"system_id": 1, "region_id": "r"}
