@@ -12,7 +12,8 @@ from docklake.functions import clock
 from docklake.functions.aggregates import greatest_pair, pack, unpack
 from docklake.functions.clock import LOCAL_ZONE, MICROS_PER_SECOND, SLOT
 from docklake.operators import quantiles
-from docklake.operators.sequences import Timeline, runs, with_next
+from docklake.operators.sequences import Timeline, runs
+from docklake.operators.skew import lookup_join, measured
 from docklake.operators.slots import per_slot
 
 
@@ -76,29 +77,37 @@ def anomalies(status: DataFrame, zone: str = LOCAL_ZONE, min_peers: int = 20, sp
     ``spread`` is the median absolute deviation, so the outliers being looked for cannot widen it. A reading is
     flagged if it is off by more than ``spreads`` times that, or times 1 where a station hardly varies.
     """
-    peers = ["station_id", "weekend", "local_hour"]
-    readings = basis.readings(status).withColumns(
-        {"weekend": clock.is_weekend(STAMP, zone), "local_hour": clock.local_hour(STAMP, zone)}
+    calendar = {"weekend": clock.is_weekend(STAMP, zone), "local_hour": clock.local_hour(STAMP, zone)}
+    peers = ["station_id", *calendar]
+    histogram = basis.readings(status).withColumns(calendar).groupBy(*peers, "bikes").count()
+    deviation = F.abs(F.col("bikes") - F.col("usual_bikes"))
+    is_unusual = deviation > spreads * F.greatest("spread", F.lit(1.0))
+    centred = quantiles.with_median(histogram, peers, "bikes", "usual_bikes").withColumn("deviation", deviation)
+    affected = (
+        quantiles.with_median(centred, peers, "deviation", "spread")
+        .groupBy(*peers, "usual_bikes", "spread")
+        .agg(((F.sum("count") >= min_peers) & F.bool_or(is_unusual)).alias("affected"))
+        .where("affected")
     )
-    centred = quantiles.with_median(readings.groupBy(*peers, "bikes").count(), peers, "bikes", "usual_bikes")
-    deviations = centred.withColumn("deviation", F.abs(F.col("bikes") - F.col("usual_bikes")))
-    unusual = (
-        quantiles.with_median(deviations, peers, "deviation", "spread")
-        .withColumn("peers", F.sum("count").over(Window.partitionBy(*peers)))
-        .where((F.col("peers") >= min_peers) & (F.col("deviation") > spreads * F.greatest("spread", F.lit(1.0))))
+    # Only the few groups that have an anomaly are read again, to find its stamps.
+    return (
+        lookup_join(status.select("station_id", STAMP, BIKES).withColumns(calendar), measured(affected), peers)
+        .groupBy("station_id", STAMP, "usual_bikes", "spread")
+        .agg(F.max(BIKES).alias("bikes"))
+        .where((F.col("bikes") >= 0) & is_unusual)
+        .select("station_id", STAMP, "bikes", "usual_bikes", "spread")
     )
-    return readings.join(unusual, [*peers, "bikes"]).select("station_id", STAMP, "bikes", "usual_bikes", "spread")
 
 
-def near_zeros(status: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """The status rows that can bear on a run of zeros: those in the half hour of a zero, or in the next.
+def near_zeros(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """The rows that can bear on a key's runs of zeros: those in the half hour of a zero, or in the next.
 
-    That is a small part of the table, and the only part that has to be put in order.
+    That is a small part of the status table, and the only part that has to be put in order.
     """
-    half_hour = clock.period(STAMP, MAX_SILENCE)
-    zeros = status.where(F.array_contains(F.array(*counts), 0))
-    relevant = zeros.select("station_id", F.explode(F.array(half_hour, half_hour + 1)).alias("half_hour")).distinct()
-    return status.withColumn("half_hour", half_hour).join(relevant, relevant.columns, "left_semi").drop("half_hour")
+    half_hour = clock.period(STAMP, MAX_SILENCE).alias("half_hour")
+    reach = F.explode(F.array(half_hour, half_hour + 1)).alias("half_hour")
+    relevant = measured(rows.where(F.col(count) == 0).select(*keys, reach).distinct())
+    return lookup_join(rows.select(*keys, STAMP, count, half_hour), relevant, [*keys, "half_hour"]).drop("half_hour")
 
 
 def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -124,40 +133,61 @@ def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 def outage_episodes(status: DataFrame) -> DataFrame:
     """Each stretch in which a station had no bikes (kind 'empty') or no free docks (kind 'full')."""
-    relevant = near_zeros(status, [BIKES, DOCKS])
-    counts = relevant.groupBy("station_id", STAMP).agg(F.max(BIKES).alias("empty"), F.max(DOCKS).alias("full"))
-    readings = counts.unpivot(["station_id", STAMP], ["empty", "full"], "kind", "available")
-    return zero_episodes(readings.where(F.col("available") >= 0), ["station_id", "kind"], "available")
+    keys = ["station_id", "kind"]
+    kinds = F.stack(F.lit(2), F.lit("empty"), BIKES, F.lit("full"), DOCKS).alias("kind", "available")
+    counts = near_zeros(status.select("station_id", STAMP, kinds).where(F.col("available") >= 0), keys, "available")
+    return zero_episodes(counts.groupBy(*keys, STAMP).agg(F.max("available").alias("available")), keys, "available")
 
 
 def service_level(status: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """For what share of each local day a station had bikes, weighting readings by how long they held.
 
-    A reading holds until the next, but no longer than `basis.MAX_SILENCE`; time is split at local midnight.
+    A reading holds until the next, but no longer than `basis.MAX_SILENCE`; time is split at local midnight. Readings
+    are ordered and summed within blocks of a few hours. Only each block's last one has to look beyond its block.
     """
-    held = (
-        with_next(basis.readings(status), READING_TIMELINE, [STAMP])
-        .where(F.col("next").isNotNull())
-        .withColumn("until", F.least(F.col("next")[STAMP], clock.shift(STAMP, MAX_SILENCE)))
-        .withColumn("today", clock.local_date(STAMP, zone))
-        .withColumn("split", F.least("until", clock.local_midnight(F.date_add("today", 1), zone)))
+    block = ["station_id", "local_date", "_block"]
+    next_in_block = F.lead(STAMP).over(Window.partitionBy(*block).orderBy(STAMP))
+    next_block_at = F.lead("first_at").over(Window.partitionBy("station_id").orderBy("first_at"))
+
+    def held(since: str, next_at: Column) -> Column:
+        micros = F.coalesce(clock.micros_between(since, next_at), F.lit(0))
+        return F.least(micros, F.lit(MAX_SILENCE * MICROS_PER_SECOND))
+
+    def weighted(micros: Column) -> list[Column]:
+        return [micros, F.when(F.col("bikes") == 0, micros).otherwise(0), F.col("bikes").cast("double") * micros]
+
+    sums = ["observed", "empty", "bike_micros"]
+    blocks = (
+        READING_TIMELINE.blocked(basis.readings(status))
+        .withColumn("local_date", clock.local_date(STAMP, zone))
+        .withColumn("micros", held(STAMP, next_in_block))
+        .groupBy(*block)
+        .agg(
+            F.min(STAMP).alias("first_at"),
+            F.max(STAMP).alias("last_at"),
+            F.max_by("bikes", STAMP).alias("bikes"),
+            *(F.sum(value).alias(name) for name, value in zip(sums, weighted(F.col("micros")))),
+        )
+        .withColumn("micros", held("last_at", next_block_at))
     )
+    tomorrow = F.date_add("local_date", 1)
+    until_midnight = F.least("micros", clock.micros_between("last_at", clock.local_midnight(tomorrow, zone)))
     parts = F.stack(
-        F.lit(2),
-        *("today", clock.micros_between(STAMP, "split")),
-        *(F.date_add("today", 1), clock.micros_between("split", "until")),
+        F.lit(3),
+        *("local_date", *sums),
+        *("local_date", *weighted(until_midnight)),
+        *(tomorrow, *weighted(F.col("micros") - until_midnight)),
     )
-    observed = F.sum("micros")
-    empty = F.sum(F.when(F.col("bikes") == 0, F.col("micros")).otherwise(0))
+    observed, empty, bike_micros = map(F.sum, sums)
     return (
-        held.select("station_id", "bikes", parts.alias("local_date", "micros"))
-        .where(F.col("micros") > 0)
+        blocks.select("station_id", parts.alias("local_date", *sums))
+        .where(F.col("observed") > 0)
         .groupBy("station_id", "local_date")
         .agg(
             (observed / MICROS_PER_SECOND).alias("observed_seconds"),
             (empty / MICROS_PER_SECOND).alias("empty_seconds"),
             ((observed - empty) / observed).alias("availability"),
-            (F.sum(F.col("bikes").cast("double") * F.col("micros")) / observed).alias("mean_bikes"),
+            (bike_micros / observed).alias("mean_bikes"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP
-from docklake.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, epoch_near, micros_between
+from docklake.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, epoch_near, micros_between, period
 from docklake.functions.geo import is_located
 from docklake.operators.rows import newest_row
 from docklake.operators.sequences import Timeline
@@ -38,18 +38,34 @@ def levels(status: DataFrame) -> DataFrame:
     """``bikes``: a station's largest non-negative bike count in a ten-minute slot.
 
     ``change`` is that level minus the level of the slot just before, and null if that slot has none. The columns
-    ``slot``, ``slot_start`` and ``empty_slots`` are those of `per_slot`.
+    ``stretch``, ``slot``, ``slot_start`` and ``empty_slots`` are those of `per_slot`.
     """
     return per_slot(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES)).selectExpr(
-        "station_id", "slot", "slot_start", "empty_slots", "value AS bikes", "value - value_before AS change"
+        *("station_id", "stretch", "slot", "slot_start", "empty_slots"),
+        "value AS bikes",
+        "value - value_before AS change",
     )
 
 
+def levels_by_hour(status: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate the `levels` per station and numbered UTC ``hour``. A stretch holds whole hours, so no row moves."""
+    hour = period("slot_start", HOUR).alias("hour")
+    return levels(status).groupBy("station_id", "stretch", hour).agg(*aggregates).drop("stretch")
+
+
 def changes(status: DataFrame) -> DataFrame:
     """The `levels` that have a change, zero included. Nothing is inferred across missing slots."""
     return levels(status).where(F.col("change").isNotNull())
 
 
+def newest_bikes(status: DataFrame) -> DataFrame:
+    """The stamp and bike count of each station's newest row.
+
+    A station has few different counts. Finding the last stamp of each needs no sort, and leaves little to sort.
+    """
+    return newest_row(status.groupBy("station_id", BIKES).agg(F.max(STAMP).alias(STAMP)), "station_id", [BIKES])
+
+
 def station_regions(stations: DataFrame) -> DataFrame:
     """The ``region_id`` in each station's newest row; stations without one are left out."""
     return newest_row(stations, "station_id", ["region_id"]).where(F.col("region_id").isNotNull()).drop(STAMP)

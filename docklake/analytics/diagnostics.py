@@ -19,10 +19,10 @@ def _poll(feed: Feed) -> list[Column]:
     return [F.col("poll_id"), F.col(feed.source.name).cast("string").alias("source_id"), F.col("fetched_at")]
 
 
-def _rejected_records(polls: DataFrame, feed: Feed, reason: str) -> DataFrame:
-    """The raw records, numbered from 0, of the polls rejected for that reason."""
+def _rejected_records(polls: DataFrame, feed: Feed, *reasons: str) -> DataFrame:
+    """The raw records, numbered from 0, of the polls rejected for one of those reasons."""
     raw_records = guards.raw_records(json.parse_variant(F.col("body")), feed)
-    rejected = decode(polls, feed).where(F.col("reason") == reason)
+    rejected = decode(polls, feed).where(F.col("reason").isin(*reasons))
     return rejected.select(*_poll(feed), F.posexplode(raw_records).alias("record_index", "record"))
 
 
@@ -89,6 +89,23 @@ def keyless_records(polls: Mapping[Feed, DataFrame]) -> DataFrame:
     return across_feeds(polls, find).distinct()
 
 
+def salvaged_rows(polls: DataFrame, feed: Feed) -> DataFrame:
+    """The table rows that were lost only because another record of their poll was unsound, for a bike feed.
+
+    Loads reject a poll whole, since part of a snapshot looks like missing stations. These rows can fill the hole.
+    """
+    record = F.col("record")
+    typed = json.variant_at(record, (), f"struct<{feed.record_schema.toDDL()}>")
+    place = ["poll_id", "record_index"]
+    return (
+        _rejected_records(polls, feed, guards.TYPE_MISMATCH, guards.NULL_KEY)
+        .where(F.size(guards.misfit_paths(record, feed)) == 0)
+        .select(*place, F.inline(F.array(typed)), F.col("fetched_at").alias(STAMP))
+        .where(F.col(feed.key).isNotNull())
+        .dropDuplicates(place)
+    )
+
+
 def column_fill(polls: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and declared field: how many accepted records there are, and how many of them fill the column."""
 

@@ -13,11 +13,9 @@ from docklake.operators.temporal import asof_join, rows_per_day, snapshot_join
 def with_station_details(status: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
     """Every status row with the station's name, capacity and region, and that region's name, as listed at the time."""
     facts = status.select("station_id", STAMP, BIKES)
-    placed = snapshot_join(facts, stations, "station_id", ["capacity", "name", "region_id"]).select(
-        *facts.columns, F.col("match.name").alias("station_name"), "match.capacity", "match.region_id"
-    )
-    named = snapshot_join(placed, regions, "region_id", ["name"])
-    return named.select(*placed.columns, F.col("match.name").alias("region_name"))
+    placed = snapshot_join(facts, stations, "station_id", ["capacity", "name", "region_id"])
+    placed = placed.select(*facts.columns, F.col("name").alias("station_name"), "capacity", "region_id")
+    return snapshot_join(placed, regions, "region_id", ["name"]).withColumnRenamed("name", "region_name")
 
 
 def with_weather(status: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def with_weather(status: DataFrame, stations: DataFrame, weather: DataFrame) ->
     placed = lookup_join(facts, regions, ["station_id"], "left")
     conditions = ["temp", "rain_1h", "weather_main"]
     load = rows_per_day(facts, "station_id").join(regions.rows, "station_id", "left").drop("station_id")
-    recent = F.when(basis.follows_closely(F.col("match")[STAMP], F.col(STAMP)), F.col("match"))
-    return asof_join(placed, weather, "region_id", conditions, load).select(
-        *placed.columns, recent[STAMP].alias("weather_at"), *(recent[name].alias(name) for name in conditions)
+    match = F.col("match")
+    return asof_join(placed, weather, "region_id", conditions, basis.MAX_SILENCE, load).select(
+        *placed.columns, match[STAMP].alias("weather_at"), *(match[name].alias(name) for name in conditions)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docklake.feeds import STATIONS, Feed
 from docklake.functions import clock, json
 from docklake.functions.aggregates import share
-from docklake.functions.clock import LOCAL_ZONE, MICROS_PER_SECOND
+from docklake.functions.clock import LOCAL_ZONE, MICROS_PER_SECOND, MINUTE, SLOT
 from docklake.operators import guards
 from docklake.operators.decode import accepted, decode, records
 from docklake.operators.rows import union_all
@@ -42,18 +42,22 @@ def record_counts(polls: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def daily_health(polls: Mapping[Feed, DataFrame], zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per feed, system and local day: how polls ended, and the longest wait from one accepted poll to the next."""
-    system_day = ["feed", "system_id", "poll_date"]
+    """Per feed, source and local day: how polls ended, and the longest wait from one accepted poll to the next.
+
+    The feeds must ask the same kind of source: either systems or weather sites.
+    """
+    (source,) = {feed.source.name for feed in polls}
+    source_day = ["feed", source, "poll_date"]
     reason, loaded = F.col("reason"), F.col("loaded")
     outcomes = (
-        across_feeds(polls, lambda responses, feed: decode(responses, feed).select(*_POLL, "reason"))
+        across_feeds(polls, lambda responses, feed: decode(responses, feed).select(source, *_POLL_ORDER, "reason"))
         .distinct()
         .withColumns({"poll_date": clock.local_date("fetched_at", zone), "loaded": reason.isNull()})
     )
     wait = F.when(loaded, clock.micros_between("previous.fetched_at", "fetched_at"))
     return (
-        with_previous(outcomes, Timeline([*system_day, "loaded"], _POLL_ORDER), ["fetched_at"])
-        .groupBy(*system_day)
+        with_previous(outcomes, Timeline([*source_day, "loaded"], _POLL_ORDER), ["fetched_at"])
+        .groupBy(*source_day)
         .agg(
             F.count("*").alias("polls"),
             F.count_if(reason == guards.TRANSPORT).alias("transport_failures"),
@@ -66,6 +70,34 @@ def daily_health(polls: Mapping[Feed, DataFrame], zone: str = LOCAL_ZONE) -> Dat
     )
 
 
+def punctuality(polls: Mapping[Feed, DataFrame], late_after: int = MINUTE) -> DataFrame:
+    """Per ten-minute feed, source and UTC day: how well polling kept to its schedule. No body is read.
+
+    A run is due at the start of every slot from the day's first poll to its last. Its delay is that of its first
+    poll, whether or not that succeeded, and it is repeated if the slot holds another.
+    """
+
+    def scheduled_runs(responses: DataFrame, feed: Feed) -> DataFrame:
+        source = F.col(feed.source.name).cast("string").alias("source_id")
+        return responses.groupBy(source, clock.period("fetched_at", SLOT).alias("slot")).agg(
+            F.min("fetched_at").alias("ran_at"), (F.min("poll_id") != F.max("poll_id")).alias("repeated")
+        )
+
+    delay = clock.micros_between(clock.period_start("slot", SLOT), "ran_at") / MICROS_PER_SECOND
+    return (
+        across_feeds(polls, scheduled_runs)
+        .groupBy("feed", "source_id", clock.utc_date("ran_at").alias("poll_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            (F.max("slot") - F.min("slot") + 1 - F.count("*")).alias("missed_runs"),
+            F.count_if("repeated").alias("repeated_runs"),
+            F.count_if(delay > late_after).alias("late_runs"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def frozen_runs(polls: DataFrame, min_polls: int = 3) -> DataFrame:
     """Runs of ``min_polls`` or more successful polls in which a system served the very same document."""
     answered = F.col("error").isNull() & F.col("http_status").between(200, 299) & F.col("body").isNotNull()

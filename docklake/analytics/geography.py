@@ -10,7 +10,7 @@ from docklake.functions.clock import LOCAL_ZONE
 from docklake.functions.geo import on_earth
 from docklake.operators.components import connected_components
 from docklake.operators.skew import lookup_join, measured
-from docklake.operators.slots import slot_stretches
+from docklake.operators.slots import STRETCH, slot_stretches
 from docklake.operators.spatial import OTHER_PLACE, PLACE, neighbourhoods, pairs_within, with_nearest
 from docklake.scratch import materialize
 
@@ -61,32 +61,28 @@ def walk_clusters(stations: DataFrame, walk_m: float = WALK_M) -> DataFrame:
 def empty_station_fallback(status: DataFrame, stations: DataFrame, walk_m: float = WALK_M) -> DataFrame:
     """For each slot in which a station was empty: how many stations within a walk had bikes, and the nearest.
 
-    Stations that share a position are taken together, both those that ask and those that can help.
+    Levels are joined a stretch of slots at a time, and empty stations that share a position ask only once.
     """
-    positions, place_slot = _positions(stations), [*PLACE, "slot_start"]
-    placed = basis.levels(status).join(positions, "station_id")
-    empty = placed.where(F.col("bikes") == 0)
-    stocked = (
-        placed.where(F.col("bikes") > 0)
-        .withColumnsRenamed(dict(zip(PLACE, OTHER_PLACE)))
-        .groupBy(*OTHER_PLACE, "slot_start")
-        .agg(F.count("*").alias("stations"), F.min(F.struct("station_id", "bikes")).alias("fallback"))
-    )
+    positions = _positions(stations)
+    placed = slot_stretches(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES)).join(positions, "station_id")
+    placed = materialize(placed, "stretches")
+    empty = placed.select("station_id", *PLACE, "stretch", F.posexplode("values")).where(F.col("col") == 0)
+    asking = empty.groupBy(*PLACE, "stretch").agg(F.expr("bit_or(shiftleft(1, pos))").alias("asked"))
     options = (
-        empty.select(*place_slot)
-        .distinct()
-        .join(pairs_within(positions.select(*PLACE).distinct(), walk_m), PLACE)
-        .join(stocked, [*OTHER_PLACE, "slot_start"])
-        .groupBy(*place_slot)
-        .agg(F.sum("stations").alias("alternatives"), F.min(F.struct("distance_m", "fallback")).alias("best"))
+        asking.join(pairs_within(positions.select(*PLACE).distinct(), walk_m), PLACE)
+        .join(placed.withColumnsRenamed(dict(zip(PLACE, OTHER_PLACE))), [*OTHER_PLACE, "stretch"])
+        .select("*", F.posexplode("values"))
+        .where((F.col("col") > 0) & (F.bit_get("asked", "pos") == 1))
+        .groupBy(*PLACE, "stretch", "pos")
+        .agg(F.count("*").alias("alternatives"), F.min(F.struct("distance_m", "station_id", "col")).alias("best"))
     )
-    return empty.join(options, place_slot, "left").select(
+    return empty.join(options, [*PLACE, "stretch", "pos"], "left").select(
         "station_id",
-        "slot_start",
+        clock.period_start(F.col("stretch") * STRETCH + F.col("pos"), clock.SLOT).alias("slot_start"),
         F.coalesce("alternatives", F.lit(0)).cast("int").alias("alternatives"),
-        F.col("best.fallback.station_id").alias("fallback_id"),
+        F.col("best.station_id").alias("fallback_id"),
         "best.distance_m",
-        F.col("best.fallback.bikes").alias("fallback_bikes"),
+        F.col("best.col").alias("fallback_bikes"),
     )
 
 

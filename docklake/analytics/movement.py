@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.analytics import basis
-from docklake.functions.clock import LOCAL_ZONE, local_date
+from docklake.feeds import STAMP
+from docklake.functions.clock import LOCAL_ZONE, is_weekend, local_date, local_hour
+from docklake.operators.rows import newest_row
+
+TRUCK_LOAD = 10
+"""A change of this many bikes within one slot is put down to a truck rather than to riders."""
 
 
 def departures() -> Column:
@@ -28,7 +33,7 @@ def daily_flows(status: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def rebalancing_events(status: DataFrame, min_bikes: int = 10) -> DataFrame:
+def rebalancing_events(status: DataFrame, min_bikes: int = TRUCK_LOAD) -> DataFrame:
     """Jumps of ``min_bikes`` or more in one slot, most likely a truck, and when the station next ran empty."""
     empty_at = F.when(F.col("bikes") == 0, F.col("slot_start"))
     # A running minimum backwards in time is linear; a frame that reaches to the end is recomputed for every row.
@@ -52,6 +57,66 @@ def rebalancing_events(status: DataFrame, min_bikes: int = 10) -> DataFrame:
     )
 
 
+def _rides(status: DataFrame) -> DataFrame:
+    return basis.changes(status).where(F.abs("change") < TRUCK_LOAD)
+
+
+def unmet_demand(status: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The departures that each station lost by being empty, which its counts alone can never show.
+
+    An interval that began without bikes is credited with the mean departures of those that began with some, at that
+    local hour on that kind of day, or else at any time. Stations that never had bikes are left out.
+    """
+    was_empty = F.col("bikes") == F.col("change")
+    stocked = F.col("intervals") - F.col("empty_intervals")
+    hours = (
+        _rides(status)
+        .groupBy("station_id", is_weekend("slot_start", zone), local_hour("slot_start", zone))
+        .agg(F.count("*").alias("intervals"), F.count_if(was_empty).alias("empty_intervals"), departures())
+    )
+    any_time = Window.partitionBy("station_id")
+    usual = F.coalesce(
+        F.try_divide("departures", stocked), F.try_divide(F.sum("departures").over(any_time), F.sum(stocked).over(any_time))
+    )
+    totals = ("intervals", "empty_intervals", "departures", "lost_departures")
+    return (
+        hours.withColumn("lost_departures", usual * F.col("empty_intervals"))
+        .groupBy("station_id")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .where(stocked > 0)
+        .withColumn("lost_share", F.try_divide("lost_departures", F.col("lost_departures") + F.col("departures")))
+    )
+
+
+def dock_needs(status: DataFrame, stations: DataFrame, percent: int = 90, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The docks, and the bikes at midnight, that would have seen each station through ``percent`` of its days.
+
+    Riders' changes are accumulated over each local day as if no truck had come. The docks must span that drift,
+    and the midnight stock must cover its lowest point.
+    """
+    station_day = ["station_id", "local_date"]
+    so_far = Window.partitionBy(*station_day).orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dip, rise = F.greatest(-F.min("drift"), F.lit(0)), F.greatest(F.max("drift"), F.lit(0))
+    needs = (
+        _rides(status)
+        .withColumn("local_date", local_date("slot_start", zone))
+        .withColumn("drift", F.sum("change").over(so_far))
+        .groupBy(*station_day)
+        .agg((dip + rise).alias("docks"), dip.alias("bikes"))
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("days"),
+            *(
+                F.expr(f"bigint(percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY {need}))").alias(name)
+                for need, name in (("docks", "docks_needed"), ("bikes", "midnight_bikes_needed"))
+            ),
+        )
+    )
+    capacities = newest_row(stations, "station_id", ["capacity"]).drop(STAMP)
+    spare = F.col("capacity") - F.col("docks_needed")
+    return needs.join(capacities, "station_id", "left").withColumn("spare_docks", spare)
+
+
 def busiest_stations(status: DataFrame, stations: DataFrame, top: int = 3, zone: str = LOCAL_ZONE) -> DataFrame:
     """The ``top`` stations by bike movement in each region and local day, with their share of the region's."""
     region_day = ["region_id", "local_date"]

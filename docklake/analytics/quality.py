@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.analytics import basis
@@ -155,11 +155,25 @@ def coverage_gaps(status: DataFrame) -> DataFrame:
     )
 
 
+def stuck_counts(status: DataFrame, min_slots: int = 72) -> DataFrame:
+    """Unbroken runs of slots in which a station showed the same positive level: jammed docks or a frozen counter."""
+    so_far = Window.partitionBy("station_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        basis.levels(status)
+        .where(F.col("bikes") > 0)
+        .withColumn("spell", F.count_if(~F.col("change").eqNullSafe(0)).over(so_far))
+        .groupBy("station_id", "spell", "bikes")
+        .agg(F.min("slot_start").alias("first_slot"), F.max("slot_start").alias("last_slot"), F.count("*").alias("slots"))
+        .where(F.col("slots") >= min_slots)
+        .select("station_id", "first_slot", "last_slot", "slots", "bikes")
+    )
+
+
 def capacity_mismatch(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: how its reported bikes and docks add up against the capacity listed at the time."""
     plausible = status.where(~_any(F.col(name) < 0 for name in DOCK_COUNTS))
     totals = plausible.select("station_id", STAMP, sum(F.col(n).cast("bigint") for n in DOCK_COUNTS).alias("docks"))
-    difference = F.col("docks") - F.col("match.capacity")
+    difference = F.col("docks") - F.col("capacity")
     return (
         snapshot_join(totals, stations, "station_id", ["capacity"])
         .where(difference.isNotNull())

@@ -10,6 +10,7 @@ from docklake.functions import clock
 from docklake.functions.aggregates import greatest_pair
 from docklake.functions.clock import LOCAL_ZONE, SLOT
 from docklake.operators.rows import newest_row
+from docklake.operators.temporal import validity_periods
 
 
 def _sum_of_counts(column: str) -> Column:
@@ -18,7 +19,7 @@ def _sum_of_counts(column: str) -> Column:
 
 def _current_stations(status: DataFrame, stations: DataFrame, how: str) -> DataFrame:
     listed = newest_row(stations, "station_id", ["capacity", "region_id"]).drop(STAMP)
-    reported = newest_row(status, "station_id", [BIKES]).withColumnRenamed(STAMP, "status_at")
+    reported = basis.newest_bikes(status).withColumnRenamed(STAMP, "status_at")
     return listed.join(reported, "station_id", how)
 
 
@@ -26,6 +27,11 @@ def _region_names(regions: DataFrame) -> DataFrame:
     return newest_row(regions, "region_id", ["name"]).select("region_id", F.col("name").alias("region_name"))
 
 
+def name_history(regions: DataFrame) -> DataFrame:
+    """The periods in which each region went by one name; the last has no ``valid_to``."""
+    return validity_periods(regions, "region_id", ["name"])
+
+
 def availability_now(status: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
     """Bikes against capacity per region, from the newest row of every station that is both listed and reporting."""
     totals = (

@@ -1,13 +1,16 @@
 """What the daily station snapshots say: versions, changes, rental options and identities."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP
+from docklake.functions.geo import haversine_m, is_located
 from docklake.operators.components import connected_components
 from docklake.operators.rows import greatest_row
-from docklake.operators.sequences import Timeline, runs, with_position, with_previous
+from docklake.operators.sequences import Timeline, with_position, with_previous
 from docklake.operators.skew import lookup_join, measured
+from docklake.operators.spatial import PLACE
+from docklake.operators.temporal import validity_periods
 from docklake.scratch import materialize
 
 TRACKED = ("name", "lat", "lon", "capacity", "region_id")
@@ -19,21 +22,10 @@ TIE_BREAK = ("capacity", "name", "region_id", "lat", "lon")
 _SNAPSHOTS = Timeline(["station_id"], [STAMP])
 
 
-def same_version(one: Column, other: Column) -> Column:
-    """Whether two structs agree in all `TRACKED` fields, null equalling null."""
-    return F.struct(*(one[name] for name in TRACKED)) == F.struct(*(other[name] for name in TRACKED))
-
-
 def periods(stations: DataFrame) -> DataFrame:
     """Collapse snapshots into the periods in which a station stayed the same; the last has no ``valid_to``."""
-    snapshots = greatest_row(stations, ["station_id", STAMP], TIE_BREAK)
-    return runs(snapshots, _SNAPSHOTS, TRACKED, same_version).select(
-        "station_id",
-        *(F.col("first")[name].alias(name) for name in TRACKED),
-        F.col("first")[STAMP].alias("valid_from"),
-        F.col("next")[STAMP].alias("valid_to"),
-        F.col("length").alias("snapshots"),
-    )
+    collapsed = validity_periods(stations, "station_id", TIE_BREAK)
+    return collapsed.select("station_id", *TRACKED, "valid_from", "valid_to", "snapshots")
 
 
 def versions(stations: DataFrame) -> DataFrame:
@@ -64,6 +56,18 @@ def change_log(stations: DataFrame) -> DataFrame:
     )
 
 
+def relocations(stations: DataFrame, min_distance_m: float = 25) -> DataFrame:
+    """Each move of a station from one real position to the next. Smaller corrections and lost positions are none."""
+    positions = greatest_row(stations.where(is_located()), ["station_id", STAMP], PLACE)
+    old_place = [F.col("previous")[axis].alias(f"old_{axis}") for axis in PLACE]
+    return (
+        with_previous(positions, _SNAPSHOTS, PLACE)
+        .select("station_id", F.col(STAMP).alias("moved_at"), *old_place, *PLACE)
+        .withColumn("distance_m", haversine_m("old_lat", "old_lon", *PLACE))
+        .where(F.col("distance_m") >= min_distance_m)
+    )
+
+
 def rental_options(stations: DataFrame) -> DataFrame:
     """Per region: how many stations now offer each payment 'method', app 'platform' and 'service'."""
     latest = stations.groupBy("station_id").agg(F.max(STAMP).alias(STAMP))

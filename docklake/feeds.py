@@ -54,6 +54,11 @@ class Feed:
     optional_objects: tuple[Path, ...] = ()
     stores_source: bool = False
 
+    @property
+    def subject(self) -> str:
+        """The column that says what a row of the raw table is about."""
+        return self.key or self.source.name
+
     @property
     def record_schema(self) -> T.StructType:
         return _struct(self.fields)

@@ -8,6 +8,7 @@ from docklake.analytics.basis import BIKES
 from docklake.feeds import STAMP, STATUS
 from docklake.functions.clock import HOUR, on_utc_dates, truncate, utc_date
 from docklake.operators.decode import scan
+from docklake.operators.skew import lookup_join, measured
 from docklake.scratch import materialize
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Namespace, ReplaceTable
 
@@ -42,14 +43,15 @@ def refresh_hourly(
     incoming = materialize(incoming, "readings")
     # A later refresh may touch these hours again, whether or not the polls are in the history by then.
     merged = AppendTable(namespace, f"{HOURLY_TABLE}_merged_readings", incoming.schema, ["utc_date"])
-    merged.append_missing(incoming, _READING)
-
     partitions = merged.partitions_of(incoming)
+    merged.append_missing(incoming, _READING, partitions)
+
     hour_start = truncate(STAMP, HOUR).alias("hour_start")
     same_days = history.where(on_utc_dates(STAMP, partitions["utc_date"])).select(*_READING, hour_start)
     known = same_days.union(merged.read_partitions(partitions).select(*_READING, hour_start))
-    figures = _figures(known.join(incoming.select("station_id", hour_start).distinct(), _STATION_HOUR, "left_semi"))
+    touched = measured(incoming.select("station_id", hour_start).distinct())
+    figures = _figures(lookup_join(known, touched, _STATION_HOUR))
 
     table = ReplaceTable(namespace, HOURLY_TABLE, figures.schema, "utc_date")
-    table.upsert(materialize(figures, "hours"), _STATION_HOUR)
+    table.upsert(materialize(figures, "hours"), _STATION_HOUR, partitions)
     return table.read().drop("utc_date")

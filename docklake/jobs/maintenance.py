@@ -1,6 +1,6 @@
 """Upkeep of the raw tables: taking over existing history, filling holes, and compacting small files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from docklake.feeds import STAMP, Feed
 from docklake.functions.clock import on_utc_dates, utc_date
 from docklake.jobs.load import decoded_once, raw_table, set_aside
-from docklake.operators.decode import to_rows
-from docklake.scratch import materialize
+from docklake.operators.decode import scan, to_rows
+from docklake.operators.rows import union_all
+from docklake.operators.skew import lookup_join, measured
+from docklake.scratch import materialize_counting
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, ReplaceTable
 
 
@@ -18,16 +20,40 @@ class CompactionError(RuntimeError):
     """The compacted files don't hold the rows they should. The table still shows its earlier files."""
 
 
-def _subject(feed: Feed) -> str:
-    """The column that says what a raw row is about."""
-    return feed.key or feed.source.name
-
-
 def import_history(rows: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA) -> int:
     """Append rows that were loaded elsewhere, such as in another environment, and return their number."""
     return raw_table(Namespace(rows.sparkSession, catalog, schema), feed).append(rows)
 
 
+def _with_known(rows: DataFrame, polls: DataFrame, history: DataFrame, feed: Feed) -> DataFrame:
+    """For rows made of ``polls``, add ``known``: true if the history holds their id and stamp, and else null."""
+    key = [feed.subject, STAMP]
+    stamps = measured(polls.select(F.col("fetched_at").alias(STAMP)).distinct())
+    # The dates prune the scan of the history, and the stamps thin it out before it is aggregated.
+    dates = stamps.rows.agg(F.collect_set(utc_date(STAMP))).first()[0]
+    stored = lookup_join(history.where(on_utc_dates(STAMP, dates)).select(*key), stamps, [STAMP])
+    return rows.join(stored.distinct().withColumn("known", F.lit(True)), key, "left")
+
+
+def audit_polls(polls: Mapping[Feed, DataFrame], histories: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Whether the rows of each loadable poll are 'new' to the history, or 'stored' or 'partly_stored' there already.
+
+    A load appends whatever it is given, so any poll that is not new calls for `backfill` instead.
+    """
+
+    def audit(feed: Feed) -> DataFrame:
+        offered = scan(polls[feed], feed, keep=["poll_id"]).select("poll_id", feed.subject, STAMP).distinct()
+        return (
+            _with_known(offered, polls[feed], histories[feed], feed)
+            .groupBy(F.lit(feed.name).alias("feed"), "poll_id", F.col(STAMP).alias("fetched_at"))
+            .agg(F.count("*").alias("ids"), F.count("known").alias("stored_ids"))
+        )
+
+    stored = F.col("stored_ids")
+    state = F.when(stored == 0, "new").when(stored == F.col("ids"), "stored").otherwise("partly_stored")
+    return union_all(map(audit, polls)).withColumn("state", state)
+
+
 def backfill(polls: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Replay responses into the raw table, adding only rows whose id and stamp it does not hold yet.
 
@@ -36,20 +62,15 @@ def backfill(polls: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schem
     """
     namespace = Namespace(polls.sparkSession, catalog, schema)
     table = raw_table(namespace, feed)
-    key = [_subject(feed), STAMP]
+    is_new = F.col("known").isNull()
     with decoded_once(polls, feed) as decoded:
         set_aside(decoded, feed, namespace)
-        stamps = polls.select(F.col("fetched_at").alias(STAMP))
-        # The dates prune the scan of the history, and the stamps thin it out before it is aggregated.
-        dates = stamps.agg(F.collect_set(utc_date(STAMP))).first()[0]
-        stored = table.read().where(on_utc_dates(STAMP, dates)).join(stamps.distinct(), STAMP, "left_semi")
         candidates = to_rows(decoded.dropDuplicates(["poll_id", "fetched_at"]), feed)
-        known = stored.select(*key, F.lit(True).alias("known")).distinct()
-        judged = materialize(candidates.join(known, key, "left"), "backfill")
+        judged, missing = materialize_counting(_with_known(candidates, polls, table.read(), feed), "backfill", is_new)
 
-    is_new = F.col("known").isNull()
-    # Rows of one key go into one file, so that a stop cannot store some of them and hide the rest from a rerun.
-    table.append(judged.where(is_new).drop("known").repartition(*key))
+    if missing:
+        # Rows of one key go into one file, so that a stop cannot store some of them and hide the rest from a rerun.
+        table.append(judged.where(is_new).drop("known").repartition(feed.subject, STAMP))
     return judged.groupBy(utc_date(STAMP).alias("snapshot_date")).agg(
         F.count_if(is_new).alias("rows_added"), F.count_if(~is_new).alias("rows_skipped")
     )
@@ -82,5 +103,5 @@ def compact(
 
     namespace = Namespace(history.sparkSession, catalog, schema)
     table = ReplaceTable(namespace, compacted_table(feed), rows.schema, "snapshot_date")
-    table.replace(rows, dates, sort_by=[_subject(feed), STAMP], verify=verify)
+    table.replace(rows, dates, sort_by=[feed.subject, STAMP], verify=verify)
     return table.read()

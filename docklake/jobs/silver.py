@@ -47,7 +47,7 @@ def clean_status(status: DataFrame) -> DataFrame:
     )
     return (
         status.where(status_defect().isNull())
-        .groupBy("station_id", "last_reported")
+        .groupBy("last_reported", "station_id")  # This aggregate sorts, and numbers sort faster than long ids.
         .agg(
             F.max(earliest_first).alias("first"),
             F.max(STAMP).alias("last_seen"),

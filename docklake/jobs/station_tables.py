@@ -54,7 +54,8 @@ def _merge_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return rows.select("station_id", F.struct(*TRACKED, "last_seen", "outcome").alias(name))
 
     old, new = F.col("old"), F.col("new")
-    outcome = F.when(old.isNull(), "inserted").when(snapshots.same_version(old, new), "confirmed").otherwise("changed")
+    is_same = F.struct(*(old[name] for name in TRACKED)) == F.struct(*(new[name] for name in TRACKED))
+    outcome = F.when(old.isNull(), "inserted").when(is_same, "confirmed").otherwise("changed")
     winner = F.when(old.isNull() | (new.last_seen > old.last_seen), new.withField("outcome", outcome)).otherwise(old)
     both = packed(stored, "old").join(packed(incoming, "new"), "station_id", "full")
     return both.select("station_id", winner.alias("row")).select("station_id", "row.*")

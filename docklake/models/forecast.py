@@ -4,11 +4,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.analytics import basis
-from docklake.functions.clock import HOUR, LOCAL_ZONE, period
+from docklake.functions.clock import LOCAL_ZONE
 from docklake.models import holdout
 from docklake.models.holdout import hours_ago, learned_mean
-from docklake.scratch import materialize, materialize_counting
+from docklake.scratch import materialize_counting
 
 _FEATURES = ["weekly_swing", "daily_swing", "below_usual", "below_average", "momentum", "closing_drift"]
 
@@ -22,13 +21,10 @@ def forecast_availability(
     for all stations predicts the change from there, from each station's own usual cycle and from where it stands
     in it. Without anything to learn from, the forecast is the baseline.
     """
-    hourly = materialize(
-        basis.levels(status)
-        .groupBy("station_id", period("slot_start", HOUR).alias("hour"))
-        .agg(F.avg("bikes").alias("actual_bikes"), F.max_by("bikes", "slot_start").alias("closing_bikes")),
-        "hourly",
+    hourly, test_start = holdout.hourly_history(
+        status, test_hours, F.avg("bikes").alias("actual_bikes"), F.max_by("bikes", "slot").alias("closing_bikes")
     )
-    hourly = hourly.withColumn("in_training", F.col("hour") < holdout.first_test_hour(hourly, test_hours))
+    hourly = hourly.withColumn("in_training", F.col("hour") < test_start)
     examples = _examples(holdout.with_calendar(hourly, zone), horizon_hours)
     examples, training_rows = materialize_counting(examples, "examples", F.col("in_training"))
     regression = LinearRegression(solver="normal", regParam=0.01)

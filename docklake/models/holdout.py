@@ -10,8 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docklake.analytics import basis
 from docklake.functions import clock
 from docklake.functions.clock import HOUR
+from docklake.scratch import materialize_observing
 
 TEST_HOURS = 96
 
@@ -20,9 +22,10 @@ SAME_TIME_OF_DAY = ("station_id", "local_hour")
 SAME_STATION = ("station_id",)
 
 
-def first_test_hour(hourly: DataFrame, test_hours: int) -> int:
-    """Where the test period starts if it is to end with the last hour that has data."""
-    return (hourly.agg(F.max("hour")).first()[0] or 0) - test_hours + 1
+def hourly_history(status: DataFrame, test_hours: int, *aggregates: Column) -> tuple[DataFrame, int]:
+    """`basis.levels_by_hour`, and the first hour of a test period that ends with the last hour that has a level."""
+    hourly, last_hour = materialize_observing(basis.levels_by_hour(status, *aggregates), "hourly", F.max("hour"))
+    return hourly, (last_hour or 0) - test_hours + 1
 
 
 def with_calendar(hourly: DataFrame, zone: str) -> DataFrame:

@@ -10,10 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docklake.analytics.basis import BIKES
+from docklake.analytics.basis import BIKES, newest_bikes
 from docklake.functions.geo import distance_matrix_m, haversine_m, is_located
 from docklake.operators.rows import newest_row
-from docklake.operators.skew import lookup_join, measured
+from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.spatial import OTHER_PLACE, PLACE
 from docklake.scratch import materialize
 
@@ -27,7 +27,7 @@ def imbalances(status: DataFrame, stations: DataFrame) -> DataFrame:
     """The located stations that are not half full, with their ``surplus``, which is negative for a deficit."""
     listed = newest_row(stations, "station_id", ["capacity", "region_id", *PLACE])
     usable = listed.where(F.col("region_id").isNotNull() & (F.col("capacity") > 0) & is_located())
-    stock = newest_row(status.where(F.col(BIKES) >= 0), "station_id", [BIKES])
+    stock = newest_bikes(status.where(F.col(BIKES) >= 0))
     return (
         usable.join(stock, "station_id")
         .select("station_id", "region_id", *PLACE, (F.col(BIKES) - F.floor(F.col("capacity") / 2)).alias("surplus"))
@@ -53,10 +53,10 @@ def rebalancing_plan(status: DataFrame, stations: DataFrame, district_stations:
 def _settle(nodes: DataFrame, district_size: int) -> DataFrame:
     """Moves between nodes, which are stations at first and the centres of districts further down the recursion."""
     if nodes.groupBy("region_id").count().where(F.col("count") > district_size).isEmpty():
-        return nodes.groupBy("region_id").applyInPandas(_cheapest_moves, _MOVES)
+        return _solve_each(nodes, "region_id")
 
     nodes = materialize(_with_district(nodes, district_size), "districts")
-    local_moves = materialize(nodes.groupBy("district").applyInPandas(_cheapest_moves, _MOVES), "moves")
+    local_moves = materialize(_solve_each(nodes, "district"), "moves")
     both_ends = local_moves.select(F.stack(F.lit(2), "from_id", "bikes", "to_id", -F.col("bikes")).alias("id", "given"))
     left_over = (
         nodes.join(both_ends.groupBy("id").agg(F.sum("given").alias("given")), "id", "left")
@@ -73,6 +73,10 @@ def _settle(nodes: DataFrame, district_size: int) -> DataFrame:
     return local_moves.unionByName(shared_out)
 
 
+def _solve_each(nodes: DataFrame, group: str) -> DataFrame:
+    return spread(nodes, [group]).groupBy(group).applyInPandas(_cheapest_moves, _MOVES)
+
+
 def _with_district(nodes: DataFrame, district_size: int) -> DataFrame:
     """Cut each region into strips of latitude, and each strip into runs of at most ``district_size`` nodes."""
     # A shift of some centimetres, fixed by the id, lets a cut pass through nodes that share a position.

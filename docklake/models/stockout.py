@@ -4,11 +4,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docklake.analytics import basis
-from docklake.functions.clock import HOUR, LOCAL_ZONE, period
+from docklake.functions.clock import HOUR, LOCAL_ZONE
 from docklake.models import holdout
 from docklake.models.holdout import hours_ago, learned_mean
-from docklake.scratch import materialize, materialize_counting
+from docklake.scratch import materialize_counting
 
 _FEATURES = ["log_bikes", "log_usual_dip", "log_station_dip", "cover", "usual_emptiness", "station_emptiness", "trend"]
 
@@ -20,16 +19,12 @@ def stockout_risk(status: DataFrame, test_hours: int = holdout.TEST_HOURS, zone:
     station usually dips in that hour of the week. Without examples of both outcomes, risk only falls with stock.
     """
     on_the_hour = F.unix_seconds("slot_start") % HOUR == 0
-    hourly = materialize(
-        basis.levels(status)
-        .groupBy("station_id", period("slot_start", HOUR).alias("hour"))
-        .agg(
-            F.max(F.when(on_the_hour, F.col("bikes"))).alias("bikes"),
-            F.min(F.when(~on_the_hour, F.col("bikes"))).alias("lowest_later"),
-        ),
-        "hourly",
+    hourly, test_start = holdout.hourly_history(
+        status,
+        test_hours,
+        F.max(F.when(on_the_hour, F.col("bikes"))).alias("bikes"),
+        F.min(F.when(~on_the_hour, F.col("bikes"))).alias("lowest_later"),
     )
-    test_start = holdout.first_test_hour(hourly, test_hours)
     # An outcome includes the first slot of the next hour, so the hour just before the test period is not used.
     hourly = hourly.withColumn("in_training", F.col("hour") < test_start - 1)
     cases, stockouts = materialize_counting(

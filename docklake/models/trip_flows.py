@@ -55,7 +55,8 @@ def gravity_factors(status: DataFrame, stations: DataFrame, tile_stations: int =
     )
     is_large = F.col("tiles") > 1
     unfitted, in_large_regions = materialize_counting(unfitted, "margins", is_large)
-    fitted = unfitted.where(~is_large).groupBy("region_id").applyInPandas(_fit_in_task, unfitted.schema)
+    small_regions = spread(unfitted.where(~is_large), ["region_id"]).groupBy("region_id")
+    fitted = small_regions.applyInPandas(_fit_in_task, unfitted.schema)
     return fitted.unionByName(_fit_across_tiles(unfitted.where(is_large))) if in_large_regions else fitted
 
 

@@ -37,23 +37,16 @@ class Timeline:
 
 def with_previous(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of those columns from the key's row before; null for its first row."""
-    return _with_neighbour(rows, timeline, columns, "previous", 1)
-
-
-def with_next(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
-    """Add ``next``, a struct of those columns from the key's following row; null for its last row."""
-    return _with_neighbour(rows, timeline, columns, "next", -1)
-
-
-def _with_neighbour(rows: DataFrame, timeline: Timeline, columns: Sequence[str], name: str, lag: int) -> DataFrame:
-    in_block, per_key = timeline.in_block(), Window.partitionBy(*timeline.keys).orderBy(*timeline.order)
-    neighbour = F.lag(F.struct(*columns), lag)
-    local = timeline.blocked(rows).withColumns(
-        {name: neighbour.over(in_block), "_opposite": F.lag("_block", -lag).over(in_block)}
+    in_block, previous = timeline.in_block(), F.lag(F.struct(*columns))
+    is_inside = F.lag("_block").over(in_block).isNotNull() & F.lead("_block").over(in_block).isNotNull()
+    # Rows inside a block are done and stay with it. Those at its edges meet in one lane per key.
+    in_lane = Window.partitionBy(*timeline.keys, "_lane").orderBy(*timeline.order)
+    return (
+        timeline.blocked(rows)
+        .withColumns({"previous": previous.over(in_block), "_lane": F.when(is_inside, F.col("_block"))})
+        .withColumn("previous", F.coalesce("previous", previous.over(in_lane)))
+        .drop("_block", "_lane")
     )
-    at_edge = F.col(name).isNull() | F.col("_opposite").isNull()
-    stitched = local.where(at_edge).withColumn(name, F.coalesce(name, neighbour.over(per_key)))
-    return local.where(~at_edge).unionByName(stitched).drop("_block", "_opposite")
 
 
 def with_position(rows: DataFrame, timeline: Timeline, name: str) -> DataFrame:

@@ -17,6 +17,8 @@ MAX_SALTS = 16_384
 MAX_HOT_KEYS = 10_000
 """Bounds the broadcast list of salted keys. A key that misses the list holds under 0.01% of the work."""
 
+_BUCKETS = 4 * MAX_SALTS
+
 
 class Lookup(NamedTuple):
     """A stored table with few rows per key. ``size_bytes`` is its size as JSON text, so before any compression."""
@@ -38,20 +40,31 @@ def lookup_join(
     """An inner or left join on ``keys``, and on a further ``condition``, in which no task gets a hot key whole.
 
     A lookup table of up to `BROADCAST_BYTES` is broadcast, and the facts stay where they are. With a larger one,
-    the facts are counted per key and the hot keys are salted.
+    the facts are counted first and the hot keys are salted.
     """
     columns = [*facts.columns, *(name for name in lookup.rows.columns if name not in keys)]
     if lookup.size_bytes <= BROADCAST_BYTES:
         partners = F.broadcast(lookup.rows)
     else:
-        demand = facts.groupBy(*keys).agg((F.count("*") / ROWS_PER_SALT).alias("salts"))
-        facts, partners = salt_hot_keys(facts, lookup.rows, keys, demand)
+        facts, partners = _salt_hot_buckets(facts, lookup.rows, keys)
         keys = [*keys, SALT]
     partners = partners.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
     matches = [F.col(key) == F.col(f"_lookup_{key}") for key in keys]
     return facts.join(partners, matches if condition is None else [*matches, condition], how).select(*columns)
 
 
+def _salt_hot_buckets(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Count facts per bucket of keys, which stays cheap however many keys there are, and salt the overfull buckets.
+
+    A salt gets at least four average buckets' worth of facts, so the copies add about a quarter to the lookup rows
+    at most.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).alias("_bucket")
+    counts, total = materialize_observing(facts.groupBy(bucket).count(), "buckets", F.sum("count"))
+    demand = counts.withColumn("salts", F.col("count") / max(ROWS_PER_SALT, (total or 0) / MAX_SALTS))
+    return salt_hot_keys(facts.select("*", bucket), lookup.select("*", bucket), ["_bucket"], demand)
+
+
 def salt_hot_keys(
     facts: DataFrame, partners: DataFrame, keys: Sequence[str], demand: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -24,7 +24,7 @@ def slot_stretches(rows: DataFrame, key: str, value: Column) -> DataFrame:
 def per_slot(rows: DataFrame, key: str, value: Column) -> DataFrame:
     """One row per key and slot that has a non-null value.
 
-    * ``slot`` is numbered from the epoch and begins at ``slot_start``.
+    * ``slot`` is numbered from the epoch, begins at ``slot_start`` and lies in ``stretch``.
     * ``value`` is the greatest in the slot, and ``value_before`` that of the slot just before, if it has one.
     * ``empty_slots`` counts the slots from there to the key's next value, and is null for its last.
 
@@ -45,7 +45,7 @@ def per_slot(rows: DataFrame, key: str, value: Column) -> DataFrame:
         .where("value IS NOT NULL")
         .selectExpr("*", f"stretch * {STRETCH} + place AS slot")
         .selectExpr(
-            *(key, "slot", f"timestamp_seconds(slot * {SLOT}) AS slot_start", "value"),
+            *(key, "stretch", "slot", f"timestamp_seconds(slot * {SLOT}) AS slot_start", "value"),
             "if(place = 0, carried, get(values, place - 1)) AS value_before",
             f"CASE {next_filled} ELSE slot_after - slot - 1 END AS empty_slots",
         )

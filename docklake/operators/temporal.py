@@ -9,96 +9,109 @@ from docklake.feeds import STAMP
 from docklake.functions.clock import DAY, period, shift
 from docklake.operators import skew
 from docklake.operators.rows import greatest_row, union_all
-from docklake.operators.sequences import Timeline, runs
+from docklake.operators.sequences import Timeline, runs, with_position
+from docklake.operators.skew import Lookup, lookup_join, measured
 
 
-def rows_per_day(facts: DataFrame, key: str) -> DataFrame:
+def rows_per_day(rows: DataFrame, key: str) -> DataFrame:
     """Columns ``key``, ``day`` (numbered from the epoch) and ``rows``: where an as-of join has work to do."""
-    return facts.groupBy(key, period(STAMP, DAY).alias("day")).agg(F.count("*").alias("rows"))
+    return rows.groupBy(key, period(STAMP, DAY).alias("day")).agg(F.count("*").alias("rows"))
 
 
 def asof_join(
-    facts: DataFrame, history: DataFrame, key: str, columns: Sequence[str], load: DataFrame | None = None
+    facts: DataFrame, history: DataFrame, key: str, columns: Sequence[str], max_age: int, load: DataFrame | None = None
 ) -> DataFrame:
     """Add ``match`` to every fact: the stamp and ``columns`` of its key's newest history row at or before it.
 
-    Ties go to the greatest ``columns``; ``match`` is null without such a row. Both sides are merged and sorted
-    per key and day, so the cost is linear even if a key is hot on both. Each day is seeded with the last history
-    row before it, and days with very many facts are salted.
+    Ties go to the greatest ``columns``; ``match`` is null unless there is such a row at most ``max_age`` seconds
+    old. Both sides are merged and sorted per key and day, so the cost is linear even if a key is hot on both, and
+    days with very many facts are salted.
 
-    ``load`` spares a pass over costly facts. It is their `rows_per_day`, or an estimate that omits no key and day.
+    ``load`` spares a pass over costly facts. It is their `rows_per_day`, or an estimate, and affects only speed.
     """
     load = rows_per_day(facts, key) if load is None else load
-    day = period(STAMP, DAY).alias("_day")
-    updates = greatest_row(history.where(F.col(key).isNotNull()), [key, STAMP], columns).select(
-        key, day, F.struct(STAMP, *columns).alias("match")
+    # Every salt gets a copy of the day's history, so it must get at least as many facts to be worth having.
+    demand = (
+        union_all([load, rows_per_day(history, key).withColumnRenamed("rows", "updates")])
+        .groupBy(key, F.col("day").alias("_day"))
+        .agg((F.sum("rows") / F.greatest(F.sum("updates"), F.lit(skew.ROWS_PER_SALT))).alias("salts"))
     )
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        union_all([load.withColumnRenamed("day", "_day"), updates])
-        .groupBy(key, "_day")
-        .agg(F.sum("rows").alias("rows"), F.count("match").alias("updates"), F.max("match").alias("match"))
-        .withColumn("match", F.last("match", ignorenulls=True).over(earlier_days))
-        .where(F.col("rows").isNotNull())
+    days_in_reach = F.sequence(period(STAMP, DAY), period(shift(STAMP, max_age), DAY))
+    updates = greatest_row(history.where(F.col(key).isNotNull()), [STAMP, key], columns).select(
+        key, STAMP, F.explode(days_in_reach).alias("_day"), F.struct(STAMP, *columns).alias("_update")
     )
-    seeds = days.where(F.col("match").isNotNull()).select(key, "_day", "match")
-    # Every salt gets a copy of the day's updates, so it must get at least as many facts to be worth having.
-    demand = days.withColumn("salts", F.col("rows") / F.greatest("updates", F.lit(skew.ROWS_PER_SALT)))
-    salted_facts, timeline = skew.salt_hot_keys(facts.select("*", day), updates.union(seeds), [key, "_day"], demand)
+    both_sides = skew.salt_hot_keys(facts.withColumn("_day", period(STAMP, DAY)), updates, [key, "_day"], demand)
 
-    is_fact = F.col("match").isNull()
     so_far = (
         Window.partitionBy(key, "_day", skew.SALT)
         .orderBy(STAMP, "_is_fact")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    is_recent = F.col("_latest")[STAMP] >= shift(STAMP, -max_age)
     return (
-        union_all([salted_facts, timeline.withColumn(STAMP, F.col("match")[STAMP])])
-        .withColumn("_is_fact", is_fact)
-        .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
+        union_all(both_sides)
+        .withColumn("_is_fact", F.isnull("_update"))
+        .withColumn("_latest", F.last("_update", ignorenulls=True).over(so_far))
         .where("_is_fact")
-        .select(*facts.columns, "match")
+        .select(*facts.columns, F.when(is_recent, F.col("_latest")).alias("match"))
     )
 
 
-def snapshot_join(
-    facts: DataFrame, snapshots: DataFrame, key: str, columns: Sequence[str], max_versions: int = 64
-) -> DataFrame:
-    """`asof_join` for a history that mostly repeats itself; ``match`` holds only the ``columns``.
+def validity_periods(snapshots: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Collapse snapshots into the periods in which a key's ``columns`` stayed the same, null equalling null.
 
-    The snapshots are collapsed into versions, which is often small enough a table to spare the facts a shuffle.
-    A fact is compared with every version of its key, so keys with more than ``max_versions`` go through
-    `asof_join` instead.
+    Of a key's rows with one stamp, the greatest by ``columns`` is believed. ``valid_to`` is exclusive, and null for
+    the last period; ``snapshots`` counts the stamps in the period.
     """
-    versions = skew.measured(_versions(snapshots, key, columns))
-    restless = versions.rows.groupBy(key).count().where(F.col("count") > max_versions)
-    in_period = (F.col(STAMP) >= F.col("_from")) & (F.col("_to").isNull() | (F.col(STAMP) < F.col("_to")))
-
-    def by_period(some_facts: DataFrame) -> DataFrame:
-        return skew.lookup_join(some_facts, versions, [key], "left", in_period).select(*facts.columns, "match")
-
-    if restless.isEmpty():
-        return by_period(facts)
-    flagged = skew.lookup_join(facts, skew.measured(restless.toDF(key, "_versions")), [key], "left")
-    is_restless = F.col("_versions").isNotNull()
-    changes = versions.rows.select(key, F.col("_from").alias(STAMP), "match.*")
-    merged = asof_join(flagged.where(is_restless).drop("_versions"), changes, key, columns)
-    merged = merged.withColumn("match", F.col("match").dropFields(STAMP))
-    return by_period(flagged.where(~is_restless)).unionByName(merged)
-
-
-def _versions(snapshots: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The values of each key as ``match``, with the period ``_from`` and ``_to`` in which they held."""
 
     def values(row: Column) -> Column:
-        return F.struct(*(row[name].alias(name) for name in columns))
+        return F.struct(*(row[name] for name in columns))
 
-    believed, first = greatest_row(snapshots, [key, STAMP], columns), F.col("first")
+    believed = greatest_row(snapshots, [key, STAMP], columns)
     return runs(believed, Timeline([key], [STAMP]), columns, lambda a, b: values(a) == values(b)).select(
-        key, first[STAMP].alias("_from"), F.col("next")[STAMP].alias("_to"), values(first).alias("match")
+        key,
+        *(F.col("first")[name].alias(name) for name in columns),
+        F.col("first")[STAMP].alias("valid_from"),
+        F.col("next")[STAMP].alias("valid_to"),
+        F.col("length").alias("snapshots"),
     )
 
 
+def snapshot_join(
+    facts: DataFrame, snapshots: DataFrame, key: str, columns: Sequence[str], page_size: int = 32
+) -> DataFrame:
+    """Add to every fact the ``columns`` of its key's newest snapshot at or before it, however old; else nulls.
+
+    Snapshots mostly repeat themselves, so their `validity_periods` are often few enough to spare the facts a shuffle.
+    No fact is compared with more than ``page_size`` periods at a time: those of a restless key are grouped into
+    pages, and these into larger ones, and the fact finds its way from the largest down.
+    """
+    periods = measured(validity_periods(snapshots, key, columns).drop("snapshots"))
+    most = periods.rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if most <= page_size:
+        return _in_period(facts, periods, [key])
+
+    number = F.col("_place") - 1
+    numbered = with_position(periods.rows, Timeline([key], ["valid_from"]), "_place")
+    periods = measured(numbered.withColumn("_page", F.floor(number / page_size)))
+    # The first page of each size is left out and found by default, so ordinary keys have no pages at all.
+    placed = facts.withColumn("_page", F.lit(0).cast("bigint"))
+    for span in reversed([page_size**level for level in range(1, most.bit_length()) if page_size**level < most]):
+        pages = (
+            periods.rows.where(number >= span)
+            .groupBy(key, F.floor(number / (span * page_size)).alias("_page"), F.floor(number / span).alias("_below"))
+            .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "_place").alias("valid_to"))
+        )
+        placed = _in_period(placed, measured(pages), [key, "_page"])
+        placed = placed.select(*facts.columns, F.coalesce("_below", F.lit(0)).alias("_page"))
+    return _in_period(placed, periods, [key, "_page"]).drop("_page", "_place")
+
+
+def _in_period(facts: DataFrame, periods: Lookup, keys: Sequence[str]) -> DataFrame:
+    is_valid = (F.col(STAMP) >= F.col("valid_from")) & (F.isnull("valid_to") | (F.col(STAMP) < F.col("valid_to")))
+    return lookup_join(facts, periods, keys, "left", is_valid).drop("valid_from", "valid_to")
+
+
 def band_join(left: DataFrame, right: DataFrame, key: str, left_at: str, right_at: str, seconds: int) -> DataFrame:
     """Pair rows of the same key whose instants are at most ``seconds`` apart. Pass the smaller side as ``right``.
 

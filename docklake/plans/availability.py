@@ -66,3 +66,14 @@ def busiest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The three stations with the most bike movement in each region and day."""
     data = Dataset(spark, folder)
     return movement.busiest_stations(data.status, data.stations)
+
+
+def unmet_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimate of the departures that each station lost by being empty."""
+    return movement.unmet_demand(Dataset(spark, folder).status)
+
+
+def station_dock_needs(spark: SparkSession, folder: str) -> DataFrame:
+    """The docks and the midnight stock that would see each station through nine days in ten without a truck."""
+    data = Dataset(spark, folder)
+    return movement.dock_needs(data.status, data.stations)

@@ -102,6 +102,12 @@ def poll_landing(spark: SparkSession, folder: str) -> DataFrame:
     return archive.archive_summary(Namespace(spark, schema=schema).read(archive.ARCHIVE_TABLE))
 
 
+def poll_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which waiting responses the history already holds, whole or in part, so that loading them would repeat rows."""
+    data = Dataset(spark, folder)
+    return maintenance.audit_polls(data.polls_by_feed(ALL_FEEDS), {feed: data.history(feed) for feed in ALL_FEEDS})
+
+
 def status_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: what replaying the waiting responses adds to a copy of the history; a second replay adds none."""
     data, schema = Dataset(spark, folder), scratch_schema(spark)

@@ -36,6 +36,11 @@ def status_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.coverage_gaps(Dataset(spark, folder).status)
 
 
+def stuck_bike_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose bike count stood still for twelve hours or more, as with jammed docks or a frozen counter."""
+    return quality.stuck_counts(Dataset(spark, folder).status)
+
+
 def capacity_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's reported bikes and docks against the capacity listed at the time."""
     data = Dataset(spark, folder)

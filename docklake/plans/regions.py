@@ -30,3 +30,8 @@ def region_bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's docked fleet through the day, and an estimate of the bikes that are out."""
     data = Dataset(spark, folder)
     return regions.bikes_in_use(data.status, data.stations)
+
+
+def region_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily region snapshots collapsed into the periods in which each name was in use."""
+    return regions.name_history(Dataset(spark, folder).regions)

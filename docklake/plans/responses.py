@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.analytics import diagnostics, feed_health
-from docklake.feeds import ALL_FEEDS, BIKE_FEEDS, REGIONS, STAMP, STATIONS, STATUS, WEATHER, Feed
+from docklake.feeds import ALL_FEEDS, BIKE_FEEDS, REGIONS, STAMP, STATIONS, STATUS, TEN_MINUTE_FEEDS, WEATHER, Feed
 from docklake.operators.decode import accepted, scan
 from docklake.operators.rows import with_maps_as_entries
 from docklake.sources.dataset import Dataset
@@ -107,6 +107,11 @@ def keyless_records(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.keyless_records(Dataset(spark, folder).polls_by_feed(BIKE_FEEDS))
 
 
+def salvaged_status_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The sound status records of polls that were rejected for another record's fault."""
+    return diagnostics.salvaged_rows(Dataset(spark, folder).polls(STATUS), STATUS)
+
+
 def records_per_payload(spark: SparkSession, folder: str) -> DataFrame:
     """The records in each accepted response against the one before, which reveals empty or shrunken snapshots."""
     return feed_health.record_counts(Dataset(spark, folder).polls_by_feed(BIKE_FEEDS))
@@ -117,6 +122,16 @@ def feed_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     return feed_health.daily_health(Dataset(spark, folder).polls_by_feed(BIKE_FEEDS))
 
 
+def weather_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each weather site's daily polling success and its longest stretch without a usable reading."""
+    return feed_health.daily_health(Dataset(spark, folder).polls_by_feed([WEATHER])).drop("feed")
+
+
+def poll_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """The missed, repeated and late runs of the ten-minute schedule, per system or site and day."""
+    return feed_health.punctuality(Dataset(spark, folder).polls_by_feed(TEN_MINUTE_FEEDS))
+
+
 def frozen_feed_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Status feeds that keep answering successfully with the very same document."""
     return feed_health.frozen_runs(Dataset(spark, folder).polls(STATUS))

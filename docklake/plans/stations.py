@@ -33,6 +33,11 @@ def station_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return stations.change_log(Dataset(spark, folder).stations)
 
 
+def station_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each time that a station moved by 25 metres or more, after which its earlier demand may no longer apply."""
+    return stations.relocations(Dataset(spark, folder).stations)
+
+
 def station_rental_options(spark: SparkSession, folder: str) -> DataFrame:
     """Per region, the stations that offer each payment method, app platform and service."""
     return stations.rental_options(Dataset(spark, folder).stations)

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.scratch import scratch_path
+from docklake.session import apply_defaults
 
 DEFAULT_CATALOG = "spark_catalog"
 DEFAULT_SCHEMA = "dev"
@@ -34,6 +35,7 @@ class Namespace:
     ) -> None:
         self.spark = spark
         self.name = f"{_identifier(catalog)}.{_identifier(schema)}"
+        apply_defaults(spark)
         placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} {placement}")
         self.location = dict(spark.sql(f"DESCRIBE SCHEMA {self.name}").collect())["Location"].rstrip("/")

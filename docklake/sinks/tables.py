@@ -20,6 +20,9 @@ from docklake.sinks.staging import Batch, Folder, completed, stage
 READER_GRACE_SECONDS = 3600
 """How long a run keeps content that it has replaced, for readers that had already begun."""
 
+Partitions = Mapping[str, list]
+"""Some of a table's partitions, as the values that each partition column may have."""
+
 
 class SchemaMismatch(ValueError):
     """The rows offered to a table differ from it in columns or types. Spark would cast them silently."""
@@ -66,13 +69,13 @@ class _Table:
     def read(self) -> DataFrame:
         return self._namespace.read(self._table)
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, list]:
+    def partitions_of(self, rows: DataFrame) -> Partitions:
         """The values that ``rows`` have in each partition column: a few feeds or dates."""
         if not self.partition_by:
             return {}
         return rows.agg(*(F.collect_set(column).alias(column) for column in self.partition_by)).first().asDict()
 
-    def read_partitions(self, partitions: dict[str, list]) -> DataFrame:
+    def read_partitions(self, partitions: Partitions) -> DataFrame:
         rows = self.read()
         for column, values in partitions.items():
             rows = rows.where(F.col(column).isin(values))
@@ -137,15 +140,17 @@ class AppendTable(_Table):
         self.spark.catalog.refreshTable(self.name)
         return row_count
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions | None = None) -> int:
         """Add one row for each key that the table lacks, null equalling null. Safe to repeat after a stop.
 
-        A key must imply its partition, since only the partitions that the rows fall in are searched.
+        A key must imply its partition, since only the ``partitions`` that the rows fall in are searched. Callers
+        who know them already spare a pass over the rows.
         """
-        offered = rows.dropDuplicates(list(keys)).alias("offered")
-        stored = self.read_partitions(self.partitions_of(rows)).alias("stored")
-        same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
-        return self.append(offered.join(stored, same_key, "left_anti"))
+        # As one struct, the key compares nulls as equal, and one shuffle serves both steps.
+        key = F.struct(*keys).alias("_key")
+        stored = self.read_partitions(partitions or self.partitions_of(rows)).select(key)
+        offered = rows.select(key, *rows.drop(*keys).columns).dropDuplicates(["_key"])
+        return self.append(offered.join(stored, "_key", "left_anti").select("_key.*", "*").drop("_key"))
 
 
 class ReplaceTable(_Table):
@@ -206,11 +211,10 @@ class ReplaceTable(_Table):
         if made:
             self._retire_own_content(parts)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions | None = None) -> None:
         """Insert rows, or replace the stored ones with the same keys. Only the dates they fall in are rewritten."""
-        partitions = self.partitions_of(rows)
-        untouched = self.read_partitions(partitions).join(rows.select(*keys), list(keys), "left_anti")
-        self.replace(rows.unionByName(untouched), dates=(), batch=batch)
+        stored = self.read_partitions(partitions or self.partitions_of(rows))
+        self.replace(rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti")), dates=())
 
     def _registered_folders(self) -> list[str]:
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]

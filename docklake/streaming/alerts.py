@@ -14,7 +14,7 @@ from docklake.feeds import STAMP
 from docklake.functions import clock
 from docklake.functions.clock import HOUR, MINUTE
 from docklake.operators import guards
-from docklake.operators.skew import Lookup, lookup_join, measured
+from docklake.operators.skew import lookup_join, measured
 from docklake.operators.temporal import band_join
 from docklake.scratch import cached
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace, ReplaceTable
@@ -62,8 +62,9 @@ def start_feed_failure_alerts(
     alerts = ReplaceTable(namespace, FEED_FAILURES_TABLE, failing_hours(outcomes).schema, "utc_date")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        seen.append_missing(rows, ["poll_id", "fetched_at"])
-        alerts.replace(failing_hours(seen.read_partitions(seen.partitions_of(rows))), dates=(), batch=batch)
+        touched = seen.partitions_of(rows)
+        seen.append_missing(rows, ["poll_id", "fetched_at"], touched)
+        alerts.replace(failing_hours(seen.read_partitions(touched)), dates=(), batch=batch)
 
     return start(outcomes, namespace, FEED_FAILURES_TABLE, update, every)
 
@@ -146,20 +147,18 @@ def start_empty_alerts(
         since = F.timestamp_seconds(F.lit(earliest - _LOOK_BACK))
         recent = seen.read().where((F.col("utc_date") >= clock.utc_date(since)) & (F.col(STAMP) >= since))
         dates = _dates_from(alerts, changed.rows, "changed_at")
-        stored = alerts.read_partitions({"last_date": dates})
-        alerts.replace(_revise_alerts(stored, recent, changed), dates, batch)
+        stored = lookup_join(alerts.read_partitions({"last_date": dates}), changed, ["station_id"], "left")
+        readings = lookup_join(basis.readings(near_zeros(recent, ["station_id"], BIKES)), changed, ["station_id"])
+        alerts.replace(_revise_alerts(stored, readings), dates, batch)
 
     return start(counts, namespace, EMPTY_ALERTS_TABLE, update, every)
 
 
-def _revise_alerts(stored: DataFrame, status: DataFrame, changed: Lookup) -> DataFrame:
+def _revise_alerts(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """The ``stored`` alerts, given that each station's readings are as before up to its ``changed_at``."""
     look_from = clock.shift("changed_at", -_LOOK_BACK)
     in_reach = basis.follows_closely(F.col("last_at"), F.col("changed_at")).eqNullSafe(True)
-    readings = lookup_join(basis.readings(near_zeros(status, [BIKES])), changed, ["station_id"])
     readings = readings.where(F.col(STAMP) >= look_from)
-
-    stored = lookup_join(stored, changed, ["station_id"], "left")
     continued = stored.where(in_reach & (F.col("empty_since") < look_from)).select(
         "station_id", F.struct("empty_since", "alert_at", "last_at").alias("earlier")
     )

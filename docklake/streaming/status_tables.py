@@ -89,25 +89,25 @@ def start_region_windows(
         return counts.groupBy("region_id", "window_start").agg(*sums).withColumns(derived)
 
     def windows_of(rows: DataFrame) -> DataFrame:
-        steps = rows.groupBy("station_id", clock.period(STAMP, WINDOW_STEP).alias("step")).agg(
-            F.count("*").alias("row_count"),
-            F.sum(BIKES).alias("bikes_sum"),
-            F.count_if(F.col(BIKES) == 0).alias("empty_rows"),
-            F.count_if(F.col("is_renting") == 0).alias("closed_rows"),
-        )
         return as_windows(
-            steps.join(basis.station_regions(stations), "station_id")
-            .groupBy("region_id", "step")
-            .agg(*sums)
+            rows.groupBy("region_id", clock.period(STAMP, WINDOW_STEP).alias("step"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.sum(BIKES).alias("bikes_sum"),
+                F.count_if(F.col(BIKES) == 0).alias("empty_rows"),
+                F.count_if(F.col("is_renting") == 0).alias("closed_rows"),
+            )
             .withColumn("first_step", F.explode(F.sequence(F.col("step") - (STEPS_PER_WINDOW - 1), "step")))
             .withColumn("window_start", clock.period_start("first_step", WINDOW_STEP))
         )
 
     usable = status.where(F.col(BIKES) >= 0).select("station_id", STAMP, BIKES, "is_renting")
-    table = ReplaceTable(namespace, REGION_WINDOWS_TABLE, windows_of(usable).schema, "utc_date")
+    regions = measured(basis.station_regions(stations))
+    window_schema = windows_of(usable.join(regions.rows, "station_id")).schema
+    table = ReplaceTable(namespace, REGION_WINDOWS_TABLE, window_schema, "utc_date")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(windows_of(rows)) as added:
+        with cached(windows_of(lookup_join(rows, regions, ["station_id"]))) as added:
             stored = table.read_partitions(table.partitions_of(added))
             table.replace(as_windows(added.unionByName(stored)), dates=(), batch=batch)
 

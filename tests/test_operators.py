@@ -1,6 +1,8 @@
 """The reusable operators against brute force, with limits set low enough to reach the routes for large inputs."""
 
+import math
 from collections import Counter
+from datetime import datetime
 from itertools import groupby
 from random import Random
 
@@ -12,7 +14,7 @@ from docklake.feeds import STAMP
 from docklake.functions.geo import distance_matrix_m
 from docklake.operators import skew, spatial
 from docklake.operators.components import connected_components
-from docklake.operators.sequences import Timeline, runs, with_next, with_position, with_previous
+from docklake.operators.sequences import Timeline, runs, with_position, with_previous
 from docklake.operators.temporal import asof_join, band_join, snapshot_join
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, at, configured, frame, largest_share, plan_of, rows_of
 
@@ -62,10 +64,6 @@ def test_neighbours_and_positions_cross_the_edges_of_blocks(spark, block_seconds
         with_previous(rows, timeline, [STAMP]).select("key", STAMP, F.col("previous")[STAMP]),
         [(key, stamp, sequence[n - 1][1] if n else None) for key, stamp, n, sequence in placed],
     )
-    assert_same_rows(
-        with_next(rows, timeline, [STAMP]).select("key", STAMP, F.col("next")[STAMP]),
-        [(key, stamp, sequence[n + 1][1] if sequence[n + 1 :] else None) for key, stamp, n, sequence in placed],
-    )
     assert_same_rows(with_position(rows, timeline, "n").drop("value"), [(key, at_, n + 1) for key, at_, n, _ in placed])
 
 
@@ -87,20 +85,30 @@ def test_runs_are_stitched_across_blocks(spark, block_seconds):
     assert_same_rows(found.select("key", *(F.col(end)[STAMP] for end in ("first", "last", "next")), "length"), expected)
 
 
-def newest_at_or_before(facts: list[tuple], history: list[tuple]) -> list[tuple]:
-    def match(key, stamp) -> tuple:
-        known = [(when, -1 if value is None else value) for k, when, value in history if k == key and when <= stamp]
-        return (True, None if max(known)[1] < 0 else max(known)[1]) if known else (False, None)
+def with_newest_value(facts: list[tuple], history: list[tuple], max_age: float) -> list[tuple]:
+    def newest(key: str, stamp: datetime) -> int | None:
+        known = [row for row in history if row[0] == key and 0 <= (stamp - row[1]).total_seconds() <= max_age]
+        return max(known, key=lambda row: (row[1], row[2] is not None, row[2] or 0))[2] if known else None
+
+    return [(*fact, newest(*fact[:2])) for fact in facts]
+
+
+FACTS = events(3, 900, ["hot", "hot", "hot", "a", "rare", "unknown", None])
+HISTORY = [(*row[:2], row[2] and number) for number, row in enumerate([*events(4, 250), *events(5, 3, ["rare"])])]
+
 
-    return [(*fact, *match(*fact[:2])) for fact in facts]
+@pytest.mark.parametrize("max_age", [14 * 60, 30 * 3600])
+def test_as_of_join_keeps_every_fact_and_looks_neither_ahead_nor_too_far_back(spark, large_inputs, max_age):
+    joined = asof_join(frame(spark, FACTS, EVENTS), frame(spark, HISTORY, EVENTS), "key", ["value"], max_age)
+    assert_same_rows(joined.withColumn("match", F.col("match.value")), with_newest_value(FACTS, HISTORY, max_age))
 
 
-@pytest.mark.parametrize(("join", "options"), [(asof_join, {}), (snapshot_join, {"max_versions": 40})])
-def test_as_of_joins_keep_every_fact_and_never_look_ahead(spark, large_inputs, join, options):
-    facts, history = events(3, 600, ["hot", "hot", "hot", "a", "unknown", None]), events(4, 200)
-    joined = join(frame(spark, facts, EVENTS), frame(spark, history, EVENTS), "key", ["value"], **options)
-    found = joined.select("key", STAMP, "value", F.isnotnull("match"), F.col("match.value").alias("matched"))
-    assert_same_rows(found, newest_at_or_before(facts, history))
+@pytest.mark.parametrize("page_size", [5, 1000])
+def test_snapshot_join_finds_the_period_through_any_number_of_pages(spark, large_inputs, page_size):
+    snapshots = frame(spark, HISTORY, EVENTS).withColumnRenamed("value", "listed")
+    joined = snapshot_join(frame(spark, FACTS, EVENTS), snapshots, "key", ["listed"], page_size)
+    assert_same_rows(joined, with_newest_value(FACTS, HISTORY, math.inf))
+    assert largest_share(joined) < 0.3
 
 
 def test_band_join_includes_both_ends_and_repeats(spark):

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from docklake.analytics.sketches import dominant_stations
 from docklake.plans import quality
 from tests.support import rows_of, run_sql
 
@@ -52,3 +53,13 @@ def test_every_dominant_station_is_found_and_no_minor_one(spark, folder, status)
         assert total_rows == totals[key[0]]
         assert 0.015 * total_rows <= counts[key]
         assert abs(estimated_rows - counts[key]) <= 0.002 * total_rows
+
+
+def test_dominant_stations_stand_out_among_more_ids_than_the_sketch_tracks(spark):
+    status = spark.range(500_000, numPartitions=16).selectExpr(
+        "CASE WHEN id % 1000 < 21 THEN 'over' WHEN id % 1000 < 35 THEN 'under' ELSE string(id) END AS station_id",
+        "timestamp_seconds(0) AS _extracted_at",
+    )
+    ((_, station_id, estimated_rows, total_rows),) = rows_of(dominant_stations(status))
+    assert (station_id, total_rows) == ("over", 500_000)
+    assert 0 <= estimated_rows - 10_500 <= 0.002 * total_rows
