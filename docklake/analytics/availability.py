@@ -99,15 +99,24 @@ def anomalies(status: DataFrame, zone: str = LOCAL_ZONE, min_peers: int = 20, sp
     )
 
 
-def near_zeros(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """The rows that can bear on a key's runs of zeros: those in the half hour of a zero, or in the next.
+def near_zeros(status: DataFrame, zeros: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Each station's greatest ``counts`` per stamp, where they can bear on a run of the ``zeros`` in those rows.
 
-    That is a small part of the status table, and the only part that has to be put in order.
+    That is in the half hour of a zero and in the next: a small part of the table, and the only part that has to be
+    put in order. A count is null where only another one is near a zero.
     """
-    half_hour = clock.period(STAMP, MAX_SILENCE).alias("half_hour")
-    reach = F.explode(F.array(half_hour, half_hour + 1)).alias("half_hour")
-    relevant = measured(rows.where(F.col(count) == 0).select(*keys, reach).distinct())
-    return lookup_join(rows.select(*keys, STAMP, count, half_hour), relevant, [*keys, "half_hour"]).drop("half_hour")
+    half_hour = clock.period(STAMP, MAX_SILENCE)
+    relevant = (
+        zeros.withColumn("half_hour", F.explode(F.array(half_hour, half_hour + 1)))
+        .groupBy("station_id", "half_hour")
+        .agg(*(F.bool_or(F.col(name) == 0).alias(f"no_{name}") for name in counts))
+    )
+    rows = status.select("station_id", STAMP, *counts, half_hour.alias("half_hour"))
+    return (
+        lookup_join(rows, measured(relevant), ["station_id", "half_hour"])
+        .groupBy("station_id", STAMP)
+        .agg(*(F.max(F.when(F.col(f"no_{name}"), F.col(name))).alias(name) for name in counts))
+    )
 
 
 def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -133,10 +142,10 @@ def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 def outage_episodes(status: DataFrame) -> DataFrame:
     """Each stretch in which a station had no bikes (kind 'empty') or no free docks (kind 'full')."""
-    keys = ["station_id", "kind"]
-    kinds = F.stack(F.lit(2), F.lit("empty"), BIKES, F.lit("full"), DOCKS).alias("kind", "available")
-    counts = near_zeros(status.select("station_id", STAMP, kinds).where(F.col("available") >= 0), keys, "available")
-    return zero_episodes(counts.groupBy(*keys, STAMP).agg(F.max("available").alias("available")), keys, "available")
+    counts = near_zeros(status, status.where((F.col(BIKES) == 0) | (F.col(DOCKS) == 0)), [BIKES, DOCKS])
+    kinds = [F.col(BIKES).alias("empty"), F.col(DOCKS).alias("full")]
+    readings = counts.unpivot(["station_id", STAMP], kinds, "kind", "available")
+    return zero_episodes(readings.where(F.col("available") >= 0), ["station_id", "kind"], "available")
 
 
 def service_level(status: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

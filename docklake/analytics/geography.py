@@ -28,8 +28,8 @@ def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
     others = F.slice(F.filter("nearest", lambda found: found["id"] != F.col("station_id")), 1, k)
     return (
         with_nearest(positions, positions, "station_id", k + 1)
-        .select("station_id", F.posexplode(others))
-        .select("station_id", (F.col("pos") + 1).alias("place"), F.col("col.id").alias("neighbour_id"), "col.distance_m")
+        .select("station_id", F.posexplode(others).alias("index", "other"))
+        .selectExpr("station_id", "index + 1 AS place", "other.id AS neighbour_id", "other.distance_m")
     )
 
 
@@ -66,23 +66,25 @@ def empty_station_fallback(status: DataFrame, stations: DataFrame, walk_m: float
     positions = _positions(stations)
     placed = slot_stretches(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES)).join(positions, "station_id")
     placed = materialize(placed, "stretches")
-    empty = placed.select("station_id", *PLACE, "stretch", F.posexplode("values")).where(F.col("col") == 0)
-    asking = empty.groupBy(*PLACE, "stretch").agg(F.expr("bit_or(shiftleft(1, pos))").alias("asked"))
+    place_slot = [*PLACE, "stretch", "offset"]
+    levels = F.posexplode("values").alias("offset", "bikes")
+    empty = placed.select("*", levels).where(F.col("bikes") == 0)
+    asking = empty.groupBy(*PLACE, "stretch").agg(F.expr("bit_or(shiftleft(1, offset))").alias("asked"))
     options = (
         asking.join(pairs_within(positions.select(*PLACE).distinct(), walk_m), PLACE)
         .join(placed.withColumnsRenamed(dict(zip(PLACE, OTHER_PLACE))), [*OTHER_PLACE, "stretch"])
-        .select("*", F.posexplode("values"))
-        .where((F.col("col") > 0) & (F.bit_get("asked", "pos") == 1))
-        .groupBy(*PLACE, "stretch", "pos")
-        .agg(F.count("*").alias("alternatives"), F.min(F.struct("distance_m", "station_id", "col")).alias("best"))
+        .select("*", levels)
+        .where((F.col("bikes") > 0) & (F.bit_get("asked", "offset") == 1))
+        .groupBy(*place_slot)
+        .agg(F.count("*").alias("alternatives"), F.min(F.struct("distance_m", "station_id", "bikes")).alias("best"))
     )
-    return empty.join(options, [*PLACE, "stretch", "pos"], "left").select(
+    return empty.join(options, place_slot, "left").select(
         "station_id",
-        clock.period_start(F.col("stretch") * STRETCH + F.col("pos"), clock.SLOT).alias("slot_start"),
+        clock.period_start(F.col("stretch") * STRETCH + F.col("offset"), clock.SLOT).alias("slot_start"),
         F.coalesce("alternatives", F.lit(0)).cast("int").alias("alternatives"),
         F.col("best.station_id").alias("fallback_id"),
         "best.distance_m",
-        F.col("best.col").alias("fallback_bikes"),
+        F.col("best.bikes").alias("fallback_bikes"),
     )
 
 

@@ -75,9 +75,8 @@ def unmet_demand(status: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         .agg(F.count("*").alias("intervals"), F.count_if(was_empty).alias("empty_intervals"), departures())
     )
     any_time = Window.partitionBy("station_id")
-    usual = F.coalesce(
-        F.try_divide("departures", stocked), F.try_divide(F.sum("departures").over(any_time), F.sum(stocked).over(any_time))
-    )
+    overall = F.try_divide(F.sum("departures").over(any_time), F.sum(stocked).over(any_time))
+    usual = F.coalesce(F.try_divide("departures", stocked), overall)
     totals = ("intervals", "empty_intervals", "departures", "lost_departures")
     return (
         hours.withColumn("lost_departures", usual * F.col("empty_intervals"))

@@ -163,7 +163,11 @@ def stuck_counts(status: DataFrame, min_slots: int = 72) -> DataFrame:
         .where(F.col("bikes") > 0)
         .withColumn("spell", F.count_if(~F.col("change").eqNullSafe(0)).over(so_far))
         .groupBy("station_id", "spell", "bikes")
-        .agg(F.min("slot_start").alias("first_slot"), F.max("slot_start").alias("last_slot"), F.count("*").alias("slots"))
+        .agg(
+            F.min("slot_start").alias("first_slot"),
+            F.max("slot_start").alias("last_slot"),
+            F.count("*").alias("slots"),
+        )
         .where(F.col("slots") >= min_slots)
         .select("station_id", "first_slot", "last_slot", "slots", "bikes")
     )

@@ -1,7 +1,7 @@
 """Forecast each station's bike count a few hours ahead."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docklake.functions.clock import LOCAL_ZONE
@@ -34,30 +34,34 @@ def forecast_availability(
     return test.select("station_id", "hour_start", "actual_bikes", "baseline_bikes", predicted)
 
 
+def _damped(trend: Column) -> Column:
+    """Keeps one absurd count from being carried even further."""
+    return F.signum(trend) * F.log1p(F.abs(trend))
+
+
 def _examples(hourly: DataFrame, horizon: int) -> DataFrame:
     """The change to predict and its features. Each feature is a difference in bikes, so 0 stands for unknown."""
     actual, baseline = F.col("actual_bikes"), F.col("baseline_bikes")
+    change = actual - baseline
+    known = hourly.withColumns(
+        {
+            "baseline_bikes": hours_ago("actual_bikes", horizon),
+            "before_baseline": hours_ago("actual_bikes", horizon + 1),
+            "closing_then": hours_ago("closing_bikes", horizon),
+            "average": learned_mean(actual, holdout.SAME_STATION, horizon),
+        }
+    )
+    features = {
+        "weekly_swing": learned_mean(change, holdout.SAME_TIME_OF_WEEK, horizon, prior=0.0),
+        "daily_swing": learned_mean(change, holdout.SAME_TIME_OF_DAY, horizon, prior=0.0),
+        "below_usual": learned_mean(baseline, holdout.SAME_TIME_OF_WEEK, horizon, prior=F.col("average")) - baseline,
+        "below_average": F.col("average") - baseline,
+        "momentum": _damped(baseline - F.col("before_baseline")),
+        "closing_drift": _damped(F.col("closing_then") - baseline),
+    }
     return (
-        hourly.withColumn("average", learned_mean(actual, holdout.SAME_STATION))
-        .withColumn("daily", learned_mean(actual, holdout.SAME_TIME_OF_DAY, prior=F.col("average")))
-        .withColumn("weekly", learned_mean(actual, holdout.SAME_TIME_OF_WEEK, prior=F.col("average"), weight=0.5))
-        .withColumns(
-            {
-                "baseline_bikes": hours_ago("actual_bikes", horizon),
-                "before_baseline": hours_ago("actual_bikes", horizon + 1),
-                **{f"{name}_then": hours_ago(name, horizon) for name in ("daily", "weekly", "closing_bikes")},
-            }
-        )
-        .where(baseline.isNotNull())
-        .select(
-            *("station_id", "hour_start", "in_training", actual, baseline),
-            (actual - baseline).alias("change"),
-            (F.col("weekly") - F.col("weekly_then")).alias("weekly_swing"),
-            (F.col("daily") - F.col("daily_then")).alias("daily_swing"),
-            (F.col("weekly_then") - baseline).alias("below_usual"),
-            (F.col("average") - baseline).alias("below_average"),
-            (baseline - F.col("before_baseline")).alias("momentum"),
-            (F.col("closing_bikes_then") - baseline).alias("closing_drift"),
-        )
+        known.where(baseline.isNotNull())
+        .withColumns({"change": change, **features})
+        .select("station_id", "hour_start", "in_training", actual, baseline, "change", *_FEATURES)
         .fillna(0.0, _FEATURES)
     )

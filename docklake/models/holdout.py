@@ -29,23 +29,24 @@ def hourly_history(status: DataFrame, test_hours: int, *aggregates: Column) -> t
 
 
 def with_calendar(hourly: DataFrame, zone: str) -> DataFrame:
-    """Add ``hour_start``, ``local_hour`` and ``weekend``, partitioned once for all the windows that follow."""
+    """Add each hour's place in the calendar, and partition once for all the windows that follow."""
     start = clock.period_start("hour", HOUR)
     return hourly.repartition("station_id").withColumns(
         {"hour_start": start, "local_hour": clock.local_hour(start, zone), "weekend": clock.is_weekend(start, zone)}
     )
 
 
-def learned_mean(value: Column, peers: tuple[str, ...], prior: Column | None = None, weight: float = 1.0) -> Column:
-    """The mean of ``value`` over the row's peers that are ``in_training``; null if there are none.
+def learned_mean(value: Column, peers: Sequence[str], lead_hours: int, prior: Column | float | None = None) -> Column:
+    """The mean ``value`` of the row's peers that are ``in_training`` and at least ``lead_hours`` earlier.
 
-    A training row leaves itself out, or the model would learn to trust a feature that holds its own answer.
-    A ``prior`` counts as ``weight`` further peers.
+    So a training row sees only its past, just as a test row does. A ``prior`` counts as one more peer; without one,
+    the mean of no peers is null.
     """
-    known, group = F.when(F.col("in_training"), value.cast("double")), Window.partitionBy(*peers)
-    total = F.coalesce(F.sum(known).over(group), F.lit(0.0)) - F.coalesce(known, F.lit(0.0))
-    count = F.count(known).over(group) - known.isNotNull().cast("int")
-    return F.try_divide(total, count) if prior is None else (total + weight * prior) / (count + weight)
+    known = F.when(F.col("in_training"), value.cast("double"))
+    past = Window.partitionBy(*peers).orderBy("hour").rangeBetween(Window.unboundedPreceding, -lead_hours)
+    if prior is None:
+        return F.avg(known).over(past)
+    return (F.coalesce(F.sum(known).over(past), F.lit(0.0)) + prior) / (F.count(known).over(past) + 1)
 
 
 def hours_ago(value: str, hours: int) -> Column:
@@ -55,8 +56,8 @@ def hours_ago(value: str, hours: int) -> Column:
 
 def fit_linear_score(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Fit a linear model on the rows ``in_training``. Its score comes back as plain arithmetic, not as a UDF."""
-    vector = array_to_vector(F.array(*features))
-    training = examples.where("in_training").select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+    vector = array_to_vector(F.array(*features)).alias("features")
+    training = examples.where("in_training").select(vector, F.col(label).cast("double").alias("label"))
     model = estimator.fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

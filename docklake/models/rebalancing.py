@@ -1,8 +1,8 @@
 """Bike moves within each region that bring stations towards half full over short distances.
 
-This is a transportation problem. A region is cut into compact districts of bounded size, each solved exactly in one
-task; most regions are a single district. What the districts of a large region have left over is settled between
-their centres, by the same method, and then shared out among their stations.
+This is a transportation problem. A region of up to `DISTRICT_STATIONS` is solved exactly in one task. A larger one is
+cut into small districts, each solved in the same way. What they have left over is settled between their centres and
+then shared out among their stations. Only the detours within districts keep such a plan from being the shortest.
 """
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docklake.analytics.basis import BIKES, newest_bikes
 from docklake.functions.geo import distance_matrix_m, haversine_m, is_located
+from docklake.operators.districts import with_district
 from docklake.operators.rows import newest_row
 from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.spatial import OTHER_PLACE, PLACE
@@ -20,7 +21,6 @@ from docklake.scratch import materialize
 DISTRICT_STATIONS = 1_000
 
 _MOVES = "region_id string, from_id string, to_id string, bikes bigint"
-_MAX_STRIPS = 256
 
 
 def imbalances(status: DataFrame, stations: DataFrame) -> DataFrame:
@@ -52,16 +52,22 @@ def rebalancing_plan(status: DataFrame, stations: DataFrame, district_stations:
 
 def _settle(nodes: DataFrame, district_size: int) -> DataFrame:
     """Moves between nodes, which are stations at first and the centres of districts further down the recursion."""
-    if nodes.groupBy("region_id").count().where(F.col("count") > district_size).isEmpty():
+    large_regions = nodes.groupBy("region_id").count().where(F.col("count") > district_size)
+    if large_regions.isEmpty():
         return _solve_each(nodes, "region_id")
+    sized = lookup_join(nodes, measured(large_regions), ["region_id"], "left")
+    small, large = (sized.where(F.isnull("count") == is_small).drop("count") for is_small in (True, False))
+    return _solve_each(small, "region_id").unionByName(_settle_in_districts(large, district_size))
 
-    nodes = materialize(_with_district(nodes, district_size), "districts")
+
+def _settle_in_districts(nodes: DataFrame, district_size: int) -> DataFrame:
+    nodes = materialize(with_district(nodes, "region_id", "id", district_size, district_size), "districts")
     local_moves = materialize(_solve_each(nodes, "district"), "moves")
     both_ends = local_moves.select(F.stack(F.lit(2), "from_id", "bikes", "to_id", -F.col("bikes")).alias("id", "given"))
     left_over = (
         nodes.join(both_ends.groupBy("id").agg(F.sum("given").alias("given")), "id", "left")
         .withColumn("surplus", F.col("surplus") - F.coalesce("given", F.lit(0)))
-        .where((F.col("surplus") != 0) & F.col("is_split"))
+        .where(F.col("surplus") != 0)
     )
     left_over = materialize(left_over, "left-over")
     centres = left_over.groupBy("region_id", F.col("district").alias("id")).agg(
@@ -77,27 +83,6 @@ def _solve_each(nodes: DataFrame, group: str) -> DataFrame:
     return spread(nodes, [group]).groupBy(group).applyInPandas(_cheapest_moves, _MOVES)
 
 
-def _with_district(nodes: DataFrame, district_size: int) -> DataFrame:
-    """Cut each region into strips of latitude, and each strip into runs of at most ``district_size`` nodes."""
-    # A shift of some centimetres, fixed by the id, lets a cut pass through nodes that share a position.
-    latitude = F.col("lat") + F.hash("id") * 1e-16
-    cuts = F.percentile_approx(latitude, [step / _MAX_STRIPS for step in range(1, _MAX_STRIPS)])
-    large_regions = (
-        nodes.groupBy("region_id")
-        .agg(F.count("*").alias("nodes"), cuts.alias("cuts"))
-        .where(F.col("nodes") > district_size)
-    )
-    strips = F.least(F.round(F.sqrt(F.col("nodes") / district_size)), F.lit(_MAX_STRIPS))
-    share_to_the_south = F.size(F.filter("cuts", lambda cut: cut < latitude)) / _MAX_STRIPS
-    place = F.row_number().over(Window.partitionBy("region_id", "strip").orderBy("lon", "id")) - 1
-    return (
-        lookup_join(nodes, measured(large_regions), ["region_id"], "left")
-        .withColumns({"is_split": F.col("cuts").isNotNull(), "strip": F.floor(share_to_the_south * strips)})
-        .withColumn("district", F.to_json(F.struct("region_id", "strip", F.floor(place / district_size).alias("run"))))
-        .select(*nodes.columns, "is_split", "district")
-    )
-
-
 def _share_out(moves: DataFrame, members: DataFrame, end: str, other_end: str) -> DataFrame:
     """Replace the district at one ``end`` of each move by its members: both line up their bikes, and overlaps pair."""
     move_bikes, member_bikes = F.col("bikes"), F.abs("surplus")

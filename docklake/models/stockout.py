@@ -1,5 +1,7 @@
 """The chance that a station with bikes runs empty within the next hour."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +46,17 @@ def _cases(hourly: DataFrame) -> DataFrame:
     """The full hours at which a station has bikes and the next six slots tell the outcome, with their features."""
     bikes, lowest = F.col("bikes"), F.col("lowest")
     dip = F.when((bikes > 0) & lowest.isNotNull(), F.sqrt(F.greatest(bikes - lowest, F.lit(0))))
-    station, time_of_week = holdout.SAME_STATION, holdout.SAME_TIME_OF_WEEK
+    of_station = partial(learned_mean, peers=holdout.SAME_STATION, lead_hours=1)
+    at_this_time = partial(learned_mean, peers=holdout.SAME_TIME_OF_WEEK, lead_hours=1)
     # Dips are averaged as square roots, which keeps a single absurd count from dominating.
     usual_dip = F.col("usual_dip") * F.col("usual_dip") + 0.1
     return (
         hourly.withColumns({"lowest": F.least("lowest_later", hours_ago("bikes", -1)), "before": hours_ago("bikes", 1)})
+        .withColumns({"station_dip": of_station(dip, prior=1), "station_emptiness": of_station(lowest == 0, prior=0)})
         .withColumns(
             {
-                "station_dip": learned_mean(dip, station, prior=F.lit(1.0)),
-                "station_emptiness": learned_mean(lowest == 0, station, prior=F.lit(0.0)),
-            }
-        )
-        .withColumns(
-            {
-                "usual_dip": learned_mean(dip, time_of_week, prior=F.col("station_dip")),
-                "usual_emptiness": learned_mean(lowest == 0, time_of_week, prior=F.col("station_emptiness")),
+                "usual_dip": at_this_time(dip, prior=F.col("station_dip")),
+                "usual_emptiness": at_this_time(lowest == 0, prior=F.col("station_emptiness")),
             }
         )
         .where((bikes > 0) & lowest.isNotNull())

@@ -4,8 +4,6 @@ Trips from one station to another are an origin factor times a destination facto
 The factors are balanced so that trips add up to every station's departures and arrivals.
 """
 
-import logging
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,18 +12,21 @@ from pyspark.sql import functions as F
 from docklake.analytics import basis, movement
 from docklake.feeds import STAMP
 from docklake.functions.geo import distance_matrix_m, haversine_m, is_located
+from docklake.operators.districts import with_district
 from docklake.operators.rows import newest_row
 from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.spatial import OTHER_PLACE, PLACE
 from docklake.scratch import materialize, materialize_counting
 
-log = logging.getLogger(__name__)
-
 TILE_STATIONS = 1_000
 """The side of the largest piece of a region's trip matrix that one task works on."""
 
-_TOLERANCE = 1e-9
-_MAX_PASSES = 1_000
+_TOLERANCE = 1e-10
+_MAX_PASSES = 500
+
+
+class NotBalanced(ArithmeticError):
+    """The factors were still changing after the last pass, so the trips would not add up."""
 
 
 def _decay(distance_m: Column | np.ndarray) -> Column | np.ndarray:
@@ -37,7 +38,7 @@ def gravity_factors(status: DataFrame, stations: DataFrame, tile_stations: int =
     """The fitted model: one row per station, from which the trips between any two follow.
 
     ``arrivals`` are scaled to the region's total departures. A region that fits one tile is solved in one task;
-    a larger one by alternately scaling all origins and all destinations, spread over its tiles.
+    a larger one by scaling its districts, its destinations and its origins in turn, spread over its tiles.
     """
     placed = newest_row(stations, "station_id", ["region_id", *PLACE]).drop(STAMP)
     totals = basis.changes(status).groupBy("station_id").agg(movement.departures(), movement.arrivals())
@@ -57,7 +58,9 @@ def gravity_factors(status: DataFrame, stations: DataFrame, tile_stations: int =
     unfitted, in_large_regions = materialize_counting(unfitted, "margins", is_large)
     small_regions = spread(unfitted.where(~is_large), ["region_id"]).groupBy("region_id")
     fitted = small_regions.applyInPandas(_fit_in_task, unfitted.schema)
-    return fitted.unionByName(_fit_across_tiles(unfitted.where(is_large))) if in_large_regions else fitted
+    if not in_large_regions:
+        return fitted
+    return fitted.unionByName(_fit_across_tiles(unfitted.where(is_large), districts=max(tile_stations // 2, 1)))
 
 
 def trip_flows(status: DataFrame, stations: DataFrame, tile_stations: int = TILE_STATIONS) -> DataFrame:
@@ -68,13 +71,13 @@ def trip_flows(status: DataFrame, stations: DataFrame, tile_stations: int = TILE
     )
 
 
-def _tiled_matrix(factors: DataFrame, own_factor: str, other_factor: str) -> DataFrame:
+def _tiled_matrix(factors: DataFrame, own_factor: str, other_factor: str, *details: str) -> DataFrame:
     """``trips`` between the stations that have each factor, joined tile by tile and never region by region."""
 
     def side(factor: str, prefix: str, own_axis: str, other_axis: str) -> DataFrame:
         return factors.where(F.col(factor) > 0).select(
             "region_id",
-            *(F.col(name).alias(prefix + name) for name in ("station_id", *PLACE)),
+            *(F.col(name).alias(prefix + name) for name in ("station_id", *PLACE, *details)),
             F.col(factor).alias(f"{prefix}factor"),
             F.pmod(F.hash("station_id"), "tiles").alias(own_axis),
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other_axis),
@@ -87,37 +90,74 @@ def _tiled_matrix(factors: DataFrame, own_factor: str, other_factor: str) -> Dat
     return spread(rows, tile).join(columns.hint("merge"), tile).withColumn("trips", trips)
 
 
-def _fit_in_task(region: pd.DataFrame) -> pd.DataFrame:
-    """Balance one region. Newton steps finish quickly where plain scaling crawls, as with a far-off station."""
-    leaves, receives = (region.departures > 0).to_numpy(), (region.arrivals > 0).to_numpy()
-    departures, arrivals = region.departures.to_numpy(float)[leaves], region.arrivals.to_numpy()[receives]
-    places = region[PLACE].to_numpy()
-    decay = _decay(distance_matrix_m(places[leaves], places[receives]))
-    pull = np.ones(len(arrivals))
+def _balance(weights: np.ndarray, departures: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The factors for the rows and columns of ``weights`` that make them add up to those positive margins.
+
+    Newton steps finish quickly where plain scaling crawls, as with a far-off station.
+    """
+    arrivals, pull = arrivals * (departures.sum() / arrivals.sum()), np.ones(len(arrivals))
     for _ in range(_MAX_PASSES):
         for _ in range(20):
-            pull = arrivals / ((departures / (decay @ pull)) @ decay)
-        trips = (departures / (decay @ pull))[:, None] * decay * pull
+            pull = arrivals / ((departures / (weights @ pull)) @ weights)
+        push = departures / (weights @ pull)
+        trips = push[:, None] * weights * pull
         received = trips.sum(axis=0)
-        if np.abs(received / arrivals - 1).max() < 1e-13:
-            break
-        # Scaling all factors alike changes nothing; the constant term removes that freedom from the system.
-        slope = np.diag(received) - (trips.T / departures) @ trips + received.mean() / len(received)
+        if np.abs(received / arrivals - 1).max() < _TOLERANCE / 1000:
+            return push, pull
+        # Scaling all factors alike changes nothing; the last term removes that freedom from the system.
+        slope = np.diag(received) - (trips.T / departures) @ trips + np.outer(received, received) / received.sum()
         step = np.linalg.solve(slope, arrivals - received)
         pull *= np.exp(step / max(1.0, np.abs(step).max()))
-    region.loc[leaves, "origin_factor"] = departures / (decay @ pull)
-    region.loc[receives, "destination_factor"] = pull
-    return region
+    raise NotBalanced(f"A region of {len(arrivals)} destinations did not settle")
+
+
+def _fit_in_task(region: pd.DataFrame) -> pd.DataFrame:
+    places = region[PLACE].to_numpy()
+    return _with_factors(region, _decay(distance_matrix_m(places[region.departures > 0], places[region.arrivals > 0])))
+
+
+def _fit_districts_in_task(districts: pd.DataFrame, between: pd.DataFrame) -> pd.DataFrame:
+    trips = between.pivot(index="district", columns="other_district", values="trips")
+    fitted = _with_factors(districts.sort_values("district"), trips.to_numpy())
+    return fitted[["region_id", "district", "origin_factor", "destination_factor"]]
 
 
-def _fit_across_tiles(factors: DataFrame) -> DataFrame:
+def _with_factors(ends: pd.DataFrame, weights: np.ndarray) -> pd.DataFrame:
+    """Balance ``weights``, which has a row for each of the ``ends`` with departures and a column for arrivals."""
+    leaves, receives = ends.departures > 0, ends.arrivals > 0
+    ends = ends.assign(origin_factor=0.0, destination_factor=0.0)
+    margins = ends.departures[leaves].to_numpy(float), ends.arrivals[receives].to_numpy()
+    ends.loc[leaves, "origin_factor"], ends.loc[receives, "destination_factor"] = _balance(weights, *margins)
+    return ends
+
+
+def _fit_across_tiles(factors: DataFrame, districts: int) -> DataFrame:
+    factors = with_district(factors, "region_id", "station_id", districts)
+    factors = materialize(factors.withColumn("district", F.xxhash64("district")), "factors")
     for _ in range(_MAX_PASSES):
-        factors, _ = _rescale(factors, "destination_factor", "origin_factor", "arrivals")
+        factors, _ = _rescale(_rescale_districts(factors), "destination_factor", "origin_factor", "arrivals")
         factors, unsettled = _rescale(factors, "origin_factor", "destination_factor", "departures")
         if not unsettled:
-            return factors
-    log.warning("The factors of %d stations were still changing after %d passes", unsettled, _MAX_PASSES)
-    return factors
+            return factors.drop("district")
+    raise NotBalanced(f"The factors of {unsettled} stations did not settle")
+
+
+def _rescale_districts(factors: DataFrame) -> DataFrame:
+    """Meet the totals of all districts at once. Scaling single stations takes thousands of passes to even out towns."""
+    district = ["region_id", "district"]
+    margins = factors.groupBy(*district).agg(*(F.sum(name).alias(name) for name in ("departures", "arrivals")))
+    between = (
+        _tiled_matrix(factors, "origin_factor", "destination_factor", "district")
+        .groupBy(F.col("region_id").alias("region"), "district", "other_district")
+        .agg(F.sum("trips").alias("trips"))
+    )
+    schema = "region_id string, district bigint, origin_factor double, destination_factor double"
+    regions = margins.groupBy("region_id").cogroup(between.groupBy("region"))
+    fitted = regions.applyInPandas(_fit_districts_in_task, schema)
+    corrected = lookup_join(factors, measured(fitted.toDF(*district, "push", "pull")), district).withColumns(
+        {"origin_factor": F.expr("origin_factor * push"), "destination_factor": F.expr("destination_factor * pull")}
+    )
+    return corrected.drop("push", "pull")
 
 
 def _rescale(factors: DataFrame, factor: str, other_factor: str, margin: str) -> tuple[DataFrame, int]:

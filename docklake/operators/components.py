@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         links, remaining = materialize_counting(_small_star(materialize(_large_star(links), "links")), "links")
         if _is_star_forest(links):
             return links
-    return contracted(links.coalesce(1))
+    return contracted(links.coalesce(1))  # At most one task's worth of links is left.
 
 
 def _contract_in_chunks(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,10 +40,11 @@ def lookup_join(
     """An inner or left join on ``keys``, and on a further ``condition``, in which no task gets a hot key whole.
 
     A lookup table of up to `BROADCAST_BYTES` is broadcast, and the facts stay where they are. With a larger one,
-    the facts are counted first and the hot keys are salted.
+    or in a session that has turned broadcast joins off, the facts are counted first and the hot keys are salted.
     """
     columns = [*facts.columns, *(name for name in lookup.rows.columns if name not in keys)]
-    if lookup.size_bytes <= BROADCAST_BYTES:
+    may_broadcast = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and lookup.size_bytes <= BROADCAST_BYTES:
         partners = F.broadcast(lookup.rows)
     else:
         facts, partners = _salt_hot_buckets(facts, lookup.rows, keys)

@@ -82,7 +82,9 @@ def neighbourhoods(places: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZ
     return found.where(is_huddle).select(*columns).union(singles.select(*columns))
 
 
-def with_nearest(probes: DataFrame, targets: DataFrame, target_id: str, k: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def with_nearest(
+    probes: DataFrame, targets: DataFrame, target_id: str, k: int, leaf_size: int = LEAF_SIZE
+) -> DataFrame:
     """Add ``nearest`` to every probe: its ``k`` nearest targets, at any distance, as (distance_m, id) structs.
 
     Ties go to the smaller id; the array is null if there is no target. Each search starts at the level that suits

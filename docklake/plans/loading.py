@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docklake.concurrency import side_by_side
@@ -20,6 +20,10 @@ def _loaded(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return Namespace(spark, schema=schema).read(feed.table)
 
 
+def _reported(count: int) -> Column:
+    return F.lit(count).cast("bigint")
+
+
 def bronze_station_status(spark: SparkSession, folder: str) -> DataFrame:
     """The raw status table after loading the waiting responses: one stamped row per station and sound poll."""
     return _loaded(spark, folder, STATUS)
@@ -66,10 +70,10 @@ def snapshot_append(spark: SparkSession, folder: str) -> DataFrame:
         stored = Namespace(spark, schema=schema).read(feed.table)
         return stored.select(
             F.lit(feed.table).alias("table_name"),
-            F.lit(rows_before).cast("bigint").alias("rows_before"),
-            F.lit(report.rows_appended).cast("bigint").alias("rows_appended"),
+            _reported(rows_before).alias("rows_before"),
+            _reported(report.rows_appended).alias("rows_appended"),
             F.count("*").alias("rows_after"),
-            F.lit(report.polls_rejected).cast("bigint").alias("polls_rejected"),
+            _reported(report.polls_rejected).alias("polls_rejected"),
             F.max(STAMP).alias("newest_at"),
         )
 
@@ -77,9 +81,19 @@ def snapshot_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def appended_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """What loading each feed reports: the rows it appended, counted by the write, and the polls it set aside."""
-    reports = load.load_feeds(Dataset(spark, folder).polls_by_feed(ALL_FEEDS), schema=scratch_schema(spark))
-    return spark.createDataFrame(reports, "feed string, rows_appended bigint, polls_rejected bigint")
+    """Per feed: the rows that its load appended, as counted by the write and as read back, and the polls set aside."""
+    schema = scratch_schema(spark)
+    reports = load.load_feeds(Dataset(spark, folder).polls_by_feed(ALL_FEEDS), schema=schema)
+    namespace = Namespace(spark, schema=schema)
+    return union_all(
+        namespace.read(feed.table).select(
+            F.lit(feed.name).alias("feed"),
+            _reported(report.rows_appended).alias("rows_appended"),
+            F.count("*").alias("rows_stored"),
+            _reported(report.polls_rejected).alias("polls_rejected"),
+        )
+        for feed, report in zip(ALL_FEEDS, reports)
+    )
 
 
 def regions_by_environment(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-SELECT feed, rows_appended, polls_rejected FROM load_reports
+SELECT feed, rows_appended, rows_appended AS rows_stored, polls_rejected FROM load_reports

@@ -3,6 +3,7 @@ WITH centred AS (
            median(bikes::DOUBLE) OVER (PARTITION BY peers) AS usual_bikes
     FROM readings
 )
-SELECT station_id, _extracted_at, bikes, usual_bikes, median(abs(bikes - usual_bikes)) OVER (PARTITION BY peers) AS spread
+SELECT station_id, _extracted_at, bikes, usual_bikes,
+       median(abs(bikes - usual_bikes)) OVER (PARTITION BY peers) AS spread
 FROM centred
 QUALIFY count(*) OVER (PARTITION BY peers) >= 20 AND abs(bikes - usual_bikes) > 5 * greatest(spread, 1)

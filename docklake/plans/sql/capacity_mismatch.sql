@@ -2,7 +2,8 @@ WITH listed AS (
     SELECT station_id, _extracted_at, max(capacity) AS capacity FROM station_information GROUP BY ALL
 ), checked AS (
     SELECT station_id,
-           num_bikes_available::BIGINT + num_bikes_disabled + num_docks_available + num_docks_disabled - capacity AS difference
+           num_bikes_available::BIGINT + num_bikes_disabled + num_docks_available + num_docks_disabled - capacity
+               AS difference
     FROM station_status ASOF JOIN listed USING (station_id, _extracted_at)
     WHERE least(num_bikes_available, num_bikes_disabled, num_docks_available, num_docks_disabled) >= 0
 )

@@ -3,12 +3,17 @@ WITH columns_as_lists AS (
     FROM (UNPIVOT (SELECT coalesce(list(COLUMNS('^num_|^is_|^last_')::DOUBLE), []) FROM station_status) ON COLUMNS(*))
     UNION ALL
     SELECT 'station_information', *
-    FROM (UNPIVOT (SELECT coalesce(list(COLUMNS('^(lat|lon|capacity)$')::DOUBLE), []) FROM station_information) ON COLUMNS(*))
+    FROM (
+        UNPIVOT (SELECT coalesce(list(COLUMNS('^(lat|lon|capacity)$')::DOUBLE), []) FROM station_information)
+        ON COLUMNS(*)
+    )
     UNION ALL
     SELECT 'weather_readings', *
     FROM (
         UNPIVOT (
-            SELECT coalesce(list(COLUMNS(* EXCLUDE (region_id, weather_main, weather_description, _extracted_at))::DOUBLE), [])
+            SELECT coalesce(
+                list(COLUMNS(* EXCLUDE (region_id, weather_main, weather_description, _extracted_at))::DOUBLE), []
+            )
             FROM weather_readings
         ) ON COLUMNS(*)
     )

@@ -1,4 +1,4 @@
--- Zero readings of bikes ('empty') and docks ('full'), numbered by episode, with the time of a closely following reading.
+-- Zero readings of bikes ('empty') and docks ('full'), numbered by episode, with the time of a close successor.
 WITH counts AS (
     SELECT station_id, kind, _extracted_at, max(available) AS available
     FROM (
@@ -11,7 +11,8 @@ WITH counts AS (
 ), steps AS (
     SELECT *,
            (lag(available) OVER w = 0 AND _extracted_at <= lag(_extracted_at) OVER w + INTERVAL 30 MINUTE) AS goes_on,
-           if(lead(_extracted_at) OVER w <= _extracted_at + INTERVAL 30 MINUTE, lead(_extracted_at) OVER w, NULL) AS next_at
+           if(lead(_extracted_at) OVER w <= _extracted_at + INTERVAL 30 MINUTE, lead(_extracted_at) OVER w, NULL)
+               AS next_at
     FROM counts
     WINDOW w AS (PARTITION BY station_id, kind ORDER BY _extracted_at)
 )

@@ -1,6 +1,7 @@
 WITH valid AS (
     SELECT station_id, last_reported, _extracted_at, num_bikes_available AS bikes, num_docks_available AS docks,
-           num_ebikes_available AS ebikes, (is_installed = 1 AND is_renting = 1 AND is_returning = 1) IS TRUE AS in_service,
+           num_ebikes_available AS ebikes,
+           (is_installed = 1 AND is_renting = 1 AND is_returning = 1) IS TRUE AS in_service,
            epoch_us(_extracted_at) // 1000000 AS polled
     FROM station_status
     WHERE bikes >= 0 AND docks >= 0 AND last_reported BETWEEN polled - 30 * 86400 AND polled + 600

@@ -8,7 +8,8 @@ WITH held AS (
               - epoch_us(greatest(since, timezone('America/New_York', local_date::TIMESTAMP))) AS micros
     FROM (SELECT *, unnest([first_date, first_date + 1]) AS local_date FROM held)
 )
-SELECT station_id, local_date, sum(micros) / 1e6 AS observed_seconds, sum(if(bikes = 0, micros, 0)) / 1e6 AS empty_seconds,
+SELECT station_id, local_date, sum(micros) / 1e6 AS observed_seconds,
+       sum(if(bikes = 0, micros, 0)) / 1e6 AS empty_seconds,
        sum(if(bikes > 0, micros, 0)) / sum(micros) AS availability, sum(bikes * micros) / sum(micros) AS mean_bikes
 FROM parts
 WHERE micros > 0

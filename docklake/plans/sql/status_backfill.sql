@@ -2,7 +2,8 @@ WITH fates AS (
     SELECT _extracted_at, 'stored' AS fate FROM station_status
     UNION ALL
     SELECT fetched_at,
-           if(EXISTS (FROM station_status WHERE station_id = record_id AND _extracted_at = fetched_at), 'skipped', 'added')
+           if(EXISTS (FROM station_status WHERE station_id = record_id AND _extracted_at = fetched_at),
+              'skipped', 'added')
     FROM accepted_records
     WHERE feed = 'status'
 )

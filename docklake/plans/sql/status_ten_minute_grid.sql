@@ -5,6 +5,7 @@ WITH observed AS (
 ), grid AS (
     SELECT station_id, unnest(generate_series(min(slot), max(slot))) AS slot FROM observed GROUP BY station_id
 )
-SELECT station_id, to_timestamp(grid.slot * 600) AS slot_start, if(grid.slot - observed.slot <= 6, bikes, NULL) AS bikes,
+SELECT station_id, to_timestamp(grid.slot * 600) AS slot_start,
+       if(grid.slot - observed.slot <= 6, bikes, NULL) AS bikes,
        (grid.slot - observed.slot)::INT AS age_slots
 FROM grid ASOF JOIN observed USING (station_id, slot)

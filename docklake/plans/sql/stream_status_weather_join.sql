@@ -3,4 +3,5 @@ SELECT station_id, w.region_id, s._extracted_at AS status_at, w._extracted_at AS
 FROM station_status s
 JOIN station_regions USING (station_id)
 JOIN weather_readings w ON w.region_id = station_regions.region_id
-    AND epoch_us(s._extracted_at) BETWEEN epoch_us(w._extracted_at) - 300000000 AND epoch_us(w._extracted_at) + 300000000
+    AND epoch_us(s._extracted_at) BETWEEN epoch_us(w._extracted_at) - 300000000
+                                      AND epoch_us(w._extracted_at) + 300000000

@@ -11,7 +11,8 @@ WITH kept AS (
     FROM kept
 )
 SELECT region_id, local_date, count(*) AS readings, min(celsius) AS min_temp, max(celsius) AS max_temp,
-       avg(celsius) AS mean_temp, sum(rain / in_hour) AS rain_mm, (count(DISTINCT hour) FILTER (rain > 0))::INT AS wet_hours,
+       avg(celsius) AS mean_temp, sum(rain / in_hour) AS rain_mm,
+       (count(DISTINCT hour) FILTER (rain > 0))::INT AS wet_hours,
        first(weather_main ORDER BY frequency DESC, weather_main) AS main_condition
 FROM counted
 GROUP BY ALL

@@ -13,6 +13,7 @@ WITH samples AS (
     FROM centred
     GROUP BY region_id
 )
-SELECT region_id, samples, (rr * ty - tr * ry) / determinant AS temp_slope, (tt * ry - tr * ty) / determinant AS rain_slope
+SELECT region_id, samples, (rr * ty - tr * ry) / determinant AS temp_slope,
+       (tt * ry - tr * ty) / determinant AS rain_slope
 FROM sums
 WHERE samples >= 48

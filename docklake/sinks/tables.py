@@ -85,8 +85,10 @@ class _Table:
         stored = self.spark.table(self.name).schema
         if _column_types(rows.schema) != _column_types(stored):
             raise SchemaMismatch(f"{self.name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-        rows = rows.select(*stored.names)
-        # Rebalancing gives each folder few files, yet splits a large folder over many tasks.
+        return rows.select(*stored.names)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """For rows that a shuffle has scattered: give each folder few files, yet split a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _add_partitions(self, folders: Mapping[str, Folder]) -> None:
@@ -150,7 +152,8 @@ class AppendTable(_Table):
         key = F.struct(*keys).alias("_key")
         stored = self.read_partitions(partitions or self.partitions_of(rows)).select(key)
         offered = rows.select(key, *rows.drop(*keys).columns).dropDuplicates(["_key"])
-        return self.append(offered.join(stored, "_key", "left_anti").select("_key.*", "*").drop("_key"))
+        missing = offered.join(stored, "_key", "left_anti").select("_key.*", "*").drop("_key")
+        return self.append(self._gathered(missing))
 
 
 class ReplaceTable(_Table):
@@ -191,7 +194,7 @@ class ReplaceTable(_Table):
             sort_by: The order of rows within each file.
             verify: Gets the new files read back, and raises to leave the table as it was.
         """
-        content = self._conform(rows)
+        content = self._gathered(self._conform(rows))
         if sort_by:
             content = content.sortWithinPartitions(*self.partition_by, *sort_by)
         made: list[Folder] = []

@@ -14,9 +14,9 @@ from docklake.feeds import STAMP
 from docklake.functions import clock
 from docklake.functions.clock import HOUR, MINUTE
 from docklake.operators import guards
-from docklake.operators.skew import lookup_join, measured
+from docklake.operators.skew import Lookup, lookup_join, measured
 from docklake.operators.temporal import band_join
-from docklake.scratch import cached
+from docklake.scratch import cached, materialize
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace, ReplaceTable
 from docklake.streaming.runner import TEN_MINUTES, start
 
@@ -148,27 +148,35 @@ def start_empty_alerts(
         recent = seen.read().where((F.col("utc_date") >= clock.utc_date(since)) & (F.col(STAMP) >= since))
         dates = _dates_from(alerts, changed.rows, "changed_at")
         stored = lookup_join(alerts.read_partitions({"last_date": dates}), changed, ["station_id"], "left")
-        readings = lookup_join(basis.readings(near_zeros(recent, ["station_id"], BIKES)), changed, ["station_id"])
-        alerts.replace(_revise_alerts(stored, readings), dates, batch)
+        alerts.replace(_revise_alerts(stored, _readings_to_review(recent, changed)), dates, batch)
 
     return start(counts, namespace, EMPTY_ALERTS_TABLE, update, every)
 
 
+def _readings_to_review(status: DataFrame, changed: Lookup) -> DataFrame:
+    """Each station's readings near a zero, from shortly before its ``changed_at`` on."""
+
+    def under_review(rows: DataFrame) -> DataFrame:
+        is_recent = F.col(STAMP) >= clock.shift("changed_at", -_LOOK_BACK)
+        return lookup_join(rows, changed, ["station_id"], condition=is_recent)
+
+    readings = near_zeros(status, under_review(status.where(F.col(BIKES) == 0)), [BIKES])
+    return materialize(under_review(readings).withColumnRenamed(BIKES, "bikes"), "readings")
+
+
 def _revise_alerts(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """The ``stored`` alerts, given that each station's readings are as before up to its ``changed_at``."""
     look_from = clock.shift("changed_at", -_LOOK_BACK)
     in_reach = basis.follows_closely(F.col("last_at"), F.col("changed_at")).eqNullSafe(True)
-    readings = readings.where(F.col(STAMP) >= look_from)
     continued = stored.where(in_reach & (F.col("empty_since") < look_from)).select(
         "station_id", F.struct("empty_since", "alert_at", "last_at").alias("earlier")
     )
-    earlier = F.when(
-        (F.col("started_at") < F.col("changed_at")) & (F.col("started_at") <= F.col("earlier.last_at")), F.col("earlier")
-    )
+    began_before = F.col("started_at") < F.col("changed_at")
+    earlier = F.when(began_before & (F.col("started_at") <= F.col("earlier.last_at")), F.col("earlier"))
     due_at = clock.shift("started_at", EMPTY_FOR)
     episodes = (
         zero_episodes(readings, ["station_id", "changed_at"], "bikes")
-        .where(in_reach & ((F.col("last_at") >= due_at) | (F.col("started_at") < F.col("changed_at"))))
+        .where(in_reach & ((F.col("last_at") >= due_at) | began_before))
         .join(continued, "station_id", "left")
         .withColumns({"earlier": earlier, "due_at": due_at})
         .where(F.col("earlier").isNotNull() | (F.col("last_at") >= F.col("due_at")))

@@ -23,7 +23,10 @@ TABLES = ("bike_systems", "weather_sites", *(name for feed in ALL_FEEDS for name
 
 NOON = datetime(2025, 11, 1, 12, tzinfo=timezone.utc)
 
-AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 """Settings under which small tables get the plans of large ones."""
 
 

@@ -63,7 +63,9 @@ WHERE region_id IS NOT NULL AND capacity > 0 AND abs(lat) <= 90 AND abs(lon) <=
 ACTIVITY = """
 WITH listed AS (
     FROM station_information
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY _extracted_at DESC, region_id DESC, lat DESC, lon DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY station_id ORDER BY _extracted_at DESC, region_id DESC, lat DESC, lon DESC
+    ) = 1
 )
 SELECT station_id, region_id, lat, lon,
        sum(greatest(-change, 0))::DOUBLE AS departures, sum(greatest(change, 0))::DOUBLE AS arrivals
@@ -77,15 +79,16 @@ def as_pandas(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
-def town(seed: int, sizes: dict[str, int]) -> pd.DataFrame:
-    """Made-up stations of 20 docks. Bikes have drifted to the north, so that the best moves are long ones."""
-    random = Random(seed)
-    rows = [
-        {"station_id": f"{region}{n}", "region_id": region, "lat": 40.7 + north / 20, "lon": -74 + random.random() / 20}
-        | {"capacity": 20, "bikes": round(12 * north) + random.randrange(9), STAMP: at(0)}
-        for region, size in sizes.items()
-        for n, north in enumerate(random.random() for _ in range(size))
-    ]
+def made_up_stations(seed: int, sizes: dict[str, int], towns: int) -> pd.DataFrame:
+    """Stations of 20 docks in distant towns. In each, bikes have drifted north, so the best moves are long ones."""
+    random, rows = Random(seed), []
+    centres = [(random.uniform(40, 43), random.uniform(-76, -73)) for _ in range(towns)]
+    for region_id, size in sizes.items():
+        for number in range(size):
+            (lat, lon), north, east = random.choice(centres), random.random(), random.random()
+            place = {"region_id": region_id, "lat": lat + north / 20, "lon": lon + east / 20}
+            bikes = round(11 * north) + random.randrange(8)
+            rows.append({"station_id": f"{region_id}{number}", **place, "capacity": 20, "bikes": bikes, STAMP: at(0)})
     return by_station(pd.DataFrame(rows))
 
 
@@ -164,6 +167,13 @@ def test_models_cover_the_right_cases_of_awkward_tables(spark, awkward):
         assert len(predicted) > 0 and np.isfinite(predicted).all() and (predicted >= 0).all()
 
 
+@pytest.mark.parametrize("training_hours", [24, 48])
+def test_a_day_or_two_of_history_does_not_mislead_the_forecast(status, training_hours):
+    rows = as_pandas(forecast_availability(status, test_hours=14 * 24 - training_hours))
+    error, baseline_error = (np.linalg.norm(rows[n] - rows.actual_bikes) for n in ("predicted_bikes", "baseline_bikes"))
+    assert error <= baseline_error
+
+
 def test_models_give_usable_answers_with_nothing_to_learn_from(spark):
     status = status_frame(spark, [status_row("new", minutes, 4) for minutes in range(0, 200, 10)])
     assert_same_rows(forecast_availability(status), [("new", at(180), 4.0, 4.0, 4.0)])
@@ -192,18 +202,6 @@ def test_there_are_no_more_clusters_than_shapes(spark):
     assert labels["flat"] == labels["also flat"] != labels["rising"]
 
 
-def proportionally_fitted(stations: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for region_id, region in stations.groupby("region_id"):
-        origins, ends = region[region.departures > 0], region[region.arrivals > 0]
-        trips = (1 + metres(origins, ends) / 1000) ** -2
-        for _ in range(5000):
-            trips *= ends.arrivals.to_numpy() / trips.sum(axis=0)
-            trips *= (origins.departures.to_numpy() / trips.sum(axis=1))[:, None]
-        rows += [(origins.index[a], ends.index[b], region_id, value) for (a, b), value in np.ndenumerate(trips)]
-    return rows
-
-
 def assert_balanced_gravity_model(flows: pd.DataFrame, stations: pd.DataFrame) -> None:
     """The margins are met, and trips without their decay are a product of two factors. That fixes them."""
     assert len(flows) > 0
@@ -218,9 +216,9 @@ def assert_balanced_gravity_model(flows: pd.DataFrame, stations: pd.DataFrame) -
         np.testing.assert_allclose(product, np.outer(product[:, 0], product[0]) / product[0, 0], rtol=1e-9)
 
 
-@pytest.mark.parametrize("tile_stations", [1000, 8])
-def test_trip_flows_equal_plain_proportional_fitting(spark, tile_stations):
-    stations, random = town(1, {"large": 20, "small": 5}), Random(2)
+@pytest.mark.parametrize("tile_stations", [1000, 50])
+def test_trip_flows_balance_a_region_of_distant_towns(spark, tile_stations):
+    stations, random = made_up_stations(1, {"large": 70, "small": 9}, towns=3), Random(2)
     stations["departures"] = [random.choice([0, 3, 40]) for _ in stations.index]
     stations["arrivals"] = [random.choice([0, 5, 30]) for _ in stations.index]
     status = [
@@ -229,7 +227,7 @@ def test_trip_flows_equal_plain_proportional_fitting(spark, tile_stations):
         for slot, bikes in enumerate((station.departures, 0, station.arrivals))
     ]
     listed = frame(spark, stations.to_dict("records"), STATIONS.table_schema)
-    assert_same_rows(trip_flows(status_frame(spark, status), listed, tile_stations), proportionally_fitted(stations))
+    assert_balanced_gravity_model(as_pandas(trip_flows(status_frame(spark, status), listed, tile_stations)), stations)
 
 
 def test_trip_flows_of_whole_tables_meet_their_margins(data):
@@ -268,9 +266,11 @@ def assert_sound_plan(moves: pd.DataFrame, stations: pd.DataFrame, allowance: fl
     assert (moves.bikes * moves.distance_m).sum() <= allowance * least
 
 
+@pytest.mark.parametrize("towns", [1, 12])
 @pytest.mark.parametrize(("district_stations", "allowance"), [(1000, 1 + 1e-9), (60, 1.5), (12, 1.5)])
-def test_the_rebalancing_plan_stays_short_when_regions_are_cut_up(spark, district_stations, allowance):
-    stations = town(4, {"large": 300, "small": 9, "alone": 1})
+def test_the_rebalancing_plan_stays_short_when_regions_are_cut_up(spark, towns, district_stations, allowance):
+    stations = made_up_stations(4, {"large": 300, "small": 9, "alone": 1, "heap": 30}, towns)
+    stations.loc[stations.region_id == "heap", ["lat", "lon"]] = 1.0
     stations["surplus"] = stations.bikes - 10
     status = status_frame(spark, [status_row(row.station_id, 0, row.bikes) for row in stations.itertuples()])
     listed = frame(spark, stations.to_dict("records"), STATIONS.table_schema)

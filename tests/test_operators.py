@@ -25,7 +25,6 @@ PLACES = "id string, lat double, lon double"
 @pytest.fixture
 def large_inputs(spark, monkeypatch):
     """Nothing counts as small enough to broadcast, and a few rows make a key hot."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(spatial, "PAIRS_PER_SALT", 100)
     with configured(spark, AS_ON_A_CLUSTER):
@@ -118,12 +117,14 @@ def test_band_join_includes_both_ends_and_repeats(spark):
     assert_same_rows(band_join(*sides, "key", "l_at", "r_at", 840), expected)
 
 
-def test_a_small_lookup_table_is_broadcast(spark):
+def test_a_lookup_table_is_broadcast_only_up_to_its_measured_size(spark, monkeypatch):
+    facts = frame(spark, events(7, 10), EVENTS)
     lookup = skew.measured(frame(spark, [("a", "x" * 1000)], "key string, name string"))
     assert 1000 < lookup.size_bytes < 1100
-    with configured(spark, AS_ON_A_CLUSTER):
-        plan = plan_of(skew.lookup_join(frame(spark, events(7, 10), EVENTS), lookup, ["key"]))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "hashpartitioning" not in plan_of(skew.lookup_join(facts, lookup, ["key"]))
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+        assert "SortMergeJoin" in plan_of(skew.lookup_join(facts, lookup, ["key"]))
 
 
 def test_a_hot_key_is_spread_when_the_lookup_table_is_large(spark, large_inputs):

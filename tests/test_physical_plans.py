@@ -71,5 +71,9 @@ def test_reports_on_responses_never_shuffle_a_body(plan, name):
         *("region_bikes_in_use", "region_daily_rollup", "station_outage_episodes", "weather_turnover_regression"),
     ],
 )
-def test_reports_need_no_broadcast_no_cross_join_and_no_single_partition(plan, name):
-    assert not re.search("Broadcast|CartesianProduct|SinglePartition|Python", plan(name))
+def test_reports_need_no_growing_broadcast_no_cross_join_and_no_single_partition(plan, name):
+    text = plan(name)
+    assert not re.search("NestedLoop|CartesianProduct|SinglePartition|Python", text)
+    bounded_list_of_hot_keys = r"\[_hot_key#\d+, _salts#\d+\]"
+    for columns in re.findall(r"^\(\d+\) BroadcastExchange\nInput \[\d+\]: (.*)", text, re.MULTILINE):
+        assert re.fullmatch(bounded_list_of_hot_keys, columns)

@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 
 from docklake import plans
 from docklake.plans import sql
-from tests.support import assert_matches_sql
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql
 
 QUERIES = plans.ready_made()
 
@@ -22,10 +22,13 @@ WITHOUT_SQL = {
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample, awkward, empty) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, run a few at a time: on tables this small, one query leaves most cores idle."""
-    folders = {"sample": sample, "awkward": awkward, "empty": empty}
+    folders = {"sample": sample, "awkward": awkward, "empty": empty, "as_if_large": awkward}
+    without_broadcasts = spark.newSession()
+    for setting, value in AS_ON_A_CLUSTER.items():
+        without_broadcasts.conf.set(setting, value)
 
     def compare(tables: str, name: str) -> None:
-        result = QUERIES[name](spark, folders[tables])
+        result = QUERIES[name](without_broadcasts if tables == "as_if_large" else spark, folders[tables])
         if name in WITHOUT_SQL:
             assert result.isEmpty()
         else:
@@ -41,7 +44,7 @@ def comparisons(request, spark, sample, awkward, empty) -> Iterator[dict[tuple[s
 
 
 @pytest.mark.parametrize("name", sql.names())
-@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
+@pytest.mark.parametrize("tables", ["awkward", "as_if_large", "sample", "empty"])
 def test_result_equals_the_statement(comparisons, tables, name):
     comparisons[tables, name].result()
 
