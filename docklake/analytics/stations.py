@@ -1,6 +1,6 @@
 """What the daily station snapshots say: versions, changes, rental options and identities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP
@@ -70,17 +70,21 @@ def relocations(stations: DataFrame, min_distance_m: float = 25) -> DataFrame:
 
 def rental_options(stations: DataFrame) -> DataFrame:
     """Per region: how many stations now offer each payment 'method', app 'platform' and 'service'."""
-    latest = stations.groupBy("station_id").agg(F.max(STAMP).alias(STAMP))
-    current = stations.join(latest, ["station_id", STAMP], "left_semi").where(F.col("region_id").isNotNull())
-    offers = F.stack(
-        F.lit(3),
-        *(F.lit("method"), "rental_methods"),
-        *(F.lit("service"), "eightd_station_services"),
-        *(F.lit("platform"), F.map_keys(F.map_filter("rental_uris", lambda _, link: link.isNotNull()))),
+    kinds = {
+        "method": F.col("rental_methods"),
+        "service": F.col("eightd_station_services"),
+        "platform": F.map_keys(F.map_filter("rental_uris", lambda _, link: link.isNotNull())),
+    }
+    current = (
+        stations.withColumns(kinds)
+        .groupBy("station_id", "region_id", *kinds)
+        .agg(F.max(STAMP).alias("last_seen"))
+        .withColumn("rank", F.rank().over(Window.partitionBy("station_id").orderBy(F.desc("last_seen"))))
+        .where(F.col("rank") == 1)
     )
     region_sizes = current.groupBy("region_id").agg(F.count_distinct("station_id").alias("region_stations"))
     return (
-        current.select("region_id", "station_id", offers.alias("kind", "options"))
+        current.unpivot(["region_id", "station_id"], list(kinds), "kind", "options")
         .withColumn("option_name", F.explode("options"))
         .where(F.col("option_name").isNotNull())
         .groupBy("region_id", "kind", "option_name")

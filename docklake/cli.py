@@ -9,19 +9,19 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from docklake import plans
 from docklake.concurrency import side_by_side
-from docklake.feeds import ALL_FEEDS, STATIONS, STATUS, WEATHER
-from docklake.jobs import load, maintenance, polling, silver
+from docklake.feeds import ALL_FEEDS, STATIONS, STATUS, WEATHER, Feed
+from docklake.functions.clock import on_utc_dates
+from docklake.jobs import archive, load, maintenance, polling, silver
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, superseded_folders
 from docklake.sources.dataset import SITE_SCHEMA, SYSTEM_SCHEMA, Dataset
 from docklake.sources.endpoints import WEATHER_KEY_NAME, WeatherService
 from docklake.streaming import alerts, ingest, live, status_tables
 from docklake.streaming.runner import TEN_MINUTES, follow
 
-FEEDS = {feed.name: feed for feed in ALL_FEEDS}
-
 # Each live table, the function that starts its stream, and the inputs which that function takes.
 LIVE_TABLES = {
     status_tables.LATEST_STATUS_TABLE: (status_tables.start_latest_status, ["polls"]),
@@ -52,17 +52,17 @@ def _poller(spark: SparkSession, options: Options) -> polling.Poller:
 def _extract(spark: SparkSession, options: Options) -> None:
     """Poll feeds once and load the responses at once."""
     extract = partial(polling.extract, _poller(spark, options), strict=options.strict, **_target(options))
-    side_by_side(spark, {name: partial(extract, FEEDS[name]) for name in options.feeds})
+    side_by_side(spark, {feed.name: partial(extract, feed) for feed in _feeds(options)})
 
 
 def _poll(spark: SparkSession, options: Options) -> None:
     """Keep polling feeds, and land the responses for 'ingest' and 'daily'."""
     poller = _poller(spark, options)
 
-    def run(name: str) -> None:
-        live.start_polling(poller, FEEDS[name], every=options.every, **_target(options)).awaitTermination()
+    def run(feed: Feed) -> None:
+        live.start_polling(poller, feed, every=options.every, **_target(options)).awaitTermination()
 
-    side_by_side(spark, {name: partial(run, name) for name in options.feeds})
+    side_by_side(spark, {feed.name: partial(run, feed) for feed in _feeds(options)})
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -77,10 +77,25 @@ def _daily(spark: SparkSession, options: Options) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Load the responses that wait in a data folder."""
-    polls = Dataset(spark, options.folder).polls_by_feed([FEEDS[name] for name in options.feeds])
+    polls = Dataset(spark, options.folder).polls_by_feed(_feeds(options))
     load.load_feeds(polls, strict=options.strict, **_target(options))
 
 
+def _archive(spark: SparkSession, options: Options) -> None:
+    """Keep one copy of every landed response, in folders by feed and UTC date."""
+    namespace = Namespace(spark, **_target(options))
+    wanted = F.lit(True) if options.dates is None else on_utc_dates("fetched_at", options.dates)
+    landed = {feed: polling.landing_table(namespace, feed).read().where(wanted) for feed in _feeds(options)}
+    archive.archive_polls(landed, **_target(options))
+
+
+def _replay(spark: SparkSession, options: Options) -> None:
+    """Fill holes in the raw tables from the archive, without storing any snapshot twice."""
+    stored = archive.archive_table(Namespace(spark, **_target(options))).read()
+    for feed in _feeds(options):
+        maintenance.backfill(archive.archived_polls(stored, feed, options.dates), feed, **_target(options))
+
+
 def _follow(spark: SparkSession, options: Options) -> None:
     """Keep a live table up to date from the schema's landed responses and raw tables."""
     namespace = Namespace(spark, **_target(options))
@@ -104,7 +119,7 @@ def _clean(spark: SparkSession, options: Options) -> None:
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite raw tables into few large files in a folder per UTC date."""
     namespace = Namespace(spark, **_target(options))
-    for feed in map(FEEDS.get, options.feeds):
+    for feed in _feeds(options):
         maintenance.compact(load.raw_table(namespace, feed).read(), feed, dates=options.dates, **_target(options))
 
 
@@ -123,15 +138,20 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show(truncate=False)
 
 
+def _feeds(options: Options) -> list[Feed]:
+    return [feed for feed in ALL_FEEDS if feed.name in options.feeds]
+
+
 def _target(options: Options) -> dict[str, str]:
     return {"catalog": options.catalog, "schema": options.schema}
 
 
 def _parser() -> ArgumentParser:
-    target, feeds, strict, trigger, endpoints = (ArgumentParser(add_help=False) for _ in range(5))
+    target, feeds, dates, strict, trigger, endpoints = (ArgumentParser(add_help=False) for _ in range(6))
     target.add_argument("--catalog", default=DEFAULT_CATALOG, help="default: %(default)s")
     target.add_argument("--schema", default=DEFAULT_SCHEMA, help="created if missing; default: %(default)s")
-    feeds.add_argument("feeds", nargs="+", choices=FEEDS)
+    feeds.add_argument("feeds", nargs="+", choices=[feed.name for feed in ALL_FEEDS])
+    dates.add_argument("--dates", nargs="+", type=date.fromisoformat, help="only these UTC dates")
     strict.add_argument("--strict", action="store_true", help="fail on a bad response and write nothing of its feed")
     trigger.add_argument("--every", default=TEN_MINUTES, help="the trigger interval; default: %(default)s")
     trigger.add_argument("--once", dest="every", action="store_const", const=None, help="catch up, then stop")
@@ -153,9 +173,11 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, target, trigger)
     command("daily", _daily, target)
     command("load", _load, feeds, target, strict).add_argument("--folder", required=True)
+    command("archive", _archive, feeds, target, dates)
+    command("replay", _replay, feeds, target, dates)
     command("follow", _follow, target, trigger).add_argument("table", choices=LIVE_TABLES)
     command("clean", _clean, target).add_argument("--since", type=date.fromisoformat, help="the first UTC date to redo")
-    command("compact", _compact, feeds, target).add_argument("--dates", nargs="+", type=date.fromisoformat)
+    command("compact", _compact, feeds, target, dates)
     command("superseded", _superseded, target).add_argument("table")
     query = command("query", _query)
     query.add_argument("name", choices=plans.ready_made(), metavar="NAME", help="see 'docklake queries'")

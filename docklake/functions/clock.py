@@ -12,7 +12,6 @@ MINUTE = 60
 SLOT = 10 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-SLOTS_PER_HOUR = HOUR // SLOT
 MICROS_PER_SECOND = 1_000_000
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docklake.feeds import ALL_FEEDS, Feed
 from docklake.functions.clock import utc_date
@@ -17,6 +18,13 @@ _FOLDERS = ["feed", "fetch_date"]
 _SOURCE_COLUMNS = {feed.source.name: feed.source.data_type for feed in ALL_FEEDS}
 
 
+def archive_table(namespace: Namespace) -> AppendTable:
+    """It has the response columns of all feeds, so the source column that a feed does not use is null."""
+    columns = {field.name: field for feed in ALL_FEEDS for field in feed.poll_schema}
+    schema = T.StructType(list(columns.values())).add("feed", T.StringType()).add("fetch_date", T.DateType())
+    return AppendTable(namespace, ARCHIVE_TABLE, schema, _FOLDERS)
+
+
 def archive_polls(polls: Mapping[Feed, DataFrame], catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA) -> int:
     """Store the polls that the archive lacks, failed ones included, in folders by feed and UTC date.
 
@@ -29,7 +37,7 @@ def archive_polls(polls: Mapping[Feed, DataFrame], catalog: str = DEFAULT_CATALO
         return responses.select(*feed.poll_schema.names).withColumns({**unused, **folders})
 
     offered = union_all(labelled(responses, feed) for feed, responses in polls.items())
-    archive = AppendTable(Namespace(offered.sparkSession, catalog, schema), ARCHIVE_TABLE, offered.schema, _FOLDERS)
+    archive = archive_table(Namespace(offered.sparkSession, catalog, schema))
     return archive.append_missing(offered, ["feed", "poll_id", "fetched_at"])
 
 

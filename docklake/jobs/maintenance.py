@@ -1,5 +1,6 @@
 """Upkeep of the raw tables: taking over existing history, filling holes, and compacting small files."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -15,6 +16,8 @@ from docklake.operators.skew import lookup_join, measured
 from docklake.scratch import materialize_counting
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, ReplaceTable
 
+log = logging.getLogger(__name__)
+
 
 class CompactionError(RuntimeError):
     """The compacted files don't hold the rows they should. The table still shows its earlier files."""
@@ -71,6 +74,7 @@ def backfill(polls: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schem
     if missing:
         # Rows of one key go into one file, so that a stop cannot store some of them and hide the rest from a rerun.
         table.append(judged.where(is_new).drop("known").repartition(feed.subject, STAMP))
+    log.info("%s: %d missing rows added", table.name, missing)
     return judged.groupBy(utc_date(STAMP).alias("snapshot_date")).agg(
         F.count_if(is_new).alias("rows_added"), F.count_if(~is_new).alias("rows_skipped")
     )

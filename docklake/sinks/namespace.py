@@ -1,6 +1,7 @@
 """A catalog and schema, which keep one environment's tables apart from another's."""
 
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class Namespace:
         apply_defaults(spark)
         placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} {placement}")
-        self.location = dict(spark.sql(f"DESCRIBE SCHEMA {self.name}").collect())["Location"].rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(self.name).locationUri).rstrip("/")
 
     def qualify(self, table: str) -> str:
         return f"{self.name}.{_identifier(table)}"

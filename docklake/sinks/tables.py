@@ -111,7 +111,7 @@ class AppendTable(_Table):
     def _storage(self) -> tuple[str, Folder]:
         """The table's format and folder."""
         details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
-        return details["provider"].lower(), Folder(self.spark, unquote(details["location"]))
+        return details["provider"].lower(), Folder(self.spark, details["location"])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows as they are, and return how many were written, as counted by the write itself.

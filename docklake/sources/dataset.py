@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from docklake.feeds import REGIONS, STATIONS, STATUS, WEATHER, Feed
@@ -13,6 +14,11 @@ SYSTEM_SCHEMA = "system_id bigint, name string, base_url string"
 SITE_SCHEMA = "region_id string, lat double, lon double"
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for which no file is too old. By default, Spark ignores files a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Reads a data folder. Schemas are declared, so opening a table starts no Spark job."""
@@ -28,7 +34,7 @@ class Dataset:
 
     def _stream(self, table: str, schema: StructType) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")
+        return file_stream(self.spark).schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")
 
     def history(self, feed: Feed) -> DataFrame:
         """The rows that earlier loads appended."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docklake.sinks import AppendTable, Batch, Namespace
+from docklake.sources.dataset import file_stream
 
 TEN_MINUTES = "10 minutes"
 """The default for ``every``, the trigger interval. With ``every=None`` a job handles what is there and stops."""
@@ -28,7 +29,7 @@ def start(
     return writer.queryName(f"{namespace.name}.{job}").start()
 
 
-def follow(table: AppendTable, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-    """An append-only table as a stream. A backlog is worked off in bounded batches, and no file is too old."""
-    reader = table.spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
-    return reader.table(table.name)
+def follow(table: AppendTable, max_bytes_per_core: int = 256 * 2**20) -> DataFrame:
+    """An append-only table as a stream. A backlog is worked off in batches that suit the size of the cluster."""
+    max_bytes = max_bytes_per_core * table.spark.sparkContext.defaultParallelism
+    return file_stream(table.spark).option("maxBytesPerTrigger", max_bytes).table(table.name)

@@ -5,9 +5,10 @@ import pytest
 from docklake.cli import main
 from docklake.feeds import STATUS, WEATHER
 from docklake.jobs.load import RejectedPoll, quarantine_table
+from docklake.jobs.polling import land
 from docklake.plans import sql
 from docklake.sources.endpoints import WEATHER_KEY_NAME, MissingKey
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, envelope, frame, poll
 
 SYSTEM = ["--system", "7", "none://bikes.example"]
 SITE = ["--site", "r", "40.5", "-74.25", "--weather-url", "none://weather.example"]
@@ -39,6 +40,15 @@ def test_loading_and_the_jobs_that_build_on_it(awkward, schema, namespace, capsy
     assert [path.rpartition("/")[2] for path in capsys.readouterr().out.split()] == ["snapshot_date=2025-11-03"]
 
 
+def test_archived_responses_can_be_replayed_any_number_of_times(spark, schema, namespace):
+    polls = [poll(day, envelope(STATUS, [{"station_id": str(day)}]), minutes=1440 * day) for day in (0, 1, 1, 2)]
+    land(frame(spark, polls, STATUS.poll_schema), STATUS, schema=schema)
+    main(["archive", "status", "--schema", schema, "--dates", "2025-11-01", "2025-11-02"])
+    main(["replay", "status", "--schema", schema, "--dates", "2025-11-02"])
+    main(["replay", "status", "--schema", schema])
+    assert_same_rows(namespace.read(STATUS.table).select("station_id"), [("0",), ("1",)])
+
+
 def test_polled_responses_land_and_are_ingested(schema, namespace, monkeypatch):
     monkeypatch.setenv(WEATHER_KEY_NAME, "made-up-key")
     main(["poll", "status", "weather", *SYSTEM, *SITE, "--once", "--schema", schema])
@@ -48,7 +58,7 @@ def test_polled_responses_land_and_are_ingested(schema, namespace, monkeypatch):
         assert_same_rows(rejected, [(source, "UnsupportedScheme")])
 
 
-def test_a_strict_extract_fails_with_the_poll(awkward, schema):
+def test_a_strict_extract_fails_with_the_poll(schema):
     with pytest.raises(RejectedPoll, match="transport"):
         main(["extract", "regions", *SYSTEM, "--strict", "--schema", schema])
 

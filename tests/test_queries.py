@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
@@ -59,5 +60,6 @@ def test_every_query_with_a_fixed_result_has_a_statement():
     assert set(sql.names()) == set(QUERIES) - WITHOUT_SQL
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_documentation_lists_every_query_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []

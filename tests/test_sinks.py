@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlsplit
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docklake.scratch import materialize
+from docklake.session import DEFAULTS, apply_defaults
 from docklake.sinks import (
     AppendTable,
     Batch,
@@ -150,6 +152,25 @@ def test_a_run_removes_only_content_that_it_wrote_and_replaced_itself(namespace,
     assert [Path(urlsplit(path).path) for path in superseded_folders(namespace, "t")] == [from_earlier_run]
 
 
+@pytest.mark.parametrize("name", ["a b", "it's", "café", "a%20b"])
+def test_tables_work_in_folders_with_unusual_names(spark, rows, tmp_path, name):
+    namespace = Namespace(spark, schema=f"odd_{uuid4().hex}", location=str(tmp_path / name))
+    grown, swapped = AppendTable(namespace, "grown", SCHEMA, ["day"]), ReplaceTable(namespace, "swapped", SCHEMA, "day")
+    grown.append(rows((1, MONDAY)), Batch("job", 0))
+    grown.append(rows((2, TUESDAY)))
+    for _ in range(2):
+        swapped.replace(grown.read())
+    assert_same_rows(swapped.read(), [(1, MONDAY), (2, TUESDAY)])
+    assert list(tmp_path.iterdir()) == [tmp_path / name]
+
+
+def test_settings_are_filled_in_but_never_overridden(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7m")
+    apply_defaults(session)
+    assert {name: session.conf.get(name) for name in DEFAULTS} == DEFAULTS | {"spark.sql.files.maxPartitionBytes": "7m"}
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
