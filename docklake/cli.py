@@ -19,7 +19,7 @@ from docklake.jobs import archive, load, maintenance, polling, silver
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, superseded_folders
 from docklake.sources.dataset import SITE_SCHEMA, SYSTEM_SCHEMA, Dataset
 from docklake.sources.endpoints import WEATHER_KEY_NAME, WeatherService
-from docklake.streaming import alerts, ingest, live, status_tables
+from docklake.streaming import alerts, ingest, live, liveness, status_tables
 from docklake.streaming.runner import TEN_MINUTES, follow
 
 # Each live table, the function that starts its stream, and the inputs which that function takes.
@@ -31,6 +31,7 @@ LIVE_TABLES = {
     alerts.FEED_FAILURES_TABLE: (alerts.start_feed_failure_alerts, ["polls"]),
     alerts.CLOSURES_TABLE: (alerts.start_closure_sessions, ["status"]),
     alerts.EMPTY_ALERTS_TABLE: (alerts.start_empty_alerts, ["status"]),
+    liveness.SILENCE_ALERTS_TABLE: (liveness.start_silence_alerts, ["status"]),
 }
 
 

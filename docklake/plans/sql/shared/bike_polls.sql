@@ -1,11 +1,12 @@
 -- Each bike-feed poll once, with its array of records. Of repeated keys the last is taken.
 WITH polls AS (
-    SELECT DISTINCT *, if(json_valid(body), body, NULL)::JSON AS document
+    SELECT DISTINCT *
     FROM (
         SELECT 'status' AS feed, 'stations' AS array_key, * FROM status_polls
         UNION ALL SELECT 'stations', 'stations', * FROM station_polls
         UNION ALL SELECT 'regions', 'regions', * FROM region_polls
     )
+    LEFT JOIN strict_json USING (body)
 ), envelopes AS (
     SELECT *, json_extract(document, '$.*')[-list_position(list_reverse(json_keys(document)), 'data')] AS envelope
     FROM polls

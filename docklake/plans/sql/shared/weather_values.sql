@@ -1,6 +1,6 @@
 -- For each weather poll, once: the last value at each declared path, and whether it fits. kind is null if it is absent.
 WITH polls AS (
-    SELECT DISTINCT poll_id, body::JSON AS document FROM weather_polls WHERE json_valid(body)
+    SELECT DISTINCT poll_id, document FROM weather_polls JOIN strict_json USING (body)
 ), nodes AS (
     SELECT poll_id, replace(node.fullkey[3:], '"', '') AS path, node.type AS kind, node.value
     FROM polls, json_tree(document) node

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docklake.feeds import STATUS, WEATHER
 from docklake.sinks import Namespace, scratch_schema
 from docklake.sources.dataset import Dataset
-from docklake.streaming import alerts, status_tables
+from docklake.streaming import alerts, liveness, status_tables
 
 
 def _caught_up(start: Callable[..., StreamingQuery], table: str, *inputs: DataFrame) -> DataFrame:
@@ -61,3 +61,9 @@ def stream_feed_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which a system's status feed failed repeatedly."""
     polls = Dataset(spark, folder).poll_stream(STATUS)
     return _caught_up(alerts.start_feed_failure_alerts, alerts.FEED_FAILURES_TABLE, polls)
+
+
+def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for each time that a station dropped out of the status feed for an hour."""
+    status = Dataset(spark, folder).history_stream(STATUS)
+    return _caught_up(liveness.start_silence_alerts, liveness.SILENCE_ALERTS_TABLE, status)

@@ -2,5 +2,5 @@
 
 Snapshots can arrive weeks late, and none may be dropped. A watermark would drop them, and Spark's state store would
 grow for ever without one. So these jobs keep their state in date-partitioned tables, of which each micro-batch
-reads and rewrites only the dates that it touches.
+reads and rewrites only the dates that it touches. The exception is `liveness`, where only the present matters.
 """

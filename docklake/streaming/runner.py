@@ -29,7 +29,7 @@ def start(
     return writer.queryName(f"{namespace.name}.{job}").start()
 
 
-def follow(table: AppendTable, max_bytes_per_core: int = 256 * 2**20) -> DataFrame:
+def follow(table: AppendTable, max_bytes_per_core: int = 64 * 2**20) -> DataFrame:
     """An append-only table as a stream. A backlog is worked off in batches that suit the size of the cluster."""
     max_bytes = max_bytes_per_core * table.spark.sparkContext.defaultParallelism
     return file_stream(table.spark).option("maxBytesPerTrigger", max_bytes).table(table.name)

@@ -17,6 +17,7 @@ from tests.support import arrow_table
 START = datetime(2025, 11, 1, 2, tzinfo=timezone.utc)
 SLOTS = 3 * 144
 INT_MAX, BIGINT_MAX = 2**31 - 1, 2**63 - 1
+NAN = float("nan")
 
 STATION_IDS = ["a", "A", "a ", "", "01", "1", "10", "￮", "\U0001f6b2", "hot", "pole", "east", "west", "unlisted"]
 REGION_IDS = ["1", "01", "2", "unknown", ""]
@@ -104,7 +105,8 @@ def _stations(random: Random) -> list[dict]:
         name, capacity, region_id = random.choice(NAMES), 12, REGION_IDS[number % 3]
         for slot in sorted(random.choices(range(-30, SLOTS, 6 if station_id == "hot" else 40), k=14 + number**2)):
             name, capacity = _usually(random, name, *NAMES), _usually(random, capacity, None, -1, 0, 12, 13, INT_MAX)
-            place = _usually(random, (lat, lon), (0.0, 0.0), (None, lon), (lat, 180.5), (lat, lon + 0.0007))
+            elsewhere = [(0.0, 0.0), (-0.0, 0.0), (-0.0, lon), (0.0, lon), (lat, lon + 0.0007)]
+            place = _usually(random, (lat, lon), *elsewhere, (None, lon), (NAN, lon), (lat, 180.5))
             rows.append(
                 {
                     **{"station_id": station_id, "name": name, "capacity": capacity, "lat": place[0], "lon": place[1]},
@@ -139,9 +141,9 @@ def _weather(random: Random) -> list[dict]:
             rows.append(
                 {
                     **{"region_id": region_id, "feels_like": random.choice([0.0, -0.0]), "pressure": 1000},
-                    "temp": _usually(random, random.randint(-30, 30) / 4, None, -60.0, 60.0, 60.5, 280.0),
+                    "temp": _usually(random, random.randint(-30, 30) / 4, None, -60.0, 60.0, 60.5, 280.0, -0.0, NAN),
                     "humidity": _usually(random, 50, None, -1, 0, 100, 101),
-                    "wind_speed": _usually(random, 2.5, None, 100.0, 100.5, float("nan"), float("inf")),
+                    "wind_speed": _usually(random, 2.5, None, 100.0, 100.5, NAN, float("inf")),
                     "rain_1h": _usually(random, random.randint(1, 9) / 4, 0.0, -1.0, 500.0, 501.0) if wet else None,
                     "weather_main": random.choice([None, "Rain", "rain", "Clear"]),
                     "dt": _usually(random, now // 900 * 900, None, now, now + 86400, now - 86401, BIGINT_MAX),

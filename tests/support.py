@@ -12,6 +12,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,9 @@ def local_session(warehouse: Path) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Tiny tables never repay the optimizing compiler, nor the bookkeeping of where each column was made.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(warehouse))
         .config("spark.ui.enabled", "false")
@@ -154,7 +158,7 @@ def _close(one, other) -> bool:
     return one == other
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Compare without regard to order, and to floating-point noise."""
     found = rows_of(actual)
     wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else in_order(expected)
@@ -170,12 +174,23 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
+            if table in sql:
+                # Given the files, DuckDB would skip range checks on the word of statistics that leave out NaN.
+                database.register(table, pq.read_table(path))
         return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     expected = run_sql(sql, folder)
     assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    found = result.toArrow()
+    if not _identical(found, expected):
+        assert_same_rows(found, expected)
+
+
+def _identical(one: pa.Table, other: pa.Table) -> bool:
+    """A quick proof of equality for large flat tables."""
+    if one.schema.types != other.schema.types or any(map(pa.types.is_nested, one.schema.types)):
+        return False
+    order = [(name, "ascending") for name in one.column_names]
+    return one.sort_by(order).columns == other.sort_by(order).columns

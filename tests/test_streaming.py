@@ -1,12 +1,14 @@
 """However rows are split into waves, and wherever a job stops, each stream ends with the result of plain SQL."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from docklake.feeds import REGIONS, STAMP, STATIONS, STATUS, WEATHER
 from docklake.jobs.load import LoadReport, quarantine_table
@@ -15,7 +17,7 @@ from docklake.plans import sql
 from docklake.sinks import AppendTable, ReplaceTable
 from docklake.sinks.staging import Folder
 from docklake.sources.dataset import Dataset
-from docklake.streaming import alerts, ingest, status_tables
+from docklake.streaming import alerts, ingest, liveness, status_tables
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -49,6 +51,19 @@ JOBS = {
 }
 
 
+@pytest.fixture
+def stream_with(spark, tmp_path) -> Callable[[list[dict]], DataFrame]:
+    """Adds rows to a status stream, and returns the stream."""
+    folder = tmp_path / f"{STATUS.table}.parquet"
+    folder.mkdir()
+
+    def deliver(rows: list[dict]) -> DataFrame:
+        pq.write_table(arrow_table(rows, STATUS.table_schema), folder / f"{uuid4().hex}.parquet")
+        return Dataset(spark, str(tmp_path)).history_stream(STATUS)
+
+    return deliver
+
+
 def deliver_in_waves(source: str, inbox: Path, waves: int = 3) -> Iterator[int]:
     """Most rows come in the order of their time. A fifth come in any wave, so days early or late."""
     random, parts = np.random.default_rng(0), {}
@@ -104,24 +119,33 @@ def test_late_rows_and_a_stop_do_not_change_the_result(spark, awkward, schema, n
     assert_same_rows(namespace.read(table).select(*expected.column_names), expected)
 
 
-def test_an_alert_is_raised_continued_cleared_and_split_by_a_late_row(spark, schema, namespace, tmp_path):
-    folder = tmp_path / f"{STATUS.table}.parquet"
-    folder.mkdir()
+def test_an_alert_is_raised_continued_cleared_and_split_by_a_late_row(schema, namespace, stream_with):
     steps = [
         ({0: 0, 10: 0, 29: 0}, []),
         ({minute: 0 for minute in range(45, 900, 30)}, [(0, 45, None)]),
         ({900: 0, 930: 4}, [(0, 45, 930)]),
         ({20: 2, 885: 1}, [(29, 75, 885)]),
     ]
-    for number, (readings, expected) in enumerate(steps):
-        rows = [status_row("a", minute, bikes) for minute, bikes in readings.items()]
-        pq.write_table(arrow_table(rows, STATUS.table_schema), folder / f"{number}.parquet")
-        status = Dataset(spark, str(tmp_path)).history_stream(STATUS)
+    for readings, expected in steps:
+        status = stream_with([status_row("a", minute, bikes) for minute, bikes in readings.items()])
         alerts.start_empty_alerts(status, schema=schema, every=None).awaitTermination()
         stored = namespace.read(alerts.EMPTY_ALERTS_TABLE).select("empty_since", "alert_at", "cleared_at")
         assert_same_rows(stored, [tuple(None if m is None else at(m) for m in alert) for alert in expected])
 
 
+def test_silence_is_noticed_from_the_rows_of_others_despite_a_stop(schema, namespace, stream_with, monkeypatch):
+    def catch_up(**minutes: list[int]) -> DataFrame:
+        status = stream_with([status_row(name, minute) for name in minutes for minute in minutes[name]])
+        liveness.start_silence_alerts(status, schema=schema, every=None).awaitTermination()
+        return namespace.read(liveness.SILENCE_ALERTS_TABLE)
+
+    assert catch_up(gone=[0, 11], slow=[10], steady=[0, 40, 80]).isEmpty()
+    stop_after_first_write(monkeypatch, liveness.SILENCE_ALERTS_TABLE)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        catch_up(slow=[70], steady=[90])
+    assert_same_rows(catch_up(steady=[100], gone=[-5000]), [("gone", at(11), at(70))])
+
+
 @pytest.mark.parametrize("finished_moves", [0, 1])
 def test_ingest_resumes_after_a_stop_without_losing_or_repeating(spark, schema, namespace, monkeypatch, finished_moves):
     sound = poll(1, envelope(STATUS, [{"station_id": "a"}]))
