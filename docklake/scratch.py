@@ -3,12 +3,17 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from docklake.folders import Folder
+
+_to_discard: ContextVar[list[Folder]] = ContextVar("to_discard")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
@@ -30,6 +35,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
+    _to_discard.get([]).append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -45,6 +51,19 @@ def materialize_counting(rows: DataFrame, label: str, condition: Column | None =
     return materialize_observing(rows, label, F.count("*") if condition is None else F.count_if(condition))
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """When the block ends, remove the folders that `materialize` made in it. For work whose results are in tables."""
+    made: list[Folder] = []
+    token = _to_discard.set(made)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` among the actions of a block. The lineage stays, so what an executor loses is recomputed."""

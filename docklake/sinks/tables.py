@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docklake.folders import Folder
 from docklake.sinks.namespace import Namespace, sql_text
-from docklake.sinks.staging import Batch, Folder, completed, stage
+from docklake.sinks.staging import Batch, completed, stage
 
 READER_GRACE_SECONDS = 3600
 """How long a run keeps content that it has replaced, for readers that had already begun."""

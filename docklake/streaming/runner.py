@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from docklake.scratch import discarding_intermediates
 from docklake.sinks import AppendTable, Batch, Namespace
 from docklake.sources.dataset import file_stream
 
@@ -22,7 +23,8 @@ def start(
 
     def run(batch_rows: DataFrame, number: int) -> None:
         query_id = namespace.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        update(batch_rows, Batch(query_id, number))
+        with discarding_intermediates():
+            update(batch_rows, Batch(query_id, number))
 
     writer = rows.writeStream.foreachBatch(run).option("checkpointLocation", f"{namespace.location}/_progress/{job}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

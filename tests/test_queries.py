@@ -36,7 +36,7 @@ def comparisons(request, spark, sample, awkward, empty) -> Iterator[dict[tuple[s
             assert_matches_sql(result, sql.statement(name), folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["tables"], case["name"]): pool.submit(inheritable_thread_target(spark)(compare), **case)
         for case in selected

@@ -10,7 +10,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docklake.scratch import materialize
+from docklake.folders import Folder
+from docklake.scratch import discarding_intermediates, materialize
 from docklake.session import DEFAULTS, apply_defaults
 from docklake.sinks import (
     AppendTable,
@@ -22,7 +23,6 @@ from docklake.sinks import (
     superseded_folders,
     tables,
 )
-from docklake.sinks.staging import Folder
 from tests.support import Stop, assert_same_rows, frame, stop_once
 
 SCHEMA = T.StructType().add("id", T.IntegerType()).add("day", T.DateType())
@@ -175,3 +175,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(urlsplit(file).path.startswith(urlsplit(shared).path) for file in files)
+
+
+def test_only_the_intermediate_results_of_a_block_are_discarded_with_it(spark):
+    before = materialize(spark.range(3), "numbers")
+    with discarding_intermediates():
+        files = materialize(before, "numbers").inputFiles()
+    assert files and not any(Path(urlsplit(file).path).exists() for file in files)
+    assert before.count() == 3

@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from docklake.feeds import REGIONS, STAMP, STATIONS, STATUS, WEATHER
+from docklake.folders import Folder
 from docklake.jobs.load import LoadReport, quarantine_table
 from docklake.jobs.polling import land
 from docklake.plans import sql
 from docklake.sinks import AppendTable, ReplaceTable
-from docklake.sinks.staging import Folder
 from docklake.sources.dataset import Dataset
 from docklake.streaming import alerts, ingest, liveness, status_tables
 from tests.support import (
