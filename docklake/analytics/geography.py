@@ -9,7 +9,7 @@ from docklake.functions import clock
 from docklake.functions.clock import LOCAL_ZONE
 from docklake.functions.geo import on_earth
 from docklake.operators.components import connected_components
-from docklake.operators.skew import lookup_join, measured
+from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.slots import STRETCH, slot_stretches
 from docklake.operators.spatial import OTHER_PLACE, PLACE, neighbourhoods, pairs_within, with_nearest
 from docklake.scratch import materialize
@@ -70,8 +70,9 @@ def empty_station_fallback(status: DataFrame, stations: DataFrame, walk_m: float
     levels = F.posexplode("values").alias("offset", "bikes")
     empty = placed.select("*", levels).where(F.col("bikes") == 0)
     asking = empty.groupBy(*PLACE, "stretch").agg(F.expr("bit_or(shiftleft(1, offset))").alias("asked"))
+    walks = spread(pairs_within(positions.select(*PLACE).distinct(), walk_m), PLACE)
     options = (
-        asking.join(pairs_within(positions.select(*PLACE).distinct(), walk_m), PLACE)
+        asking.join(walks, PLACE)
         .join(placed.withColumnsRenamed(dict(zip(PLACE, OTHER_PLACE))), [*OTHER_PLACE, "stretch"])
         .select("*", levels)
         .where((F.col("bikes") > 0) & (F.bit_get("asked", "offset") == 1))
@@ -98,7 +99,7 @@ def neighbour_correlation(
     stretches = slot_stretches(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES))
     spreads = F.sqrt(F.var_pop("a") * F.var_pop("b"))
     return (
-        pairs.where(F.col("station_a") < F.col("station_b"))
+        spread(pairs.where(F.col("station_a") < F.col("station_b")), ["station_a"])
         .join(stretches.toDF("station_a", "stretch", "a"), "station_a")
         .join(stretches.toDF("station_b", "stretch", "b"), ["station_b", "stretch"])
         .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))

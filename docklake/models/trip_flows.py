@@ -18,8 +18,8 @@ from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.spatial import OTHER_PLACE, PLACE
 from docklake.scratch import materialize, materialize_counting
 
-TILE_STATIONS = 1_000
-"""The side of the largest piece of a region's trip matrix that one task works on."""
+TILE_STATIONS = 2_000
+"""The side of the largest piece of a region's trip matrix that one task works on: 32 MB of doubles."""
 
 _TOLERANCE = 1e-10
 _MAX_PASSES = 500

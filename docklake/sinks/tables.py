@@ -247,8 +247,11 @@ class ReplaceTable(_Table):
 
 def superseded_folders(namespace: Namespace, table: str) -> list[str]:
     """The folders of a `ReplaceTable` whose content has been replaced. Whoever owns the storage may remove them."""
-    versions = {version: _partition_folders(version, 1) for version in completed(_home_of(namespace, table))}
-    if not any(versions.values()):
-        return [version.path for version in versions][:-1]
-    current = {name: part for parts in versions.values() for name, part in parts.items()}
-    return [part.path for parts in versions.values() for name, part in parts.items() if part != current[name]]
+    versions = completed(_home_of(namespace, table))
+    parts = [item for version in versions for item in _partition_folders(version, 1).items()]
+    parts = parts or [("", version) for version in versions]
+    newest = set(dict(parts).values())
+    # After a stop between writing and swapping, the catalog still reads content that is not the newest.
+    files = namespace.read(table).inputFiles() if namespace.spark.catalog.tableExists(namespace.qualify(table)) else []
+    in_use = {tuple(file.split("/")[-3:-1]) for file in files}
+    return [part.path for _, part in parts if part not in newest and tuple(part.path.split("/")[-2:]) not in in_use]

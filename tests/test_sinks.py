@@ -152,6 +152,17 @@ def test_a_run_removes_only_content_that_it_wrote_and_replaced_itself(namespace,
     assert [Path(urlsplit(path).path) for path in superseded_folders(namespace, "t")] == [from_earlier_run]
 
 
+@pytest.mark.parametrize("date_column", [None, "day"])
+def test_content_is_not_called_superseded_while_the_catalog_reads_it(namespace, rows, monkeypatch, date_column):
+    table = ReplaceTable(namespace, "t", SCHEMA, date_column)
+    table.replace(rows((1, MONDAY)))
+    stop_once(monkeypatch, ReplaceTable, "_point_at")
+    with pytest.raises(Stop):
+        table.replace(rows((2, MONDAY)))
+    assert_same_rows(table.read(), [(1, MONDAY)])
+    assert superseded_folders(namespace, "t") == []
+
+
 @pytest.mark.parametrize("name", ["a b", "it's", "café", "a%20b"])
 def test_tables_work_in_folders_with_unusual_names(spark, rows, tmp_path, name):
     namespace = Namespace(spark, schema=f"odd_{uuid4().hex}", location=str(tmp_path / name))
