@@ -7,11 +7,11 @@ from docklake.analytics import basis
 from docklake.analytics.basis import BIKES
 from docklake.functions import clock
 from docklake.functions.clock import LOCAL_ZONE
-from docklake.functions.geo import on_earth
+from docklake.functions.geo import haversine_m, on_earth
 from docklake.operators.components import connected_components
 from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.slots import STRETCH, slot_stretches
-from docklake.operators.spatial import OTHER_PLACE, PLACE, neighbourhoods, pairs_within, with_nearest
+from docklake.operators.spatial import HUDDLE, OTHER_PLACE, PLACE, neighbourhoods, pairs_within, with_nearest
 from docklake.scratch import materialize
 
 WALK_M = 500
@@ -22,6 +22,10 @@ def _positions(stations: DataFrame) -> DataFrame:
     return materialize(basis.station_positions(stations), "positions")
 
 
+def _places(positions: DataFrame) -> DataFrame:
+    return positions.groupBy(*PLACE).agg(F.min("station_id").alias("id"), F.count("*").alias("weight"))
+
+
 def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest other stations of every station, however far, ranked by ``place``."""
     positions = _positions(stations)
@@ -44,8 +48,8 @@ def nearest_weather_site(stations: DataFrame, sites: DataFrame) -> DataFrame:
 def walk_clusters(stations: DataFrame, walk_m: float = WALK_M) -> DataFrame:
     """Service areas: stations connected by chains of short walks, named after their smallest ``station_id``."""
     positions = _positions(stations)
-    places = positions.groupBy(*PLACE).agg(F.min("station_id").alias("id"), F.count("*").alias("weight"))
-    walks = neighbourhoods(places, walk_m)
+    places = _places(positions)
+    walks = neighbourhoods(places, walk_m).reach
     clusters = connected_components(walks.select("id", "other_id")).withColumnRenamed("node", "id")
     linked = measured(
         places.join(walks.groupBy("id").agg((F.sum("other_weight") - 1).alias("links")), "id")
@@ -61,23 +65,37 @@ def walk_clusters(stations: DataFrame, walk_m: float = WALK_M) -> DataFrame:
 def empty_station_fallback(status: DataFrame, stations: DataFrame, walk_m: float = WALK_M) -> DataFrame:
     """For each slot in which a station was empty: how many stations within a walk had bikes, and the nearest.
 
-    Levels are joined a stretch of slots at a time, and empty stations that share a position ask only once.
+    Levels are joined a stretch of slots at a time, and empty stations that share a position ask only once. Stocked
+    stations are counted per huddle, and only the huddles that may hold the nearest one are looked into.
     """
     positions = _positions(stations)
     placed = slot_stretches(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES)).join(positions, "station_id")
     placed = materialize(placed, "stretches")
+    walks, members = neighbourhoods(_places(positions), walk_m, leaf_size=32, small_nearby=True)
+    helpers = lookup_join(placed, measured(members), PLACE).withColumnsRenamed(dict(zip(PLACE, OTHER_PLACE)))
+    stocked_per_slot = ", ".join(f"count_if(values[{offset}] > 0)" for offset in range(STRETCH))
+    stocked = helpers.groupBy(*HUDDLE, "stretch").agg(F.expr(f"array({stocked_per_slot})").alias("stocked"))
+
     place_slot = [*PLACE, "stretch", "offset"]
-    levels = F.posexplode("values").alias("offset", "bikes")
-    empty = placed.select("*", levels).where(F.col("bikes") == 0)
+    empty = placed.select("*", F.posexplode("values").alias("offset", "bikes")).where(F.col("bikes") == 0)
     asking = empty.groupBy(*PLACE, "stretch").agg(F.expr("bit_or(shiftleft(1, offset))").alias("asked"))
-    walks = spread(pairs_within(positions.select(*PLACE).distinct(), walk_m), PLACE)
-    options = (
-        asking.join(walks, PLACE)
-        .join(placed.withColumnsRenamed(dict(zip(PLACE, OTHER_PLACE))), [*OTHER_PLACE, "stretch"])
-        .select("*", levels)
-        .where((F.col("bikes") > 0) & (F.bit_get("asked", "offset") == 1))
+    counted = (
+        spread(asking, [*PLACE, "stretch"])
+        .join(walks, PLACE)
+        .join(stocked, [*HUDDLE, "stretch"])
+        .select("*", F.posexplode("stocked").alias("offset", "stations"))
+        .where((F.col("stations") > 0) & (F.bit_get("asked", "offset") == 1))
         .groupBy(*place_slot)
-        .agg(F.count("*").alias("alternatives"), F.min(F.struct("distance_m", "station_id", "bikes")).alias("best"))
+        .agg(F.sum("stations").alias("alternatives"), F.min("far_m").alias("at_most_m"))
+    )
+    options = (
+        counted.join(walks, PLACE)
+        .where(F.col("near_m") <= F.col("at_most_m"))
+        .join(helpers, [*HUDDLE, "stretch"])
+        .withColumns({"bikes": F.get("values", "offset"), "distance_m": haversine_m(*PLACE, *OTHER_PLACE)})
+        .where(F.col("bikes") > 0)
+        .groupBy(*place_slot, "alternatives")
+        .agg(F.min(F.struct("distance_m", "station_id", "bikes")).alias("best"))
     )
     return empty.join(options, place_slot, "left").select(
         "station_id",

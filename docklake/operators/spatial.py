@@ -10,6 +10,7 @@ number of rows per cell, which lets adaptive execution split the searches that m
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from docklake.scratch import materialize, materialize_counting
 
 PLACE = ["lat", "lon"]
 OTHER_PLACE = ["other_lat", "other_lon"]
+HUDDLE = ["other_id", "other_weight"]
 
 LEAF_SIZE = 128
 """The most targets that a cell may hold for a search to compare them one by one."""
@@ -55,31 +57,59 @@ def pairs_within(places: DataFrame, radius_m: float) -> DataFrame:
     )
 
 
-def neighbourhoods(places: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """Everything at most ``radius_m`` from each place, itself included, as a few huddles instead of all the pairs.
+class Neighbourhoods(NamedTuple):
+    """What lies within a radius of each place, itself included, as a few huddles instead of all the pairs.
 
-    ``places`` has one row per position, with an ``id`` and a ``weight``. The result has one row per ``id`` and
-    huddle, with the huddle's smallest id and its total weight as ``other_id`` and ``other_weight``. The huddles of
-    a place don't overlap, and the members of a huddle are also within ``radius_m`` of each other.
+    A huddle is one place, or several that are also within the radius of each other. It is known by `HUDDLE`: its
+    smallest id and its total weight. A place's huddles don't overlap.
+
+    Attributes:
+        reach: One row per place and huddle, with ``near_m`` and ``far_m`` as bounds on the distance to its members.
+        members: One row per huddle and position in it.
+    """
+
+    reach: DataFrame
+    members: DataFrame
+
+
+def neighbourhoods(
+    places: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE, small_nearby: bool = False
+) -> Neighbourhoods:
+    """``places`` has one row per position, with an ``id`` and a positive ``weight``.
+
+    With ``small_nearby``, no huddle is wider than its distance from the place: for callers who open the closest.
     """
     chord = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
-    reach = chord + _SLACK_M
-    first_level = min(max(math.floor(math.log(_ROOT_SIDE_M / reach, 4)), 0), _FINEST_LEVEL)
+    limit = chord + _SLACK_M
+    first_level = min(max(math.floor(math.log(_ROOT_SIDE_M / limit, 4)), 0), _FINEST_LEVEL)
     members = _in_levels(_with_coordinates(places), first_level)
     totals = (F.min("id").alias("other_id"), F.sum("weight").alias("other_weight"))
     cells = materialize(_count_cells(members, *totals), "cells")
 
-    starts = _in_cubes_within(_with_coordinates(places).withColumn("level", F.lit(first_level)), F.lit(reach), _side())
-    is_huddle = (F.col("far") <= chord) & (F.col("diagonal") <= chord)
-    found = _descend(starts, cells, lambda pairs: pairs.where(F.col("near") <= reach), ~is_huddle, leaf_size)
+    starts = _in_cubes_within(_with_coordinates(places).withColumn("level", F.lit(first_level)), F.lit(limit), _side())
+    is_huddle = (F.greatest("far", "diagonal") <= chord) & (F.col("size") > 1)
+    if small_nearby:
+        is_huddle &= F.col("diagonal") <= F.col("near")
+    found = _descend(starts, cells, lambda pairs: pairs.where(F.col("near") <= limit), ~is_huddle, leaf_size)
+
+    def over_ground(straight: Column) -> Column:
+        return 2 * EARTH_RADIUS_M * F.asin(straight / (2 * EARTH_RADIUS_M))
+
+    huddles = found.where(is_huddle).withColumns(
+        {"near_m": over_ground(F.col("near") - _SLACK_M), "far_m": over_ground(F.col("far"))}
+    )
     singles = (
         found.where(~is_huddle)
         .select("id", *PLACE, *_CELL)
         .join(members.select(*_CELL, *_as_other(["id", "weight", *PLACE])), _CELL)
-        .where(haversine_m(*PLACE, *OTHER_PLACE) <= radius_m)
+        .withColumns(dict.fromkeys(("near_m", "far_m"), haversine_m(*PLACE, *OTHER_PLACE)))
+        .where(F.col("far_m") <= radius_m)
+    )
+    reach = ("id", *PLACE, *HUDDLE, "near_m", "far_m")
+    in_huddles = members.join(huddles.select(*_CELL, *HUDDLE).distinct(), _CELL).select(*HUDDLE, *PLACE).distinct()
+    return Neighbourhoods(
+        huddles.select(*reach).union(singles.select(*reach)), in_huddles.union(places.select("id", "weight", *PLACE))
     )
-    columns = ("id", "other_id", "other_weight")
-    return found.where(is_huddle).select(*columns).union(singles.select(*columns))
 
 
 def with_nearest(

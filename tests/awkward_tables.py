@@ -45,6 +45,21 @@ def write_tables(folder: Path, seed: int = 0, empty: bool = False) -> str:
     return str(folder)
 
 
+def write_crowded_town(folder: Path) -> str:
+    """Hundreds of stations on one spot, around it and farther out. Slot by slot, ever fewer of them have bikes."""
+    random, stations, status = Random(0), [], []
+    for number in range(360):
+        scatter = (0, 0.0003, 0.002, 0.01)[number % 4]
+        place = {"lat": 40.7 + random.gauss(0, scatter), "lon": -74 + random.gauss(0, scatter)}
+        stations.append({"station_id": str(number), **place, STAMP: START})
+        for slot, stocked in enumerate((0.9, 0.5, 0.05, 0.01, 0)):
+            bikes = random.randint(1, 9) if random.random() < stocked else 0
+            status.append({"station_id": str(number), "num_bikes_available": bikes, STAMP: _stamp(random, 5 * slot)})
+    for feed, rows in ((STATIONS, stations), (STATUS, status)):
+        pq.write_table(arrow_table(rows, feed.table_schema), folder / f"{feed.table}.parquet")
+    return str(folder)
+
+
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
     rows = rows + random.choices(rows, k=len(rows) // 8)
     return random.sample(rows, len(rows))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP
-from docklake.functions.geo import distance_matrix_m
+from docklake.functions.geo import distance_matrix_m, haversine_m
 from docklake.operators import skew, spatial
 from docklake.operators.components import connected_components
 from docklake.operators.sequences import Timeline, runs, with_position, with_previous
@@ -159,7 +159,7 @@ def test_neighbourhoods_add_up_to_all_pairs_without_listing_them(spark, radius_m
     shared = Counter(place[1:] for place in places())
     points = [(f"s{number}", *place, weight) for number, (place, weight) in enumerate(shared.items())]
     within = distances(points, points) <= radius_m
-    huddles = spatial.neighbourhoods(frame(spark, points, f"{PLACES}, weight bigint"), radius_m, leaf_size=4)
+    huddles, members = spatial.neighbourhoods(frame(spark, points, f"{PLACES}, weight bigint"), radius_m, leaf_size=4)
     reached = [[points[other] for other in np.flatnonzero(row)] for row in within]
     assert_same_rows(
         huddles.groupBy("id").agg(F.sum("other_weight"), F.min("other_id")),
@@ -167,6 +167,10 @@ def test_neighbourhoods_add_up_to_all_pairs_without_listing_them(spark, radius_m
     )
     assert huddles.count() < within.sum() * (0.9 if radius_m < 500 else 0.4)
 
+    pairs = huddles.join(members.toDF(*spatial.HUDDLE, *spatial.OTHER_PLACE), spatial.HUDDLE)
+    in_bounds = haversine_m(*spatial.PLACE, *spatial.OTHER_PLACE).between(F.col("near_m"), F.col("far_m"))
+    assert_same_rows(pairs.groupBy(in_bounds).count(), [(True, within.sum())])
+
 
 @pytest.mark.parametrize(("k", "every", "leaf_size"), [(5, 1, 4), (1, 40, 128), (5, 100, 128)])
 def test_nearest_targets_are_exact_at_any_distance(spark, k, every, leaf_size):

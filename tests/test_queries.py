@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 
 from docklake import plans
 from docklake.plans import sql
+from tests.awkward_tables import write_crowded_town
 from tests.support import AS_ON_A_CLUSTER, assert_matches_sql
 
 QUERIES = plans.ready_made()
@@ -56,6 +57,12 @@ def test_estimates_and_models_of_nothing_have_no_rows(comparisons, tables, name)
     comparisons[tables, name].result()
 
 
+@pytest.mark.parametrize("name", ["empty_station_fallback", "nearest_stations", "station_walk_clusters"])
+def test_searches_by_distance_stay_exact_in_a_crowded_town(spark, tmp_path, name):
+    folder = write_crowded_town(tmp_path)
+    assert_matches_sql(QUERIES[name](spark, folder), sql.statement(name), folder)
+
+
 def test_every_query_with_a_fixed_result_has_a_statement():
     assert set(sql.names()) == set(QUERIES) - WITHOUT_SQL
 
