@@ -42,13 +42,13 @@ def _contract_in_chunks(chunk_edges: int, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         chunk.append(batch)
         if sum(map(len, chunk)) >= chunk_edges:
-            yield _contract(pa.concat_batches(chunk))
+            yield contract(pa.concat_batches(chunk))
             chunk = []
     if chunk:
-        yield _contract(pa.concat_batches(chunk))
+        yield contract(pa.concat_batches(chunk))
 
 
-def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+def contract(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Replace the edges by one from every node to the smallest node that it reaches through them."""
     nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
     left, right = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
