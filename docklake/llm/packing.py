@@ -122,20 +122,18 @@ def _cut(
 
 def _ranked_by_length(stored: DataFrame, shard_rows: int) -> DataFrame:
     """Add ``rank``, which numbers the rows of each length from 0, without bringing a frequent length into one task."""
-    sharded = _dealt(stored, ["length"], "shard", F.col("content"), shard_rows)
-    # Only copies of one row can overfill a shard. As they are alike, it does not show which goes where.
-    salted = _dealt(sharded, ["length", "shard"], "salt", F.xxhash64("number"), 4 * shard_rows)
-    keys = ["length", "shard", "salt"]
-    earlier = Window.partitionBy("length").orderBy("shard", "salt")
-    starts = salted.groupBy(*keys).count().select(*keys, (F.sum("count").over(earlier) - F.col("count")).alias("base"))
+    hands = F.ceil(F.count("*") / shard_rows)
+    shards = stored.groupBy("length").agg(hands.alias("shards"))
+    # No hash parts the copies of one row, so their numbers do. As they are alike, it does not show which goes where.
+    masses = stored.groupBy("content").agg(hands.alias("salts")).where("salts > 1")
+    salt = F.struct("content", F.pmod(F.xxhash64("number"), "salts").alias("hand"))
+    dealt = stored.join(F.broadcast(shards), "length").join(F.broadcast(masses), "content", "left")
+    dealt = dealt.withColumn("shard", F.struct(F.pmod("content", "shards"), F.when(F.col("salts") > 1, salt)))
+
+    keys, earlier = ["length", "shard"], Window.partitionBy("length").orderBy("shard")
+    starts = dealt.groupBy(*keys).count().select(*keys, (F.sum("count").over(earlier) - F.col("count")).alias("base"))
     within = F.row_number().over(Window.partitionBy(*keys).orderBy("content", "number"))
-    return salted.join(F.broadcast(starts), keys).withColumn("rank", F.col("base") + within - 1)
-
-
-def _dealt(rows: DataFrame, keys: list[str], name: str, by: Column, share: int) -> DataFrame:
-    """Add a column ``name`` that deals each group of ``keys`` into as many hands of ``share`` rows as it fills."""
-    hands = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("hands"))
-    return rows.join(F.broadcast(hands), keys).withColumn(name, F.pmod(by, "hands")).drop("hands")
+    return dealt.join(F.broadcast(starts), keys).withColumn("rank", F.col("base") + within - 1)
 
 
 def _slots(patterns: Sequence[Pattern]) -> pa.Table:
