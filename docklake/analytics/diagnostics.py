@@ -94,13 +94,16 @@ def salvaged_rows(polls: DataFrame, feed: Feed) -> DataFrame:
 
     Loads reject a poll whole, since part of a snapshot looks like missing stations. These rows can fill the hole.
     """
-    record = F.col("record")
-    typed = json.variant_at(record, (), f"struct<{feed.record_schema.toDDL()}>")
-    place = ["poll_id", "record_index"]
+    body, raw, place = F.col("body"), F.col("raw"), ["poll_id", "record_index"]
+    typed = json.struct_at(json.parse_leniently(body, raw, feed.document_schema), feed.records_at)
+    both_forms = F.arrays_zip(typed.alias("typed"), guards.raw_records(raw, feed).alias("raw"))
     return (
-        _rejected_records(polls, feed, guards.TYPE_MISMATCH, guards.NULL_KEY)
-        .where(F.size(guards.misfit_paths(record, feed)) == 0)
-        .select(*place, F.inline(F.array(typed)), F.col("fetched_at").alias(STAMP))
+        decode(polls, feed)
+        .where(F.col("reason").isin(guards.TYPE_MISMATCH, guards.NULL_KEY))
+        .withColumn("raw", json.parse_variant(body))
+        .select("poll_id", "fetched_at", F.posexplode(both_forms).alias("record_index", "record"))
+        .where(F.size(guards.misfit_paths(F.col("record.raw"), feed)) == 0)
+        .select(*place, "record.typed.*", F.col("fetched_at").alias(STAMP))
         .where(F.col(feed.key).isNotNull())
         .dropDuplicates(place)
     )

@@ -42,6 +42,7 @@ class Feed:
         key: The field that no record may lack.
         optional_objects: Paths that may be absent, but must hold an object when present.
         stores_source: Whether rows begin with the source column, for documents that don't name their subject.
+        added: Fields that were given columns later, after the stamp. A value that misfits is null and rejects nothing.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Feed:
     key: str | None = None
     optional_objects: tuple[Path, ...] = ()
     stores_source: bool = False
+    added: tuple[Field, ...] = ()
 
     @property
     def subject(self) -> str:

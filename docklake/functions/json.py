@@ -1,9 +1,14 @@
 """Strict JSON on top of Spark's lenient parsers.
 
 Spark stops reading at the end of the first value, so it accepts a document followed by other text. We put the
-text into an array, ahead of an end mark: the mark comes out second only if the text was exactly one value.
+text into an array, ahead of an end mark: the mark comes out second only if the text was exactly one value. The mark
+holds a secret of the running process, so no sender can forge it.
+
+Variants serve only to judge types. Every stored text comes from ``from_json``, which writes a value that is not a
+string as compact JSON with its keys in order, and a number with a fraction as Java writes that double.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
@@ -13,12 +18,21 @@ from pyspark.sql import types as T
 from docklake.feeds import Path
 
 _ITEMS, _END, _DAMAGED = "docklake_items", "docklake_end_of_text", "docklake_damaged"
+_SECRET = secrets.token_hex(16)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGED}
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def let_last_key_win(spark: SparkSession) -> None:
-    """Make `parse_variant` keep the last of an object's repeated keys; by default Spark refuses such objects."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Make `parse_variant` keep the last of an object's repeated keys; by default Spark refuses such objects.
+
+    Spark offers this only as a setting of the session. One that the caller has turned off is not overridden.
+    """
+    chosen = spark.conf.get(_REPEATED_KEYS, None)
+    if chosen is None:
+        spark.conf.set(_REPEATED_KEYS, "true")
+    elif chosen.lower() != "true":
+        raise RuntimeError(f"JSON cannot be judged in a session that has turned {_REPEATED_KEYS} off")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,27 +41,49 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _with_end_mark(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    return F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":"{_SECRET}"}}]}}'))
 
 
 def parse_struct(text: Column, schema: T.StructType) -> Column:
     """The text as a struct; null unless it is exactly one JSON object in which every declared value fits."""
-    item = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])
+    item = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
     wrapper = T.StructType().add(_ITEMS, T.ArrayType(item)).add(_DAMAGED, T.StringType())
 
     def unwrap(parsed: Column) -> Column:
-        document = F.get(parsed[_ITEMS], 0)
-        return F.when(parsed[_DAMAGED].isNull() & F.get(parsed[_ITEMS], 1)[_END], document.dropFields(_END))
+        document, mark = F.get(parsed[_ITEMS], 0), F.get(parsed[_ITEMS], 1)[_END]
+        return F.when(parsed[_DAMAGED].isNull() & (mark == _SECRET), document.dropFields(_END))
 
     return bind(F.from_json(_with_end_mark(text), wrapper, _STRICT), unwrap)
 
 
 def parse_variant(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON value. See also `let_last_key_win`."""
-    return bind(
-        F.try_parse_json(_with_end_mark(text)),
-        lambda parsed: F.when(variant_at(parsed, (_ITEMS, 1, _END)).isNotNull(), variant_at(parsed, (_ITEMS, 0))),
-    )
+
+    def unwrap(parsed: Column) -> Column:
+        return F.when(variant_at(parsed, (_ITEMS, 1, _END), "string") == _SECRET, variant_at(parsed, (_ITEMS, 0)))
+
+    return bind(F.try_parse_json(_with_end_mark(text)), unwrap)
+
+
+def parse_leniently(text: Column, value: Column, data_type: T.DataType) -> Column:
+    """What `parse_struct` gives, for JSON that it refuses because some value misfits. ``value`` is its variant.
+
+    Each level is parsed into texts, which cannot fail. Whether a number or boolean `fits` is for the caller to judge.
+    """
+    if isinstance(data_type, T.StructType):
+
+        def fields(texts: Column) -> Column:
+            parsed = (parse_leniently(texts[f.name], variant_at(value, (f.name,)), f.dataType) for f in data_type)
+            return F.struct(*(field.alias(name) for field, name in zip(parsed, data_type.names)))
+
+        as_texts = T.StructType([T.StructField(name, T.StringType()) for name in data_type.names])
+        return F.when(json_type(value) == "object", bind(F.from_json(text, as_texts), fields))
+    if isinstance(data_type, T.ArrayType):
+        texts, values = F.from_json(text, "array<string>"), variant_at(value, (), "array<variant>")
+        return F.zip_with(texts, values, lambda own_text, own: parse_leniently(own_text, own, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return F.from_json(text, data_type)
+    return text.try_cast(data_type)
 
 
 def path_text(path: Path) -> str:

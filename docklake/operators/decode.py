@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docklake.feeds import STAMP, Feed
+from docklake.feeds import STAMP, Feed, Field
 from docklake.functions import json
 from docklake.operators import guards
 
@@ -35,23 +35,24 @@ def decode(polls: DataFrame, feed: Feed) -> DataFrame:
 def _steps(feed: Feed) -> tuple[list[Column], ...]:
     """The columns to add, in groups that each build on those before. Made once, as streams decode every batch."""
     body, typed, raw, document = F.col("body"), F.col("_typed"), F.col("_raw"), F.col("_document")
-    failure = guards.delivery_failure()
+    failure, schema = guards.delivery_failure(), feed.document_schema
     in_doubt = failure.isNull() & ~_plainly_complete(typed, body, feed)
     # A repeated key whose earlier value misfits fails the typed parse although the document is sound.
-    recovered = json.variant_at(raw, (), f"struct<{feed.document_schema.toDDL()}>")
+    recovered = F.when((F.size("_missing") == 0) & ~F.col("_misfits"), json.parse_leniently(body, raw, schema))
     missing = F.when(raw.isNotNull(), guards.missing_paths(raw, feed)).otherwise(F.array())
     misfits = F.exists(guards.raw_records(raw, feed), lambda record: F.size(guards.misfit_paths(record, feed)) > 0)
     content_failure = (
         F.when(in_doubt & raw.isNull(), guards.MALFORMED_JSON)
         .when(F.size("_missing") > 0, guards.MISSING_PATH)
-        .when(raw.isNotNull() & misfits, guards.TYPE_MISMATCH)
+        .when(F.col("_misfits"), guards.TYPE_MISMATCH)
         .when(guards.lacks_key(document, feed) | F.isnull("fetched_at"), guards.NULL_KEY)
     )
     verdict = "struct(_reason AS reason, _missing AS missing_paths, if(_reason IS NULL, _document, null) AS document)"
     return (
-        [F.when(failure.isNull(), json.parse_struct(body, feed.document_schema)).alias("_typed")],
+        [F.when(failure.isNull(), json.parse_struct(body, schema)).alias("_typed")],
         [F.when(in_doubt, json.parse_variant(body)).alias("_raw")],
-        [F.coalesce(typed, recovered).alias("_document"), missing.alias("_missing")],
+        [missing.alias("_missing"), (raw.isNotNull() & misfits).alias("_misfits")],
+        [F.coalesce(typed, recovered).alias("_document")],
         [F.coalesce(failure, content_failure).alias("_reason")],
         # Filters cannot be pushed below a generator. Below a projection, each would parse the body again.
         [F.expr(f"inline(array({verdict}))")],
@@ -87,10 +88,22 @@ def to_rows(decoded: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
     """One stamped table row per record of each accepted response, led by the response columns in ``keep``."""
     keep = [*keep, feed.source.name] if feed.stores_source else keep
     maps = [field.name for field in feed.fields if isinstance(field.data_type, T.MapType)]
-    rows = decoded.select(*keep, F.inline(records(feed)), F.col("fetched_at").alias(STAMP))
+    stamp = F.col("fetched_at").alias(STAMP)
+    if feed.added:
+        raw = guards.raw_records(json.parse_variant(F.col("body")), feed)
+        rows = decoded.select(*keep, stamp, F.inline(F.arrays_zip(records(feed), raw)).alias("_record", "_raw"))
+        rows = rows.select(*keep, "_record.*", STAMP, *(_added_value(F.col("_raw"), field) for field in feed.added))
+    else:
+        rows = decoded.select(*keep, F.inline(records(feed)), stamp)
     return rows.withColumns({name: json.without_repeated_keys(F.col(name)) for name in maps})
 
 
+def _added_value(record: Column, field: Field) -> Column:
+    value = json.variant_at(record, field.path)
+    fits = json.fits(value, F.lit(field.data_type.typeName()))
+    return F.when(fits, value.try_cast(field.data_type)).alias(field.name)
+
+
 def scan(polls: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that loading these responses would append."""
     return to_rows(decode(polls, feed), feed, keep)

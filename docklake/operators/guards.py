@@ -49,7 +49,7 @@ def value_at(record: Column, path: Column) -> Column:
 
 
 def lacks_key(document: Column, feed: Feed) -> Column:
-    """Whether a typed document has a record that is null or has no key."""
+    """Whether a typed document has a record that is null or has no key, or the response names no site for it."""
     if feed.key is None:
-        return F.lit(False)
+        return F.isnull(feed.source.name)
     return F.exists(struct_at(document, feed.records_at), lambda record: record[feed.key].isNull())

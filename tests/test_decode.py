@@ -5,9 +5,12 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
 
+from docklake.analytics.diagnostics import salvaged_rows
 from docklake.feeds import REGIONS, STAMP, STATIONS, STATUS, WEATHER, Feed
 from docklake.operators.decode import decode, scan
+from docklake.sources.files import FILE, read_files
 from tests.support import assert_same_rows, at, envelope, frame, poll, weather_body
 
 SOUND = envelope(STATUS, [{"station_id": "a", "num_bikes_available": 5}])
@@ -34,6 +37,8 @@ STATUS_CASES = {
     "text after": ({"body": f"{SOUND} ok"}, "malformed_json"),
     "brace after": ({"body": SOUND + "}"}, "malformed_json"),
     "brackets after": ({"body": SOUND + "]}"}, "malformed_json"),
+    "forged end mark": ({"body": SOUND + ',{"docklake_end_of_text":true}'}, "malformed_json"),
+    "forged end": ({"body": SOUND + ',{"docklake_end_of_text":""}]} rest'}, "malformed_json"),
     "two documents": ({"body": f"{SOUND},{SOUND}"}, "malformed_json"),
     "trailing comma": ({"body": status_body('{"station_id": "a"},')}, "malformed_json"),
     "NaN in an unknown key": ({"body": status_body('{"station_id": "a", "x": NaN}')}, "malformed_json"),
@@ -179,3 +184,23 @@ def test_decoding_agrees_with_plain_python(spark, documents):
     rows = scan(frame(spark, polls, STATIONS.poll_schema), STATIONS, keep=["poll_id"])
     expected = [(number, *row) for number, records in enumerate(documents) for row in plain_python_rows(records)]
     assert_same_rows(rows.select("poll_id", "station_id", "capacity", "lat", "has_kiosk"), expected)
+
+
+def test_a_value_has_one_text_whichever_way_it_is_read(spark, tmp_path):
+    stored_as = {
+        **{sent: sent for sent in ("7.0", "72", "-0.5", "true", '{"b":1,"a":[2.0,"x"]}', str(10**30))},
+        **{"5200.10": "5200.1", "12345678.5": "1.23456785E7", '"[1, 2]"': "[1, 2]"},
+    }
+    records = ", ".join(f'{{"station_id": {sent}}}' for sent in stored_as)
+    (tmp_path / "list.json").write_text(f"[{records}]")
+
+    def beside(record: str):
+        return frame(spark, [poll(1, status_body(f"{records}, {record}"))], STATUS.poll_schema)
+
+    for rows in (
+        scan(beside('{"station_id": "other"}'), STATUS),
+        scan(beside('{"station_id": "other", "is_renting": "misfit", "is_renting": 1}'), STATUS),
+        salvaged_rows(beside('{"station_id": "other", "is_renting": "misfit"}'), STATUS),
+        read_files(spark, f"{tmp_path}/*.json", {"station_id": T.StringType()}).rows.drop(FILE),
+    ):
+        assert_same_rows(rows.select("station_id").where("station_id != 'other'"), zip(stored_as.values()))

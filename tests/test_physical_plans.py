@@ -34,7 +34,7 @@ def shuffles(plan: str) -> int:
 def test_decoding_parses_once_with_no_shuffle_and_no_python_even_under_a_filter(spark, sample, feed):
     rows = scan(Dataset(spark, sample).polls(feed), feed)
     plan = plan_of(rows.where(F.col(feed.fields[1].name).isNotNull()))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(docklake_items") == plan.count("parseJson(") == 1
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
