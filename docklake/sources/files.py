@@ -1,17 +1,22 @@
 """Read a folder of small, hand-made JSON or CSV files whose fields differ from file to file.
 
-Spark's own readers apply one CSV header to all files, cannot tell an empty CSV field from a missing one, and accept
-JSON with text after it. So files are read as whole texts, many per task, and taken apart by column expressions.
+Spark's file readers apply one CSV header to all files, cannot tell an empty CSV field from a missing one, and accept
+JSON with text after it. So files are read as whole texts, many per task, and given to ``from_csv`` and ``from_json``.
 """
 
 import logging
+import secrets
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docklake.folders import Folder
 from docklake.functions import json
 
 log = logging.getLogger(__name__)
@@ -19,42 +24,60 @@ log = logging.getLogger(__name__)
 FILE = "_file"
 """The column that holds the path of a row's file."""
 
-MAX_FIELDS = 1_000
+# A CSV record runs up to a line break that is not inside a quoted field. Possessive quantifiers keep matching linear.
+_CSV_RECORD = r'(?:(?<![^,\n])"(?:[^"]++|"")*+"?+|[^"\r\n]++|"|\r(?!\n))++'
+_CSV_OPTIONS = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
+_END_OF_RECORD = secrets.token_hex(16)
 
-# A CSV field is an optional quoted part and then plain text; possessive quantifiers keep matching linear.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_CSV_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
+_JSON_TYPES = (T.BooleanType(), T.LongType(), T.DoubleType())
 
 
 @dataclass(frozen=True)
 class FileScan:
-    """The ``rows`` of all readable files, and the ``unreadable`` files, each with its reason."""
+    """What a folder of files holds.
+
+    Attributes:
+        rows: The records of all readable files.
+        fields: The ``name`` and ``type`` of every field that any of them has.
+        unreadable: The other files, each with its ``reason``.
+    """
 
     rows: DataFrame
+    fields: DataFrame
     unreadable: DataFrame
 
 
 def read_files(spark: SparkSession, pattern: str, declared: Mapping[str, T.DataType] | None = None) -> FileScan:
     """Read the files that match a path such as ``inbox/*.csv``. The suffix, in any case, chooses the format.
 
-    The columns are found from the files. Those ``declared`` are there even if no file has them, and have the given
-    type, with null for JSON values that don't fit it. Otherwise CSV values stay text, and JSON fields get the
-    narrowest of boolean, bigint, double and string that holds all their values.
+    Fields and their types are found from the files: CSV values stay text, and JSON fields get the narrowest of
+    boolean, bigint, double and string that holds all their values. The rows have a column for each field, or else just
+    the ``declared`` ones, with null for absent values and for those that don't fit the given type.
     """
     stem, _, suffix = pattern.rpartition(".")
     readers = {"json": _read_json, "csv": _read_csv}
     if not stem or suffix.lower() not in readers:
         raise ValueError(f"Only .json and .csv files can be read, not {pattern!r}")
     folder, _, name = stem.rpartition("/")
-    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{name}.{any_case}").load(folder or ".")
+    names = name + "." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder or ".")
     text = F.try_validate_utf8(F.col("content").cast("string"))
 
-    scan = readers[suffix.lower()](files.select(F.col("path").alias(FILE), text.alias("text")), dict(declared or {}))
-    count, example = scan.unreadable.agg(F.count("*"), F.min(F.concat_ws(": ", FILE, "reason"))).first()
+    scan = readers[suffix.lower()](files.select(F.col("path").alias(FILE), text.alias("text")), declared)
+    unreadable = scan.unreadable.union(_passed_over(files, Folder(spark, folder or "."), names))
+    count, example = unreadable.agg(F.count("*"), F.min(F.concat_ws(": ", FILE, "reason"))).first()
     if count:
         log.warning("%d files could not be read, such as %s", count, example)
-    return scan
+    return replace(scan, unreadable=unreadable)
+
+
+def _passed_over(files: DataFrame, folder: Folder, names: str) -> DataFrame:
+    """The matching files that Spark leaves out without a word: empty ones, and those that it takes for hidden."""
+    hidden = [(folder / name).path for name in folder.glob("[._]*") if fnmatchcase(name, names)]
+    reasons = dict.fromkeys(map(unquote, files.inputFiles()), "empty") | dict.fromkeys(hidden, "hidden_name")
+    listed = pa.table({FILE: pa.array(reasons.keys(), pa.string()), "reason": pa.array(reasons.values(), pa.string())})
+    was_read = F.substring_index(FILE, "/", -1) == F.substring_index("path", "/", -1)
+    return folder.spark.createDataFrame(listed).join(files.select("path"), was_read, "left_anti")
 
 
 def _unreadable(files: DataFrame, reason: Column) -> DataFrame:
@@ -62,11 +85,9 @@ def _unreadable(files: DataFrame, reason: Column) -> DataFrame:
     return files.select(FILE, F.explode(F.array_compact(F.array(reason))).alias("reason"))
 
 
-def _few(fields: DataFrame) -> list:
-    found = fields.take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The files have more than {MAX_FIELDS} different fields, too many for one table")
-    return sorted(found)
+def _types(fields: DataFrame) -> dict[str, T.DataType]:
+    known = {kind.simpleString(): kind for kind in (*_JSON_TYPES, T.StringType())}
+    return {name: known[kind] for name, kind in sorted(fields.collect())}
 
 
 def _columns(values: Mapping[str, Column]) -> list[Column]:
@@ -80,38 +101,47 @@ def _columns(values: Mapping[str, Column]) -> list[Column]:
     return columns
 
 
-def _read_csv(files: DataFrame, declared: dict[str, T.DataType]) -> FileScan:
-    def split(record: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})")), _unquote)
+def _read_csv(files: DataFrame, declared: Mapping[str, T.DataType] | None) -> FileScan:
+    sheets = files.select(FILE, F.regexp_extract_all("text", F.lit(_CSV_RECORD), 0).alias("records"))
+    widths = sheets.select(F.posexplode("records")).withColumn("width", F.regexp_count("col", F.lit(",")) + 1)
+    widest_header, widest = (n or 0 for n in widths.agg(F.expr("max(if(pos = 0, width, 0))"), F.max("width")).first())
+
+    def split(record: Column, width: int) -> Column:
+        """The first ``width`` fields. Spark gives null for empty and missing ones alike, so the end is marked."""
+        schema = ", ".join(f"c{place} string" for place in range(width + 1))
+        options = _CSV_OPTIONS | {"maxColumns": str(widest + 2)}
+        parsed = F.from_csv(F.concat(record, F.lit(f",{_END_OF_RECORD}")), schema, options)
+        values = F.map_values(F.from_json(F.to_json(parsed, {"ignoreNullFields": "false"}), "map<string, string>"))
+        return json.bind(F.array_append(values, _END_OF_RECORD), _before_the_end)
 
-    lines = F.array_remove(F.regexp_extract_all("text", F.lit(f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"), 0), "")
-    sheets = files.select(FILE, lines.alias("lines")).withColumn("header", split(F.get("lines", 0)))
-    found = [name for (name,) in _few(sheets.select(F.explode("header")).distinct())]
-    types = {**declared, **{name: T.StringType() for name in found if name not in declared}}
+    sheets = sheets.withColumn("header", split(F.get("records", 0), widest_header))
+    fields = sheets.select(F.explode("header").alias("name"), F.lit("string").alias("type")).distinct()
+    types = declared or _types(fields)
 
     def last_position(name: Column) -> Column:
         from_end = F.array_position(F.reverse("header"), name)
         return F.when(from_end > 0, F.size("header") - from_end).cast("int")
 
-    records = (
-        sheets.withColumn("positions", F.transform(F.lit(list(types)).cast("array<string>"), last_position))
-        .select(FILE, "positions", F.posexplode("lines"))
-        .where(F.col("pos") > 0)
-        .withColumn("fields", split(F.col("col")))
-    )
+    sheets = sheets.withColumn("positions", F.transform(F.lit(list(types)).cast("array<string>"), last_position))
+    needed = (sheets.agg(F.max(F.array_max("positions"))).first()[0] or 0) + 1
+    records = sheets.select(FILE, "positions", F.posexplode("records")).where(F.col("pos") > 0)
     values = {
-        name: F.get("fields", F.col("positions")[place]).try_cast(data_type)
+        name: F.get("values", F.col("positions")[place]).try_cast(data_type)
         for place, (name, data_type) in enumerate(types.items())
     }
-    return FileScan(records.select(FILE, *_columns(values)), _unreadable(files, F.lit(None)))
+    rows = records.withColumn("values", split(F.col("col"), needed)).select(FILE, *_columns(values))
+    return FileScan(rows, fields, _unreadable(files, F.lit(None)))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _CSV_QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _CSV_QUOTED, 2))).otherwise(field)
+def _before_the_end(values: Column) -> Column:
+    """A quote that is never closed swallows the end mark, which is then taken out of the last field again."""
+    swallowed = F.lit(f",{_END_OF_RECORD}")
+    end = F.array_position(F.transform(values, lambda value: value.endswith(_END_OF_RECORD)), True)
+    present = F.array_remove(F.slice(values, 1, end.cast("int")), _END_OF_RECORD)
+    return F.transform(present, lambda value: F.coalesce(F.replace(value, swallowed), F.lit("")))
 
 
-def _read_json(files: DataFrame, declared: dict[str, T.DataType]) -> FileScan:
+def _read_json(files: DataFrame, declared: Mapping[str, T.DataType] | None) -> FileScan:
     json.let_last_key_win(files.sparkSession)
     parsed = files.withColumn("document", json.parse_variant(F.col("text"))).withColumn(
         "objects", json.variant_at(F.col("document"), (), "array<map<string, variant>>")
@@ -119,17 +149,16 @@ def _read_json(files: DataFrame, declared: dict[str, T.DataType]) -> FileScan:
     reason = F.when(F.col("document").isNull(), "malformed_json").when(
         F.col("objects").isNull() | F.exists("objects", F.isnull), "not_an_array_of_objects"
     )
-    # Variants know each value's type, but only a parse to strings keeps the text of a number or object as it was.
     both_forms = F.arrays_zip("objects", F.from_json("text", "array<map<string, string>>"))
     records = parsed.select(FILE, F.inline(F.when(reason.isNull(), both_forms)).alias("typed", "texts"))
 
-    candidates = (T.BooleanType(), T.LongType(), T.DoubleType())
-    all_fit = [F.bool_and(json.fits(F.col("value"), F.lit(kind.typeName()))) for kind in candidates]
     has_values = F.bool_or(~F.is_variant_null("value"))
-    types = dict(declared)
-    for name, filled, *fitting in _few(records.select(F.explode("typed")).groupBy("key").agg(has_values, *all_fit)):
-        suitable = [kind for kind, fits in zip(candidates, fitting) if filled and fits]
-        types.setdefault(name, suitable[0] if suitable else T.StringType())
+    suitable = [
+        F.when(has_values & F.bool_and(json.fits(F.col("value"), F.lit(kind.typeName()))), kind.simpleString())
+        for kind in _JSON_TYPES
+    ]
+    members = records.select(F.explode("typed").alias("name", "value"))
+    fields = members.groupBy("name").agg(F.coalesce(*suitable, F.lit("string")).alias("type"))
 
     def value(name: str, data_type: T.DataType) -> Column:
         if data_type == T.StringType():
@@ -138,5 +167,5 @@ def _read_json(files: DataFrame, declared: dict[str, T.DataType]) -> FileScan:
         return F.when(json.fits(typed, F.lit(data_type.typeName())), typed.try_cast(data_type))
 
     rows = records.withColumn("texts", json.without_repeated_keys(F.col("texts")))
-    values = {name: value(name, data_type) for name, data_type in types.items()}
-    return FileScan(rows.select(FILE, *_columns(values)), _unreadable(parsed, reason))
+    values = {name: value(name, data_type) for name, data_type in (declared or _types(fields)).items()}
+    return FileScan(rows.select(FILE, *_columns(values)), fields, _unreadable(parsed, reason))

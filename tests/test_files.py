@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from random import Random
 
 import pytest
@@ -53,12 +54,27 @@ def test_json_fields_and_types_are_found_across_files(spark, tmp_path):
         "two.JSON": '[{"x": 0.5, "mixed": {"k": [1]}}]',
         "none.json": "[]",
     }
-    rows = scan_of(spark, tmp_path, files, "*.json", n=T.LongType()).rows.drop(FILE)
-    assert rows.dtypes == [("n", "bigint"), ("N_", "string"), ("mixed", "string"), ("ok", "boolean"), ("x", "double")]
-    expected = [(1, None, "1", True, 1.0), (None, "other", None, None, None), (None, None, '{"k":[1]}', None, 0.5)]
+    rows = scan_of(spark, tmp_path, files, "*.json").rows.drop(FILE)
+    assert rows.dtypes == [("N", "string"), ("mixed", "string"), ("n_", "bigint"), ("ok", "boolean"), ("x", "double")]
+    expected = [(None, "1", 1, True, 1.0), ("other", None, None, None, None), (None, '{"k":[1]}', None, None, 0.5)]
     assert_same_rows(rows, expected)
 
 
+@pytest.mark.parametrize("suffix", ["json", "csv"])
+def test_a_file_with_thousands_of_fields_is_read_beside_ordinary_ones(spark, tmp_path, suffix):
+    wide = {f"field{n}": "x" for n in range(4999)} | {"id": "wide"}
+    files = {"wide.json": json.dumps([wide]), "wide.csv": f"{','.join(wide)}\n{','.join(wide.values())}"}
+    files |= {"plain.json": '[{"id": "plain"}]', "plain.csv": "id\nplain" + "," * 30_000}
+    scan = scan_of(spark, tmp_path, files, f"*.{suffix}", id=T.StringType())
+    assert_same_rows(scan.rows.drop(FILE), [("plain",), ("wide",)])
+    assert_same_rows(scan.fields, [(name, "string") for name in wide])
+
+
+def test_stray_and_unclosed_quotes_in_csv_lose_no_text(spark, tmp_path):
+    rows = scan_of(spark, tmp_path, {"a.csv": 'a,b,c\n26" wheel,x,\n1,"cut\noff'}, "*.csv").rows
+    assert_same_rows(rows.drop(FILE), [('26" wheel', "x", ""), ("1", "cut\noff", None)])
+
+
 def test_json_values_that_misfit_a_declared_type_are_null(spark, tmp_path):
     files = {"a.json": '[{"n": 7}, {"n": 7.0}, {"n": "7"}, {"n": true}, {"n": 9223372036854775808}, {"n": "", "n": 8}]'}
     rows = scan_of(spark, tmp_path, files, "*.json", n=T.LongType(), absent=T.DoubleType()).rows
@@ -72,13 +88,15 @@ def test_unreadable_json_files_are_reported_and_give_no_rows(spark, tmp_path, ca
         "object.json": ('{"id": 1}', "not_an_array_of_objects"),
         "mixed.json": ('[{"id": 1}, 2]', "not_an_array_of_objects"),
         "binary.json": (b"\xff\xfe", "not_utf8"),
+        "no bytes.json": ("", "empty"),
+        "_list.json": ('[{"id": 1}]', "hidden_name"),
     }
-    files = {"sound.json": '[{"id": 5}]', **{name: content for name, (content, _) in reasons.items()}}
+    files = {"so und%20é+.json": '[{"id": 5}]', **{name: content for name, (content, _) in reasons.items()}}
     scan = scan_of(spark, tmp_path, files, "*.json")
     assert_same_rows(scan.rows.drop(FILE), [(5,)])
     unreadable = scan.unreadable.withColumn(FILE, F.substring_index(FILE, "/", -1))
     assert_same_rows(unreadable, [(name, reason) for name, (_, reason) in reasons.items()])
-    assert "5 files could not be read" in caplog.text
+    assert "7 files could not be read" in caplog.text
 
 
 @pytest.mark.parametrize("pattern", ["*.json", "*.csv"])
