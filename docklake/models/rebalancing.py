@@ -1,26 +1,44 @@
 """Bike moves within each region that bring stations towards half full over short distances.
 
-This is a transportation problem. A region of up to `DISTRICT_STATIONS` is solved exactly in one task. A larger one is
-cut into small districts, each solved in the same way. What they have left over is settled between their centres and
-then shared out among their stations. Only the detours within districts keep such a plan from being the shortest.
+This is a transportation problem, solved in districts of bounded size. A first plan settles each district and then,
+between their centres, what they have left over. Its faults lie at the borders, so it is revised until that no longer
+pays: the moves are dealt into districts with other borders, and each district finds the shortest way to serve the
+stations at both ends of its moves. A region that is a single district has no border, and its first plan is the best.
 """
 
+import logging
+from itertools import count
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docklake.analytics.basis import BIKES, newest_bikes
 from docklake.functions.geo import distance_matrix_m, haversine_m, is_located
 from docklake.operators.districts import with_district
-from docklake.operators.rows import newest_row
+from docklake.operators.rows import newest_row, union_all
 from docklake.operators.skew import lookup_join, measured, spread
-from docklake.operators.spatial import OTHER_PLACE, PLACE
-from docklake.scratch import materialize
+from docklake.operators.spatial import PLACE
+from docklake.scratch import materialize, materialize_observing
+
+log = logging.getLogger(__name__)
 
 DISTRICT_STATIONS = 1_000
 
-_MOVES = "region_id string, from_id string, to_id string, bikes bigint"
+LEAST_GAIN = 0.03
+"""Revising ends when a whole round, over all scales and from both ends of the moves, saves less than this share."""
+
+# A plan's rows are moves and open ends: bikes that no one takes, or room that no one fills, with the other end null.
+_FROM, _TO = ([f"{end}_{name}" for name in ("id", *PLACE)] for end in ("from", "to"))
+_PLAN = (
+    "region_id string, from_id string, from_lat double, from_lon double, to_id string, to_lat double, to_lon double, "
+    "bikes bigint"
+)
+_IS_MOVE = "from_id IS NOT NULL AND to_id IS NOT NULL"
+
+# Multiples of these shifts, in degrees, never bring a grid line back to where one has been.
+_SHIFTS = {"lat": 0.7548776662466927, "lon": 0.5698402909980532}
 
 
 def imbalances(status: DataFrame, stations: DataFrame) -> DataFrame:
@@ -40,77 +58,126 @@ def rebalancing_plan(status: DataFrame, stations: DataFrame, district_stations:
     if district_stations < 4:
         raise ValueError("A district must hold at least 4 stations")
     nodes = materialize(imbalances(status, stations).withColumnRenamed("station_id", "id"), "imbalances")
-    places = nodes.select("id", *PLACE)
-    return (
-        _settle(nodes, district_stations)
-        .join(places.toDF("from_id", *PLACE), "from_id")
-        .join(places.toDF("to_id", *OTHER_PLACE), "to_id")
-        .withColumns({"bikes": F.col("bikes").cast("int"), "distance_m": haversine_m(*PLACE, *OTHER_PLACE)})
-        .select("from_id", "to_id", "region_id", "bikes", "distance_m")
+    plan = materialize(_first_plan(nodes, district_stations), "plan")
+    divided, undivided = _by_need_of_districts(plan, nodes, district_stations)
+    moves = (undivided if divided is None else undivided.union(_revised(divided, district_stations))).where(_IS_MOVE)
+    return moves.groupBy("from_id", "to_id", "region_id").agg(
+        F.sum("bikes").cast("int").alias("bikes"), F.max(_length()).alias("distance_m")
     )
 
 
-def _settle(nodes: DataFrame, district_size: int) -> DataFrame:
-    """Moves between nodes, which are stations at first and the centres of districts further down the recursion."""
-    large_regions = nodes.groupBy("region_id").count().where(F.col("count") > district_size)
-    if large_regions.isEmpty():
-        return _solve_each(nodes, "region_id")
-    sized = lookup_join(nodes, measured(large_regions), ["region_id"], "left")
-    small, large = (sized.where(F.isnull("count") == is_small).drop("count") for is_small in (True, False))
-    return _solve_each(small, "region_id").unionByName(_settle_in_districts(large, district_size))
+def _length() -> Column:
+    return haversine_m(*_FROM[1:], *_TO[1:])
+
+
+def _by_need_of_districts(rows: DataFrame, nodes: DataFrame, size: int) -> tuple[DataFrame | None, DataFrame]:
+    """The ``rows`` of the regions with more ``nodes`` than a district holds, if there are any, and the other rows."""
+    large = measured(nodes.groupBy("region_id").count().where(F.col("count") > size))
+    if not large.size_bytes:
+        return None, rows
+    sized = lookup_join(rows, large, ["region_id"], "left")
+    return sized.where("count IS NOT NULL").drop("count"), sized.where("count IS NULL").drop("count")
+
+
+def _open_ends(nodes: DataFrame, *kept: Column | str) -> DataFrame:
+    sides = ((_FROM, F.col("surplus") > 0), (_TO, F.col("surplus") < 0))
+    ends = [F.when(applies, F.col(own)).alias(name) for end, applies in sides for own, name in zip(("id", *PLACE), end)]
+    return nodes.select("region_id", *ends, F.abs("surplus").alias("bikes"), *kept)
 
 
-def _settle_in_districts(nodes: DataFrame, district_size: int) -> DataFrame:
-    nodes = materialize(with_district(nodes, "region_id", "id", district_size, district_size), "districts")
-    local_moves = materialize(_solve_each(nodes, "district"), "moves")
-    both_ends = local_moves.select(F.stack(F.lit(2), "from_id", "bikes", "to_id", -F.col("bikes")).alias("id", "given"))
-    left_over = (
+def _left_over(nodes: DataFrame, moves: DataFrame) -> DataFrame:
+    both_ends = moves.select(F.stack(F.lit(2), "from_id", "bikes", "to_id", -F.col("bikes")).alias("id", "given"))
+    return (
         nodes.join(both_ends.groupBy("id").agg(F.sum("given").alias("given")), "id", "left")
         .withColumn("surplus", F.col("surplus") - F.coalesce("given", F.lit(0)))
         .where(F.col("surplus") != 0)
+        .drop("given")
     )
-    left_over = materialize(left_over, "left-over")
+
+
+def _first_plan(nodes: DataFrame, size: int) -> DataFrame:
+    """A plan for nodes, which are stations at first and the centres of districts further down the recursion."""
+    divided, undivided = _by_need_of_districts(nodes, nodes, size)
+    plan = _solve_districts(_open_ends(undivided, F.col("region_id").alias("district")))
+    if divided is None:
+        return plan
+    divided = materialize(with_district(divided, "region_id", "id", size, size), "districts")
+    local = materialize(_solve_districts(_open_ends(divided, "district")).where(_IS_MOVE), "moves")
+    left_over = materialize(_left_over(divided, local), "left-over")
     centres = left_over.groupBy("region_id", F.col("district").alias("id")).agg(
         *((F.sum(F.col(axis) * F.col("surplus")) / F.sum("surplus")).alias(axis) for axis in PLACE),
         F.sum("surplus").alias("surplus"),
     )
-    between_districts = _settle(materialize(centres, "centres"), district_size)
-    shared_out = _share_out(_share_out(between_districts, left_over, "from_id", "to_id"), left_over, "to_id", "from_id")
-    return local_moves.unionByName(shared_out)
-
+    across = _first_plan(materialize(centres, "centres"), size).where(_IS_MOVE)
+    across = materialize(_share_out(_share_out(across, left_over, _FROM, _TO), left_over, _TO, _FROM), "moves")
+    return union_all([plan, local, across, _open_ends(_left_over(left_over, across))])
 
-def _solve_each(nodes: DataFrame, group: str) -> DataFrame:
-    return spread(nodes, [group]).groupBy(group).applyInPandas(_cheapest_moves, _MOVES)
 
-
-def _share_out(moves: DataFrame, members: DataFrame, end: str, other_end: str) -> DataFrame:
+def _share_out(moves: DataFrame, members: DataFrame, end: list[str], other_end: list[str]) -> DataFrame:
     """Replace the district at one ``end`` of each move by its members: both line up their bikes, and overlaps pair."""
     move_bikes, member_bikes = F.col("bikes"), F.abs("surplus")
-    moves = moves.withColumn("move_until", F.sum(move_bikes).over(Window.partitionBy(end).orderBy(other_end)))
-    member_until = F.sum(member_bikes).over(Window.partitionBy("district").orderBy("id"))
-    members = members.select(F.col("district").alias(end), "id", "surplus", member_until.alias("member_until"))
+    move_until = F.sum(move_bikes).over(Window.partitionBy(end[0]).orderBy(other_end[0])).alias("move_until")
+    member_until = F.sum(member_bikes).over(Window.partitionBy("district").orderBy("id")).alias("member_until")
+    moves = moves.select("region_id", F.col(end[0]).alias("district"), *other_end, "bikes", move_until)
+    members = members.select("district", "id", *PLACE, "surplus", member_until)
     overlap = F.least("move_until", "member_until") - F.greatest(
         F.col("move_until") - move_bikes, F.col("member_until") - member_bikes
     )
-    shares = moves.join(members, end).where(overlap > 0)
-    return shares.select("region_id", F.col("id").alias(end), other_end, overlap.alias("bikes"))
-
-
-def _cheapest_moves(district: pd.DataFrame) -> pd.DataFrame:
-    district = district.sort_values("id")
-    givers, takers = district[district.surplus > 0], district[district.surplus < 0]
-    supply, demand = givers.surplus.to_numpy(), -takers.surplus.to_numpy()
-    metres = distance_matrix_m(givers[PLACE].to_numpy(), takers[PLACE].to_numpy())
+    shares = moves.join(members, "district").where(overlap > 0).withColumnsRenamed(dict(zip(("id", *PLACE), end)))
+    return shares.select("region_id", *_FROM, *_TO, overlap.alias("bikes"))
+
+
+def _revised(plan: DataFrame, size: int) -> DataFrame:
+    """Shorten a plan round by round. No step makes it longer or changes how many bikes it moves."""
+    rows = plan.groupBy("region_id").count().agg(F.max("count")).first()[0]
+    scales = [size * 16**level for level in range(rows.bit_length()) if size * 16**level < rows]
+    total, steps = F.coalesce(F.sum(F.col("bikes") * _length()), F.lit(0.0)), count(1)
+    cost = plan.agg(total).first()[0]
+    while cost:
+        cost_before = cost
+        for picks, end in [*((picks, "from") for picks in scales), (None, "to"), (None, "from")]:
+            plan, cost = materialize_observing(_revise(plan, size, next(steps), picks, end), "plan", total)
+        log.info("Revising shortened the plan from %.0f to %.0f bike-metres", cost_before, cost)
+        if cost > (1 - LEAST_GAIN) * cost_before:
+            break
+    return plan
+
+
+def _revise(plan: DataFrame, size: int, step: int, picks: int | None, end: str) -> DataFrame:
+    """Solve anew the districts of a shifted grid, in which each row lies where its ``end`` does if it has one.
+
+    With ``picks``, only about so many rows of a region take part, the costly moves most likely. Their districts are
+    wide, so that long moves which undo each other meet, and find spare bikes or room far away.
+    """
+    key = F.to_json(F.struct("from_id", "to_id", F.lit(step)))
+    rows = plan.groupBy("region_id", *_FROM, *_TO).agg(F.sum("bikes").alias("bikes")).withColumn("key", key)
+    takes_part = F.lit(True)
+    if picks is not None:
+        rows = rows.withColumns({"kind": F.expr(_IS_MOVE), "weight": F.coalesce(F.col("bikes") * _length(), "bikes")})
+        totals = rows.groupBy("region_id", "kind").agg(F.sum("weight").alias("total"))
+        rows = lookup_join(rows, measured(totals), ["region_id", "kind"])
+        takes_part = F.pmod(F.xxhash64("key"), F.lit(2**32)) / 2**32 * F.col("total") < 0.4 * picks * F.col("weight")
+    shifted = {a: F.coalesce(f"{end}_{a}", f"from_{a}", f"to_{a}") + step * shift % 1 for a, shift in _SHIFTS.items()}
+    rows = materialize(rows.withColumns(shifted | {"takes_part": takes_part}), "plan")
+    districts = with_district(rows.where("takes_part"), "region_id", "key", 1, size)
+    return _solve_districts(districts).union(rows.where("NOT takes_part").select(*plan.columns))
+
+
+def _solve_districts(rows: DataFrame) -> DataFrame:
+    return spread(rows, ["district"]).groupBy("district").applyInPandas(_shortest_plan, _PLAN)
+
+
+def _shortest_plan(rows: pd.DataFrame) -> pd.DataFrame:
+    """The best use of the bikes and the room that some rows of a plan have at their ends."""
+    givers, takers = (rows.groupby(end, as_index=False)["bikes"].sum() for end in (_FROM, _TO))
+    supply, demand = givers.pop("bikes").to_numpy(), takers.pop("bikes").to_numpy()
+    metres = distance_matrix_m(givers[_FROM[1:]].to_numpy(), takers[_TO[1:]].to_numpy())
     bikes = ship(supply, demand, metres) if supply.sum() <= demand.sum() else ship(demand, supply, metres.T).T
+    # One more row and column stand for the null end, and hold what is not moved.
+    bikes = np.block([[bikes, (supply - bikes.sum(axis=1))[:, None]], [demand - bikes.sum(axis=0), 0]])
     giver, taker = np.nonzero(bikes)
-    return pd.DataFrame(
-        {
-            "region_id": givers.region_id.to_numpy()[giver],
-            "from_id": givers.id.to_numpy()[giver],
-            "to_id": takers.id.to_numpy()[taker],
-            "bikes": bikes[giver, taker],
-        }
-    )
+    ends = (side.reindex(picked).reset_index(drop=True) for side, picked in ((givers, giver), (takers, taker)))
+    return pd.concat(ends, axis=1).assign(region_id=rows["region_id"].iloc[0], bikes=bikes[giver, taker])
 
 
 def ship(supply: np.ndarray, room: np.ndarray, cost: np.ndarray) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 Trips from one station to another are an origin factor times a destination factor times a decay with distance.
 The factors are balanced so that trips add up to every station's departures and arrivals.
+
+A pass balances a region's districts exactly and then scales its destinations and its origins. Each step needs only
+sums of the trip matrix, which tasks compute tile by tile, so pairs of stations become rows only in `trip_flows`.
 """
 
 import numpy as np
@@ -13,20 +16,18 @@ from docklake.analytics import basis, movement
 from docklake.feeds import STAMP
 from docklake.functions.geo import distance_matrix_m, haversine_m, is_located
 from docklake.operators.districts import with_district
-from docklake.operators.rows import newest_row
+from docklake.operators.rows import newest_row, union_all
 from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.spatial import OTHER_PLACE, PLACE
-from docklake.scratch import materialize, materialize_counting
+from docklake.scratch import materialize
 
 TILE_STATIONS = 2_000
-"""The side of the largest piece of a region's trip matrix that one task works on: 32 MB of doubles."""
+"""The side of the piece of a region's trip matrix that one task works on: 32 MB of doubles."""
 
 _TOLERANCE = 1e-10
-_MAX_PASSES = 500
-
-
-class NotBalanced(ArithmeticError):
-    """The factors were still changing after the last pass, so the trips would not add up."""
+_NEWTON_STEPS_PER_PASS = 100
+_TILE = ["region_id", "tile_row", "tile_column"]
+_ORIGIN, _DESTINATION = "origin_factor", "destination_factor"
 
 
 def _decay(distance_m: Column | np.ndarray) -> Column | np.ndarray:
@@ -37,133 +38,140 @@ def _decay(distance_m: Column | np.ndarray) -> Column | np.ndarray:
 def gravity_factors(status: DataFrame, stations: DataFrame, tile_stations: int = TILE_STATIONS) -> DataFrame:
     """The fitted model: one row per station, from which the trips between any two follow.
 
-    ``arrivals`` are scaled to the region's total departures. A region that fits one tile is solved in one task;
-    a larger one by scaling its districts, its destinations and its origins in turn, spread over its tiles.
+    ``arrivals`` are scaled to the region's total departures. Every region gets the passes that it needs, however many
+    another takes. As no decay is zero, they come to an end.
     """
+    factors, settled = _unfitted(status, stations, tile_stations), []
+    while True:
+        factors = _rescale(_rescale_districts(factors), _DESTINATION, _ORIGIN, "arrivals")
+        factors = _rescale(factors, _ORIGIN, _DESTINATION, "departures")
+        restless = measured(factors.where(F.abs(F.col("correction") - 1) > _TOLERANCE).groupBy("region_id").count())
+        if not restless.size_bytes:
+            return union_all([*settled, factors]).drop("correction")
+        factors = lookup_join(factors, restless, ["region_id"], "left")
+        settled.append(factors.where("count IS NULL").drop("count"))
+        factors = factors.where("count IS NOT NULL").drop("count")
+
+
+def trip_flows(status: DataFrame, stations: DataFrame, tile_stations: int = TILE_STATIONS) -> DataFrame:
+    """The trip matrix of every region, as rows. It is quadratic in a region's size; `gravity_factors` is not."""
+    rows, columns = _tile_sides(gravity_factors(status, stations, tile_stations), _ORIGIN, _DESTINATION)
+    columns = columns.withColumnsRenamed({name: f"other_{name}" for name in columns.columns if name not in _TILE})
+    trips = F.col("factor") * F.col("other_factor") * _decay(haversine_m(*PLACE, *OTHER_PLACE))
+    pairs = rows.join(columns.hint("merge"), _TILE).select("station_id", "other_station_id", "region_id", trips)
+    return pairs.toDF("origin_id", "destination_id", "region_id", "trips")
+
+
+def _unfitted(status: DataFrame, stations: DataFrame, tile_stations: int) -> DataFrame:
     placed = newest_row(stations, "station_id", ["region_id", *PLACE]).drop(STAMP)
     totals = basis.changes(status).groupBy("station_id").agg(movement.departures(), movement.arrivals())
     active = totals.where(F.col("departures") + F.col("arrivals") > 0)
     active = materialize(active.join(placed.where(is_located()).dropna(), "station_id"), "activity")
+    active = with_district(active, "region_id", "station_id", max(tile_stations // 2, 1))
+    active = materialize(active.withColumn("district", F.xxhash64("district")), "activity")
     regions = active.groupBy("region_id").agg(
         F.try_divide(F.sum("departures"), F.sum("arrivals")).alias("scale"),
         F.ceil(F.count("*") / tile_stations).cast("int").alias("tiles"),
     )
-    unfitted = lookup_join(active, measured(regions.where(F.col("scale") > 0)), ["region_id"]).select(
-        *("station_id", "region_id", *PLACE, "tiles", "departures"),
+    # A district is kept in few tiles, so that a tile has few districts to report sums for.
+    districts = active.groupBy("district").agg(F.ceil(8 * F.count("*") / tile_stations).alias("parts"))
+    sized = lookup_join(active, measured(regions.where(F.col("scale") > 0)), ["region_id"])
+    unfitted = lookup_join(sized, measured(districts), ["district"]).select(
+        *("station_id", "region_id", *PLACE, "district", "tiles"),
+        F.pmod(F.hash("district", F.pmod(F.hash("station_id"), "parts")), "tiles").alias("tile"),
+        "departures",
         (F.col("arrivals") * F.col("scale")).alias("arrivals"),
-        F.signum("departures").alias("origin_factor"),
-        F.signum("arrivals").alias("destination_factor"),
-    )
-    is_large = F.col("tiles") > 1
-    unfitted, in_large_regions = materialize_counting(unfitted, "margins", is_large)
-    small_regions = spread(unfitted.where(~is_large), ["region_id"]).groupBy("region_id")
-    fitted = small_regions.applyInPandas(_fit_in_task, unfitted.schema)
-    if not in_large_regions:
-        return fitted
-    return fitted.unionByName(_fit_across_tiles(unfitted.where(is_large), districts=max(tile_stations // 2, 1)))
-
-
-def trip_flows(status: DataFrame, stations: DataFrame, tile_stations: int = TILE_STATIONS) -> DataFrame:
-    """The trip matrix of every region, as rows. It is quadratic in a region's size; `gravity_factors` is not."""
-    factors = materialize(gravity_factors(status, stations, tile_stations), "factors")
-    return _tiled_matrix(factors, "origin_factor", "destination_factor").select(
-        F.col("station_id").alias("origin_id"), F.col("other_station_id").alias("destination_id"), "region_id", "trips"
+        F.col("departures").cast("double").alias(_ORIGIN),
+        F.col("arrivals").cast("double").alias(_DESTINATION),
     )
+    return materialize(unfitted, "factors")
 
 
-def _tiled_matrix(factors: DataFrame, own_factor: str, other_factor: str, *details: str) -> DataFrame:
-    """``trips`` between the stations that have each factor, joined tile by tile and never region by region."""
+def _tile_sides(factors: DataFrame, row_factor: str, column_factor: str) -> tuple[DataFrame, DataFrame]:
+    """The stations that have each factor, once for every tile in whose rows or columns they are."""
 
-    def side(factor: str, prefix: str, own_axis: str, other_axis: str) -> DataFrame:
-        return factors.where(F.col(factor) > 0).select(
-            "region_id",
-            *(F.col(name).alias(prefix + name) for name in ("station_id", *PLACE, *details)),
-            F.col(factor).alias(f"{prefix}factor"),
-            F.pmod(F.hash("station_id"), "tiles").alias(own_axis),
+    def side(factor: str, own_axis: str, other_axis: str) -> DataFrame:
+        copies = factors.where(F.col(factor) > 0).select(
+            *(F.col(name).alias(name) for name in ("region_id", "station_id", *PLACE, "district")),
+            F.col(factor).alias("factor"),
+            F.col("tile").alias(own_axis),
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(other_axis),
         )
+        return spread(copies, _TILE)
 
-    rows = side(own_factor, "", "tile_row", "tile_column")
-    columns = side(other_factor, "other_", "tile_column", "tile_row")
-    trips = F.col("factor") * F.col("other_factor") * _decay(haversine_m(*PLACE, *OTHER_PLACE))
-    tile = ["region_id", "tile_row", "tile_column"]
-    return spread(rows, tile).join(columns.hint("merge"), tile).withColumn("trips", trips)
-
-
-def _balance(weights: np.ndarray, departures: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The factors for the rows and columns of ``weights`` that make them add up to those positive margins.
-
-    Newton steps finish quickly where plain scaling crawls, as with a far-off station.
-    """
-    arrivals, pull = arrivals * (departures.sum() / arrivals.sum()), np.ones(len(arrivals))
-    for _ in range(_MAX_PASSES):
-        for _ in range(20):
-            pull = arrivals / ((departures / (weights @ pull)) @ weights)
-        push = departures / (weights @ pull)
-        trips = push[:, None] * weights * pull
-        received = trips.sum(axis=0)
-        if np.abs(received / arrivals - 1).max() < _TOLERANCE / 1000:
-            return push, pull
-        # Scaling all factors alike changes nothing; the last term removes that freedom from the system.
-        slope = np.diag(received) - (trips.T / departures) @ trips + np.outer(received, received) / received.sum()
-        step = np.linalg.solve(slope, arrivals - received)
-        pull *= np.exp(step / max(1.0, np.abs(step).max()))
-    raise NotBalanced(f"A region of {len(arrivals)} destinations did not settle")
+    return side(row_factor, "tile_row", "tile_column"), side(column_factor, "tile_column", "tile_row")
 
 
-def _fit_in_task(region: pd.DataFrame) -> pd.DataFrame:
-    places = region[PLACE].to_numpy()
-    return _with_factors(region, _decay(distance_matrix_m(places[region.departures > 0], places[region.arrivals > 0])))
+def _tile_trips(rows: pd.DataFrame, columns: pd.DataFrame) -> np.ndarray:
+    decay = _decay(distance_matrix_m(rows[PLACE].to_numpy(), columns[PLACE].to_numpy()))
+    return rows["factor"].to_numpy()[:, None] * decay * columns["factor"].to_numpy()
 
 
-def _fit_districts_in_task(districts: pd.DataFrame, between: pd.DataFrame) -> pd.DataFrame:
-    trips = between.pivot(index="district", columns="other_district", values="trips")
-    fitted = _with_factors(districts.sort_values("district"), trips.to_numpy())
-    return fitted[["region_id", "district", "origin_factor", "destination_factor"]]
+def _sums_by_station(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+    return rows[["station_id"]].assign(trips=_tile_trips(rows, columns).sum(axis=1))
 
 
-def _with_factors(ends: pd.DataFrame, weights: np.ndarray) -> pd.DataFrame:
-    """Balance ``weights``, which has a row for each of the ``ends`` with departures and a column for arrivals."""
-    leaves, receives = ends.departures > 0, ends.arrivals > 0
-    ends = ends.assign(origin_factor=0.0, destination_factor=0.0)
-    margins = ends.departures[leaves].to_numpy(float), ends.arrivals[receives].to_numpy()
-    ends.loc[leaves, "origin_factor"], ends.loc[receives, "destination_factor"] = _balance(weights, *margins)
-    return ends
+def _sums_by_districts(key: tuple, rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+    """One row with the tile's share of the matrix between districts."""
+    sums = pd.DataFrame(_tile_trips(rows, columns)).groupby(rows["district"].to_numpy()).sum()
+    sums = sums.T.groupby(columns["district"].to_numpy()).sum().T
+    return pd.DataFrame([(key[0], sums.index.to_numpy(), sums.columns.to_numpy(), sums.to_numpy().ravel())])
 
 
-def _fit_across_tiles(factors: DataFrame, districts: int) -> DataFrame:
-    factors = with_district(factors, "region_id", "station_id", districts)
-    factors = materialize(factors.withColumn("district", F.xxhash64("district")), "factors")
-    for _ in range(_MAX_PASSES):
-        factors, _ = _rescale(_rescale_districts(factors), "destination_factor", "origin_factor", "arrivals")
-        factors, unsettled = _rescale(factors, "origin_factor", "destination_factor", "departures")
-        if not unsettled:
-            return factors.drop("district")
-    raise NotBalanced(f"The factors of {unsettled} stations did not settle")
+def _rescale(factors: DataFrame, factor: str, other_factor: str, margin: str) -> DataFrame:
+    """Make every station's trips add up to its ``margin``, and tell the ``correction`` that this took."""
+    rows, columns = (side.groupBy(*_TILE) for side in _tile_sides(factors, factor, other_factor))
+    sums = rows.cogroup(columns).applyInPandas(_sums_by_station, "station_id string, trips double")
+    correction = F.coalesce(F.col(margin) / F.col("trips"), F.lit(1.0))
+    summed = factors.join(sums.groupBy("station_id").agg(F.sum("trips").alias("trips")), "station_id", "left")
+    corrected = summed.withColumns({factor: F.col(factor) * correction, "correction": correction})
+    return materialize(corrected.drop("trips"), "factors")
 
 
 def _rescale_districts(factors: DataFrame) -> DataFrame:
     """Meet the totals of all districts at once. Scaling single stations takes thousands of passes to even out towns."""
     district = ["region_id", "district"]
     margins = factors.groupBy(*district).agg(*(F.sum(name).alias(name) for name in ("departures", "arrivals")))
-    between = (
-        _tiled_matrix(factors, "origin_factor", "destination_factor", "district")
-        .groupBy(F.col("region_id").alias("region"), "district", "other_district")
-        .agg(F.sum("trips").alias("trips"))
+    rows, columns = (side.groupBy(*_TILE) for side in _tile_sides(factors, _ORIGIN, _DESTINATION))
+    shares = rows.cogroup(columns).applyInPandas(
+        _sums_by_districts, "region string, origins array<bigint>, destinations array<bigint>, trips array<double>"
     )
-    schema = "region_id string, district bigint, origin_factor double, destination_factor double"
-    regions = margins.groupBy("region_id").cogroup(between.groupBy("region"))
-    fitted = regions.applyInPandas(_fit_districts_in_task, schema)
-    corrected = lookup_join(factors, measured(fitted.toDF(*district, "push", "pull")), district).withColumns(
-        {"origin_factor": F.expr("origin_factor * push"), "destination_factor": F.expr("destination_factor * pull")}
+    regions = margins.groupBy("region_id").cogroup(spread(shares, ["region"]).groupBy("region"))
+    fitted = regions.applyInPandas(_balance_districts, "region_id string, district bigint, push double, pull double")
+    corrected = lookup_join(factors, measured(fitted), district).withColumns(
+        {_ORIGIN: F.col(_ORIGIN) * F.col("push"), _DESTINATION: F.col(_DESTINATION) * F.col("pull")}
     )
     return corrected.drop("push", "pull")
 
 
-def _rescale(factors: DataFrame, factor: str, other_factor: str, margin: str) -> tuple[DataFrame, int]:
-    """Make every station's trips add up to its ``margin``, and count the stations where they did not yet."""
-    sums = _tiled_matrix(factors, factor, other_factor).groupBy("station_id").agg(F.sum("trips").alias("trips"))
-    correction = F.coalesce(F.col(margin) / F.col("trips"), F.lit(1.0))
-    corrected = factors.join(sums, "station_id", "left").withColumn(factor, F.col(factor) * correction)
-    corrected, unsettled = materialize_counting(corrected, "factors", F.abs(correction - 1) > _TOLERANCE)
-    return corrected.drop("trips"), unsettled
+def _balance_districts(districts: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+    ids, trips = pd.Index(districts["district"]), np.zeros((len(districts), len(districts)))
+    for share in shares.itertuples():
+        block = np.ix_(ids.get_indexer(share.origins), ids.get_indexer(share.destinations))
+        trips[block] += share.trips.reshape(len(share.origins), len(share.destinations))
+    departures, arrivals = districts["departures"].to_numpy(float), districts["arrivals"].to_numpy()
+    leaves, receives = departures > 0, arrivals > 0
+    push, pull = np.zeros((2, len(districts)))
+    push[leaves], pull[receives] = _balance(trips[np.ix_(leaves, receives)], departures[leaves], arrivals[receives])
+    return districts[["region_id", "district"]].assign(push=push, pull=pull)
+
+
+def _balance(weights: np.ndarray, departures: np.ndarray, arrivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The factors for the rows and columns of ``weights`` that make them add up to those positive margins.
+
+    Newton steps finish quickly where plain scaling crawls, as with a far-off station. Should they not finish, the
+    next pass goes on from there.
+    """
+    arrivals, pull = arrivals * (departures.sum() / arrivals.sum()), np.ones(len(arrivals))
+    for _ in range(_NEWTON_STEPS_PER_PASS):
+        for _ in range(20):
+            pull = arrivals / ((departures / (weights @ pull)) @ weights)
+        trips = (departures / (weights @ pull))[:, None] * weights * pull
+        received = trips.sum(axis=0)
+        if np.abs(received / arrivals - 1).max() < _TOLERANCE / 1000:
+            break
+        # Scaling all factors alike changes nothing; the last term removes that freedom from the system.
+        slope = np.diag(received) - (trips.T / departures) @ trips + np.outer(received, received) / received.sum()
+        step = np.linalg.solve(slope, arrivals - received)
+        pull *= np.exp(step / max(1.0, np.abs(step).max()))
+    return departures / (weights @ pull), pull

@@ -15,7 +15,7 @@ from docklake.functions.geo import distance_matrix_m
 from docklake.models.forecast import forecast_availability
 from docklake.models.rebalancing import rebalancing_plan, ship
 from docklake.models.stockout import stockout_risk
-from docklake.models.trip_flows import trip_flows
+from docklake.models.trip_flows import gravity_factors, trip_flows
 from docklake.models.usage_clusters import usage_clusters
 from docklake.plans.sql import with_shared_terms
 from docklake.sources.dataset import Dataset
@@ -216,9 +216,9 @@ def assert_balanced_gravity_model(flows: pd.DataFrame, stations: pd.DataFrame) -
         np.testing.assert_allclose(product, np.outer(product[:, 0], product[0]) / product[0, 0], rtol=1e-9)
 
 
-@pytest.mark.parametrize("tile_stations", [1000, 50])
-def test_trip_flows_balance_a_region_of_distant_towns(spark, tile_stations):
-    stations, random = made_up_stations(1, {"large": 70, "small": 9}, towns=3), Random(2)
+def made_up_rides(spark, sizes: dict[str, int]) -> tuple[pd.DataFrame, DataFrame, DataFrame]:
+    """Stations with their departures and arrivals, and the status and station tables that tell of them."""
+    stations, random = made_up_stations(1, sizes, towns=3), Random(2)
     stations["departures"] = [random.choice([0, 3, 40]) for _ in stations.index]
     stations["arrivals"] = [random.choice([0, 5, 30]) for _ in stations.index]
     status = [
@@ -226,8 +226,21 @@ def test_trip_flows_balance_a_region_of_distant_towns(spark, tile_stations):
         for station in stations.itertuples()
         for slot, bikes in enumerate((station.departures, 0, station.arrivals))
     ]
-    listed = frame(spark, stations.to_dict("records"), STATIONS.table_schema)
-    assert_balanced_gravity_model(as_pandas(trip_flows(status_frame(spark, status), listed, tile_stations)), stations)
+    return stations, status_frame(spark, status), frame(spark, stations.to_dict("records"), STATIONS.table_schema)
+
+
+@pytest.mark.parametrize("tile_stations", [1000, 50])
+def test_trip_flows_balance_a_region_of_distant_towns(spark, tile_stations):
+    stations, *tables = made_up_rides(spark, {"large": 70, "small": 9})
+    assert_balanced_gravity_model(as_pandas(trip_flows(*tables, tile_stations)), stations)
+
+
+def test_the_factors_of_five_thousand_stations_meet_their_margins(spark):
+    factors = as_pandas(gravity_factors(*made_up_rides(spark, {"city": 5000})[1:]))
+    decay = (1 + metres(factors, factors) / 1000) ** -2
+    push, pull = factors.origin_factor.to_numpy(), factors.destination_factor.to_numpy()
+    np.testing.assert_allclose(push * (decay @ pull), factors.departures, rtol=1e-9)
+    np.testing.assert_allclose(pull * (push @ decay), factors.arrivals, rtol=1e-9)
 
 
 def test_trip_flows_of_whole_tables_meet_their_margins(data):
@@ -280,3 +293,26 @@ def test_the_rebalancing_plan_stays_short_when_regions_are_cut_up(spark, towns,
 def test_the_rebalancing_plan_of_whole_tables_is_the_shortest(data):
     stations = by_station(run_sql(IMBALANCES, data.folder).to_pandas())
     assert_sound_plan(as_pandas(rebalancing_plan(data.status, data.stations)), stations, 1 + 1e-9)
+
+
+def test_large_regions_with_awkward_layouts_stay_close_to_a_known_least_cost(spark):
+    random, layouts, least = np.random.default_rng(5), {}, {}
+    degree_m = distance_matrix_m(np.array([[0, 0]]), np.array([[1, 0]])).item()
+
+    # Every taker has a giver just across a grid line, and a farther one on its own side.
+    corners = [(40.5 + row / 64, -74 + column / 64 + 1e-5) for row in range(20) for column in range(20)]
+    layouts["borders"] = [(lat + up, lon, n) for lat, lon in corners for up, n in ((1e-4, 5), (-1e-4, 15), (3e-3, 15))]
+    least["borders"] = 400 * 5 * 2e-4 * degree_m
+
+    # On a meridian with as many bikes as room, each gap is crossed by exactly the surplus south of it.
+    surplus, lats = random.permutation(np.repeat([-7, -3, -1, 1, 3, 7], 500)), np.sort(random.uniform(40, 41, 3000))
+    layouts["line"] = list(zip(lats, [-70.0] * 3000, surplus + 10))
+    least["line"] = (np.abs(surplus.cumsum())[:-1] * np.diff(lats)).sum() * degree_m
+
+    rows = [(f"{name}{n}", name, *row) for name, layout in layouts.items() for n, row in enumerate(layout)]
+    stations = pd.DataFrame(rows, columns=["station_id", "region_id", "lat", "lon", BIKES])
+    rows = stations.assign(capacity=20, **{STAMP: at(0)}).to_dict("records")
+    moves = as_pandas(rebalancing_plan(status_frame(spark, rows), frame(spark, rows, STATIONS.table_schema)))
+    assert moves.groupby("region_id").bikes.sum().to_dict() == {"borders": 2000, "line": 5500}
+    for name, cost in (moves.bikes * moves.distance_m).groupby(moves.region_id).sum().items():
+        assert 0.999 * least[name] <= cost <= 1.1 * least[name]
