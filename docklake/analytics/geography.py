@@ -7,7 +7,7 @@ from docklake.analytics import basis
 from docklake.analytics.basis import BIKES
 from docklake.functions import clock
 from docklake.functions.clock import LOCAL_ZONE
-from docklake.functions.geo import haversine_m, on_earth
+from docklake.functions.geo import EARTH_RADIUS_M, haversine_m, on_earth
 from docklake.operators.components import connected_components
 from docklake.operators.skew import lookup_join, measured, spread
 from docklake.operators.slots import STRETCH, slot_stretches
@@ -17,6 +17,8 @@ from docklake.scratch import materialize
 WALK_M = 500
 """How far people are taken to walk to another station."""
 
+BLOCK_STATIONS = 64
+
 
 def _positions(stations: DataFrame) -> DataFrame:
     return materialize(basis.station_positions(stations), "positions")
@@ -110,24 +112,53 @@ def empty_station_fallback(status: DataFrame, stations: DataFrame, walk_m: float
 def neighbour_correlation(
     status: DataFrame, stations: DataFrame, walk_m: float = WALK_M, min_slots: int = 144
 ) -> DataFrame:
-    """Pearson's correlation of the levels of stations within a walk of each other; null if one never changes."""
-    pairs = pairs_within(_positions(stations), walk_m).select(
-        F.col("station_id").alias("station_a"), F.col("other_station_id").alias("station_b"), "distance_m"
-    )
-    stretches = slot_stretches(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES))
+    """Pearson's correlation of the levels of stations within a walk of each other; null if one never changes.
+
+    Stations are grouped into small blocks. A station's levels travel, a week to a row, once to each block in which it
+    has a neighbour, and for a pair only sums are shuffled.
+    """
+    weeks = materialize(_weekly_levels(status), "weeks")
+    levels = weeks.groupBy("station_id").agg(F.sum("levels").alias("levels"))
+    usable = basis.station_positions(stations).join(levels.where(F.col("levels") >= min_slots), "station_id", "semi")
+    cell = F.xxhash64(*(F.floor(F.radians(axis) * EARTH_RADIUS_M / max(walk_m, 1)) for axis in PLACE))
+    usable = materialize(usable.withColumn("cell", cell), "positions")
+    blocks = measured(usable.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_STATIONS).alias("blocks")))
+    block = F.xxhash64("cell", F.pmod(F.hash("station_id"), "blocks")).alias("block")
+    homes = materialize(lookup_join(usable, blocks, ["cell"]).select("station_id", *PLACE, block), "blocks")
+    guests = pairs_within(homes, walk_m).where(F.col("station_id") < F.col("other_station_id"))
+    guests = guests.select(F.col("other_station_id").alias("station_id"), *OTHER_PLACE, "block").distinct()
+
+    def with_levels(members: DataFrame, side: str) -> DataFrame:
+        renamed = {"station_id": f"station_{side}", "values": side}
+        return spread(members.join(weeks.drop("levels"), "station_id").withColumnsRenamed(renamed), ["block", "week"])
+
     spreads = F.sqrt(F.var_pop("a") * F.var_pop("b"))
     return (
-        spread(pairs.where(F.col("station_a") < F.col("station_b")), ["station_a"])
-        .join(stretches.toDF("station_a", "stretch", "a"), "station_a")
-        .join(stretches.toDF("station_b", "stretch", "b"), ["station_b", "stretch"])
-        .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
+        with_levels(homes, "a")
+        .join(with_levels(guests, "b").hint("merge"), ["block", "week"])
+        .withColumn("distance_m", haversine_m(*PLACE, *OTHER_PLACE))
+        .where((F.col("station_a") < F.col("station_b")) & (F.col("distance_m") <= walk_m))
+        .select("station_a", "station_b", "distance_m", F.inline(F.arrays_zip("a", "b")))
         .dropna(subset=["a", "b"])
-        .groupBy(*pairs.columns)
+        .groupBy("station_a", "station_b", "distance_m")
         .agg(F.count("*").alias("common_slots"), F.try_divide(F.covar_pop("a", "b"), spreads).alias("correlation"))
         .where(F.col("common_slots") >= min_slots)
     )
 
 
+def _weekly_levels(status: DataFrame) -> DataFrame:
+    """Per station and numbered ``week``: the ``values`` of all its slots, and how many ``levels`` are among them."""
+    per_week = 7 * clock.DAY // (STRETCH * clock.SLOT)
+    stretches = slot_stretches(status.where(F.col(BIKES) >= 0), "station_id", F.col(BIKES))
+    weeks = stretches.groupBy("station_id", F.floor(F.col("stretch") / per_week).alias("week")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.pmod("stretch", F.lit(per_week)), "values"))).alias("filled"),
+        F.sum(F.size(F.array_compact("values"))).alias("levels"),
+    )
+    places, unfilled = F.sequence(F.lit(0), F.lit(per_week - 1)), F.array_repeat(F.lit(None).cast("int"), STRETCH)
+    values = F.flatten(F.transform(places, lambda place: F.coalesce(F.col("filled")[place.cast("long")], unfilled)))
+    return weeks.select("station_id", "week", "levels", values.alias("values"))
+
+
 def availability_heatmap(
     status: DataFrame, stations: DataFrame, cells_per_degree: int = 128, zone: str = LOCAL_ZONE
 ) -> DataFrame:
