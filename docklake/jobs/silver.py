@@ -46,7 +46,7 @@ def clean_status(status: DataFrame) -> DataFrame:
         in_service.alias("in_service"),
     )
     return (
-        status.where(status_defect().isNull())
+        status.where((F.col(BIKES) >= 0) & (F.col(DOCKS) >= 0) & basis.has_plausible_report_time())
         .groupBy("last_reported", "station_id")  # This aggregate sorts, and numbers sort faster than long ids.
         .agg(
             F.max(earliest_first).alias("first"),
