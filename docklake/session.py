@@ -1,10 +1,14 @@
-"""Spark settings that suit these tables. They affect speed and memory, never a result."""
+"""Spark settings that suit these tables. They affect speed and memory, never a result.
+
+The command line applies them to the session that it starts. The library leaves a caller's session alone.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    # Snapshots repeat themselves and compress ten- to fortyfold, so a usual split would be gigabytes of rows.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # Ten-minute appends leave small files, and at Spark's default only some thirty of them would share a task.
     "spark.sql.files.openCostInBytes": "512k",
     # A response body may be some hundred kB, and a whole batch of them is held in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
@@ -14,9 +18,18 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+FOR_RESPONSES = DEFAULTS | {"spark.sql.files.maxPartitionBytes": "32m"}
+"""For jobs that decode. Bodies repeat themselves and compress up to fortyfold, so a usual split would be gigabytes."""
+
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set each of `DEFAULTS` that neither the cluster nor the session has set."""
-    for name, value in DEFAULTS.items():
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = DEFAULTS) -> None:
+    """Set each of the ``settings`` that neither the cluster nor the session has set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once. A remote session cannot tell, and takes its number of shuffle partitions."""
+    context = getattr(spark, "sparkContext", None)
+    return context.defaultParallelism if context else int(spark.conf.get("spark.sql.shuffle.partitions"))

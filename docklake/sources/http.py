@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from typing import Any, NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote_plus, urlencode, urlsplit
 from urllib.request import Request as HttpRequest
@@ -15,8 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from docklake.session import cores
+
 TIMEOUT_SECONDS = 30
 
+MAX_BODY_BYTES = 128 * 2**20
+"""An answer that unpacks to more is recorded as a failed request, since it could take a task's other polls with it."""
+
 _OUTCOME = (
     ("http_status", T.IntegerType(), pa.int32()),
     ("error", T.StringType(), pa.string()),
@@ -61,15 +66,23 @@ def http_get(request: Request) -> Answer:
         except HTTPError as refusal:
             response = refusal
         with response:
-            content = response.read()
+            is_packed = response.headers.get("Content-Encoding") == "gzip"
+            content = _read_whole(gzip.GzipFile(fileobj=response, mode="rb") if is_packed else response)
     except OSError as failure:
         cause = failure.reason if isinstance(failure, URLError) else failure
         raise TransportError("Timeout" if isinstance(cause, TimeoutError) else "ConnectionError") from None
-    if response.headers.get("Content-Encoding") == "gzip":
-        content = gzip.decompress(content)
     return Answer(response.status, content.decode(response.headers.get_content_charset("utf-8-sig"), "replace"))
 
 
+def _read_whole(body: BinaryIO) -> bytearray:
+    content = bytearray()
+    while chunk := body.read(2**20):
+        content += chunk
+        if len(content) > MAX_BODY_BYTES:
+            raise TransportError("BodyTooLarge")
+    return content
+
+
 def fetch(
     requests: DataFrame,
     keep: Sequence[str],
@@ -114,7 +127,7 @@ def fetch(
                     yield pa.record_batch([*chunk.select(keep).columns, *added], names=schema.names)
 
     # Hashing, unlike dealing rows out in turn, gives a retried task the same requests.
-    spread = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, "url", *keep)
+    spread = requests.repartition(tasks or cores(requests.sparkSession), "url", *keep)
     return spread.mapInArrow(fetch_partition, schema)
 
 

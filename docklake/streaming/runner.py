@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docklake.scratch import discarding_intermediates
+from docklake.session import cores
 from docklake.sinks import AppendTable, Batch, Namespace
 from docklake.sources.dataset import file_stream
 
@@ -33,5 +34,5 @@ def start(
 
 def follow(table: AppendTable, max_bytes_per_core: int = 64 * 2**20) -> DataFrame:
     """An append-only table as a stream. A backlog is worked off in batches that suit the size of the cluster."""
-    max_bytes = max_bytes_per_core * table.spark.sparkContext.defaultParallelism
+    max_bytes = max_bytes_per_core * cores(table.spark)
     return file_stream(table.spark).option("maxBytesPerTrigger", max_bytes).table(table.name)

@@ -135,6 +135,14 @@ def test_default_transport_adds_parameters_and_decodes_the_body(monkeypatch):
     assert http_get(Request(f"{WEATHER_URL}?v=2", 30, {"appid": KEY})) == Answer(200, "Café")
 
 
+def test_default_transport_gives_up_on_a_body_that_unpacks_without_end(monkeypatch):
+    packed = io.BytesIO(gzip.compress(bytes(2**22)))
+    monkeypatch.setattr(http, "urlopen", lambda *_, timeout: addinfourl(packed, headers(content_encoding="gzip"), ""))
+    monkeypatch.setattr(http, "MAX_BODY_BYTES", 2**21)
+    with pytest.raises(TransportError, match="BodyTooLarge"):
+        http_get(Request(WEATHER_URL, 30))
+
+
 def test_default_transport_returns_an_error_status_as_an_answer(monkeypatch):
     def urlopen(request, timeout):
         raise HTTPError(request.full_url, 503, "Unavailable", headers(), io.BytesIO(b"later"))
