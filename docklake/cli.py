@@ -11,17 +11,19 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from docklake import plans
+from docklake import plans, session
 from docklake.concurrency import side_by_side
 from docklake.feeds import ALL_FEEDS, STATIONS, STATUS, WEATHER, Feed
 from docklake.functions.clock import on_utc_dates
-from docklake.jobs import archive, load, maintenance, polling, silver
-from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, superseded_folders
+from docklake.jobs import archive, history, load, maintenance, migration, polling, silver
+from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Layout, Namespace, RawTable, superseded_folders
 from docklake.sources.dataset import SITE_SCHEMA, SYSTEM_SCHEMA, Dataset
 from docklake.sources.endpoints import WEATHER_KEY_NAME, WeatherService
 from docklake.streaming import alerts, ingest, live, liveness, status_tables
 from docklake.streaming.runner import TEN_MINUTES, follow
 
+DECODING_COMMANDS = ("extract", "ingest", "daily", "load", "archive", "replay")
+
 # Each live table, the function that starts its stream, and the inputs which that function takes.
 LIVE_TABLES = {
     status_tables.LATEST_STATUS_TABLE: (status_tables.start_latest_status, ["polls"]),
@@ -79,7 +81,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
 def _load(spark: SparkSession, options: Options) -> None:
     """Load the responses that wait in a data folder."""
     polls = Dataset(spark, options.folder).polls_by_feed(_feeds(options))
-    load.load_feeds(polls, strict=options.strict, **_target(options))
+    load.load_feeds(polls, strict=options.strict, layout=_layout(options), **_target(options))
 
 
 def _archive(spark: SparkSession, options: Options) -> None:
@@ -102,9 +104,9 @@ def _follow(spark: SparkSession, options: Options) -> None:
     namespace = Namespace(spark, **_target(options))
     inputs = {
         "polls": follow(polling.landing_table(namespace, STATUS)),
-        "status": follow(load.raw_table(namespace, STATUS)),
-        "weather": follow(load.raw_table(namespace, WEATHER)),
-        "stations": load.raw_table(namespace, STATIONS).read(),
+        "status": follow(RawTable(namespace, STATUS)),
+        "weather": follow(RawTable(namespace, WEATHER)),
+        "stations": history.read_history(namespace, STATIONS),
     }
     start, needs = LIVE_TABLES[options.table]
     start(*(inputs[name] for name in needs), every=options.every, **_target(options)).awaitTermination()
@@ -113,15 +115,42 @@ def _follow(spark: SparkSession, options: Options) -> None:
 def _clean(spark: SparkSession, options: Options) -> None:
     """Build the cleaned status and weather tables from the raw ones."""
     namespace = Namespace(spark, **_target(options))
-    silver.build_status(load.raw_table(namespace, STATUS).read(), since=options.since, **_target(options))
-    silver.build_weather(load.raw_table(namespace, WEATHER).read(), since=options.since, **_target(options))
+    silver.build_status(history.read_history(namespace, STATUS), since=options.since, **_target(options))
+    silver.build_weather(history.read_history(namespace, WEATHER), since=options.since, **_target(options))
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite raw tables into few large files in a folder per UTC date."""
-    namespace = Namespace(spark, **_target(options))
     for feed in _feeds(options):
-        maintenance.compact(load.raw_table(namespace, feed).read(), feed, dates=options.dates, **_target(options))
+        history.compact_raw_table(spark, feed, dates=options.dates, **_target(options))
+
+
+def _expire(spark: SparkSession, options: Options) -> None:
+    """Move all but the last dates of raw tables to their archives."""
+    for feed in _feeds(options):
+        history.expire(spark, feed, options.keep, **_target(options))
+
+
+def _create(spark: SparkSession, options: Options) -> None:
+    """Create missing raw tables in a chosen format, with or without date partitions."""
+    namespace = Namespace(spark, layout=_layout(options), **_target(options))
+    for feed in _feeds(options):
+        RawTable(namespace, feed)
+
+
+def _import(spark: SparkSession, options: Options) -> None:
+    """Append the raw rows of a data folder, setting aside those without an id or stamp."""
+    for feed in _feeds(options):
+        rows = spark.read.parquet(f"{options.folder}/{feed.table}.parquet")
+        migration.import_history(rows, feed, strict=options.strict, layout=_layout(options), **_target(options))
+
+
+def _migrate(spark: SparkSession, options: Options) -> None:
+    """Copy the raw tables of another schema into new managed tables, and verify them."""
+    source = Namespace(spark, options.catalog, options.source)
+    for feed in _feeds(options):
+        rows, with_added_fields = history.read_history(source, feed), RawTable(source, feed).feed
+        migration.migrate(rows, with_added_fields, _layout(options), **_target(options))
 
 
 def _superseded(spark: SparkSession, options: Options) -> None:
@@ -147,13 +176,19 @@ def _target(options: Options) -> dict[str, str]:
     return {"catalog": options.catalog, "schema": options.schema}
 
 
+def _layout(options: Options) -> Layout:
+    return Layout(options.format, options.by_date)
+
+
 def _parser() -> ArgumentParser:
-    target, feeds, dates, strict, trigger, endpoints = (ArgumentParser(add_help=False) for _ in range(6))
+    target, feeds, dates, strict, trigger, endpoints, layout = (ArgumentParser(add_help=False) for _ in range(7))
     target.add_argument("--catalog", default=DEFAULT_CATALOG, help="default: %(default)s")
     target.add_argument("--schema", default=DEFAULT_SCHEMA, help="created if missing; default: %(default)s")
     feeds.add_argument("feeds", nargs="+", choices=[feed.name for feed in ALL_FEEDS])
     dates.add_argument("--dates", nargs="+", type=date.fromisoformat, help="only these UTC dates")
-    strict.add_argument("--strict", action="store_true", help="fail on a bad response and write nothing of its feed")
+    strict.add_argument("--strict", action="store_true", help="fail on bad input and write nothing of its feed")
+    layout.add_argument("--format", help="of new tables, such as parquet, orc or delta; default: that of the session")
+    layout.add_argument("--by-date", action="store_true", help="give new raw tables a partition per UTC date")
     trigger.add_argument("--every", default=TEN_MINUTES, help="the trigger interval; default: %(default)s")
     trigger.add_argument("--once", dest="every", action="store_const", const=None, help="catch up, then stop")
     endpoints.add_argument("--settings", metavar="FOLDER", help="a data folder with bike_systems and weather_sites")
@@ -173,12 +208,16 @@ def _parser() -> ArgumentParser:
     command("poll", _poll, feeds, endpoints, target, trigger)
     command("ingest", _ingest, target, trigger)
     command("daily", _daily, target)
-    command("load", _load, feeds, target, strict).add_argument("--folder", required=True)
+    command("load", _load, feeds, target, strict, layout).add_argument("--folder", required=True)
     command("archive", _archive, feeds, target, dates)
     command("replay", _replay, feeds, target, dates)
     command("follow", _follow, target, trigger).add_argument("table", choices=LIVE_TABLES)
     command("clean", _clean, target).add_argument("--since", type=date.fromisoformat, help="the first UTC date to redo")
     command("compact", _compact, feeds, target, dates)
+    command("expire", _expire, feeds, target).add_argument("--keep", type=int, default=7, help="the number of dates")
+    command("create", _create, feeds, target, layout)
+    command("import", _import, feeds, target, strict, layout).add_argument("--folder", required=True)
+    command("migrate", _migrate, feeds, target, layout).add_argument("--source", required=True, metavar="SCHEMA")
     command("superseded", _superseded, target).add_argument("table")
     query = command("query", _query)
     query.add_argument("name", choices=plans.ready_made(), metavar="NAME", help="see 'docklake queries'")
@@ -196,4 +235,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("docklake").setLevel(logging.INFO)
-    options.run(SparkSession.builder.appName(f"docklake {options.command}").getOrCreate(), options)
+    spark = SparkSession.builder.appName(f"docklake {options.command}").getOrCreate()
+    session.apply_defaults(spark, session.FOR_RESPONSES if options.command in DECODING_COMMANDS else session.DEFAULTS)
+    options.run(spark, options)

@@ -1,24 +1,48 @@
 """From raw responses of all four feeds to a published board of current bikes and weather per region."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from docklake.analytics import regions
-from docklake.feeds import REGIONS, STATIONS, STATUS, WEATHER, Feed
-from docklake.jobs.load import load_feeds, raw_table
-from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, ReplaceTable
+from docklake.analytics.basis import BIKES
+from docklake.concurrency import side_by_side
+from docklake.feeds import REGIONS, STAMP, STATIONS, STATUS, WEATHER, Feed
+from docklake.jobs.load import load_feeds
+from docklake.operators.rows import newest_row
+from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Batch, Namespace, RawTable, ReplaceTable
+from docklake.streaming.runner import follow, start
 
 BOARD_TABLE = "region_board"
 
+# What the board shows of each feed's newest rows, in the order that breaks ties.
+_SHOWN = {STATUS: [BIKES], STATIONS: ["capacity", "region_id"], REGIONS: ["name"], WEATHER: ["temp"]}
+
 
 def refresh_board(
     polls: Mapping[Feed, DataFrame], catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA
 ) -> DataFrame:
-    """Load the responses, build the board from the raw tables, swap it in as a whole, and return it."""
+    """Load the responses, build the board from the raw tables, swap it in as a whole, and return it.
+
+    The newest row of each station and region is stored, so a refresh reads only the raw rows appended since the last.
+    """
     load_feeds(polls, catalog, schema)
     namespace = Namespace(next(iter(polls.values())).sparkSession, catalog, schema)
-    board = regions.board(*(raw_table(namespace, feed).read() for feed in (STATUS, STATIONS, REGIONS, WEATHER)))
+    newest = side_by_side(namespace.spark, {feed.name: partial(_newest_rows, namespace, feed) for feed in _SHOWN})
+    board = regions.board(*newest.values())
     table = ReplaceTable(namespace, BOARD_TABLE, board.schema)
     table.replace(board)
     return table.read()
+
+
+def _newest_rows(namespace: Namespace, feed: Feed) -> DataFrame:
+    name = f"{BOARD_TABLE}_newest_{feed.name}"
+    appended = follow(RawTable(namespace, feed)).select(feed.subject, STAMP, *_SHOWN[feed])
+    table = ReplaceTable(namespace, name, appended.schema)
+
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        table.replace(newest_row(rows.unionByName(table.read()), feed.subject, _SHOWN[feed]), batch=batch)
+
+    start(appended, namespace, name, merge, every=None).awaitTermination()
+    return table.read()

@@ -2,21 +2,23 @@
 
 import logging
 from collections.abc import Mapping
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docklake.concurrency import side_by_side
 from docklake.feeds import Feed
 from docklake.operators.decode import decode, to_rows
-from docklake.scratch import cached
-from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace
+from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Layout, Namespace, RawTable
 
 log = logging.getLogger(__name__)
 
+_BUCKETS = 2**14
+_BUCKET = f"pmod(xxhash64(poll_id), {_BUCKETS})"
+
 
 class RejectedPoll(ValueError):
     """A strict load met a response that cannot be loaded."""
@@ -31,19 +33,14 @@ class LoadReport:
     polls_rejected: int
 
 
-def raw_table(namespace: Namespace, feed: Feed) -> AppendTable:
-    """The append-only table of a feed's rows."""
-    return AppendTable(namespace, feed.table, feed.table_schema)
-
-
 def quarantine_table(feed: Feed) -> str:
     """The table of a feed's rejected responses: all their columns, plus ``reason`` and ``missing_paths``."""
     return f"{feed.polls_table}_quarantine"
 
 
-def decoded_once(polls: DataFrame, feed: Feed) -> AbstractContextManager[DataFrame]:
-    """Decoded responses for the actions of a block to share. Only rejected ones keep their body."""
-    return cached(decode(polls, feed).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
+def _quarantine(namespace: Namespace, feed: Feed) -> AppendTable:
+    schema = feed.poll_schema.add("reason", T.StringType()).add("missing_paths", T.ArrayType(T.StringType()))
+    return AppendTable(namespace, quarantine_table(feed), schema, managed=True)
 
 
 def _rejected(decoded: DataFrame, feed: Feed) -> DataFrame:
@@ -52,9 +49,7 @@ def _rejected(decoded: DataFrame, feed: Feed) -> DataFrame:
 
 def set_aside(decoded: DataFrame, feed: Feed, namespace: Namespace) -> int:
     """Add the rejected responses that the quarantine table doesn't hold yet, once each; return their number."""
-    rejected = _rejected(decoded, feed)
-    quarantine = AppendTable(namespace, quarantine_table(feed), rejected.schema)
-    return quarantine.append_missing(rejected, ["poll_id", "fetched_at"])
+    return _quarantine(namespace, feed).append_missing(_rejected(decoded, feed), ["poll_id", "fetched_at"])
 
 
 def quarantine_polls(
@@ -70,34 +65,51 @@ def load_into(
     namespace: Namespace, polls: DataFrame, feed: Feed, strict: bool = False, batch: Batch | None = None
 ) -> LoadReport:
     """`load_feed` for an open namespace. With a ``batch``, repeating the call stores nothing twice."""
-    with decoded_once(polls, feed) as decoded:
-        rejected = _rejected(decoded, feed)
-        if strict and (bad := rejected.agg(F.min(F.struct("poll_id", "reason"))).first()[0]):
-            raise RejectedPoll(f"Poll {bad.poll_id} of the {feed.name} feed cannot be loaded: {bad.reason}")
-        table = raw_table(namespace, feed)
-        quarantine = AppendTable(namespace, quarantine_table(feed), rejected.schema)
-        report = LoadReport(feed.name, table.append(to_rows(decoded, feed), batch), quarantine.append(rejected, batch))
+    decoded = decode(polls, feed)
+    if strict and (bad := _rejected(decoded, feed).agg(F.min(F.struct("poll_id", "reason"))).first()[0]):
+        raise RejectedPoll(f"Poll {bad.poll_id} of the {feed.name} feed cannot be loaded: {bad.reason}")
+    table, quarantine = RawTable(namespace, feed), _quarantine(namespace, feed)
+
+    # Accepted rows go straight through, and nothing is cached. The write notes the buckets in which polls were
+    # rejected, and only the polls in those are decoded a second time.
+    noted, is_noted = Observation(), table.will_write(batch)
+    decoded = decoded.observe(noted, F.expr(f"collect_set(if(reason IS NULL, null, {_BUCKET})) AS buckets"))
+    appended = table.append(to_rows(decoded, table.feed), batch)
+    buckets = ", ".join(map(str, noted.get["buckets"] if is_noted else range(_BUCKETS)))
+    rejected = 0
+    if buckets:
+        rejected = quarantine.append(_rejected(decode(polls.where(f"{_BUCKET} IN ({buckets})"), feed), feed), batch)
+    report = LoadReport(feed.name, appended, rejected)
     log.info("%s: %d rows appended, %d polls set aside", table.name, report.rows_appended, report.polls_rejected)
     return report
 
 
 def load_feed(
-    polls: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA, strict: bool = False
+    polls: DataFrame,
+    feed: Feed,
+    catalog: str = DEFAULT_CATALOG,
+    schema: str = DEFAULT_SCHEMA,
+    strict: bool = False,
+    layout: Layout = Layout(),
 ) -> LoadReport:
     """Append one stamped row per record of each sound response to the feed's raw table.
 
-    The schema and table are created if missing. Nothing is cleaned or deduplicated. A bad response goes to the
-    quarantine table with its reason while the others load; if ``strict``, it raises `RejectedPoll` instead and
-    nothing is written.
+    The schema is created if missing, and so is the table: a managed one of the given ``layout``. Nothing is cleaned or
+    deduplicated. A bad response goes to the quarantine table with its reason while the others load; if ``strict``, it
+    raises `RejectedPoll` instead and nothing is written.
     """
-    return load_into(Namespace(polls.sparkSession, catalog, schema), polls, feed, strict)
+    return load_into(Namespace(polls.sparkSession, catalog, schema, layout=layout), polls, feed, strict)
 
 
 def load_feeds(
-    polls: Mapping[Feed, DataFrame], catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA, strict: bool = False
+    polls: Mapping[Feed, DataFrame],
+    catalog: str = DEFAULT_CATALOG,
+    schema: str = DEFAULT_SCHEMA,
+    strict: bool = False,
+    layout: Layout = Layout(),
 ) -> list[LoadReport]:
     """Load several feeds side by side. If one fails, the others still finish before its error is raised."""
     spark = next(iter(polls.values())).sparkSession
-    namespace = Namespace(spark, catalog, schema)
+    namespace = Namespace(spark, catalog, schema, layout=layout)
     loads = {feed.name: partial(load_into, namespace, responses, feed, strict) for feed, responses in polls.items()}
     return list(side_by_side(spark, loads).values())

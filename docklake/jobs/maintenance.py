@@ -1,33 +1,24 @@
-"""Upkeep of the raw tables: taking over existing history, filling holes, and compacting small files."""
+"""Filling holes in the raw tables without storing any snapshot twice."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP, Feed
 from docklake.functions.clock import on_utc_dates, utc_date
-from docklake.jobs.load import decoded_once, raw_table, set_aside
-from docklake.operators.decode import scan, to_rows
+from docklake.jobs.history import read_history
+from docklake.jobs.load import set_aside
+from docklake.operators.decode import decode, scan, to_rows
 from docklake.operators.rows import union_all
 from docklake.operators.skew import lookup_join, measured
 from docklake.scratch import materialize_counting
-from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, ReplaceTable
+from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, RawTable
 
 log = logging.getLogger(__name__)
 
 
-class CompactionError(RuntimeError):
-    """The compacted files don't hold the rows they should. The table still shows its earlier files."""
-
-
-def import_history(rows: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA) -> int:
-    """Append rows that were loaded elsewhere, such as in another environment, and return their number."""
-    return raw_table(Namespace(rows.sparkSession, catalog, schema), feed).append(rows)
-
-
 def _with_known(rows: DataFrame, polls: DataFrame, history: DataFrame, feed: Feed) -> DataFrame:
     """For rows made of ``polls``, add ``known``: true if the history holds their id and stamp, and else null."""
     key = [feed.subject, STAMP]
@@ -64,12 +55,13 @@ def backfill(polls: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schem
     ``rows_added`` and ``rows_skipped`` per UTC ``snapshot_date``.
     """
     namespace = Namespace(polls.sparkSession, catalog, schema)
-    table = raw_table(namespace, feed)
+    table = RawTable(namespace, feed)
     is_new = F.col("known").isNull()
-    with decoded_once(polls, feed) as decoded:
-        set_aside(decoded, feed, namespace)
-        candidates = to_rows(decoded.dropDuplicates(["poll_id", "fetched_at"]), feed)
-        judged, missing = materialize_counting(_with_known(candidates, polls, table.read(), feed), "backfill", is_new)
+    decoded = decode(polls, feed)
+    set_aside(decoded, feed, namespace)
+    candidates = to_rows(decoded.dropDuplicates(["poll_id", "fetched_at"]), table.feed)
+    judged = _with_known(candidates, polls, read_history(namespace, feed), feed)
+    judged, missing = materialize_counting(judged, "backfill", is_new)
 
     if missing:
         # Rows of one key go into one file, so that a stop cannot store some of them and hide the rest from a rerun.
@@ -78,34 +70,3 @@ def backfill(polls: DataFrame, feed: Feed, catalog: str = DEFAULT_CATALOG, schem
     return judged.groupBy(utc_date(STAMP).alias("snapshot_date")).agg(
         F.count_if(is_new).alias("rows_added"), F.count_if(~is_new).alias("rows_skipped")
     )
-
-
-def compacted_table(feed: Feed) -> str:
-    return f"{feed.table}_by_day"
-
-
-def compact(
-    history: DataFrame,
-    feed: Feed,
-    catalog: str = DEFAULT_CATALOG,
-    schema: str = DEFAULT_SCHEMA,
-    dates: Sequence[date] | None = None,
-) -> DataFrame:
-    """Rewrite a raw history, or only some of its UTC ``dates``, into few large sorted files in a folder per date.
-
-    Every row is kept. The new files replace the table's earlier ones only after their row counts have been verified,
-    so a stop loses nothing, and ``history`` may be the compacted table itself. Returns that table.
-    """
-    if dates is not None:
-        history = history.where(on_utc_dates(STAMP, dates))
-    rows = history.withColumn("snapshot_date", utc_date(STAMP))
-
-    def verify(written: DataFrame) -> None:
-        ledger = rows.select("snapshot_date", F.lit(1).alias("rows")).union(written.select("snapshot_date", F.lit(-1)))
-        if wrong := ledger.groupBy("snapshot_date").agg(F.sum("rows").alias("lost")).where("lost != 0").first():
-            raise CompactionError(f"The files for {wrong.snapshot_date} are off by {abs(wrong.lost)} rows")
-
-    namespace = Namespace(history.sparkSession, catalog, schema)
-    table = ReplaceTable(namespace, compacted_table(feed), rows.schema, "snapshot_date")
-    table.replace(rows, dates, sort_by=[feed.subject, STAMP], verify=verify)
-    return table.read()

@@ -1,10 +1,11 @@
-"""Picking one row per key, stacking tables, and showing maps."""
+"""Picking one row per key, and stacking and comparing tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docklake.feeds import STAMP
 
@@ -27,7 +28,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def comparable_columns(schema: T.StructType) -> list[Column]:
+    """All columns, with maps as their entries sorted by key, which unlike maps can be compared, sorted and grouped."""
+    return [
+        F.sort_array(F.map_entries(name)).alias(name) if isinstance(schema[name].dataType, T.MapType) else F.col(name)
+        for name in schema.names
+    ]
+
+
 def with_maps_as_entries(rows: DataFrame) -> DataFrame:
-    """Turn map columns into their entries sorted by key, which unlike maps can be compared, sorted and grouped."""
-    maps = [name for name, data_type in rows.dtypes if data_type.startswith("map<")]
-    return rows.withColumns({name: F.sort_array(F.map_entries(name)) for name in maps})
+    return rows.select(*comparable_columns(rows.schema))
+
+
+def rows_differing(one: DataFrame, other: DataFrame) -> int:
+    """How many rows are left on either side when equal rows are paired off, null equalling null."""
+    columns = comparable_columns(one.schema)
+    ledger = one.select(*columns, F.lit(1).alias("_side")).union(other.select(*columns, F.lit(-1)))
+    unpaired = ledger.groupBy(*one.columns).agg(F.abs(F.sum("_side")).alias("_rows"))
+    return unpaired.agg(F.sum("_rows")).first()[0] or 0

@@ -1,10 +1,13 @@
 """Availability and bike movement per station."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.analytics import availability, enrichment, movement
-from docklake.feeds import STATUS
-from docklake.jobs import hourly
+from docklake.concurrency import side_by_side
+from docklake.feeds import STATIONS, STATUS, WEATHER
+from docklake.jobs import hourly, mart, migration
 from docklake.sinks import scratch_schema
 from docklake.sources.dataset import Dataset
 
@@ -77,3 +80,11 @@ def station_dock_needs(spark: SparkSession, folder: str) -> DataFrame:
     """The docks and the midnight stock that would see each station through nine days in ten without a truck."""
     data = Dataset(spark, folder)
     return movement.dock_needs(data.status, data.stations)
+
+
+def availability_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly station facts with the station version and weather of their time, from a run through all layers."""
+    data, schema, feeds = Dataset(spark, folder), scratch_schema(spark), (STATUS, STATIONS, WEATHER)
+    imports = {feed.name: partial(migration.import_history, data.history(feed), feed, schema=schema) for feed in feeds}
+    side_by_side(spark, imports)
+    return mart.refresh_mart(data.polls_by_feed(feeds), schema=schema)

@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docklake.concurrency import side_by_side
-from docklake.feeds import ALL_FEEDS, BIKE_FEEDS, REGIONS, STAMP, STATIONS, STATUS, WEATHER, Feed
+from docklake.feeds import ALL_FEEDS, BIKE_FEEDS, REGIONS, STAMP, STATIONS, STATUS, WEATHER, Feed, Field
 from docklake.functions.clock import utc_date
-from docklake.jobs import archive, load, maintenance
+from docklake.jobs import archive, history, load, maintenance, migration
 from docklake.operators.rows import union_all, with_maps_as_entries
-from docklake.sinks import Namespace, scratch_schema
+from docklake.sinks import Layout, Namespace, RawTable, scratch_schema
 from docklake.sources.dataset import Dataset
 
 
@@ -65,7 +66,7 @@ def snapshot_append(spark: SparkSession, folder: str) -> DataFrame:
     data, schema = Dataset(spark, folder), scratch_schema(spark)
 
     def account(feed: Feed) -> DataFrame:
-        rows_before = maintenance.import_history(data.history(feed), feed, schema=schema)
+        rows_before = migration.import_history(data.history(feed), feed, schema=schema).rows_imported
         report = load.load_feed(data.polls(feed), feed, schema=schema)
         stored = Namespace(spark, schema=schema).read(feed.table)
         return stored.select(
@@ -99,7 +100,7 @@ def appended_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def regions_by_environment(spark: SparkSession, folder: str) -> DataFrame:
     """A trial load of regions in a development schema, set against the history kept in a production schema."""
     data, dev, prod = Dataset(spark, folder), scratch_schema(spark), scratch_schema(spark)
-    maintenance.import_history(data.regions, REGIONS, schema=prod)
+    migration.import_history(data.regions, REGIONS, schema=prod)
     load.load_feed(data.polls(REGIONS), REGIONS, schema=dev)
     in_dev, in_prod = (
         Namespace(spark, schema=schema).read(REGIONS.table).groupBy("region_id").agg(F.count("*").alias(name))
@@ -125,7 +126,7 @@ def poll_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def status_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: what replaying the waiting responses adds to a copy of the history; a second replay adds none."""
     data, schema = Dataset(spark, folder), scratch_schema(spark)
-    maintenance.import_history(data.status, STATUS, schema=schema)
+    migration.import_history(data.status, STATUS, schema=schema)
     first_run = maintenance.backfill(data.polls(STATUS), STATUS, schema=schema)
     maintenance.backfill(data.polls(STATUS), STATUS, schema=schema)
 
@@ -139,12 +140,61 @@ def status_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the status history into daily folders, and summarize each as read back."""
-    compacted = maintenance.compact(Dataset(spark, folder).status, STATUS, schema=scratch_schema(spark))
-    return compacted.groupBy("snapshot_date").agg(
+    compacted = history.compact(Dataset(spark, folder).status, STATUS, schema=scratch_schema(spark))
+    span = (F.min(STAMP).alias("first_at"), F.max(STAMP).alias("last_at"))
+    return compacted.groupBy("snapshot_date").agg(*_status_figures(), *span)
+
+
+def _status_figures() -> list[Column]:
+    return [
         F.count("*").alias("row_count"),
         F.count_distinct("station_id").alias("stations"),
         F.count_distinct(STAMP).alias("snapshots"),
         F.sum("num_bikes_available").alias("bikes_sum"),
-        F.min(STAMP).alias("first_at"),
-        F.max(STAMP).alias("last_at"),
-    )
+    ]
+
+
+def status_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The live and archived status rows by date, after keeping a week, loading the responses and keeping a week."""
+    data, schema = Dataset(spark, folder), scratch_schema(spark)
+    keep_a_week = partial(history.expire, spark, STATUS, keep_dates=7, schema=schema)
+    migration.import_history(data.status, STATUS, schema=schema, layout=Layout(by_date=True))
+    keep_a_week()
+    load.load_feed(data.polls(STATUS), STATUS, schema=schema)
+    keep_a_week()
+    keep_a_week()
+    namespace, tiers = Namespace(spark, schema=schema), {"live": STATUS.table, "archive": f"{STATUS.table}_archive"}
+    rows = union_all(namespace.read(table).withColumn("tier", F.lit(tier)) for tier, table in tiers.items())
+    return rows.groupBy("tier", "snapshot_date").agg(*_status_figures())
+
+
+def managed_table_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the four histories into managed ORC tables, verify them, load on top, and tell what the catalog holds."""
+    data, schema = Dataset(spark, folder), scratch_schema(spark)
+
+    def account(feed: Feed) -> DataFrame:
+        report = migration.migrate(data.history(feed), feed, Layout("orc"), schema=schema)
+        load.load_feed(data.polls(feed), feed, schema=schema)
+        table = RawTable(Namespace(spark, schema=schema), feed)
+        storage = table.storage()
+        return table.read().select(
+            F.lit(feed.table).alias("table_name"),
+            F.lit(storage.file_format).alias("table_format"),
+            F.lit(storage.is_managed).alias("managed"),
+            _reported(report.rows_copied).alias("rows_copied"),
+            _reported(report.rows_differing).alias("rows_differing"),
+            F.count("*").alias("rows_after"),
+            F.count_distinct(STAMP).alias("snapshots"),
+        )
+
+    return union_all(side_by_side(spark, {feed.name: partial(account, feed) for feed in ALL_FEEDS}).values())
+
+
+def status_schema_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    """The status table after adding cargo bikes and battery level, filled for past rows from the kept responses."""
+    data, schema = Dataset(spark, folder), scratch_schema(spark)
+    fields = [Field("num_cargo_bikes", T.IntegerType()), Field("battery_level", T.DoubleType(), ("battery", "level"))]
+    migration.import_history(data.status, STATUS, schema=schema)
+    load.load_feed(data.polls(STATUS), STATUS, schema=schema)
+    upgraded = migration.add_fields(data.polls(STATUS), STATUS, fields, schema=schema)
+    return upgraded.select("station_id", STAMP, "num_bikes_available", *(field.name for field in fields))

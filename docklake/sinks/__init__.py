@@ -1,6 +1,7 @@
 """Catalog tables, and ways to write them that survive a stop at any moment."""
 
-from docklake.sinks.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, scratch_schema
+from docklake.sinks.namespace import DEFAULT_CATALOG, DEFAULT_SCHEMA, Layout, Namespace, scratch_schema
+from docklake.sinks.raw import RawTable
 from docklake.sinks.staging import Batch
 from docklake.sinks.tables import AppendTable, ReplaceTable, SchemaMismatch, superseded_folders
 
@@ -9,7 +10,9 @@ __all__ = [
     "DEFAULT_SCHEMA",
     "AppendTable",
     "Batch",
+    "Layout",
     "Namespace",
+    "RawTable",
     "ReplaceTable",
     "SchemaMismatch",
     "scratch_schema",

@@ -1,13 +1,17 @@
 """A catalog and schema, which keep one environment's tables apart from another's."""
 
 import re
+from copy import copy
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from docklake.folders import Folder
 from docklake.scratch import scratch_path
-from docklake.session import apply_defaults
 
 DEFAULT_CATALOG = "spark_catalog"
 DEFAULT_SCHEMA = "dev"
@@ -24,8 +28,20 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class Layout(NamedTuple):
+    """How append-only tables are created. It does not bear on those that exist.
+
+    Attributes:
+        file_format: Such as parquet, orc or, where installed, delta. By default ``spark.sql.sources.default``.
+        by_date: Whether raw tables get a partition for each UTC date, and with it the column ``snapshot_date``.
+    """
+
+    file_format: str | None = None
+    by_date: bool = False
+
+
 class Namespace:
-    """Opens a schema, creating it if it is missing. Invalid names are refused before anything is written."""
+    """Opens a schema, creating it if it is missing. Invalid names and formats are refused before any write."""
 
     def __init__(
         self,
@@ -33,10 +49,13 @@ class Namespace:
         catalog: str = DEFAULT_CATALOG,
         schema: str = DEFAULT_SCHEMA,
         location: str | None = None,
+        layout: Layout = Layout(),
     ) -> None:
-        self.spark = spark
+        self.spark, self.layout = spark, layout
+        self.own_staging: dict[tuple[str, str], tuple[int, Folder]] = {}
         self.name = f"{_identifier(catalog)}.{_identifier(schema)}"
-        apply_defaults(spark)
+        if layout.file_format is not None:
+            _require_format(spark, layout.file_format)
         placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} {placement}")
         self.location = unquote(spark.catalog.getDatabase(self.name).locationUri).rstrip("/")
@@ -44,6 +63,14 @@ class Namespace:
     def qualify(self, table: str) -> str:
         return f"{self.name}.{_identifier(table)}"
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualify(table))
+
+    def with_layout(self, file_format: str, by_date: bool) -> "Namespace":
+        other = copy(self)
+        other.layout = Layout(file_format, by_date)
+        return other
+
     def read(self, table: str) -> DataFrame:
         """A table as it is now, including what other sessions and streams have written."""
         name = self.qualify(table)
@@ -51,6 +78,16 @@ class Namespace:
         return self.spark.table(name)
 
 
+def _require_format(spark: SparkSession, file_format: str) -> None:
+    """Have Spark look the format up by reading no files in it. One that is there may still object to that."""
+    _identifier(file_format)
+    try:
+        spark.read.format(file_format).schema("id int").load().inputFiles()
+    except (PySparkException, Py4JJavaError) as failure:
+        if re.search("Failed to find (the )?data source", str(failure)):
+            raise ValueError(f"The format {file_format!r} is not available in this session") from None
+
+
 def scratch_schema(spark: SparkSession) -> str:
     """Create an empty schema in the shared scratch folder, for a run that must not touch any environment."""
     schema = f"scratch_{uuid4().hex}"

@@ -19,6 +19,10 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
+    @property
+    def name(self) -> str:
+        return f"{self.writer}-{self.number}"
+
 
 def completed(root: Folder, write_name: str = "*") -> list[Folder]:
     """The folders below ``root`` that were staged to the end, oldest first."""
@@ -28,7 +32,7 @@ def completed(root: Folder, write_name: str = "*") -> list[Folder]:
 
 def stage(root: Folder, batch: Batch | None, write: Callable[[Folder], None]) -> Folder:
     """Have ``write`` fill a new folder below ``root``, unless an earlier attempt at the same batch completed one."""
-    write_name = f"{batch.writer}-{batch.number}" if batch else uuid4().hex
+    write_name = batch.name if batch else uuid4().hex
     if batch and (earlier := completed(root, write_name)):
         return earlier[0]
     folder = root / write_name / f"{time.time_ns()}-{uuid4().hex[:8]}"

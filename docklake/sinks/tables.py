@@ -3,14 +3,15 @@
 Both are ordinary catalog tables that any Spark reader can query. Each takes one writer at a time.
 """
 
-import json
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,30 @@ def _column_types(schema: T.StructType) -> list[tuple[str, str]]:
     return sorted((field.name, field.dataType.simpleString()) for field in schema)
 
 
+def require_columns(rows: DataFrame, stored: T.StructType, table: str) -> None:
+    if _column_types(rows.schema) != _column_types(stored):
+        raise SchemaMismatch(f"{table} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+
+
+class Storage(NamedTuple):
+    """What the catalog says about a table."""
+
+    file_format: str
+    folder: Folder
+    is_managed: bool
+
+    @property
+    def lists_folders(self) -> bool:
+        """Whether the table is simply the files in its folders. Delta keeps a log of its own instead."""
+        return self.file_format != "delta"
+
+
+def describe(spark: SparkSession, table: str) -> Storage:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    details = {row.col_name: row.data_type for row in rows}
+    return Storage(details["Provider"].lower(), Folder(spark, details["Location"]), details["Type"] == "MANAGED")
+
+
 def _partition_clause(folder: str) -> str:
     """The SQL for the partition stored in a folder such as ``feed=status/fetch_date=2025-01-31``."""
     pairs = (part.split("=", 1) for part in folder.split("/"))
@@ -60,12 +85,20 @@ class _Table:
         if self.spark.catalog.tableExists(self.name):
             return False
         location.make()
+        self._create(file_format, f"LOCATION {sql_text(location.path)}")
+        return True
+
+    def _create(self, file_format: str, placement: str = "") -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema.toNullable().toDDL()}) "
-            f"USING {file_format} {partitioning} LOCATION {sql_text(location.path)}"
+            f"USING {file_format} {partitioning} {placement}"
         )
-        return True
+
+    def add_columns(self, columns: Iterable[T.StructField]) -> None:
+        """Add those of the ``columns`` that the table lacks. They are null in the rows that it holds."""
+        if missing := [column for column in columns if column.name not in self.spark.table(self.name).columns]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({T.StructType(missing).toNullable().toDDL()})")
 
     def read(self) -> DataFrame:
         return self._namespace.read(self._table)
@@ -84,8 +117,7 @@ class _Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         stored = self.spark.table(self.name).schema
-        if _column_types(rows.schema) != _column_types(stored):
-            raise SchemaMismatch(f"{self.name} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+        require_columns(rows, stored, self.name)
         return rows.select(*stored.names)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
@@ -99,20 +131,45 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A table that only grows. It is created when first opened, in the session's ``spark.sql.sources.default``."""
+    """A table that only grows. It is created when first opened, in the format of the namespace's layout.
+
+    The catalog chooses where a ``managed`` table lies, and removes its files when it is dropped. Creating such a table
+    and appending to it without a batch take only SQL and DataFrame calls, which a remote session has too.
+    """
 
     def __init__(
-        self, namespace: Namespace, table: str, schema: T.StructType, partition_by: Sequence[str] = ()
+        self,
+        namespace: Namespace,
+        table: str,
+        schema: T.StructType,
+        partition_by: Sequence[str] = (),
+        managed: bool = False,
     ) -> None:
         super().__init__(namespace, table, schema, partition_by)
         self._staging = Folder(self.spark, namespace.location) / "_staging" / table
-        if self._create_if_missing(self.spark.conf.get("spark.sql.sources.default"), self._home):
+        file_format = namespace.layout.file_format or self.spark.conf.get("spark.sql.sources.default")
+        if managed:
+            self._create_managed_if_missing(file_format)
+        elif self._create_if_missing(file_format, self._home):
             self._add_partitions(_partition_folders(self._home, len(self.partition_by)))
 
-    def _storage(self) -> tuple[str, Folder]:
-        """The table's format and folder."""
-        details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
-        return details["provider"].lower(), Folder(self.spark, details["location"])
+    def _create_managed_if_missing(self, file_format: str) -> None:
+        try:
+            if not self.spark.catalog.tableExists(self.name):
+                self._create(file_format)
+        except PySparkException as failure:
+            if failure.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            # A catalog that lives only as long as its session finds the files of earlier sessions again.
+            names = self._home.glob("part-*") or self._home.glob("*=*/part-*")
+            if not names:
+                self._create_if_missing(file_format, self._home)
+                return
+            self.spark.catalog.createTable(self.name, self._home.path, names[0].rpartition(".")[2])
+            self._add_partitions(_partition_folders(self._home, names[0].count("/")))
+
+    def storage(self) -> Storage:
+        return describe(self.spark, self.name)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows as they are, and return how many were written, as counted by the write itself.
@@ -125,8 +182,8 @@ class AppendTable(_Table):
             writer.insertInto(self.name)
             return written.get["rows"]
 
-        file_format, location = self._storage()
-        if file_format == "delta":
+        file_format, location, _ = storage = self.storage()
+        if not storage.lists_folders:
             # Delta's own log knows which batches it has. It does not run a write that it skips, so count apart.
             self._conform(rows).write.options(txnAppId=batch.writer, txnVersion=batch.number).insertInto(self.name)
             return rows.count()
@@ -136,22 +193,55 @@ class AppendTable(_Table):
             nonlocal row_count
             writer.save(folder.path, format=file_format, partitionBy=self.partition_by)
             row_count = written.get["rows"]
+            self._forget_earlier_staging(batch, folder if was_attempted else self._staging / batch.name)
 
+        was_attempted = bool(self._staging.glob(batch.name))
         staged = stage(self._staging, batch, write)
         staged.move_files(staged.glob("*/" * len(self.partition_by) + "part-*"), location)
         self._add_partitions({name: location / name for name in _partition_folders(staged, len(self.partition_by))})
         self.spark.catalog.refreshTable(self.name)
         return row_count
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions | None = None) -> int:
+    def _forget_earlier_staging(self, batch: Batch, folder: Folder) -> None:
+        """A stream never goes back to a batch once it has begun the next, so what this run staged for that can go."""
+        number, earlier = self._namespace.own_staging.get((self.name, batch.writer), (batch.number, None))
+        self._namespace.own_staging[self.name, batch.writer] = (batch.number, folder)
+        if number < batch.number:
+            earlier.remove()
+
+    def will_write(self, batch: Batch | None) -> bool:
+        """Whether `append` is sure to compute the rows that it is given, which it does not for a batch that it has."""
+        return batch is None or (self.storage().lists_folders and not completed(self._staging, batch.name))
+
+    def hand_over(self, partitions: Sequence[str], other: "AppendTable") -> None:
+        """Move the files of some partition folders to a table of the same format and columns."""
+        source, target = self.storage(), other.storage()
+        require_columns(self.read(), other.read().schema, other.name)
+        if source.file_format != target.file_format or not source.lists_folders:
+            raise ValueError(f"Files cannot be moved from {source.file_format} to {target.file_format} tables")
+        other._add_partitions({name: target.folder / name for name in partitions})
+        try:
+            for name in partitions:
+                source.folder.move_files(source.folder.glob(f"{name}/[^._]*"), target.folder)
+        finally:
+            for table in (self, other):
+                self.spark.catalog.refreshTable(table.name)
+
+    def append_missing(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: Partitions | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> int:
         """Add one row for each key that the table lacks, null equalling null. Safe to repeat after a stop.
 
         A key must imply its partition, since only the ``partitions`` that the rows fall in are searched. Callers
-        who know them already spare a pass over the rows.
+        who know them already spare a pass over the rows. ``narrow`` may drop stored rows that cannot match.
         """
         # As one struct, the key compares nulls as equal, and one shuffle serves both steps.
         key = F.struct(*keys).alias("_key")
-        stored = self.read_partitions(partitions or self.partitions_of(rows)).select(key)
+        stored = narrow(self.read_partitions(partitions or self.partitions_of(rows))).select(key)
         offered = rows.select(key, *rows.drop(*keys).columns).dropDuplicates(["_key"])
         missing = offered.join(stored, "_key", "left_anti").select("_key.*", "*").drop("_key")
         return self.append(self._gathered(missing))

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from docklake.feeds import REGIONS, STATIONS, STATUS, WEATHER, Feed
-from docklake.session import apply_defaults
 
 SYSTEM_SCHEMA = "system_id bigint, name string, base_url string"
 SITE_SCHEMA = "region_id string, lat double, lon double"
@@ -26,9 +25,6 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        apply_defaults(self.spark)
-
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docklake.concurrency import side_by_side
 from docklake.feeds import DAILY_FEEDS, TEN_MINUTE_FEEDS, Feed
-from docklake.jobs.load import LoadReport, load_into, raw_table
+from docklake.jobs.load import LoadReport, load_into
 from docklake.jobs.polling import landing_table
-from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Batch, Namespace
+from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Batch, Namespace, RawTable
 from docklake.streaming.runner import TEN_MINUTES, follow, start
 
 
@@ -21,7 +21,7 @@ def start_ingest(
     on_load: Callable[[LoadReport], None] = lambda report: None,
 ) -> StreamingQuery:
     """Start loading one feed's landing table by the rules of `docklake.jobs.load.load_feed`."""
-    raw_table(namespace, feed)  # Readers find the table even before the first response.
+    RawTable(namespace, feed)  # Readers find the table even before the first response.
 
     def load(polls: DataFrame, batch: Batch) -> None:
         on_load(load_into(namespace, polls, feed, batch=batch))

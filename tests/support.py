@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from docklake.feeds import ALL_FEEDS, STAMP, STATUS, Feed
+from docklake.session import apply_defaults
 
 TABLES = ("bike_systems", "weather_sites", *(name for feed in ALL_FEEDS for name in (feed.table, feed.polls_table)))
 
@@ -45,6 +47,7 @@ def local_session(warehouse: Path) -> SparkSession:
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    apply_defaults(spark)
     return spark
 
 
@@ -76,6 +79,24 @@ def stop_once(monkeypatch, owner: type, method: str, after_calls: int = 0) -> No
     monkeypatch.setattr(owner, method, stopping)
 
 
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlsplit(uri).path))
+
+
+@contextmanager
+def unreadable(files: Iterable[str | Path]) -> Iterator[None]:
+    """Damage some of a test's own files on purpose for the length of a block, to prove that nothing reads them."""
+    contents = {path: path.read_bytes() for path in (local_path(str(file)) for file in files)}
+    assert contents
+    try:
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from docklake.feeds import ALL_FEEDS, REGIONS, STAMP, STATIONS, STATUS, WEATHER
 from docklake.functions.clock import utc_date
-from docklake.jobs import archive, board, hourly, load, maintenance, silver, station_tables
+from docklake.jobs import archive, board, hourly, load, maintenance, migration, silver, station_tables
+from docklake.jobs.history import compact
 from docklake.jobs.load import LoadReport
 from docklake.plans import sql
 from docklake.sinks import AppendTable, ReplaceTable, SchemaMismatch
@@ -86,7 +87,7 @@ def test_the_archive_keeps_each_poll_once_and_gives_it_back_unchanged(data, sche
 
 
 def test_backfill_adds_only_pairs_of_id_and_stamp_that_are_missing(spark, schema, namespace):
-    maintenance.import_history(status_frame(spark, [status_row("a", 0, 9)] * 2), STATUS, schema=schema)
+    migration.import_history(status_frame(spark, [status_row("a", 0, 9)] * 2), STATUS, schema=schema)
     body = envelope(STATUS, [{"station_id": name, "num_bikes_available": n} for n, name in enumerate("abb")])
     polls = frame(spark, [poll(1, body), poll(1, body), poll(2, HALF_SOUND)], STATUS.poll_schema)
     for added, skipped in ((2, 1), (0, 3)):
@@ -97,8 +98,8 @@ def test_backfill_adds_only_pairs_of_id_and_stamp_that_are_missing(spark, schema
 
 
 def test_compaction_keeps_every_row_in_one_file_per_day_and_can_be_repeated(data, schema):
-    compacted = maintenance.compact(data.status.repartition(20), STATUS, schema=schema)
-    compacted = maintenance.compact(compacted, STATUS, schema=schema, dates=[date(2025, 11, 2)])
+    compacted = compact(data.status.repartition(20), STATUS, schema=schema)
+    compacted = compact(compacted, STATUS, schema=schema, dates=[date(2025, 11, 2)])
     assert len(compacted.inputFiles()) == compacted.select("snapshot_date").distinct().count()
     assert_same_rows(compacted.drop("snapshot_date"), data.status)
 

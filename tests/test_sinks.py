@@ -23,6 +23,7 @@ from docklake.sinks import (
     superseded_folders,
     tables,
 )
+from docklake.sources.dataset import Dataset
 from tests.support import Stop, assert_same_rows, frame, stop_once
 
 SCHEMA = T.StructType().add("id", T.IntegerType()).add("day", T.DateType())
@@ -177,9 +178,16 @@ def test_tables_work_in_folders_with_unusual_names(spark, rows, tmp_path, name):
 
 def test_settings_are_filled_in_but_never_overridden(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "7m")
+    session.conf.set("spark.sql.files.openCostInBytes", "7m")
     apply_defaults(session)
-    assert {name: session.conf.get(name) for name in DEFAULTS} == DEFAULTS | {"spark.sql.files.maxPartitionBytes": "7m"}
+    assert {name: session.conf.get(name) for name in DEFAULTS} == DEFAULTS | {"spark.sql.files.openCostInBytes": "7m"}
+
+
+def test_opening_tables_changes_no_setting_of_the_session(spark, awkward):
+    session = spark.newSession()
+    before = session.conf.getAll
+    AppendTable(Namespace(session, schema=scratch_schema(session)), "t", Dataset(session, awkward).regions.schema)
+    assert session.conf.getAll == before
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
