@@ -80,6 +80,17 @@ def on_utc_dates(instant: str, dates: Collection[date]) -> Column:
     return in_range & utc_date(instant).isin(list(dates))
 
 
+def in_periods(instant: str, numbers: Collection[int], seconds: int) -> Column:
+    """Whether an instant falls in one of some numbered periods, as ranges that Parquet can prune by."""
+    numbers = set(numbers)
+    starts, ends = (sorted(n for n in numbers if n + step not in numbers) for step in (-1, 1))
+    ranges = (
+        f"{instant} >= timestamp_seconds({start * seconds}) AND {instant} < timestamp_seconds({(end + 1) * seconds})"
+        for start, end in zip(starts, ends)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def epoch_near(epoch_seconds: str, instant: str, before: int, after: int) -> Column:
     """Whether a feed's own clock reading lies within so many seconds of an instant; null if it is null.
 

@@ -115,14 +115,14 @@ def _in_period(facts: DataFrame, periods: Lookup, keys: Sequence[str]) -> DataFr
 def band_join(left: DataFrame, right: DataFrame, key: str, left_at: str, right_at: str, seconds: int) -> DataFrame:
     """Pair rows of the same key whose instants are at most ``seconds`` apart. Pass the smaller side as ``right``.
 
-    The join is on key and time bucket, which splits hot keys; each right row is copied to two buckets.
+    The join is on key and time bucket, with each right row copied to two buckets. Buckets with very many left rows
+    are salted.
     """
     earliest, latest = shift(right_at, -seconds), shift(right_at, seconds)
-    width = 2 * seconds
+    width, bucket = 2 * seconds, [key, "_bucket"]
     reaching = right.withColumn("_bucket", F.explode(F.array(period(earliest, width), period(latest, width))))
-    return (
-        left.withColumn("_bucket", period(left_at, width))
-        .join(reaching, [key, "_bucket"])
-        .where(F.col(left_at).between(earliest, latest))
-        .drop("_bucket")
-    )
+    left = left.withColumn("_bucket", period(left_at, width))
+    demand = left.groupBy(*bucket).agg((F.count("*") / skew.ROWS_PER_SALT).alias("salts"))
+    left, reaching = skew.salt_hot_keys(left, reaching, bucket, demand)
+    pairs = left.join(reaching, [*bucket, skew.SALT]).where(F.col(left_at).between(earliest, latest))
+    return pairs.drop("_bucket", skew.SALT)

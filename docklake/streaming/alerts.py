@@ -1,8 +1,6 @@
 """Incidents and alerts, kept up to date as rows arrive. A late row may create, merge, change or withdraw them."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +14,10 @@ from docklake.functions.clock import HOUR, MINUTE
 from docklake.operators import guards
 from docklake.operators.skew import Lookup, lookup_join, measured
 from docklake.operators.temporal import band_join
-from docklake.scratch import cached, materialize
+from docklake.scratch import materialize
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace, ReplaceTable
 from docklake.streaming.runner import TEN_MINUTES, start
+from docklake.streaming.spans import SpanTable, consecutive, days_near, with_session
 
 FEED_FAILURES_TABLE = "feed_failure_alerts"
 CLOSURES_TABLE = "station_closures"
@@ -30,6 +29,9 @@ EMPTY_FOR = 30 * MINUTE
 _LOOK_BACK = EMPTY_FOR + MAX_SILENCE
 """An episode that began this long before a new reading, and reaches it, has had its alert already."""
 
+_LOOK_AHEAD = _LOOK_BACK + MAX_SILENCE
+"""The same holds the other way in time. One step more shows the reading that clears a shorter episode."""
+
 
 def start_feed_failure_alerts(
     polls: DataFrame,
@@ -69,12 +71,6 @@ def start_feed_failure_alerts(
     return start(outcomes, namespace, FEED_FAILURES_TABLE, update, every)
 
 
-def _dates_from(table: ReplaceTable, rows: DataFrame, instant: str) -> list[date]:
-    """The dates of a table of spans, filed by their end, on which a span may end that touches one of the rows."""
-    earliest = rows.agg(clock.utc_date(clock.shift(F.min(instant), -MAX_SILENCE))).first()[0]
-    return [day for day in table.dates() if earliest and day >= earliest]
-
-
 def start_closure_sessions(
     status: DataFrame, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA, every: str | None = TEN_MINUTES
 ) -> StreamingQuery:
@@ -88,14 +84,15 @@ def start_closure_sessions(
         F.col("is_installed").eqNullSafe(0).alias("uninstalled"),
         clock.utc_date(STAMP).alias("last_date"),
     )
-    sessions = ReplaceTable(namespace, CLOSURES_TABLE, closed.schema, "last_date")
+    sessions = SpanTable(namespace, CLOSURES_TABLE, closed.schema, "started_at")
 
     def update(rows: DataFrame, batch: Batch) -> None:
         # Rows of one half hour always share a session. Fusing them first bounds what a station's window must hold.
-        with cached(_fuse(rows.withColumn("session", clock.period("started_at", MAX_SILENCE)))) as arrived:
-            dates = _dates_from(sessions, arrived, "started_at")
-            spans = arrived.unionByName(sessions.read_partitions({"last_date": dates}))
-            sessions.replace(_merge_touching(spans), dates, batch)
+        arrived = materialize(_fuse(rows.withColumn("session", clock.period("started_at", MAX_SILENCE))), "closures")
+        dates = sessions.dates_reaching(days_near(arrived, "started_at", 2 * MAX_SILENCE))
+        spans = arrived.unionByName(sessions.read(dates))
+        merged = _fuse(with_session(spans, F.col("started_at"), clock.shift("last_at", MAX_SILENCE)))
+        sessions.replace(merged, dates, batch)
 
     return start(closed, namespace, CLOSURES_TABLE, update, every)
 
@@ -114,20 +111,14 @@ def _fuse(spans: DataFrame) -> DataFrame:
     )
 
 
-def _merge_touching(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("station_id").orderBy("started_at", "last_at")
-    reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = ~basis.follows_closely(reach, F.col("started_at")).eqNullSafe(True)
-    return _fuse(spans.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order)))
-
-
 def start_empty_alerts(
     status: DataFrame, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA, every: str | None = TEN_MINUTES
 ) -> StreamingQuery:
     """Keep an alert for each time that a station has been empty for half an hour, cleared when bikes return.
 
     A late reading can split an episode, so readings are remembered. For each station, a micro-batch goes over those
-    from shortly before its earliest new one; an alert that was already raised by then is continued, not recomputed.
+    from shortly before its first new one to shortly after its last, and takes what lies beyond from the stored alerts.
+    Rows that are days apart are dealt with in turn, so the dates between them are neither read nor written.
     """
     namespace = Namespace(status.sparkSession, catalog, schema)
     counts = status.where(F.col(BIKES) >= 0).select("station_id", STAMP, BIKES, clock.utc_date(STAMP).alias("utc_date"))
@@ -136,48 +127,56 @@ def start_empty_alerts(
         "station_id string, empty_since timestamp, alert_at timestamp, cleared_at timestamp, last_at timestamp, "
         "last_date date"
     )
-    alerts = ReplaceTable(namespace, EMPTY_ALERTS_TABLE, alert_schema, "last_date")
+    alerts = SpanTable(namespace, EMPTY_ALERTS_TABLE, alert_schema, "empty_since")
 
     def update(rows: DataFrame, batch: Batch) -> None:
         seen.append(rows, batch)
-        changed = measured(rows.groupBy("station_id").agg(F.min(STAMP).alias("changed_at")))
-        earliest = changed.rows.agg(F.min(F.unix_seconds("changed_at"))).first()[0]
-        if earliest is None:
-            return
-        since = F.timestamp_seconds(F.lit(earliest - _LOOK_BACK))
-        recent = seen.read().where((F.col("utc_date") >= clock.utc_date(since)) & (F.col(STAMP) >= since))
-        dates = _dates_from(alerts, changed.rows, "changed_at")
-        stored = lookup_join(alerts.read_partitions({"last_date": dates}), changed, ["station_id"], "left")
-        alerts.replace(_revise_alerts(stored, _readings_to_review(recent, changed)), dates, batch)
+        for days in consecutive(days_near(rows, STAMP, _LOOK_AHEAD)):
+            span = (F.min(STAMP).alias("changed_at"), F.max(STAMP).alias("changed_until"))
+            changed = measured(rows.where(F.col("utc_date").isin(days)).groupBy("station_id").agg(*span))
+            readings = _readings_to_review(seen.read_partitions({"utc_date": days}), changed)
+            dates = alerts.dates_reaching(days)
+            stored = lookup_join(alerts.read(dates), changed, ["station_id"], "left")
+            alerts.replace(_revise_alerts(stored, readings), dates, Batch(f"{batch.writer}-{days[0]}", batch.number))
 
     return start(counts, namespace, EMPTY_ALERTS_TABLE, update, every)
 
 
 def _readings_to_review(status: DataFrame, changed: Lookup) -> DataFrame:
-    """Each station's readings near a zero, from shortly before its ``changed_at`` on."""
+    """Each station's readings near a zero, from shortly before its ``changed_at`` to after its ``changed_until``."""
 
     def under_review(rows: DataFrame) -> DataFrame:
-        is_recent = F.col(STAMP) >= clock.shift("changed_at", -_LOOK_BACK)
-        return lookup_join(rows, changed, ["station_id"], condition=is_recent)
+        reviewed = clock.shift("changed_at", -_LOOK_BACK), clock.shift("changed_until", _LOOK_AHEAD)
+        return lookup_join(rows, changed, ["station_id"], condition=F.col(STAMP).between(*reviewed))
 
     readings = near_zeros(status, under_review(status.where(F.col(BIKES) == 0)), [BIKES])
     return materialize(under_review(readings).withColumnRenamed(BIKES, "bikes"), "readings")
 
 
 def _revise_alerts(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The ``stored`` alerts, given that each station's readings are as before up to its ``changed_at``."""
-    look_from = clock.shift("changed_at", -_LOOK_BACK)
-    in_reach = basis.follows_closely(F.col("last_at"), F.col("changed_at")).eqNullSafe(True)
-    continued = stored.where(in_reach & (F.col("empty_since") < look_from)).select(
+    """The ``stored`` alerts, given that a station's readings changed only from ``changed_at`` to ``changed_until``."""
+
+    def in_reach(start: str) -> Column:
+        ends_late_enough = basis.follows_closely(F.col("last_at"), F.col("changed_at"))
+        return (ends_late_enough & basis.follows_closely(F.col("changed_until"), F.col(start))).eqNullSafe(True)
+
+    reached = stored.where(in_reach("empty_since"))
+    continued = reached.where(F.col("empty_since") < clock.shift("changed_at", -_LOOK_BACK)).select(
         "station_id", F.struct("empty_since", "alert_at", "last_at").alias("earlier")
     )
+    going_on = reached.where(F.col("last_at") > clock.shift("changed_until", _LOOK_BACK)).select(
+        "station_id", F.struct("empty_since", "cleared_at", "last_at").alias("later")
+    )
+    goes_on = (F.col("last_at") > F.col("changed_until")) & (F.col("last_at") >= F.col("later.empty_since"))
+    last_at = F.when(goes_on, F.col("later.last_at")).otherwise(F.col("last_at"))
     began_before = F.col("started_at") < F.col("changed_at")
     earlier = F.when(began_before & (F.col("started_at") <= F.col("earlier.last_at")), F.col("earlier"))
     due_at = clock.shift("started_at", EMPTY_FOR)
     episodes = (
-        zero_episodes(readings, ["station_id", "changed_at"], "bikes")
-        .where(in_reach & ((F.col("last_at") >= due_at) | began_before))
+        zero_episodes(readings, ["station_id", "changed_at", "changed_until"], "bikes")
+        .where(in_reach("started_at") & ((F.col("last_at") >= due_at) | began_before))
         .join(continued, "station_id", "left")
+        .join(going_on, "station_id", "left")
         .withColumns({"earlier": earlier, "due_at": due_at})
         .where(F.col("earlier").isNotNull() | (F.col("last_at") >= F.col("due_at")))
     )
@@ -193,8 +192,8 @@ def _revise_alerts(stored: DataFrame, readings: DataFrame) -> DataFrame:
         "station_id",
         F.coalesce("earlier.empty_since", "started_at").alias("empty_since"),
         F.coalesce("earlier.alert_at", "raised_at").alias("alert_at"),
-        F.col("recovered_at").alias("cleared_at"),
-        "last_at",
-        clock.utc_date("last_at").alias("last_date"),
+        F.when(goes_on, F.col("later.cleared_at")).otherwise(F.col("recovered_at")).alias("cleared_at"),
+        last_at.alias("last_at"),
+        clock.utc_date(last_at).alias("last_date"),
     )
-    return revised.unionByName(stored.where(~in_reach).drop("changed_at"))
+    return revised.unionByName(stored.where(~in_reach("empty_since")).drop("changed_at", "changed_until"))

@@ -1,13 +1,17 @@
 """Notice that a station has dropped out of the status feed, which no arriving row of its own can announce."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docklake.feeds import STAMP
-from docklake.functions.clock import HOUR, SLOT, truncate
-from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace
+from docklake.functions.clock import DAY, HOUR, SLOT, period, shift, truncate, utc_date
+from docklake.scratch import materialize, materialize_observing
+from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Batch, Namespace, ReplaceTable
 from docklake.streaming.runner import TEN_MINUTES, start
+from docklake.streaming.spans import SpanTable, days_near, with_session
 
 SILENCE_ALERTS_TABLE = "station_silence_alerts"
 
@@ -20,25 +24,37 @@ def start_silence_alerts(
     silence: int = HOUR,
     patience: int = 2 * SLOT,
 ) -> StreamingQuery:
-    """Append an alert when a station has had no row in the slots that start within ``silence`` of its last one's.
+    """Keep an alert for each time that a station had no row in the slots that start within ``silence`` of its last.
 
-    The other stations' rows are the clock: the alert goes out once they are ``patience`` past ``silent_until``, the
-    last of those slots. It tells what was known then, and a row that comes later does not take it back; for the holes
-    that remain in the end, see `docklake.analytics.quality.coverage_gaps`. So this job alone can use a watermark, and
-    its state is one open session per station.
+    The other stations' rows are the clock: the alert appears once they are ``patience`` past ``silent_until``, the
+    last of those slots. The spans in which each station was heard are kept in a table, so a late row shortens, splits
+    or withdraws an alert, and the result depends neither on the order of arrival nor on how rows are cut into batches.
     """
     namespace = Namespace(status.sparkSession, catalog, schema)
-    # Cutting stamps to slots lets each task reduce a hot station to one row per slot before the shuffle.
-    ended = (
-        status.select("station_id", STAMP, truncate(STAMP, SLOT).alias("slot_start"))
-        .withWatermark("slot_start", f"{patience} seconds")
-        .groupBy("station_id", F.session_window("slot_start", f"{silence} seconds"))
-        .agg(F.max(STAMP).alias("last_seen"))
-        .select("station_id", "last_seen", F.col("session_window.end").alias("silent_until"))
-    )
-    table = AppendTable(namespace, SILENCE_ALERTS_TABLE, ended.schema)
-
-    def update(rows: DataFrame, _batch: Batch) -> None:
-        table.append_missing(rows, ["station_id", "last_seen"])
-
-    return start(ended, namespace, SILENCE_ALERTS_TABLE, update, every)
+    heard = status.select("station_id", *(F.col(STAMP).alias(name) for name in ("first_seen", "last_seen")))
+    heard = heard.withColumn("last_date", utc_date("last_seen"))
+    silent_until = shift(truncate("last_seen", SLOT), silence)
+    alert = ["station_id", "last_seen", silent_until.alias("silent_until"), "last_date"]
+    spans = SpanTable(namespace, f"{SILENCE_ALERTS_TABLE}_spans", heard.schema, "first_seen")
+    alerts = ReplaceTable(namespace, SILENCE_ALERTS_TABLE, heard.select(alert).schema, "last_date")
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        arrived = materialize(_fuse(rows.withColumn("session", period(truncate("last_seen", SLOT), silence))), "heard")
+        dates = set(spans.dates_reaching(days_near(arrived, "last_seen", 2 * (silence + SLOT))))
+        if newest := spans.last_date():
+            # Whatever the batch holds, it may move the clock on past spans that had ended shortly before.
+            dates |= {newest - timedelta(back) for back in range((silence + patience + SLOT) // DAY + 2)}
+        known = arrived.unionByName(spans.read(sorted(dates)))
+        merged = _fuse(with_session(known, truncate("first_seen", SLOT), silent_until))
+        merged, last_slot = materialize_observing(merged, "heard", F.max(period("last_seen", SLOT)))
+        is_due = F.unix_seconds(silent_until) + patience <= (last_slot or 0) * SLOT
+        # Alerts go first: until the spans change, a batch that is offered again finds the same dates.
+        alerts.replace(merged.where(is_due).select(alert), dates, batch)
+        spans.replace(merged, sorted(dates), batch)
+
+    return start(heard, namespace, SILENCE_ALERTS_TABLE, update, every)
+
+
+def _fuse(spans: DataFrame) -> DataFrame:
+    ends = (F.max(name).alias(name) for name in ("last_seen", "last_date"))
+    return spans.groupBy("station_id", "session").agg(F.min("first_seen").alias("first_seen"), *ends).drop("session")

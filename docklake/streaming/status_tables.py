@@ -12,7 +12,7 @@ from docklake.analytics.basis import BIKES, CLOCK_TOLERANCE, DOCKS
 from docklake.concurrency import side_by_side
 from docklake.feeds import STAMP, STATUS
 from docklake.functions import clock
-from docklake.functions.clock import DAY, MINUTE
+from docklake.functions.clock import DAY, HOUR, MINUTE
 from docklake.operators.decode import scan
 from docklake.operators.rows import newest_row, union_all
 from docklake.operators.skew import lookup_join, measured
@@ -64,7 +64,16 @@ def start_new_reports(
     table = AppendTable(namespace, REPORTS_TABLE, reports.schema, ["utc_date"])
 
     def update(rows: DataFrame, _batch: Batch) -> None:
-        table.append_missing(rows, report)
+        # Only stored reports of the batch's own hours are read, and only those with its own times are shuffled.
+        hours, dates = rows.agg(F.collect_set(clock.period("reported_at", HOUR)), F.collect_set("utc_date")).first()
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            stored = stored.where(clock.in_periods("reported_at", hours, HOUR))
+            if stored.isEmpty():
+                return stored.limit(0)
+            return lookup_join(stored, measured(rows.select(*report[:2]).distinct()), report[:2])
+
+        table.append_missing(rows, report, {"utc_date": dates}, narrow)
 
     return start(reports, namespace, REPORTS_TABLE, update, every)
 

@@ -117,6 +117,12 @@ def test_band_join_includes_both_ends_and_repeats(spark):
     assert_same_rows(band_join(*sides, "key", "l_at", "r_at", 840), expected)
 
 
+def test_band_join_spreads_a_hot_key_whose_rows_share_one_instant(spark, large_inputs):
+    left = frame(spark, [("hot", at(0), n) for n in range(3000)], "key string, l_at timestamp, l int")
+    joined = band_join(left, frame(spark, [("hot", at(1))], "key string, r_at timestamp"), "key", "l_at", "r_at", 300)
+    assert joined.count() == 3000 and largest_share(joined) < 0.3
+
+
 def test_a_lookup_table_is_broadcast_only_up_to_its_measured_size(spark, monkeypatch):
     facts = frame(spark, events(7, 10), EVENTS)
     lookup = skew.measured(frame(spark, [("a", "x" * 1000)], "key string, name string"))

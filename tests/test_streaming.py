@@ -15,7 +15,7 @@ from docklake.folders import Folder
 from docklake.jobs.load import LoadReport, quarantine_table
 from docklake.jobs.polling import land
 from docklake.plans import sql
-from docklake.sinks import AppendTable, ReplaceTable
+from docklake.sinks import AppendTable, Namespace, ReplaceTable, scratch_schema
 from docklake.sources.dataset import Dataset
 from docklake.streaming import alerts, ingest, liveness, status_tables
 from tests.support import (
@@ -24,10 +24,12 @@ from tests.support import (
     at,
     envelope,
     frame,
+    local_path,
     poll,
     run_sql,
     status_row,
     stop_once,
+    unreadable,
     weather_body,
 )
 
@@ -48,6 +50,7 @@ JOBS = {
     "stream_closure_sessions": (alerts.start_closure_sessions, alerts.CLOSURES_TABLE, ["status"]),
     "stream_empty_alerts": (alerts.start_empty_alerts, alerts.EMPTY_ALERTS_TABLE, ["status"]),
     "stream_feed_failure_alerts": (alerts.start_feed_failure_alerts, alerts.FEED_FAILURES_TABLE, ["polls"]),
+    "stream_silence_alerts": (liveness.start_silence_alerts, liveness.SILENCE_ALERTS_TABLE, ["status"]),
 }
 
 
@@ -125,6 +128,7 @@ def test_an_alert_is_raised_continued_cleared_and_split_by_a_late_row(schema, na
         ({minute: 0 for minute in range(45, 900, 30)}, [(0, 45, None)]),
         ({900: 0, 930: 4}, [(0, 45, 930)]),
         ({20: 2, 885: 1}, [(29, 75, 885)]),
+        ({400: 3}, [(29, 75, 400), (405, 435, 885)]),
     ]
     for readings, expected in steps:
         status = stream_with([status_row("a", minute, bikes) for minute, bikes in readings.items()])
@@ -137,13 +141,51 @@ def test_silence_is_noticed_from_the_rows_of_others_despite_a_stop(schema, names
     def catch_up(**minutes: list[int]) -> DataFrame:
         status = stream_with([status_row(name, minute) for name in minutes for minute in minutes[name]])
         liveness.start_silence_alerts(status, schema=schema, every=None).awaitTermination()
-        return namespace.read(liveness.SILENCE_ALERTS_TABLE)
+        return namespace.read(liveness.SILENCE_ALERTS_TABLE).drop("last_date")
 
     assert catch_up(gone=[0, 11], slow=[10], steady=[0, 40, 80]).isEmpty()
     stop_after_first_write(monkeypatch, liveness.SILENCE_ALERTS_TABLE)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         catch_up(slow=[70], steady=[90])
-    assert_same_rows(catch_up(steady=[100], gone=[-5000]), [("gone", at(11), at(70))])
+    assert_same_rows(catch_up(steady=[100]), [("gone", at(11), at(70))])
+    assert_same_rows(catch_up(gone=[-5000, 65]), [("gone", at(-5000), at(-4940))])
+
+
+def test_a_backlog_gives_the_same_silence_alerts_file_by_file_as_in_one_batch(spark, stream_with, tmp_path):
+    for name, minutes in (("steady", range(120, 300, 10)), ("gone", range(0, 60, 10)), ("steady", range(0, 120, 10))):
+        stream_with([status_row(name, minute) for minute in minutes])
+    for files_per_batch in (1, 3):
+        reader = spark.readStream.schema(STATUS.table_schema).option("maxFilesPerTrigger", files_per_batch)
+        status, schema = reader.parquet(f"{tmp_path}/{STATUS.table}.parquet"), scratch_schema(spark)
+        liveness.start_silence_alerts(status, schema=schema, every=None).awaitTermination()
+        stored = Namespace(spark, schema=schema).read(liveness.SILENCE_ALERTS_TABLE)
+        assert_same_rows(stored.drop("last_date"), [("gone", at(50), at(110))])
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "status" in job[2]])
+def test_a_row_two_weeks_late_leaves_the_dates_between_alone(spark, schema, namespace, stream_with, tmp_path, name):
+    def rows(day: int, *minutes: int) -> list[dict]:
+        stamps = (1440 * day + minute for minute in minutes)
+        return [status_row("a", n, 0, is_renting=0, last_reported=int(at(n).timestamp()), region_id="r") for n in stamps]
+
+    def files_between() -> set[Path]:
+        files = local_path(namespace.location).rglob("*_date=*/part-*")
+        return {file for file in files if "2025-11-03" <= file.parent.name[-10:] <= "2025-11-13"}
+
+    def catch_up(status_rows: list[dict]) -> None:
+        inputs = {"status": stream_with(status_rows), "weather": data.history_stream(WEATHER), "stations": data.stations}
+        start(*(inputs[need] for need in needs), schema=schema, every=None).awaitTermination()
+
+    (start, table, needs), data = JOBS[name], Dataset(spark, str(tmp_path))
+    on_time = [row for day in (0, 3, 7, 11, 14) for row in rows(day, 0, 20, 40)]
+    for feed in (WEATHER, STATIONS):
+        pq.write_table(arrow_table(on_time, feed.table_schema), tmp_path / f"{feed.table}.parquet")
+    catch_up(on_time)
+    with unreadable(before := files_between()):
+        catch_up(rows(0, 42) + rows(14, 42))
+    assert files_between() == before
+    expected = run_sql(sql.statement(name), tmp_path)
+    assert_same_rows(namespace.read(table).select(*expected.column_names), expected)
 
 
 @pytest.mark.parametrize("finished_moves", [0, 1])
