@@ -106,7 +106,7 @@ def _follow(spark: SparkSession, options: Options) -> None:
         "polls": follow(polling.landing_table(namespace, STATUS)),
         "status": follow(RawTable(namespace, STATUS)),
         "weather": follow(RawTable(namespace, WEATHER)),
-        "stations": history.read_history(namespace, STATIONS),
+        "stations": partial(history.read_history, namespace, STATIONS),
     }
     start, needs = LIVE_TABLES[options.table]
     start(*(inputs[name] for name in needs), every=options.every, **_target(options)).awaitTermination()

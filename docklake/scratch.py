@@ -64,6 +64,16 @@ def discarding_intermediates() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def keeping_intermediates() -> Iterator[None]:
+    """Exempt what `materialize` makes in the block from any `discarding_intermediates` around it."""
+    token = _to_discard.set([])
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` among the actions of a block. The lineage stays, so what an executor loses is recomputed."""

@@ -1,7 +1,9 @@
 """Tables that follow the status stream. None depends on the order of arrival or on restarts."""
 
+import time
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,9 @@ from docklake.functions import clock
 from docklake.functions.clock import DAY, HOUR, MINUTE
 from docklake.operators.decode import scan
 from docklake.operators.rows import newest_row, union_all
-from docklake.operators.skew import lookup_join, measured
+from docklake.operators.skew import Lookup, lookup_join, measured
 from docklake.operators.temporal import band_join
-from docklake.scratch import cached
+from docklake.scratch import cached, keeping_intermediates
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace, ReplaceTable
 from docklake.streaming.runner import TEN_MINUTES, start
 
@@ -31,6 +33,19 @@ STEPS_PER_WINDOW = 3
 SAME_RUN = 5 * MINUTE
 """Status and weather stamped at most this far apart belong to one scheduled run."""
 
+Stations = DataFrame | Callable[[], DataFrame]
+
+
+def _station_regions(stations: Stations) -> Callable[[], Lookup]:
+    """The current regions. Given a way to read the stations, a long-running job looks again every hour."""
+
+    @lru_cache(maxsize=1)
+    def as_of(_hour: float) -> Lookup:
+        with keeping_intermediates():
+            return measured(basis.station_regions(stations() if callable(stations) else stations))
+
+    return lambda: as_of(time.time() // HOUR if callable(stations) else 0)
+
 
 def start_latest_status(
     polls: DataFrame, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA, every: str | None = TEN_MINUTES
@@ -80,7 +95,7 @@ def start_new_reports(
 
 def start_region_windows(
     status: DataFrame,
-    stations: DataFrame,
+    stations: Stations,
     catalog: str = DEFAULT_CATALOG,
     schema: str = DEFAULT_SCHEMA,
     every: str | None = TEN_MINUTES,
@@ -111,12 +126,12 @@ def start_region_windows(
         )
 
     usable = status.where(F.col(BIKES) >= 0).select("station_id", STAMP, BIKES, "is_renting")
-    regions = measured(basis.station_regions(stations))
-    window_schema = windows_of(usable.join(regions.rows, "station_id")).schema
+    regions = _station_regions(stations)
+    window_schema = windows_of(usable.join(regions().rows, "station_id")).schema
     table = ReplaceTable(namespace, REGION_WINDOWS_TABLE, window_schema, "utc_date")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(windows_of(lookup_join(rows, regions, ["station_id"]))) as added:
+        with cached(windows_of(lookup_join(rows, regions(), ["station_id"]))) as added:
             stored = table.read_partitions(table.partitions_of(added))
             table.replace(as_windows(added.unionByName(stored)), dates=(), batch=batch)
 
@@ -126,7 +141,7 @@ def start_region_windows(
 def start_status_weather_pairs(
     status: DataFrame,
     weather: DataFrame,
-    stations: DataFrame,
+    stations: Stations,
     catalog: str = DEFAULT_CATALOG,
     schema: str = DEFAULT_SCHEMA,
     every: str | None = TEN_MINUTES,
@@ -137,7 +152,7 @@ def start_status_weather_pairs(
     batch's pairs are safe, so a batch that is offered again cannot meet its own rows.
     """
     namespace = Namespace(status.sparkSession, catalog, schema)
-    regions = measured(basis.station_regions(stations))
+    regions = _station_regions(stations)
     day = clock.utc_date(STAMP).alias("utc_date")
     status = status.select("station_id", F.col(STAMP).alias("status_at"), BIKES, day)
     weather = weather.select("region_id", F.col(STAMP).alias("weather_at"), "temp", "rain_1h", day)
@@ -158,7 +173,7 @@ def start_status_weather_pairs(
     def update(rows: DataFrame, batch: Batch) -> None:
         arrived = rows.where(F.col("status_at").isNotNull()).select(*status.columns)
         new_weather = rows.where(F.col("weather_at").isNotNull()).select(*weather.columns)
-        with cached(lookup_join(arrived, regions, ["station_id"])) as new_status:
+        with cached(lookup_join(arrived, regions(), ["station_id"])) as new_status:
             old_weather = _seen_near(seen_weather, "weather_at", new_status, "status_at")
             old_status = _seen_near(seen_status, "status_at", new_weather, "weather_at")
             found = match(new_status, new_weather.unionByName(old_weather)).union(match(old_status, new_weather))

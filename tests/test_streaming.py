@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import numpy as np
@@ -61,7 +62,8 @@ def stream_with(spark, tmp_path) -> Callable[[list[dict]], DataFrame]:
     folder.mkdir()
 
     def deliver(rows: list[dict]) -> DataFrame:
-        pq.write_table(arrow_table(rows, STATUS.table_schema), folder / f"{uuid4().hex}.parquet")
+        pq.write_table(arrow_table(rows, STATUS.table_schema), folder / "_unfinished")
+        (folder / "_unfinished").rename(folder / f"{uuid4().hex}.parquet")
         return Dataset(spark, str(tmp_path)).history_stream(STATUS)
 
     return deliver
@@ -188,6 +190,24 @@ def test_a_row_two_weeks_late_leaves_the_dates_between_alone(spark, schema, name
     assert_same_rows(namespace.read(table).select(*expected.column_names), expected)
 
 
+def test_a_running_job_learns_of_stations_that_open_later(spark, schema, namespace, stream_with, monkeypatch):
+    def stations() -> DataFrame:
+        return frame(spark, [status_row(name, 0, region_id=name) for name in listed], STATIONS.table_schema)
+
+    listed = []
+    monkeypatch.setattr(status_tables, "time", SimpleNamespace(time=lambda: 3600 * len(listed)))
+    query = status_tables.start_region_windows(stream_with([]), stations, schema=schema, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        listed.append("new")
+        for _ in range(2):
+            stream_with([status_row("new", 0, 1)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(namespace.read(status_tables.REGION_WINDOWS_TABLE).select("row_count"), [(2,)] * 3)
+
+
 @pytest.mark.parametrize("finished_moves", [0, 1])
 def test_ingest_resumes_after_a_stop_without_losing_or_repeating(spark, schema, namespace, monkeypatch, finished_moves):
     sound = poll(1, envelope(STATUS, [{"station_id": "a"}]))
