@@ -115,13 +115,9 @@ def _broadcast_frequent_words(keyed: DataFrame, tokenizer: SharedTokenizer, limi
 
 
 def _repeated_words(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The candidates for the broadcast: short words that a slice of texts has more than once."""
+    """The candidates for the broadcast: short words that a batch of texts has more than once."""
     for batch in batches:
-        for part in slices(batch["text"], SLICE_BYTES):
-            words = tokenizer.split(batch["text"][part])
-            seen = pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
-            is_short = pc.less_equal(pc.binary_length(seen["word"]), SHORT_WORD_BYTES)
-            yield seen.filter(pc.and_(is_short, pc.greater(seen["count"], 1)))
+        yield from tokenizer.count_short_words(batch["text"]).filter(pc.field("count") > 1).to_batches()
 
 
 def _ranks(words: Words, frequent: pa.BinaryArray) -> np.ndarray:

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from docklake.llm.texts import bytes_of, offsets_of, over_texts, slices, span_hasher
-from docklake.llm.tokenizer import CACHED_WORDS, SHORT_WORD_BYTES, SLICE_BYTES, SharedTokenizer
+from docklake.llm.texts import bytes_of, offsets_of, over_texts, span_hasher
+from docklake.llm.tokenizer import CACHED_WORDS, SLICE_BYTES, SharedTokenizer
 
 TABLE_WORDS = 2**17
 SAMPLE_DOCUMENTS = 5_000
@@ -49,12 +49,7 @@ def _frequent(tokenizer: SharedTokenizer, limit: int, batches: Iterator[pa.Recor
     """The most frequent short words, in that order, with their lengths in tokens."""
     tally = pa.table({"word": pa.array([], pa.binary()), "count": pa.array([], pa.int64())})
     for batch in batches:
-        for part in slices(batch["text"], SLICE_BYTES):
-            words = tokenizer.split(batch["text"][part])
-            seen = pa.table({"word": words.distinct, "count": np.bincount(words.codes)})
-            seen = seen.filter(pc.binary_length(pc.field("word")) <= SHORT_WORD_BYTES)
-            summed = pa.concat_tables([tally, seen]).group_by("word", use_threads=False).aggregate([("count", "sum")])
-            tally = summed.rename_columns({"count_sum": "count"}).sort_by([("count", "descending")])[: 2 * limit]
+        tally = tokenizer.count_short_words(batch["text"], tally).sort_by([("count", "descending")])[: 2 * limit]
     frequent = tally["word"][:limit].combine_chunks()
     yield pa.record_batch({"word": frequent, "length": tokenizer.worker_cache(0).ids(frequent).value_lengths()})
 

@@ -143,6 +143,16 @@ class SharedTokenizer:
         words = binary_array(data, cuts).dictionary_encode()
         return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
 
+    def count_short_words(self, texts: pa.Array, before: pa.Table | None = None) -> pa.Table:
+        """Each short ``word`` of some texts with its ``count``, added to any counts from ``before``."""
+        tallies = [] if before is None else [before]
+        for part in slices(texts, SLICE_BYTES):
+            words = self.split(texts[part])
+            seen = pa.table({"word": words.distinct, "count": np.bincount(words.codes)})
+            tallies.append(seen.filter(pc.binary_length(pc.field("word")) <= SHORT_WORD_BYTES))
+        summed = pa.concat_tables(tallies).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        return summed.rename_columns({"count_sum": "count"})
+
 
 def concatenate_ids(ids: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """For each run of ``codes`` between two ``offsets``, the ``ids`` that its codes point at, end to end."""
