@@ -29,6 +29,9 @@ _RARE = 0
 _RANK_BYTES = 3
 _SORTED_RUN_WORDS = 2**15
 
+_IDS_PER_ROW = 8
+"""Decoding joins so many ids side by side, since a row costs far more than a lookup."""
+
 # The bytes that a byte-level vocabulary writes as the characters of the same number.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -62,7 +65,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, broadcast_words:
     def filled_in(ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
         return pa.concat_arrays([_fill_in(frequent_ids.value, ranks[part], rare_ids[part]) for part in slices(ranks)])
 
-    return outlines.join(rare, "document", "left").select("document.doc_id", filled_in("ranks", "rare_ids").alias("ids"))
+    joined = outlines.join(rare, "document", "left")
+    return joined.select("document.doc_id", filled_in("ranks", "rare_ids").alias("ids"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -80,14 +84,20 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         raise ValueError(f"{tokenizer_file} has a decoder that does more than put pieces together")
     vocabulary = tokenizer.get_vocab()
     pieces = _byte_pieces(list(vocabulary)) if is_byte_level else [f" {token}".encode() for token in vocabulary]
-    table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
+    table = spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
+    table = materialize(table.coalesce(1), "vocabulary")
 
     others = [name for name in encoded.columns if name.lower() not in ("ids", "text")]
     row = F.struct(F.lit(True), *(encoded[f"`{name}`"].alias(f"field{place}") for place, name in enumerate(others)))
-    joined = (
-        encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(spark.createDataFrame(table)), "id", "left")
-        .select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))
+    joined, lanes = encoded.select(row.alias("row"), F.posexplode(runs).alias("position", "run")), range(_IDS_PER_ROW)
+    for lane in lanes:
+        lookup = F.broadcast(table.toDF(f"id{lane}", f"piece{lane}"))
+        joined = joined.join(lookup, F.get("run", lane) == F.col(f"id{lane}"), "left")
+    joined = joined.select(
+        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        F.concat(*(F.coalesce(f"piece{lane}", F.lit(b"")) for lane in lanes)).alias("piece"),
     )
     schema = joined.select("row", F.col("piece").cast("string").alias("text")).schema
     return joined.mapInArrow(partial(_put_together, 0 if is_byte_level else 1), schema).select(
