@@ -44,6 +44,11 @@ class Folder:
         files, path = self._hadoop()
         files.delete(path, True)
 
+    def move_to(self, target: "Folder") -> None:
+        files, path = self._hadoop()
+        if not files.rename(path, target._hadoop()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def move_files(self, names: list[str], target: "Folder") -> None:
         """Move files to the same relative paths below ``target``, as Spark's own committer ends a write."""
         files, _ = self._hadoop()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docklake.feeds import STAMP, Feed
+from docklake.folders import Folder
 from docklake.functions.clock import on_utc_dates, utc_date
 from docklake.operators.rows import union_all
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Namespace, RawTable, ReplaceTable
@@ -115,8 +116,10 @@ def expire(
 
 
 def _tiers(namespace: Namespace, feed: Feed) -> list[RawTable]:
-    live = RawTable(namespace, feed)
-    return [live, live.sibling(ARCHIVE)] if namespace.has(f"{feed.table}_{ARCHIVE}") else [live]
+    live, archive = RawTable(namespace, feed), f"{feed.table}_{ARCHIVE}"
+    # A catalog that lives only as long as its session does not know the archive that an earlier one made.
+    has_archive = namespace.has(archive) or Folder(namespace.spark, namespace.location).glob(archive)
+    return [live, live.sibling(ARCHIVE)] if has_archive else [live]
 
 
 def _files_by_date(tiers: list[RawTable]) -> dict[date, list[str]]:

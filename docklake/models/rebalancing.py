@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 DISTRICT_STATIONS = 1_000
 
 LEAST_GAIN = 0.03
-"""Revising ends when a whole round, over all scales and from both ends of the moves, saves less than this share."""
+"""Revising ends when a whole sweep, over all scales and from both ends of the moves, saves less than this share."""
 
 # A plan's rows are moves and open ends: bikes that no one takes, or room that no one fills, with the other end null.
 _FROM, _TO = ([f"{end}_{name}" for name in ("id", *PLACE)] for end in ("from", "to"))
@@ -128,7 +128,7 @@ def _share_out(moves: DataFrame, members: DataFrame, end: list[str], other_end:
 
 
 def _revised(plan: DataFrame, size: int) -> DataFrame:
-    """Shorten a plan round by round. No step makes it longer or changes how many bikes it moves."""
+    """Shorten a plan sweep by sweep. No step makes it longer or changes how many bikes it moves."""
     rows = plan.groupBy("region_id").count().agg(F.max("count")).first()[0]
     scales = [size * 16**level for level in range(rows.bit_length()) if size * 16**level < rows]
     total, steps = F.coalesce(F.sum(F.col("bikes") * _length()), F.lit(0.0)), count(1)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docklake.feeds import STAMP, Feed, Field
+from docklake.folders import Folder
 from docklake.functions.clock import on_utc_dates, utc_date
-from docklake.sinks.namespace import Namespace
+from docklake.sinks.namespace import Namespace, sql_text
 from docklake.sinks.tables import AppendTable, describe
 
 SNAPSHOT_DATE = "snapshot_date"
@@ -79,8 +80,13 @@ def _finish_succession(namespace: Namespace, table: str) -> None:
 
 
 def _rename(namespace: Namespace, old: str, new: str) -> None:
-    within_catalog = namespace.qualify(new).partition(".")[2]
-    namespace.spark.sql(f"ALTER TABLE {namespace.qualify(old)} RENAME TO {within_catalog}")
-    if SNAPSHOT_DATE in namespace.read(new).columns and describe(namespace.spark, namespace.qualify(new)).lists_folders:
-        # Spark's own catalog moves the files of a managed table, but goes on looking for its partitions where they were.
-        namespace.spark.sql(f"MSCK REPAIR TABLE {namespace.qualify(new)} SYNC PARTITIONS")
+    spark, name, home = namespace.spark, namespace.qualify(new), Folder(namespace.spark, namespace.location)
+    spark.sql(f"ALTER TABLE {namespace.qualify(old)} RENAME TO {name.partition('.')[2]}")
+    storage = describe(spark, name)
+    if not storage.is_managed and storage.folder == home / old:
+        # A table that was found again from its files has to clear the folder of its old name by itself.
+        storage.folder.move_to(home / new)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text((home / new).path)}")
+    if storage.lists_folders and SNAPSHOT_DATE in spark.table(name).columns:
+        # Spark's own catalog goes on looking for the partitions where they were.
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")

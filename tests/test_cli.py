@@ -7,6 +7,7 @@ from docklake.feeds import STATUS, WEATHER
 from docklake.jobs.load import RejectedPoll, quarantine_table
 from docklake.jobs.polling import land
 from docklake.plans import sql
+from docklake.sinks import scratch_schema
 from docklake.sources.endpoints import WEATHER_KEY_NAME, MissingKey
 from tests.support import assert_matches_sql, assert_same_rows, envelope, frame, poll
 
@@ -68,3 +69,14 @@ def test_without_a_weather_key_not_even_the_schema_is_created(spark, monkeypatch
     with pytest.raises(MissingKey):
         main(["extract", "weather", *SITE, "--schema", "never_made"])
     assert not spark.catalog.databaseExists("never_made")
+
+
+def test_history_is_imported_migrated_expired_and_compacted(spark, awkward, schema):
+    dated = scratch_schema(spark)
+    main(["import", "regions", "--folder", awkward, "--schema", schema])
+    main(["migrate", "regions", "--source", schema, "--format", "orc", "--by-date", "--schema", dated])
+    for command in (["expire", "regions", "--keep", "1"], ["compact", "regions"], ["compact", "regions"]):
+        main([*command, "--schema", dated])
+    assert spark.table(f"{dated}.system_regions").select("snapshot_date").distinct().count() == 1
+    compacted = spark.table(f"{dated}.system_regions_by_day").drop("snapshot_date")
+    assert_matches_sql(compacted, "FROM system_regions", awkward)

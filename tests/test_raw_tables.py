@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -14,6 +15,7 @@ from docklake.folders import Folder
 from docklake.jobs import board, history, load, migration
 from docklake.jobs.polling import land
 from docklake.operators.rows import with_maps_as_entries
+from docklake.plans import sql
 from docklake.sinks import Layout, Namespace, RawTable, SchemaMismatch, raw
 from docklake.sources.dataset import Dataset
 from docklake.streaming import ingest
@@ -25,6 +27,7 @@ from tests.support import (
     local_path,
     poll,
     rows_of,
+    run_sql,
     status_frame,
     status_row,
     stop_once,
@@ -51,6 +54,13 @@ def stations_in(rows) -> list[int]:
     return sorted(int(row.station_id) for row in rows.collect())
 
 
+def as_a_new_catalog_sees(namespace: Namespace) -> str:
+    """A schema over the same folder in which no table is registered."""
+    schema = f"again_{uuid4().hex}"
+    Namespace(namespace.spark, schema=schema, location=namespace.location)
+    return schema
+
+
 def test_a_load_makes_a_managed_table_of_its_format_as_a_remote_session_could(spark, schema, polls_on, monkeypatch):
     def lacking_the_jvm(session: SparkSession, name: str):
         caller = inspect.currentframe().f_back.f_globals["__name__"]
@@ -76,7 +86,7 @@ def test_batch_and_stream_fill_date_partitions_that_a_new_catalog_finds_again(sp
     load.load_feed(polls_on(0, 1), STATUS, schema=schema, layout=Layout("orc", by_date=True))
     land(polls_on(1, 2), STATUS, schema=schema)
     ingest.start_ingest(namespace, STATUS, every=None).awaitTermination()
-    table = RawTable(Namespace(spark, schema=f"{schema}_again", location=namespace.location), STATUS)
+    table = RawTable(Namespace(spark, schema=as_a_new_catalog_sees(namespace)), STATUS)
     assert stations_in(table.rows()) == [0, 1, 1, 2]
     with unreadable(file for file in table.read().inputFiles() if "2025-11-02" not in file):
         assert stations_in(table.rows([date(2025, 11, 2)])) == [1, 1]
@@ -121,13 +131,16 @@ def test_expiring_loses_and_doubles_no_row_despite_a_stop(spark, schema, namespa
     assert history.expire(spark, STATUS, 3, schema=schema) == []
     assert stations_in(namespace.read(STATUS.table)) == [2, 4]
     assert stations_in(namespace.read(f"{STATUS.table}_archive")) == [0, 0, 1]
+    later_session = Namespace(spark, schema=as_a_new_catalog_sees(namespace))
+    assert stations_in(history.read_history(later_session, STATUS)) == [0, 0, 1, 2, 4]
 
 
 def test_a_second_board_refresh_reads_only_new_rows(spark, awkward, schema, namespace, polls_on):
+    RawTable(namespace.with_layout("orc", by_date=True), STATUS)
     first = rows_of(board.refresh_board(Dataset(spark, awkward).polls_by_feed(ALL_FEEDS), schema=schema))
     with unreadable(file for feed in ALL_FEEDS for file in namespace.read(feed.table).inputFiles()):
         assert_same_rows(board.refresh_board({STATUS: polls_on(999)}, schema=schema), first)
-    assert first
+    assert_same_rows(run_sql(sql.statement("region_board_refresh"), awkward), first)
 
 
 def test_only_a_verified_copy_gets_the_name_of_the_table(spark, awkward, schema, namespace, monkeypatch):
@@ -153,8 +166,12 @@ def test_added_fields_are_filled_for_past_and_later_rows(spark, schema, namespac
     assert upgraded.columns[12:] == [STAMP, "cargo", "charge"]
     expected = [*[("0", 3, 1.0)] * 2, ("1", None, None), ("2", None, None), ("3", None, 0.5)]
     assert_same_rows(upgraded.select("station_id", "cargo", "charge"), expected)
-    found_again = RawTable(Namespace(spark, schema=f"{schema}_again", location=namespace.location), STATUS)
-    assert [field.path for field in found_again.feed.added] == [field.path for field in NEW_FIELDS]
+
+    later_schema = as_a_new_catalog_sees(namespace)
+    load.load_feed(polls_on(4, cargo=1), STATUS, schema=later_schema)
+    widened = migration.add_fields(kept, STATUS, [Field("sent", T.StringType(), ("cargo",))], schema=later_schema)
+    expected = [*[("0", 3, "3")] * 2, ("1", None, "7"), ("2", None, None), ("3", None, None), ("4", 1, None)]
+    assert_same_rows(widened.select("station_id", "cargo", "sent"), expected)
 
 
 def test_a_running_stream_keeps_only_its_last_staging_folder(schema, namespace, polls_on):

@@ -167,15 +167,15 @@ def test_a_backlog_gives_the_same_silence_alerts_file_by_file_as_in_one_batch(sp
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "status" in job[2]])
 def test_a_row_two_weeks_late_leaves_the_dates_between_alone(spark, schema, namespace, stream_with, tmp_path, name):
     def rows(day: int, *minutes: int) -> list[dict]:
-        stamps = (1440 * day + minute for minute in minutes)
-        return [status_row("a", n, 0, is_renting=0, last_reported=int(at(n).timestamp()), region_id="r") for n in stamps]
+        stamps, closed = (1440 * day + minute for minute in minutes), {"is_renting": 0, "region_id": "r"}
+        return [status_row("a", n, 0, last_reported=int(at(n).timestamp()), **closed) for n in stamps]
 
     def files_between() -> set[Path]:
         files = local_path(namespace.location).rglob("*_date=*/part-*")
         return {file for file in files if "2025-11-03" <= file.parent.name[-10:] <= "2025-11-13"}
 
-    def catch_up(status_rows: list[dict]) -> None:
-        inputs = {"status": stream_with(status_rows), "weather": data.history_stream(WEATHER), "stations": data.stations}
+    def catch_up(status: list[dict]) -> None:
+        inputs = {"status": stream_with(status), "weather": data.history_stream(WEATHER), "stations": data.stations}
         start(*(inputs[need] for need in needs), schema=schema, every=None).awaitTermination()
 
     (start, table, needs), data = JOBS[name], Dataset(spark, str(tmp_path))
