@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.corpus import prose
-from tests.support import arrow_table
+from tests.support import arrow_table, assert_same_rows
 
 
 def write_corpus(folder, texts: dict, toxic: dict) -> str:
-    rows = [(doc_id, text, "xx", "extra") for doc_id, text in texts.items()]
-    pq.write_table(arrow_table(rows, "doc_id long, text string, lang string, kept string"), folder / "documents.parquet")
+    """Every row is written twice, with a null and with extra columns whose names the operators use themselves."""
+    rows = [(doc_id, text, None, "extra", 1, 2) for doc_id, text in texts.items()] * 2
+    schema = "doc_id long, text string, lang string, kept string, fingerprint int, length int"
+    pq.write_table(arrow_table(rows, schema), folder / "documents.parquet")
     labels = [(doc_id, 1, label) for doc_id, label in toxic.items()]
     pq.write_table(arrow_table(labels, "doc_id long, quality int, toxic int"), folder / "labels.parquet")
     return str(folder)
@@ -19,13 +21,13 @@ def write_corpus(folder, texts: dict, toxic: dict) -> str:
 
 def test_every_stage_takes_effect_and_clean_documents_reach_the_sequences(spark, tmp_path):
     random = Random(0)
-    clean = {doc_id: prose(random, 100) for doc_id in range(80)} | {80: prose(random, 5000)}
+    clean = {doc_id: prose(random, 100) for doc_id in range(80)} | {80: prose(random, 5000), None: prose(random, 99)}
     toxic = {doc_id: f"{prose(random, 100)} Zwug." for doc_id in range(100, 120)}
     junk = {200: None, 201: "too short", 202: "again and again " * 50, 203: prose(random, 100).replace(" ", "### ")}
     copies = {300: clean[0], 301: f"{clean[80]} Bye."}
     labels = dict.fromkeys(range(60), 0) | dict.fromkeys(range(100, 115), 1)
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, clean | toxic | junk | copies, labels))
-    assert {row.doc_id for row in packed.collect()} == clean.keys()
+    assert_same_rows(packed.where("piece = 0").select("doc_id"), zip(clean))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 

@@ -69,7 +69,8 @@ def rows() -> list[tuple]:
     for step in range(40):
         words[step * 10] = "changed"
         drifting.append((200 - step, " ".join(words)))
-    return [*odd_rows(), *drifting, *((300 + n, "A COPY of  many words") for n in range(30)), (None, "a copy of many words")]
+    copies = [(300 + n, "A COPY of  many words") for n in range(30)]
+    return [*odd_rows(), *drifting, *copies, (None, "a copy of many words")]
 
 
 @pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER], ids=["broadcast", "shuffled"])
