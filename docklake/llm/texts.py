@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**18
 
+_RELEASE_BYTES = 2**22
+
 _ROW_BYTES = 256
 """What a row counts for besides its text, so that a slice of tiny texts has a bounded number of rows too."""
 
@@ -30,6 +32,10 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     while start < len(values):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
+        if stop == len(values) or bounds[stop] // _RELEASE_BYTES > bounds[start] // _RELEASE_BYTES:
+            # Left alone, the allocators would pile up what slices have freed, and keep it while the worker idles.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
         start = stop
 
 

@@ -21,10 +21,10 @@ from tokenizers import Tokenizer
 
 from docklake.llm.texts import binary_array, bytes_of, list_array, slices
 
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 """Large slices, since the work of a slice is mostly per distinct word."""
 
-CACHED_WORDS = 2**20
+CACHED_WORDS = 2**19
 SHORT_WORD_BYTES = 32
 """Only words up to this length are cached or broadcast, which bounds those tables in bytes as well as in rows."""
 
@@ -75,19 +75,16 @@ class WordCache:
     def ids(self, words: pa.BinaryArray) -> pa.ListArray:
         """The token ids of each of some distinct words."""
         asked = pc.index_in(self._words, words)
-        slots = np.full(len(words), -1)
-        slots[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self) + np.arange(len(missing))
-        new = words.take(missing)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *self._encode(new)])
-        self._last_used = np.pad(self._last_used, (0, len(new)))
+        hits, is_new = pc.indices_nonzero(asked.is_valid()).to_numpy(), np.ones(len(words), bool)
+        is_new[answered := asked.drop_null().to_numpy()] = False
         self._clock += 1
-        self._last_used[slots] = self._clock
-        found = self._ids.take(slots)
-        self._forget()
-        return found
+        self._last_used[hits] = self._clock
+
+        new = words.filter(is_new)
+        found = pa.concat_arrays([self._ids.take(hits), *self._encode(new)])
+        is_short = pc.less_equal(pc.binary_length(new), SHORT_WORD_BYTES)
+        self._remember(new.filter(is_short), found[len(hits) :].filter(is_short))
+        return found.take(np.argsort(np.concatenate([answered, np.flatnonzero(is_new)])))
 
     def _encode(self, words: pa.BinaryArray) -> Iterator[pa.ListArray]:
         for part in slices(words):
@@ -95,11 +92,12 @@ class WordCache:
             encoding = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             yield pa.array([encoded.ids for encoded in encoding], pa.list_(pa.int32()))
 
-    def _forget(self) -> None:
-        kept = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= SHORT_WORD_BYTES)
-        if len(kept) > self._capacity:
-            kept = kept[np.argsort(self._last_used[kept], kind="stable")[len(kept) - self._capacity * 3 // 4 :]]
-        if len(kept) < len(self):
+    def _remember(self, words: pa.BinaryArray, ids: pa.ListArray) -> None:
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._last_used = np.pad(self._last_used, (0, len(words)), constant_values=self._clock)
+        if len(self) > self._capacity:
+            kept = np.argsort(self._last_used, kind="stable")[len(self) - self._capacity * 3 // 4 :]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
             self._last_used = self._last_used[kept]
 
