@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from docklake.llm.texts import binary_array, bytes_of, offsets_of, over_texts, owners_of, slices
-from docklake.llm.tokenizer import SHORT_WORD_BYTES, SLICE_BYTES, SharedTokenizer, Words, concatenate_ids
+from docklake.llm.tokenizer import SLICE_BYTES, SharedTokenizer, Words, concatenate_ids
 from docklake.scratch import materialize
 
 BROADCAST_WORDS = 2**19
@@ -39,14 +39,16 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 def encode_documents(documents: DataFrame, tokenizer_file: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
     """For each row its ``doc_id`` and the ``ids`` of its whole ``text``, with no special token added.
 
-    At most ``broadcast_words`` words of up to `SHORT_WORD_BYTES` bytes are broadcast, which affects only speed.
+    At most ``broadcast_words`` short words are broadcast, some 25 MB at the default, which affects only speed.
     A null or empty text has no ids. Ids may be null or repeat, repeated rows all stay, and other columns are ignored.
     """
     if broadcast_words >= 256**_RANK_BYTES:
         raise ValueError(f"broadcast_words must be below {256**_RANK_BYTES}")
     tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_file)
-    # Rows that share a key are the same document, so the key needs neither stored row numbers nor unique ids.
-    keyed = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    # Rows that share id and key are the same document. Where ids are unique, a hash would only bloat the shuffles.
+    has_unique_ids = documents.agg(F.count_distinct("doc_id") == F.count("*")).first()[0]
+    key = F.lit(0).cast("long") if has_unique_ids else F.xxhash64("text")
+    keyed = documents.select(key.alias("key"), "doc_id", "text")
     frequent_words, frequent_ids = _broadcast_frequent_words(keyed, tokenizer, broadcast_words)
 
     place = f"key long, doc_id {keyed.schema['doc_id'].dataType.simpleString()}, position int"
