@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from docklake.llm.texts import binary_array, bytes_of, offsets_of, over_texts, owners_of, slices
+from docklake.llm.texts import binary_array, bytes_of, list_array, offsets_of, over_texts, owners_of, slices
 from docklake.llm.tokenizer import SLICE_BYTES, SharedTokenizer, Words, concatenate_ids
 from docklake.scratch import materialize
 
@@ -56,16 +56,17 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, broadcast_words:
         keyed.mapInArrow(partial(_rare_words, tokenizer, frequent_words), f"{place}, word binary")
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(partial(_encode_sorted_words, tokenizer), f"{place}, ids array<int>")
+        .mapInArrow(partial(_encode_sorted_words, tokenizer), f"{place}, ids binary")
         .groupBy(F.struct("key", "doc_id").alias("document"))
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("rare_ids"))
     )
     ranks = over_texts(partial(_packed_ranks, tokenizer, frequent_words), "text", "binary", SLICE_BYTES)
     outlines = keyed.select(F.struct("key", "doc_id").alias("document"), ranks.alias("ranks"))
+    fill_in = partial(_fill_in, frequent_ids, tokenizer.smallest_id_type)
 
     @F.arrow_udf("array<int>")
     def filled_in(ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_fill_in(frequent_ids.value, ranks[part], rare_ids[part]) for part in slices(ranks)])
+        return pa.concat_arrays([fill_in(ranks[part], rare_ids[part]) for part in slices(ranks)])
 
     joined = outlines.join(rare, "document", "left")
     return joined.select("document.doc_id", filled_in("ranks", "rare_ids").alias("ids"))
@@ -158,7 +159,10 @@ def _encode_sorted_words(tokenizer: SharedTokenizer, batches: Iterator[pa.Record
     cache = tokenizer.worker_cache(_SORTED_RUN_WORDS)
     for batch in batches:
         words = batch["word"].dictionary_encode()
-        yield batch.drop_columns("word").append_column("ids", cache.ids(words.dictionary).take(words.indices))
+        ids = cache.ids(words.dictionary)
+        narrow = ids.values.to_numpy().astype(tokenizer.smallest_id_type)
+        packed = binary_array(narrow.view(np.uint8), ids.offsets.to_numpy() * narrow.itemsize)
+        yield batch.drop_columns("word").append_column("ids", packed.take(words.indices))
 
 
 def _packed_ranks(tokenizer: SharedTokenizer, frequent: Broadcast, texts: pa.Array) -> pa.Array:
@@ -168,13 +172,15 @@ def _packed_ranks(tokenizer: SharedTokenizer, frequent: Broadcast, texts: pa.Arr
     return pa.array([compressor.compress(own.tobytes("F")) for own in np.split(planes, words.offsets[1:-1])])
 
 
-def _fill_in(frequent_ids: pa.ListArray, packed_ranks: pa.Array, rare_ids: pa.ListArray) -> pa.ListArray:
+def _fill_in(frequent_ids: Broadcast, id_type: np.dtype, packed_ranks: pa.Array, rare_ids: pa.Array) -> pa.ListArray:
     """Put the ids of a word at each position. A text's ``rare_ids`` are in the order of its rare positions."""
     unpacked = map(zstandard.ZstdDecompressor().decompress, packed_ranks.to_pylist())
     planes = [np.frombuffer(own, np.uint8).reshape(_RANK_BYTES, -1) for own in unpacked]
     ranks = sum(plane.astype(np.int32) << 8 * place for place, plane in enumerate(np.hstack(planes)))
     is_rare = ranks == _RARE
-    ids = pa.concat_arrays([frequent_ids.take(ranks[~is_rare] - 1), rare_ids.flatten().cast(frequent_ids.type)])
+    data, offsets = bytes_of(rare_ids.flatten())
+    rare = list_array(data.view(id_type).astype(np.int32), offsets // id_type.itemsize)
+    ids = pa.concat_arrays([frequent_ids.value.take(ranks[~is_rare] - 1).cast(rare.type), rare])
     codes = np.empty(len(ranks), np.int64)
     codes[np.argsort(is_rare, kind="stable")] = np.arange(len(ranks))
     return concatenate_ids(ids, codes, offsets_of([own.shape[1] for own in planes]))

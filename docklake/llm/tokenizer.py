@@ -110,6 +110,8 @@ class SharedTokenizer:
         definition = json.loads(text)
         _require_known_borders(definition, path)
         self._kinds = _byte_kinds([token["content"] for token in definition["added_tokens"]])
+        ids = [*definition["model"]["vocab"].values(), *(token["id"] for token in definition["added_tokens"])]
+        self.smallest_id_type = np.min_scalar_type(max(ids))
         self._shared = spark.sparkContext.broadcast({"text": text})
 
     @property
