@@ -27,6 +27,7 @@ _RARE = 0
 """The rank of a word that is not in the broadcast part of the table. Frequent words count from 1."""
 
 _RANK_BYTES = 3
+_TALLY_WORDS = 2**20
 _SORTED_RUN_WORDS = 2**15
 
 _IDS_PER_ROW = 8
@@ -128,9 +129,15 @@ def _broadcast_frequent_words(keyed: DataFrame, tokenizer: SharedTokenizer, limi
 
 
 def _repeated_words(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The candidates for the broadcast: short words that a batch of texts has more than once."""
+    """The candidates for the broadcast: short words that a task meets more than once before its tally is full."""
+    tally, is_repeated = None, pc.field("count") > 1
     for batch in batches:
-        yield from tokenizer.count_short_words(batch["text"]).filter(pc.field("count") > 1).to_batches()
+        if tally is not None and len(tally) > _TALLY_WORDS:
+            yield from tally.filter(is_repeated).to_batches()
+            tally = None
+        tally = tokenizer.count_short_words(batch["text"], tally)
+    if tally is not None:
+        yield from tally.filter(is_repeated).to_batches()
 
 
 def _ranks(words: Words, frequent: pa.BinaryArray) -> np.ndarray:

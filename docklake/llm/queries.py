@@ -17,6 +17,7 @@ from docklake.llm.token_counts import count_tokens
 from docklake.llm.tokenizer import tokenizer_path
 from docklake.llm.toxicity import ClassifierChain, score_toxicity, train_classifier_chain
 from docklake.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from docklake.session import apply_defaults
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +25,9 @@ END_OF_DOCUMENT_ID = 2
 TOKEN_LIMIT = 512
 TOXIC_THRESHOLD = 0.5
 
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+"""Encoding and decoding in one stage take two Python workers per task, and each holds several copies of a batch."""
+
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -121,6 +125,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the token ids of every document, and of the text that they decode to."""
+    apply_defaults(spark, SMALL_BATCHES)
     tokenizer_file = tokenizer_path(WORD_TOKENIZER)
     encoded = encode_documents(read_table(spark, folder, "documents"), tokenizer_file).withColumns(
         {

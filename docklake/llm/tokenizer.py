@@ -150,8 +150,10 @@ class SharedTokenizer:
             words = self.split(texts[part])
             seen = pa.table({"word": words.distinct, "count": np.bincount(words.codes)})
             tallies.append(seen.filter(pc.binary_length(pc.field("word")) <= SHORT_WORD_BYTES))
-        summed = pa.concat_tables(tallies).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return summed.rename_columns({"count_sum": "count"})
+        seen = pa.concat_tables(tallies)
+        words = seen["word"].combine_chunks().dictionary_encode()
+        counts = np.bincount(words.indices.to_numpy(), seen["count"].to_numpy())
+        return pa.table({"word": words.dictionary, "count": counts.astype(np.int64)})
 
 
 def concatenate_ids(ids: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
