@@ -3,15 +3,19 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. The three filters return
 the rows that they keep, unchanged, and the last stage returns the place of each piece. An empty input gives an empty
 output, and null texts, repeated rows and extra columns are handled as each operator describes.
+
+The stages that run Python ask for small Arrow batches, unless the session has a size of its own. Their workers outlive
+a stage, so what each of them holds adds up on an executor.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docklake.llm.quality import keep_good_documents
-from docklake.llm.queries import TOXIC_THRESHOLD, packing_manifest, read_table, toxicity_chain
+from docklake.llm.queries import SMALL_BATCHES, TOXIC_THRESHOLD, packing_manifest, read_table, toxicity_chain
 from docklake.llm.simhash import drop_near_duplicates
 from docklake.llm.toxicity import drop_toxic_documents
 from docklake.scratch import discarding_intermediates, scratch_path
+from docklake.session import apply_defaults
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,16 +25,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic texts. The classifier learns from the folder's labelled documents, also those dropped by now."""
+    apply_defaults(spark, SMALL_BATCHES)
     return drop_toxic_documents(docs, toxicity_chain(spark, sf_dir), ["toxic"], TOXIC_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of copies and near copies, keep the document with the smallest id."""
+    apply_defaults(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in sequences of 1,024 tokens."""
+    apply_defaults(spark, SMALL_BATCHES)
     return packing_manifest(docs)
 
 
