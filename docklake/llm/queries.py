@@ -26,7 +26,7 @@ TOKEN_LIMIT = 512
 TOXIC_THRESHOLD = 0.5
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
-"""Encoding and decoding in one stage take two Python workers per task, and each holds several copies of a batch."""
+"""For jobs that keep more Python workers than an executor has cores. Each worker holds several copies of a batch."""
 
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
