@@ -4,8 +4,9 @@ Categories are predicted one after another by logistic regressions. Each sees wh
 probabilities of the categories before it. It learns from out-of-fold predictions of those, which are as unsure as the
 ones it will be given later.
 
-Terms are lower-case words, runs of punctuation, and the beginnings of words, which catch inflected forms. A term can
-only add to a probability, so padding an abusive text with harmless words does not hide it.
+Terms are lower-case words, runs of punctuation, and the beginnings of words, which catch inflected forms. The repeat of
+a term is a term of its own, since a harmless text may have a suspect beginning once by chance, but seldom twice. A term
+can only add to a probability, so padding an abusive text with harmless words does not hide it.
 """
 
 import math
@@ -27,6 +28,7 @@ MAX_TERMS = 4_096
 FOLDS = 5
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+_REPEAT_BIT = 1
 
 # Values of the G statistic. Terms pass a loose test on all examples, and a strict one on those of each single fit.
 _CANDIDATE_EVIDENCE, _FITTED_EVIDENCE = 8.0, 12.0
@@ -203,36 +205,41 @@ def _term_occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(lengths > length)
         found.append((rows[longer], ~words.hash_spans(words.starts[longer], words.starts[longer] + length)))
     rows, hashes = map(np.concatenate, zip(*found))
-    return rows, hashes.view(np.int64)
+    return rows, hashes.view(np.int64) & ~_REPEAT_BIT
 
 
-def _distinct_terms(texts: pa.Array) -> pa.ListArray:
-    rows, hashes = _term_occurrences(texts)
+def _firsts_and_repeats(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text by text, the first occurrence of each term, and any second one with `_REPEAT_BIT` set."""
     terms = pa.array(hashes).dictionary_encode()
-    matrix = _matrix(rows, terms.indices.to_numpy(), (len(texts), len(terms.dictionary)))
-    return _by_text(matrix, terms.dictionary.take(matrix.columns))
+    cells, counts = np.unique((rows << 32) | terms.indices.to_numpy(), return_counts=True)
+    cells = np.repeat(cells, counts.clip(max=2))
+    is_repeat = np.diff(cells, prepend=-1) == 0
+    return cells >> 32, terms.dictionary.to_numpy()[cells & (2**32 - 1)] | is_repeat * _REPEAT_BIT
+
+
+def _distinct_terms(texts: pa.Array) -> pa.ListArray:
+    rows, hashes = _firsts_and_repeats(*_term_occurrences(texts))
+    return _by_text(rows, hashes, len(texts))
 
 
 def _known_terms(terms: np.ndarray, texts: pa.Array) -> TermMatrix:
     rows, hashes = _term_occurrences(texts)
+    wanted = pc.indices_nonzero(pc.is_in(hashes, pa.array(terms & ~_REPEAT_BIT))).to_numpy()
+    rows, hashes = _firsts_and_repeats(rows[wanted], hashes[wanted])
     columns = pc.index_in(hashes, pa.array(terms))
     known = pc.indices_nonzero(columns.is_valid()).to_numpy()
-    return _matrix(rows[known], columns.drop_null().to_numpy(), (len(texts), len(terms)))
+    rows, columns = rows[known], columns.drop_null().to_numpy()
+    order = np.lexsort((columns, rows))  # Sums then round alike, whichever texts share a slice.
+    return TermMatrix(rows[order], columns[order], (len(texts), len(terms)))
 
 
 def _known_terms_by_text(terms: np.ndarray, texts: pa.Array) -> pa.ListArray:
     matrix = _known_terms(terms, texts)
-    return _by_text(matrix, pa.array(matrix.columns, pa.int32()))
-
-
-def _matrix(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> TermMatrix:
-    cells = np.sort((rows << 32) | columns)
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    return TermMatrix(cells >> 32, cells & (2**32 - 1), shape)
+    return _by_text(matrix.rows, matrix.columns, len(texts))
 
 
-def _by_text(matrix: TermMatrix, values: pa.Array) -> pa.ListArray:
-    return list_array(values, offsets_of(np.bincount(matrix.rows, minlength=matrix.shape[0])))
+def _by_text(rows: np.ndarray, values: np.ndarray, n_texts: int) -> pa.ListArray:
+    return list_array(values, offsets_of(np.bincount(rows, minlength=n_texts)))
 
 
 def _probabilities(chain: ClassifierChain) -> Column:

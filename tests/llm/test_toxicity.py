@@ -43,6 +43,15 @@ def test_odd_but_harmless_rows_all_stay_with_their_columns(spark, chain):
     assert drop_toxic_documents(given, chain, ["threat"]).count() == len(odd_rows()) + 1
 
 
+def test_a_word_that_is_harmless_once_can_be_telling_when_repeated(spark):
+    random = Random(1)
+    texts = [" ".join([prose(random, 30), *["snerk"] * (doc_id % 3)]) for doc_id in range(150)]
+    labels = frame(spark, [(doc_id, int(doc_id % 3 == 2)) for doc_id in range(150)], "doc_id long, toxic int")
+    learned = train_classifier_chain(documents(spark, numbered(texts)), labels, ["toxic"])
+    given = documents(spark, numbered(["", "snerk", "snerk", "Snerk and snerk", "snerk " * 9]))
+    assert_same_rows(drop_toxic_documents(given, learned).select("doc_id"), [(0,), (1,), (2,)])
+
+
 def test_a_scarcely_labelled_category_is_learned_through_the_one_before_it():
     rows = np.arange(2000)
     matrix = TermMatrix(rows[:1000], rows[:1000] // 20, (2000, 50))
