@@ -5,11 +5,15 @@ text into an array, ahead of an end mark: the mark comes out second only if the
 holds a secret of the running process, so no sender can forge it.
 
 Variants serve only to judge types. Every stored text comes from ``from_json``, which writes a value that is not a
-string as compact JSON with its keys in order, and a number with a fraction as Java writes that double.
+string as compact JSON with its keys in order. It would respell a number with a fraction or exponent as Java writes
+that double, so where one is to be stored as text, it passes through the parser as a marked string.
 """
 
+import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,11 @@ _SECRET = secrets.token_hex(16)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGED}
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+# Possessive and anchored at the match before, so that the time is linear and no match starts inside a string.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_A_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+_ESCAPED_KEY_CHARACTER = r"\\u00(?:3\d|[4-7])"
+
 
 def let_last_key_win(spark: SparkSession) -> None:
     """Make `parse_variant` keep the last of an object's repeated keys; by default Spark refuses such objects.
@@ -66,24 +75,54 @@ def parse_variant(text: Column) -> Column:
 
 
 def parse_leniently(text: Column, value: Column, data_type: T.DataType) -> Column:
-    """What `parse_struct` gives, for JSON that it refuses because some value misfits. ``value`` is its variant.
+    """A slower `parse_struct` for sound JSON: it bears misfits and respells no number. ``value`` is its variant.
 
     Each level is parsed into texts, which cannot fail. Whether a number or boolean `fits` is for the caller to judge.
     """
+    return _parse_levels(F.regexp_replace(text, _UP_TO_A_FRACTION, f'$1"{_SECRET}$2"'), value, data_type)
+
+
+def _parse_levels(text: Column, value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
 
         def fields(texts: Column) -> Column:
-            parsed = (parse_leniently(texts[f.name], variant_at(value, (f.name,)), f.dataType) for f in data_type)
+            parsed = (_parse_levels(texts[f.name], variant_at(value, (f.name,)), f.dataType) for f in data_type)
             return F.struct(*(field.alias(name) for field, name in zip(parsed, data_type.names)))
 
         as_texts = T.StructType([T.StructField(name, T.StringType()) for name in data_type.names])
         return F.when(json_type(value) == "object", bind(F.from_json(text, as_texts), fields))
     if isinstance(data_type, T.ArrayType):
         texts, values = F.from_json(text, "array<string>"), variant_at(value, (), "array<variant>")
-        return F.zip_with(texts, values, lambda own_text, own: parse_leniently(own_text, own, data_type.elementType))
+        return F.zip_with(texts, values, lambda own_text, own: _parse_levels(own_text, own, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return F.transform_values(F.from_json(text, data_type), lambda _, own_text: _unmarked(own_text))
+    return _unmarked(text).try_cast(data_type)
+
+
+def _unmarked(text: Column) -> Column:
+    """Turn marked strings back into numbers: those inside an array or object, and one that is the whole text."""
+    return F.replace(F.regexp_replace(text, f'"{_SECRET}([^"]*)"', "$1"), F.lit(_SECRET))
+
+
+def may_be_respelled(text: Column, parsed: Column, schema: T.StructType, text_keys: Iterable[str]) -> Column:
+    """True if `parse_struct` may have respelled a number under one of the ``text_keys``; else false or null.
+
+    The parsed texts rule that out cheaply for most documents. In the others, such a key must be followed by a
+    fraction or by a collection of more than strings, unless escapes hide the key.
+    """
+    keys, collection = "|".join(map(re.escape, text_keys)), rf'[\[{{](?:{_STRING}|[^"\d\[\]{{}}])*+[\d\[{{]'
+    sent = text.rlike(rf'"(?:{keys})"\s*+:\s*+(?:-?\d++[.eE]|{collection})|{_ESCAPED_KEY_CHARACTER}')
+    return _may_hold_a_double(parsed, schema) & sent
+
+
+def _may_hold_a_double(parsed: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StructType):
+        return reduce(or_, (_may_hold_a_double(parsed[field.name], field.dataType) for field in data_type))
+    if isinstance(data_type, T.ArrayType):
+        return F.exists(parsed, lambda item: _may_hold_a_double(item, data_type.elementType))
     if isinstance(data_type, T.MapType):
-        return F.from_json(text, data_type)
-    return text.try_cast(data_type)
+        return _may_hold_a_double(F.map_values(parsed), T.ArrayType(data_type.valueType))
+    return parsed.contains(".") | parsed.contains("Infinity") if data_type == T.StringType() else F.lit(False)
 
 
 def path_text(path: Path) -> str:

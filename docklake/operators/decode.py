@@ -2,7 +2,7 @@
 
 The response is the unit of failure: it is accepted or rejected whole, before its records are unnested. A sound
 body is parsed once, straight into the feed's schema. Only a body that this parse leaves in doubt is read again,
-as a variant, to find out exactly what is wrong with it.
+to find out exactly what is wrong with it, or to keep the digits of a number that it has in place of a text.
 """
 
 from collections.abc import Sequence
@@ -37,6 +37,8 @@ def _steps(feed: Feed) -> tuple[list[Column], ...]:
     body, typed, raw, document = F.col("body"), F.col("_typed"), F.col("_raw"), F.col("_document")
     failure, schema = guards.delivery_failure(), feed.document_schema
     in_doubt = failure.isNull() & ~_plainly_complete(typed, body, feed)
+    text_keys = [field.path[-1] for field in feed.fields if "string" in field.data_type.simpleString()]
+    read_again = in_doubt | json.may_be_respelled(body, typed, schema, text_keys)
     # A repeated key whose earlier value misfits fails the typed parse although the document is sound.
     recovered = F.when((F.size("_missing") == 0) & ~F.col("_misfits"), json.parse_leniently(body, raw, schema))
     missing = F.when(raw.isNotNull(), guards.missing_paths(raw, feed)).otherwise(F.array())
@@ -50,9 +52,9 @@ def _steps(feed: Feed) -> tuple[list[Column], ...]:
     verdict = "struct(_reason AS reason, _missing AS missing_paths, if(_reason IS NULL, _document, null) AS document)"
     return (
         [F.when(failure.isNull(), json.parse_struct(body, schema)).alias("_typed")],
-        [F.when(in_doubt, json.parse_variant(body)).alias("_raw")],
+        [F.when(read_again, json.parse_variant(body)).alias("_raw")],
         [missing.alias("_missing"), (raw.isNotNull() & misfits).alias("_misfits")],
-        [F.coalesce(typed, recovered).alias("_document")],
+        [F.coalesce(recovered, typed).alias("_document")],
         [F.coalesce(failure, content_failure).alias("_reason")],
         # Filters cannot be pushed below a generator. Below a projection, each would parse the body again.
         [F.expr(f"inline(array({verdict}))")],

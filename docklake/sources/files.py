@@ -149,7 +149,8 @@ def _read_json(files: DataFrame, declared: Mapping[str, T.DataType] | None) -> F
     reason = F.when(F.col("document").isNull(), "malformed_json").when(
         F.col("objects").isNull() | F.exists("objects", F.isnull), "not_an_array_of_objects"
     )
-    both_forms = F.arrays_zip("objects", F.from_json("text", "array<map<string, string>>"))
+    as_texts = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+    both_forms = F.arrays_zip("objects", json.parse_leniently(F.col("text"), F.col("document"), as_texts))
     records = parsed.select(FILE, F.inline(F.when(reason.isNull(), both_forms)).alias("typed", "texts"))
 
     has_values = F.bool_or(~F.is_variant_null("value"))

@@ -186,21 +186,39 @@ def test_decoding_agrees_with_plain_python(spark, documents):
     assert_same_rows(rows.select("poll_id", "station_id", "capacity", "lat", "has_kiosk"), expected)
 
 
+TEXTS = {
+    **{sent: sent for sent in ("7.0", "72", "-0.5", "true", '{"b":1,"a":[2.0,"x"]}', str(10**30))},
+    **{sent: sent for sent in ("5200.10", "12345678.5", "1e3", "-2.50E-07", "1e999", r'["a\"1.50\\",1.50]')},
+    **{'"[1, 2]"': "[1, 2]", r'"\"station_id\": 1.50"': '"station_id": 1.50', '{"lat" : [ 0.10 ]}': '{"lat":[0.10]}'},
+}
+
+
 def test_a_value_has_one_text_whichever_way_it_is_read(spark, tmp_path):
-    stored_as = {
-        **{sent: sent for sent in ("7.0", "72", "-0.5", "true", '{"b":1,"a":[2.0,"x"]}', str(10**30))},
-        **{"5200.10": "5200.1", "12345678.5": "1.23456785E7", '"[1, 2]"': "[1, 2]"},
-    }
-    records = ", ".join(f'{{"station_id": {sent}}}' for sent in stored_as)
-    (tmp_path / "list.json").write_text(f"[{records}]")
+    records = [f'{{"station_id": {sent}}}' for sent in TEXTS]
+    (tmp_path / "list.json").write_text(f"[{', '.join(records)}]")
 
     def beside(record: str):
-        return frame(spark, [poll(1, status_body(f"{records}, {record}"))], STATUS.poll_schema)
+        return frame(spark, [poll(1, status_body(", ".join([*records, record])))], STATUS.poll_schema)
 
+    alone = frame(spark, [poll(n, status_body(record)) for n, record in enumerate(records)], STATUS.poll_schema)
     for rows in (
+        scan(alone, STATUS),
         scan(beside('{"station_id": "other"}'), STATUS),
         scan(beside('{"station_id": "other", "is_renting": "misfit", "is_renting": 1}'), STATUS),
         salvaged_rows(beside('{"station_id": "other", "is_renting": "misfit"}'), STATUS),
         read_files(spark, f"{tmp_path}/*.json", {"station_id": T.StringType()}).rows.drop(FILE),
     ):
-        assert_same_rows(rows.select("station_id").where("station_id != 'other'"), zip(stored_as.values()))
+        assert_same_rows(rows.select("station_id").where("station_id != 'other'"), zip(TEXTS.values()))
+
+
+def test_numbers_keep_their_digits_in_collections_under_escaped_keys_and_late_in_a_large_body(spark):
+    members = [
+        '"rental_methods": ["KEY", "]", 1.50]',
+        '"rental_uris": {"ios": "x", "ios": 1.50}',
+        r'"short_n\u0061me": 1.50',
+        f'"unknown": {json.dumps(["a quote: " + chr(34), 7] * 50_000)}, "short_name"\n:\n1.50',
+    ]
+    bodies = [status_body(f'{{"station_id": "a", "lat": 40.50, "capacity": 3, {member}}}') for member in members]
+    rows = scan(frame(spark, [poll(n, body) for n, body in enumerate(bodies)], STATIONS.poll_schema), STATIONS)
+    found = rows.selectExpr("lat", "capacity", "coalesce(rental_methods[2], rental_uris.ios, short_name)")
+    assert_same_rows(found, [(40.5, 3, "1.50")] * len(members))
