@@ -83,6 +83,11 @@ class Feed:
             return _nest([(self.records_at, T.ArrayType(self.record_schema))])
         return _nest([(field.path, field.data_type) for field in self.fields])
 
+    def document_schema_of(self, field: Field) -> T.StructType:
+        """One field alone, nested as the feed sends it."""
+        record = _nest([(field.path, field.data_type)])
+        return _nest([(self.records_at, T.ArrayType(record))]) if self.records_at else record
+
 
 def _struct(fields: tuple[Field, ...]) -> T.StructType:
     return T.StructType([T.StructField(field.name, field.data_type) for field in fields])

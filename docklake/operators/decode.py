@@ -37,7 +37,7 @@ def _steps(feed: Feed) -> tuple[list[Column], ...]:
     body, typed, raw, document = F.col("body"), F.col("_typed"), F.col("_raw"), F.col("_document")
     failure, schema = guards.delivery_failure(), feed.document_schema
     in_doubt = failure.isNull() & ~_plainly_complete(typed, body, feed)
-    text_keys = [field.path[-1] for field in feed.fields if "string" in field.data_type.simpleString()]
+    text_keys = [field.path[-1] for field in feed.fields if _holds_text(field)]
     read_again = in_doubt | json.may_be_respelled(body, typed, schema, text_keys)
     # A repeated key whose earlier value misfits fails the typed parse although the document is sound.
     recovered = F.when((F.size("_missing") == 0) & ~F.col("_misfits"), json.parse_leniently(body, raw, schema))
@@ -92,18 +92,34 @@ def to_rows(decoded: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
     maps = [field.name for field in feed.fields if isinstance(field.data_type, T.MapType)]
     stamp = F.col("fetched_at").alias(STAMP)
     if feed.added:
-        raw = guards.raw_records(json.parse_variant(F.col("body")), feed)
-        rows = decoded.select(*keep, stamp, F.inline(F.arrays_zip(records(feed), raw)).alias("_record", "_raw"))
-        rows = rows.select(*keep, "_record.*", STAMP, *(_added_value(F.col("_raw"), field) for field in feed.added))
+        names = [field.name for field in feed.added]
+        values = F.arrays_zip(records(feed), *(_added_values(F.col("_raw"), feed, field) for field in feed.added))
+        rows = decoded.withColumn("_raw", json.parse_variant(F.col("body")))
+        rows = rows.select(*keep, stamp, F.inline(values).alias("_record", *names))
+        rows = rows.select(*keep, "_record.*", STAMP, *names)
     else:
         rows = decoded.select(*keep, F.inline(records(feed)), stamp)
     return rows.withColumns({name: json.without_repeated_keys(F.col(name)) for name in maps})
 
 
-def _added_value(record: Column, field: Field) -> Column:
-    value = json.variant_at(record, field.path)
-    fits = json.fits(value, F.lit(field.data_type.typeName()))
-    return F.when(fits, value.try_cast(field.data_type)).alias(field.name)
+def _added_values(raw: Column, feed: Feed, field: Field) -> Column:
+    """The value of an added field in each record of the body whose variant is ``raw``; null where it misfits."""
+
+    def value(record: Column, parsed: Column | None = None) -> Column:
+        sent = json.variant_at(record, field.path)
+        fits = sent.isNotNull() & json.fits(sent, F.lit(field.data_type.typeName()))
+        return F.when(fits, sent.try_cast(field.data_type) if parsed is None else json.struct_at(parsed, field.path))
+
+    sent_records = guards.raw_records(raw, feed)
+    if not _holds_text(field):
+        return F.transform(sent_records, lambda record: value(record))
+    document = json.parse_leniently(F.col("body"), raw, feed.document_schema_of(field))
+    parsed_records = json.struct_at(document, feed.records_at) if feed.records_at else F.array(document)
+    return F.zip_with(sent_records, parsed_records, value)
+
+
+def _holds_text(field: Field) -> bool:
+    return "string" in field.data_type.simpleString()
 
 
 def scan(polls: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Which responses are accepted, and what rows they give. All bodies are made up, many of them damaged on purpose."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from docklake.analytics.diagnostics import salvaged_rows
-from docklake.feeds import REGIONS, STAMP, STATIONS, STATUS, WEATHER, Feed
+from docklake.feeds import REGIONS, STAMP, STATIONS, STATUS, WEATHER, Feed, Field
 from docklake.operators.decode import decode, scan
 from docklake.sources.files import FILE, read_files
 from tests.support import assert_same_rows, at, envelope, frame, poll, weather_body
@@ -201,8 +202,10 @@ def test_a_value_has_one_text_whichever_way_it_is_read(spark, tmp_path):
         return frame(spark, [poll(1, status_body(", ".join([*records, record])))], STATUS.poll_schema)
 
     alone = frame(spark, [poll(n, status_body(record)) for n, record in enumerate(records)], STATUS.poll_schema)
+    upgraded = replace(STATUS, added=(Field("added", T.StringType(), ("station_id",)),))
     for rows in (
         scan(alone, STATUS),
+        scan(alone, upgraded).selectExpr("added AS station_id"),
         scan(beside('{"station_id": "other"}'), STATUS),
         scan(beside('{"station_id": "other", "is_renting": "misfit", "is_renting": 1}'), STATUS),
         salvaged_rows(beside('{"station_id": "other", "is_renting": "misfit"}'), STATUS),
