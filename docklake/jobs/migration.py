@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docklake.feeds import STAMP, Feed, Field
 from docklake.operators.decode import scan
 from docklake.operators.rows import comparable_columns, rows_differing
-from docklake.operators.skew import lookup_join, measured
+from docklake.operators.skew import measured, sparse_join
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Layout, Namespace, RawTable
 from docklake.sinks.tables import require_columns
 
@@ -109,7 +109,7 @@ def add_fields(
     old_values = F.struct(*comparable_columns(feed.table_schema)).alias("_old")
     found = scan(polls, replace(feed, added=new)).dropna(how="all", subset=[field.name for field in new])
     greatest = found.groupBy(old_values).agg(*(F.max(field.name).alias(field.name) for field in new))
-    filled = lookup_join(stored.select("*", old_values), measured(greatest), ["_old"], "left").drop("_old")
+    filled = sparse_join(stored.select("*", old_values), measured(greatest), ["_old"], "left").drop("_old")
     draft = table.sibling(f"draft_{uuid4().hex[:8]}", new)
     if draft.append(filled) != table.read().count():
         raise UnfaithfulCopy(f"{table.name} has changed while {draft.name} was written")

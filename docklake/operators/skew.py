@@ -1,12 +1,13 @@
 """Joins that must keep every fact row, so that aggregating first is no way out of a hot key."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docklake.scratch import materialize_observing
+from docklake.scratch import materialize, materialize_observing
 
 BROADCAST_BYTES = 64 * 2**20
 """The largest lookup table that is sent to every executor."""
@@ -17,7 +18,11 @@ MAX_SALTS = 16_384
 MAX_HOT_KEYS = 10_000
 """Bounds the broadcast list of salted keys. A key that misses the list holds under 0.01% of the work."""
 
+MAX_SIEVE_WORDS = 2**21
+"""Bounds the Bloom filter of `sparse_join`, in words of 64 bits. A fuller one only lets more rows through."""
+
 _BUCKETS = 4 * MAX_SALTS
+_KEYS_PER_WORD = 4
 
 
 class Lookup(NamedTuple):
@@ -34,6 +39,11 @@ def measured(rows: DataFrame) -> Lookup:
     return Lookup(stored, size_bytes or 0)
 
 
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session leaves broadcast joins on."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def lookup_join(
     facts: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
@@ -43,8 +53,7 @@ def lookup_join(
     or in a session that has turned broadcast joins off, the facts are counted first and the hot keys are salted.
     """
     columns = [*facts.columns, *(name for name in lookup.rows.columns if name not in keys)]
-    may_broadcast = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if may_broadcast and lookup.size_bytes <= BROADCAST_BYTES:
+    if may_broadcast(facts.sparkSession) and lookup.size_bytes <= BROADCAST_BYTES:
         partners = F.broadcast(lookup.rows)
     else:
         facts, partners = _salt_hot_buckets(facts, lookup.rows, keys)
@@ -54,6 +63,29 @@ def lookup_join(
     return facts.join(partners, matches if condition is None else [*matches, condition], how).select(*columns)
 
 
+def sparse_join(facts: DataFrame, lookup: Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup_join` for facts of which most have no partner. The keys must have the same types on both sides.
+
+    If the lookup table is too large to broadcast, a Bloom filter of its keys is sent in its place. Only the facts
+    that pass it are shuffled and compared. The others are sure to have no partner, and stay where they are.
+    """
+    if lookup.size_bytes <= BROADCAST_BYTES or not may_broadcast(facts.sparkSession):
+        return lookup_join(facts, lookup, keys, how)
+    digest, words = F.xxhash64(*keys), min(lookup.rows.count() // _KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    # The low 18 bits of a key's hash pick three places in a word, and the others pick the word.
+    places = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
+    sieve = materialize(lookup.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), "sieve")
+    sifted = facts.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = lookup_join(sifted.where(passes).select(*facts.columns), lookup, keys, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(sifted.where(~passes).select(*facts.columns), allowMissingColumns=True)
+
+
 def _salt_hot_buckets(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Count facts per bucket of keys, which stays cheap however many keys there are, and salt the overfull buckets.
 
