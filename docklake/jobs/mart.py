@@ -12,8 +12,10 @@ from docklake.functions.clock import HOUR, truncate
 from docklake.jobs import silver, station_tables
 from docklake.jobs.history import read_history
 from docklake.jobs.load import load_feeds
+from docklake.operators.shuffles import Shuffler
 from docklake.operators.skew import lookup_join, measured
 from docklake.operators.temporal import snapshot_join
+from docklake.scratch import materialize
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, ReplaceTable
 
 FACT_TABLE = "station_hour_facts"
@@ -43,8 +45,9 @@ def hourly_facts(reports: DataFrame, versions: DataFrame, observations: DataFram
     Reports from before a station's first version, or of a station that was never listed, have version 0.
     """
     version = ["version", "region_id", "capacity"]
-    reports = reports.select("station_id", F.col("reported_at").alias(STAMP), "bikes")
-    starts = versions.withColumnRenamed("valid_from", STAMP)
+    shuffler = Shuffler.fitted(reports, "station_id")
+    reports = shuffler.shorten(reports.select("station_id", F.col("reported_at").alias(STAMP), "bikes"))
+    starts = shuffler.shorten(versions.withColumnRenamed("valid_from", STAMP))
     hours = (
         snapshot_join(reports, starts, "station_id", version)
         .fillna(0, ["version"])
@@ -59,4 +62,6 @@ def hourly_facts(reports: DataFrame, versions: DataFrame, observations: DataFram
     weather = observations.groupBy("region_id", truncate("observed_at", HOUR).alias("hour_start")).agg(
         *(F.avg(name).alias(name) for name in ("temp", "rain_mm"))
     )
-    return lookup_join(hours, measured(weather), ["region_id", "hour_start"], "left")
+    # A join that cannot broadcast reads its facts twice.
+    facts = lookup_join(materialize(hours, "hours"), measured(weather), ["region_id", "hour_start"], "left")
+    return shuffler.restore(facts)

@@ -12,6 +12,7 @@ from docklake.analytics.quality import SERVICE_FLAGS
 from docklake.concurrency import side_by_side
 from docklake.feeds import STAMP
 from docklake.functions.clock import DAY, shift, utc_date, utc_midnight
+from docklake.operators.shuffles import Shuffler
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, Namespace, ReplaceTable
 
 STATUS_TABLE = "silver_station_status"
@@ -38,16 +39,19 @@ def weather_defect() -> Column:
 def clean_status(status: DataFrame) -> DataFrame:
     """One row per station and report time, with the values first polled and how long the report kept coming."""
     in_service = F.array(*SERVICE_FLAGS) == F.lit([1] * len(SERVICE_FLAGS))
-    earliest_first = F.struct(
-        (-F.unix_micros(STAMP)).alias("recency"),
+    valid = status.where((F.col(BIKES) >= 0) & (F.col(DOCKS) >= 0) & basis.has_plausible_report_time()).select(
+        *("station_id", "last_reported", STAMP),
         F.col(BIKES).alias("bikes"),
         F.col(DOCKS).alias("docks"),
         F.col("num_ebikes_available").alias("ebikes"),
         in_service.alias("in_service"),
     )
-    return (
-        status.where((F.col(BIKES) >= 0) & (F.col(DOCKS) >= 0) & basis.has_plausible_report_time())
-        .groupBy("last_reported", "station_id")  # This aggregate sorts, and numbers sort faster than long ids.
+    earliest_first = F.struct((-F.unix_micros(STAMP)).alias("recency"), "bikes", "docks", "ebikes", "in_service")
+    # One shuffle by time serves the aggregate, its distinct count and the folders by date.
+    shuffler, report = Shuffler.fitted(status, "station_id"), ["last_reported", "station_id"]
+    return shuffler.restore(
+        shuffler.by_range(shuffler.shorten(valid), report)
+        .groupBy(*report)
         .agg(
             F.max(earliest_first).alias("first"),
             F.max(STAMP).alias("last_seen"),
@@ -73,7 +77,8 @@ def clean_weather(weather: DataFrame) -> DataFrame:
         "weather_main",
     )
     return (
-        weather.where(weather_defect().isNull())
+        Shuffler.fitted(weather)
+        .by_range(weather.where(weather_defect().isNull()), ["dt", "region_id"])
         .groupBy("region_id", "dt")
         .agg(F.max(revision).alias("last"), F.count_distinct(STAMP).alias("times_seen"))
         .select(
@@ -116,14 +121,16 @@ def _publish(
 ) -> DataFrame:
     namespace = Namespace(cleaned.sparkSession, catalog, schema)
 
-    def write(name: str, rows: DataFrame, dated_by: str) -> None:
+    def write(name: str, rows: DataFrame, dated_by: str, gathered: bool) -> None:
         rows = rows.withColumn("utc_date", utc_date(dated_by))
         target = ReplaceTable(namespace, name, rows.schema, "utc_date")
         if since is None:
-            target.replace(rows)
+            target.replace(rows, gathered=gathered)
         else:
-            target.replace(rows.where(F.col("utc_date") >= since), [day for day in target.dates() if day >= since])
+            dates = [day for day in target.dates() if day >= since]
+            target.replace(rows.where(F.col("utc_date") >= since), dates, gathered=gathered)
 
-    outputs = {table: (cleaned, instant), f"{table}_quarantine": (judged.where(F.col("reason").isNotNull()), STAMP)}
+    defective = judged.where(F.col("reason").isNotNull())
+    outputs = {table: (cleaned, instant, True), f"{table}_quarantine": (defective, STAMP, False)}
     side_by_side(namespace.spark, {name: partial(write, name, *output) for name, output in outputs.items()})
     return namespace.read(table).drop("utc_date")

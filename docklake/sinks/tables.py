@@ -275,6 +275,7 @@ class ReplaceTable(_Table):
         batch: Batch | None = None,
         sort_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
+        gathered: bool = False,
     ) -> None:
         """Swap in new content.
 
@@ -284,8 +285,9 @@ class ReplaceTable(_Table):
             batch: Makes a repeated call only finish what a stopped one began, without computing ``rows`` again.
             sort_by: The order of rows within each file.
             verify: Gets the new files read back, and raises to leave the table as it was.
+            gathered: Says that each task holds few dates already, so the rows are written without a shuffle.
         """
-        content = self._gathered(self._conform(rows))
+        content = self._conform(rows) if gathered else self._gathered(self._conform(rows))
         if sort_by:
             content = content.sortWithinPartitions(*self.partition_by, *sort_by)
         made: list[Folder] = []

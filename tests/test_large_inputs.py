@@ -2,16 +2,19 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docklake import plans
 from docklake.feeds import STATUS
-from docklake.operators import skew
+from docklake.operators import shuffles, skew
+from docklake.operators.shuffles import Shuffler
 from docklake.plans import sql
+from docklake.sources.dataset import Dataset
 from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, envelope, frame, poll, status_frame, status_row
 
 QUERIES = plans.ready_made()
-STATIONS, SLOTS = 50, 40
+STATIONS, SLOTS, TASKS = 50, 40, 10
 ROWS = STATIONS * SLOTS
 
 
@@ -41,6 +44,15 @@ def town(spark, tmp_path_factory) -> str:
 @pytest.fixture(autouse=True)
 def low_limits(monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(shuffles, "MIN_TASKS", 0)
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", ROWS // TASKS)
+
+
+@pytest.fixture
+def large_awkward(spark, awkward, monkeypatch) -> str:
+    """The awkward tables, with a status history that fills `TASKS` tasks."""
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", Dataset(spark, awkward).status.count() // TASKS + 1)
+    return awkward
 
 
 @pytest.fixture
@@ -73,3 +85,32 @@ def test_a_sparse_join_equals_a_plain_one_even_with_an_overfull_filter(spark, mo
 def test_an_upgrade_shuffles_only_rows_that_a_response_may_fill(spark, town, shuffled_facts):
     assert checked(spark, "status_schema_upgrade", town).where("num_cargo_bikes IS NOT NULL").count() == 16
     assert shuffled_facts[("_old",)].count() < ROWS / 10
+
+
+def test_stand_ins_keep_ids_apart_even_if_unlisted_or_spelled_like_a_stand_in(spark):
+    listed = ["a" * 36, "A" * 36, "", "1", None]
+    rows = frame(spark, [(name, name) for name in [*listed, "0", "=0", "=", "new"]], "id string, original string")
+    shuffler = Shuffler.fitted(frame(spark, [(name,) for name in listed * 2], "id string"), "id")
+    short = shuffler.shorten(rows)
+    distinct, longest = short.agg(F.count_distinct("id"), F.max(F.length("id"))).first()
+    assert distinct == 8 and longest <= 8
+    assert_same_rows(shuffler.restore(short), rows)
+
+
+def test_integers_of_any_size_come_through_a_shuffle_unchanged(spark):
+    values = [None, -(2**31), -1, 0, 128, 254, 255, 256, 2**31 - 1]
+    rows = [(place, *[7] * place, value, *[None] * (8 - place)) for place in range(9) for value in values]
+    table = frame(spark, rows, "key bigint, " + ", ".join(f"count_{place} int" for place in range(9)))
+    assert_same_rows(Shuffler(2).by_range(table, ["key"]), rows)
+
+
+def test_tasks_grow_only_up_to_their_limit(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(shuffles, "MAX_ROWS_PER_TASK", 100)
+    assert [Shuffler.fitted(spark.range(rows)).tasks for rows in (95, 5_000, 50_000)] == [10, 200, 500]
+
+
+def test_the_mart_shuffles_station_hours_without_their_long_ids(spark, large_awkward, shuffled_facts):
+    checked(spark, "availability_mart_refresh", large_awkward)
+    hours = shuffled_facts["region_id", "hour_start"]
+    assert hours.agg(F.bool_and(F.col("station_id").rlike("^[0-9A-Z]{1,8}$"))).first()[0]
