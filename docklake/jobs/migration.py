@@ -82,7 +82,7 @@ def migrate(
         raise ValueError(f"{namespace.qualify(feed.table)} exists already")
     draft = RawTable(namespace, replace(feed, table=f"{feed.table}_draft_{uuid4().hex[:8]}"))
     draft.append(source)
-    report = CopyReport(draft.rows().count(), rows_differing(source, draft.rows()))
+    report = CopyReport(draft.rows().count(), rows_differing(source, draft.rows(), feed.subject))
     if report.rows_differing:
         raise UnfaithfulCopy(f"{draft.name} differs from its source in {report.rows_differing} rows")
     draft.take_the_name(feed.table)

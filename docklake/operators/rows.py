@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docklake.feeds import STAMP
+from docklake.operators.shuffles import Shuffler
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -40,9 +41,16 @@ def with_maps_as_entries(rows: DataFrame) -> DataFrame:
     return rows.select(*comparable_columns(rows.schema))
 
 
-def rows_differing(one: DataFrame, other: DataFrame) -> int:
-    """How many rows are left on either side when equal rows are paired off, null equalling null."""
+def rows_differing(one: DataFrame, other: DataFrame, subject: str | None = None) -> int:
+    """How many rows are left on either side when equal rows are paired off, null equalling null.
+
+    For raw histories, name the ``subject`` column. Nearly all their rows differ, so grouping them where they are read
+    only fills memory. They are then dealt out by stamp and subject first, and compared a bounded number at a time.
+    """
     columns = comparable_columns(one.schema)
     ledger = one.select(*columns, F.lit(1).alias("_side")).union(other.select(*columns, F.lit(-1)))
+    if subject:
+        shuffler = Shuffler.fitted(ledger, subject)
+        ledger = shuffler.by_range(shuffler.shorten(ledger), [STAMP, subject])
     unpaired = ledger.groupBy(*one.columns).agg(F.abs(F.sum("_side")).alias("_rows"))
     return unpaired.agg(F.sum("_rows")).first()[0] or 0

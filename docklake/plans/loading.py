@@ -11,6 +11,7 @@ from docklake.feeds import ALL_FEEDS, BIKE_FEEDS, REGIONS, STAMP, STATIONS, STAT
 from docklake.functions.clock import utc_date
 from docklake.jobs import archive, history, load, maintenance, migration
 from docklake.operators.rows import union_all, with_maps_as_entries
+from docklake.operators.shuffles import Shuffler
 from docklake.sinks import Layout, Namespace, RawTable, scratch_schema
 from docklake.sources.dataset import Dataset
 
@@ -176,8 +177,9 @@ def managed_table_migration(spark: SparkSession, folder: str) -> DataFrame:
         report = migration.migrate(data.history(feed), feed, Layout("orc"), schema=schema)
         load.load_feed(data.polls(feed), feed, schema=schema)
         table = RawTable(Namespace(spark, schema=schema), feed)
-        storage = table.storage()
-        return table.read().select(
+        storage, stamps = table.storage(), table.read().select(STAMP)
+        stamps = Shuffler.fitted(stamps).by_hash(stamps, [STAMP])
+        return stamps.select(
             F.lit(feed.table).alias("table_name"),
             F.lit(storage.file_format).alias("table_format"),
             F.lit(storage.is_managed).alias("managed"),

@@ -1,17 +1,32 @@
 """What keeps shuffles, spills and tasks small on large tables, shown on small ones under lowered limits."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docklake import plans
 from docklake.feeds import STATUS
+from docklake.jobs import migration
 from docklake.operators import shuffles, skew
+from docklake.operators.rows import rows_differing
 from docklake.operators.shuffles import Shuffler
 from docklake.plans import sql
+from docklake.sinks import Layout
 from docklake.sources.dataset import Dataset
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, envelope, frame, poll, status_frame, status_row
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    envelope,
+    frame,
+    plan_of,
+    poll,
+    status_frame,
+    status_row,
+)
 
 QUERIES = plans.ready_made()
 STATIONS, SLOTS, TASKS = 50, 40, 10
@@ -114,3 +129,18 @@ def test_the_mart_shuffles_station_hours_without_their_long_ids(spark, large_awk
     checked(spark, "availability_mart_refresh", large_awkward)
     hours = shuffled_facts["region_id", "hour_start"]
     assert hours.agg(F.bool_and(F.col("station_id").rlike("^[0-9A-Z]{1,8}$"))).first()[0]
+
+
+def test_a_copy_is_verified_in_tasks_of_bounded_size(spark, town, schema, monkeypatch):
+    status, asked = Dataset(spark, town).status, []
+    first = type(status).first
+    monkeypatch.setattr(type(status), "first", lambda rows: asked.append(plan_of(rows)) or first(rows))
+    assert migration.migrate(status, STATUS, Layout("orc"), schema=schema) == migration.CopyReport(ROWS, 0)
+    assert re.search(rf"rangepartitioning\(_extracted_at.*, {2 * TASKS}\), REPARTITION_BY_NUM", "".join(asked))
+
+
+def test_histories_that_are_dealt_out_still_differ_by_every_unpaired_row(spark):
+    same, keyless = status_row("a", 0, 1), status_row(None, 0)
+    one = status_frame(spark, [same, same, keyless, status_row("b", 0, 1), status_row("c", 0)])
+    other = status_frame(spark, [same, keyless, status_row("b", 0, num_ebikes_available=1), status_row("C", 0)])
+    assert rows_differing(one, other, "station_id") == 5
