@@ -1,6 +1,6 @@
 """The terms that all reports share: readings, levels, changes, and a station's region and position.
 
-Each is an aggregate of a raw table, so repeated rows vanish before the first shuffle. Levels and changes have at
+Each is an aggregate of a raw table, so repeated rows vanish before any is ordered. Levels and changes have at
 most one row per station and ten minutes, which makes a window per station safe however often a station reports.
 Readings have no such bound and go through `docklake.operators.sequences`.
 """

@@ -5,17 +5,25 @@ from pyspark.sql import functions as F
 
 from docklake.feeds import STAMP
 from docklake.functions.clock import SLOT, period
+from docklake.operators.shuffles import Shuffler
 
 STRETCH = 12
 """How many slots travel through shuffles, sorts and joins as one row. Keys are much wider than values."""
 
 
-def slot_stretches(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    """Per key and numbered ``stretch`` of slots: ``values``, the greatest value stamped in each slot, or null."""
+def slot_stretches(rows: DataFrame, key: str, value: Column, shuffler: Shuffler | None = None) -> DataFrame:
+    """Per key and numbered ``stretch`` of slots: ``values``, the greatest value stamped in each slot, or null.
+
+    Many rows are dealt out before they are grouped, or a task would hold every stretch of the files that it reads.
+    """
+    shuffler = shuffler or Shuffler.fitted(rows, key)
     greatest = ", ".join(f"max(if(place = {place}, value, null))" for place in range(STRETCH))
-    return (
+    placed = shuffler.shorten(
         rows.select(key, value.alias("value"), period(STAMP, SLOT).alias("slot"))
         .selectExpr(key, "value", f"floor(slot / {STRETCH}) AS stretch", f"pmod(slot, {STRETCH}) AS place")
+    )
+    return shuffler.restore(
+        shuffler.by_hash(placed, [key, "stretch"])
         .groupBy(key, "stretch")
         .agg(F.expr(f"array({greatest})").alias("values"))
     )
@@ -29,13 +37,15 @@ def per_slot(rows: DataFrame, key: str, value: Column) -> DataFrame:
     * ``empty_slots`` counts the slots from there to the key's next value, and is null for its last.
 
     The neighbours need a window per key, which holds one row per stretch however hot the key is. Spark leaves the
-    window out if neither is used.
+    window out if neither is used. Tasks are sized by the rows that their stretches unfold to, since that is what the
+    caller goes on to sort or group.
     """
+    shuffler = Shuffler.fitted(rows, key)
     in_order = f"OVER (PARTITION BY {key} ORDER BY stretch)"
     first_filled = " ".join(f"WHEN values[{place}] IS NOT NULL THEN {place}" for place in range(STRETCH))
     next_filled = " ".join(f"WHEN get(values, place + {n + 1}) IS NOT NULL THEN {n}" for n in range(STRETCH - 1))
     return (
-        slot_stretches(rows, key, value)
+        shuffler.by_hash(slot_stretches(rows, key, value, shuffler), [key])
         .selectExpr(
             "*",
             f"if(lag(stretch) {in_order} = stretch - 1, lag(values[{STRETCH - 1}]) {in_order}, null) AS carried",

@@ -144,3 +144,17 @@ def test_histories_that_are_dealt_out_still_differ_by_every_unpaired_row(spark):
     one = status_frame(spark, [same, same, keyless, status_row("b", 0, 1), status_row("c", 0)])
     other = status_frame(spark, [same, keyless, status_row("b", 0, num_ebikes_available=1), status_row("C", 0)])
     assert rows_differing(one, other, "station_id") == 5
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "region_bikes_in_use",
+    ],
+)
+def test_reports_on_levels_get_tasks_in_proportion_to_their_rows(spark, large_awkward, name):
+    plan = plan_of(checked(spark, name, large_awkward))
+    (tasks,) = set(re.findall(r"hashpartitioning\(station_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan))
+    assert re.search(rf"hashpartitioning\(station_id#\d+, stretch#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
+    levels = Dataset(spark, large_awkward).status.where("num_bikes_available >= 0")
+    assert levels.count() / int(tasks) <= shuffles.ROWS_PER_TASK
