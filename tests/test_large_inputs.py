@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from docklake import plans
@@ -83,6 +83,19 @@ def shuffled_facts(monkeypatch) -> dict[tuple, DataFrame]:
     return found
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all rows that are written."""
+    found, begin = [], DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        found.append(plan_of(rows))
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return found
+
+
 def checked(spark, name: str, folder: str) -> DataFrame:
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, sql.statement(name), folder)
@@ -158,3 +171,10 @@ def test_reports_on_levels_get_tasks_in_proportion_to_their_rows(spark, large_aw
     assert re.search(rf"hashpartitioning\(station_id#\d+, stretch#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
     levels = Dataset(spark, large_awkward).status.where("num_bikes_available >= 0")
     assert levels.count() / int(tasks) <= shuffles.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", ["silver_station_status", "silver_weather"])
+def test_a_cleaned_table_is_made_and_filed_by_date_in_one_shuffle(spark, large_awkward, written_plans, name):
+    checked(spark, name, large_awkward)
+    (plan,) = (plan for plan in written_plans if "times_seen" in plan)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
