@@ -36,8 +36,13 @@ def ten_minute_grid(status: DataFrame, max_age_slots: int = 6) -> DataFrame:
 
 
 def hourly_figures(readings: DataFrame) -> DataFrame:
-    """Per station and UTC hour: the number, range and mean of its `basis.readings`, the last one and the zeros."""
-    return readings.groupBy("station_id", clock.truncate(STAMP, clock.HOUR).alias("hour_start")).agg(
+    """Per station and UTC hour: the number, range and mean of its `basis.readings`, the last one and the zeros.
+
+    Readings that bring their ``hour_start``, and are partitioned by it, are not shuffled again.
+    """
+    if "hour_start" not in readings.columns:
+        readings = readings.withColumn("hour_start", clock.truncate(STAMP, clock.HOUR))
+    return readings.groupBy("station_id", "hour_start").agg(
         F.count("*").alias("readings"),
         F.min("bikes").alias("min_bikes"),
         F.max("bikes").alias("max_bikes"),

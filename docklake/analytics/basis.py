@@ -29,9 +29,9 @@ MAX_REPORT_AGE = 30 * DAY
 READING_TIMELINE = Timeline(["station_id"], [STAMP], block_seconds=3 * HOUR)
 
 
-def readings(status: DataFrame) -> DataFrame:
-    """``bikes``: a station's largest non-negative bike count at one stamp."""
-    return status.where(F.col(BIKES) >= 0).groupBy("station_id", STAMP).agg(F.max(BIKES).alias("bikes"))
+def readings(status: DataFrame, *kept: str) -> DataFrame:
+    """``bikes``: a station's largest non-negative bike count at one stamp. ``kept`` columns must follow from those."""
+    return status.where(F.col(BIKES) >= 0).groupBy("station_id", STAMP, *kept).agg(F.max(BIKES).alias("bikes"))
 
 
 def levels(status: DataFrame) -> DataFrame:

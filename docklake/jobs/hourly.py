@@ -8,7 +8,8 @@ from docklake.analytics.basis import BIKES
 from docklake.feeds import STAMP, STATUS
 from docklake.functions.clock import HOUR, on_utc_dates, truncate, utc_date
 from docklake.operators.decode import scan
-from docklake.operators.skew import lookup_join, measured
+from docklake.operators.shuffles import Shuffler
+from docklake.operators.skew import measured, sparse_join
 from docklake.scratch import materialize
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Namespace, ReplaceTable
 
@@ -18,15 +19,22 @@ _READING = ["station_id", STAMP, BIKES]
 _STATION_HOUR = ["station_id", "hour_start"]
 
 
-def _figures(status: DataFrame) -> DataFrame:
-    return hourly_figures(basis.readings(status)).withColumn("utc_date", utc_date("hour_start"))
+def _in_hours(status: DataFrame, shuffler: Shuffler) -> DataFrame:
+    return shuffler.shorten(status.select(*_READING, truncate(STAMP, HOUR).alias("hour_start")))
+
+
+def _figures(rows: DataFrame, shuffler: Shuffler) -> DataFrame:
+    """The figures of rows `_in_hours`. One shuffle serves the readings, the hours and the folders by date."""
+    readings = basis.readings(shuffler.by_range(rows, ["hour_start", "station_id"]), "hour_start")
+    return shuffler.restore(hourly_figures(readings)).withColumn("utc_date", utc_date("hour_start"))
 
 
 def build_hourly(status: DataFrame, catalog: str = DEFAULT_CATALOG, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Write and return the hourly table for a whole status history."""
-    figures = _figures(status)
+    shuffler = Shuffler.fitted(status, "station_id")
+    figures = _figures(_in_hours(status, shuffler), shuffler)
     table = ReplaceTable(Namespace(status.sparkSession, catalog, schema), HOURLY_TABLE, figures.schema, "utc_date")
-    table.replace(figures)
+    table.replace(figures, gathered=True)
     return table.read().drop("utc_date")
 
 
@@ -46,12 +54,12 @@ def refresh_hourly(
     partitions = merged.partitions_of(incoming)
     merged.append_missing(incoming, _READING, partitions)
 
-    hour_start = truncate(STAMP, HOUR).alias("hour_start")
-    same_days = history.where(on_utc_dates(STAMP, partitions["utc_date"])).select(*_READING, hour_start)
-    known = same_days.union(merged.read_partitions(partitions).select(*_READING, hour_start))
-    touched = measured(incoming.select("station_id", hour_start).distinct())
-    figures = _figures(lookup_join(known, touched, _STATION_HOUR))
+    same_days = history.where(on_utc_dates(STAMP, partitions["utc_date"])).select(*_READING)
+    known = same_days.union(merged.read_partitions(partitions).select(*_READING))
+    shuffler = Shuffler.fitted(known, "station_id")
+    touched = measured(_in_hours(incoming, shuffler).select(*_STATION_HOUR).distinct())
+    figures = _figures(sparse_join(_in_hours(known, shuffler), touched, _STATION_HOUR), shuffler)
 
     table = ReplaceTable(namespace, HOURLY_TABLE, figures.schema, "utc_date")
-    table.upsert(materialize(figures, "hours"), _STATION_HOUR, partitions)
+    table.upsert(materialize(figures, "hours"), _STATION_HOUR, partitions, shuffler)
     return table.read().drop("utc_date")

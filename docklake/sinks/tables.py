@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docklake.folders import Folder
+from docklake.operators.shuffles import Shuffler
 from docklake.sinks.namespace import Namespace, sql_text
 from docklake.sinks.staging import Batch, completed, stage
 
@@ -307,10 +308,18 @@ class ReplaceTable(_Table):
         if made:
             self._retire_own_content(parts)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Partitions | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: Partitions | None = None,
+        shuffler: Shuffler = Shuffler(),
+    ) -> None:
         """Insert rows, or replace the stored ones with the same keys. Only the dates they fall in are rewritten."""
         stored = self.read_partitions(partitions or self.partitions_of(rows))
-        self.replace(rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti")), dates=())
+        rows, stored = shuffler.shorten(rows), shuffler.shorten(stored)
+        merged = rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti"))
+        self.replace(shuffler.restore(self._gathered(merged)), dates=(), gathered=True)
 
     def _registered_folders(self) -> list[str]:
         return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docklake import plans
 from docklake.feeds import STATUS
-from docklake.jobs import migration
+from docklake.jobs import hourly, migration
 from docklake.operators import shuffles, skew
 from docklake.operators.rows import rows_differing
 from docklake.operators.shuffles import Shuffler
@@ -178,3 +178,13 @@ def test_a_cleaned_table_is_made_and_filed_by_date_in_one_shuffle(spark, large_a
     checked(spark, name, large_awkward)
     (plan,) = (plan for plan in written_plans if "times_seen" in plan)
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_an_hourly_refresh_shuffles_only_readings_of_the_hours_that_it_touches(spark, town, shuffled_facts):
+    checked(spark, "station_hourly_refresh", town)
+    assert shuffled_facts["station_id", "hour_start"].count() < ROWS / 10
+
+
+def test_the_hourly_table_is_built_in_one_shuffle(spark, town, schema, written_plans):
+    hourly.build_hourly(Dataset(spark, town).status, schema=schema)
+    assert len(re.findall(r"^\(\d+\) Exchange", written_plans[-1], re.MULTILINE)) == 1
