@@ -56,7 +56,7 @@ def lookup_join(
     if may_broadcast(facts.sparkSession) and lookup.size_bytes <= BROADCAST_BYTES:
         partners = F.broadcast(lookup.rows)
     else:
-        facts, partners = _salt_hot_buckets(facts, lookup.rows, keys)
+        facts, partners = salt_hot_buckets(facts, lookup.rows, keys)
         keys = [*keys, SALT]
     partners = partners.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
     matches = [F.col(key) == F.col(f"_lookup_{key}") for key in keys]
@@ -86,7 +86,7 @@ def sparse_join(facts: DataFrame, lookup: Lookup, keys: Sequence[str], how: str
     return joined.unionByName(sifted.where(~passes).select(*facts.columns), allowMissingColumns=True)
 
 
-def _salt_hot_buckets(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_buckets(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Count facts per bucket of keys, which stays cheap however many keys there are, and salt the overfull buckets.
 
     A salt gets at least four average buckets' worth of facts, so the copies add about a quarter to the lookup rows

@@ -119,10 +119,9 @@ def band_join(left: DataFrame, right: DataFrame, key: str, left_at: str, right_a
     are salted.
     """
     earliest, latest = shift(right_at, -seconds), shift(right_at, seconds)
-    width, bucket = 2 * seconds, [key, "_bucket"]
-    reaching = right.withColumn("_bucket", F.explode(F.array(period(earliest, width), period(latest, width))))
-    left = left.withColumn("_bucket", period(left_at, width))
-    demand = left.groupBy(*bucket).agg((F.count("*") / skew.ROWS_PER_SALT).alias("salts"))
-    left, reaching = skew.salt_hot_keys(left, reaching, bucket, demand)
-    pairs = left.join(reaching, [*bucket, skew.SALT]).where(F.col(left_at).between(earliest, latest))
-    return pairs.drop("_bucket", skew.SALT)
+    width, band = 2 * seconds, [key, "_band"]
+    reaching = right.withColumn("_band", F.explode(F.array(period(earliest, width), period(latest, width))))
+    salted = skew.salt_hot_buckets(left.withColumn("_band", period(left_at, width)), reaching, band)
+    left, reaching = (side.drop("_bucket") for side in salted)
+    pairs = left.join(reaching, [*band, skew.SALT]).where(F.col(left_at).between(earliest, latest))
+    return pairs.drop("_band", skew.SALT)

@@ -1,9 +1,12 @@
 """Spark settings that suit these tables. They affect speed and memory, never a result.
 
-The command line applies them to the session that it starts. The library leaves a caller's session alone.
+The command line applies them to the session that it starts. The library leaves a caller's session as it found it.
 """
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,9 @@ DEFAULTS = {
 FOR_RESPONSES = DEFAULTS | {"spark.sql.files.maxPartitionBytes": "32m"}
 """For jobs that decode. Bodies repeat themselves and compress up to fortyfold, so a usual split would be gigabytes."""
 
+_borrowers: Counter[tuple[int, str]] = Counter()
+_borrowing = Lock()
+
 
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = DEFAULTS) -> None:
     """Set each of the ``settings`` that neither the cluster nor the session has set."""
@@ -29,6 +35,25 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = DEFAULTS)
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set what neither the cluster nor the session has set, until the last of any overlapping blocks has ended."""
+    setting = id(spark), name
+    with _borrowing:
+        if is_borrowed := setting in _borrowers or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _borrowers[setting] += 1
+    try:
+        yield
+    finally:
+        if is_borrowed:
+            with _borrowing:
+                _borrowers[setting] -= 1
+                if not _borrowers[setting]:
+                    del _borrowers[setting]
+                    spark.conf.unset(name)
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once. A remote session cannot tell, and takes its number of shuffle partitions."""
     context = getattr(spark, "sparkContext", None)

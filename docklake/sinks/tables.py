@@ -6,6 +6,7 @@ Both are ordinary catalog tables that any Spark reader can query. Each takes one
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -17,12 +18,16 @@ from pyspark.sql import types as T
 
 from docklake.folders import Folder
 from docklake.operators.shuffles import Shuffler
+from docklake.session import temporary_default
 from docklake.sinks.namespace import Namespace, sql_text
 from docklake.sinks.staging import Batch, completed, stage
 
 READER_GRACE_SECONDS = 3600
 """How long a run keeps content that it has replaced, for readers that had already begun."""
 
+MAX_OPEN_FILES = 32
+"""How many partitions an appending task writes side by side. It sorts the rows that are left if it meets more."""
+
 Partitions = Mapping[str, list]
 """Some of a table's partitions, as the values that each partition column may have."""
 
@@ -180,7 +185,8 @@ class AppendTable(_Table):
         written = Observation()
         writer = self._conform(rows).observe(written, F.count("*").alias("rows")).write
         if batch is None:
-            writer.insertInto(self.name)
+            with self._without_sorting(rows):
+                writer.insertInto(self.name)
             return written.get["rows"]
 
         file_format, location, _ = storage = self.storage()
@@ -192,7 +198,8 @@ class AppendTable(_Table):
 
         def write(folder: Folder) -> None:
             nonlocal row_count
-            writer.save(folder.path, format=file_format, partitionBy=self.partition_by)
+            with self._without_sorting(rows):
+                writer.save(folder.path, format=file_format, partitionBy=self.partition_by)
             row_count = written.get["rows"]
             self._forget_earlier_staging(batch, folder if was_attempted else self._staging / batch.name)
 
@@ -203,6 +210,12 @@ class AppendTable(_Table):
         self.spark.catalog.refreshTable(self.name)
         return row_count
 
+    def _without_sorting(self, rows: DataFrame) -> AbstractContextManager:
+        """By default, each task sorts all its rows by partition, and spills many times the size of their files."""
+        if not self.partition_by:
+            return nullcontext()
+        return temporary_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
+
     def _forget_earlier_staging(self, batch: Batch, folder: Folder) -> None:
         """A stream never goes back to a batch once it has begun the next, so what this run staged for that can go."""
         number, earlier = self._namespace.own_staging.get((self.name, batch.writer), (batch.number, None))

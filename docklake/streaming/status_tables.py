@@ -17,9 +17,10 @@ from docklake.functions import clock
 from docklake.functions.clock import DAY, HOUR, MINUTE
 from docklake.operators.decode import scan
 from docklake.operators.rows import newest_row, union_all
+from docklake.operators.shuffles import Shuffler
 from docklake.operators.skew import Lookup, lookup_join, measured
 from docklake.operators.temporal import band_join
-from docklake.scratch import cached, keeping_intermediates
+from docklake.scratch import cached, keeping_intermediates, materialize
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace, ReplaceTable
 from docklake.streaming.runner import TEN_MINUTES, start
 
@@ -167,19 +168,21 @@ def start_status_weather_pairs(
     seen_weather = table(f"{STATUS_WEATHER_TABLE}_seen_weather", weather.columns)
 
     def match(status_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
-        weather_rows = weather_rows.drop("utc_date")
-        return band_join(status_rows, weather_rows, "region_id", "status_at", "weather_at", SAME_RUN).select(*pair)
+        shuffler = Shuffler.fitted(status_rows, "station_id")
+        sides = shuffler.shorten(status_rows), weather_rows.drop("utc_date")
+        matched = band_join(*sides, "region_id", "status_at", "weather_at", SAME_RUN)
+        return shuffler.restore(matched).select(*pair)
 
     def update(rows: DataFrame, batch: Batch) -> None:
         arrived = rows.where(F.col("status_at").isNotNull()).select(*status.columns)
         new_weather = rows.where(F.col("weather_at").isNotNull()).select(*weather.columns)
-        with cached(lookup_join(arrived, regions(), ["station_id"])) as new_status:
-            old_weather = _seen_near(seen_weather, "weather_at", new_status, "status_at")
-            old_status = _seen_near(seen_status, "status_at", new_weather, "weather_at")
-            found = match(new_status, new_weather.unionByName(old_weather)).union(match(old_status, new_weather))
-            pairs.append(found, batch)
-            sides = ((seen_status, new_status), (seen_weather, new_weather))
-            side_by_side(namespace.spark, {seen.name: partial(seen.append, new, batch) for seen, new in sides})
+        new_status = materialize(lookup_join(arrived, regions(), ["station_id"]), "status")
+        old_weather = _seen_near(seen_weather, "weather_at", new_status, "status_at")
+        old_status = _seen_near(seen_status, "status_at", new_weather, "weather_at")
+        found = match(new_status, new_weather.unionByName(old_weather)).union(match(old_status, new_weather))
+        pairs.append(found, batch)
+        sides = ((seen_status, new_status), (seen_weather, new_weather))
+        side_by_side(namespace.spark, {seen.name: partial(seen.append, new, batch) for seen, new in sides})
 
     return start(both, namespace, STATUS_WEATHER_TABLE, update, every)
 

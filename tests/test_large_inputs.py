@@ -1,6 +1,7 @@
 """What keeps shuffles, spills and tasks small on large tables, shown on small ones under lowered limits."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -13,6 +14,7 @@ from docklake.operators import shuffles, skew
 from docklake.operators.rows import rows_differing
 from docklake.operators.shuffles import Shuffler
 from docklake.plans import sql
+from docklake.session import temporary_default
 from docklake.sinks import Layout
 from docklake.sources.dataset import Dataset
 from tests.awkward_tables import write_tables
@@ -31,6 +33,7 @@ from tests.support import (
 QUERIES = plans.ready_made()
 STATIONS, SLOTS, TASKS = 50, 40, 10
 ROWS = STATIONS * SLOTS
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def record(station: int, slot: int) -> dict:
@@ -73,13 +76,13 @@ def large_awkward(spark, awkward, monkeypatch) -> str:
 @pytest.fixture
 def shuffled_facts(monkeypatch) -> dict[tuple, DataFrame]:
     """The facts that joins have to shuffle, by the keys of the join."""
-    found, salt = {}, skew._salt_hot_buckets
+    found, salt = {}, skew.salt_hot_buckets
 
     def noting(facts, lookup, keys):
         found[tuple(keys)] = facts.localCheckpoint()
         return salt(facts, lookup, keys)
 
-    monkeypatch.setattr(skew, "_salt_hot_buckets", noting)
+    monkeypatch.setattr(skew, "salt_hot_buckets", noting)
     return found
 
 
@@ -189,3 +192,22 @@ def test_an_hourly_refresh_shuffles_only_readings_of_the_hours_that_it_touches(s
 def test_the_hourly_table_is_built_in_one_shuffle(spark, town, schema, written_plans):
     hourly.build_hourly(Dataset(spark, town).status, schema=schema)
     assert len(re.findall(r"^\(\d+\) Exchange", written_plans[-1], re.MULTILINE)) == 1
+
+
+def test_status_meets_weather_uncached_and_with_short_ids(spark, large_awkward, written_plans):
+    checked(spark, "stream_status_weather_join", large_awkward)
+    (plan,) = (plan for plan in written_plans if "Join" in plan and "Union" in plan)
+    assert "_alias" in plan and "InMemory" not in plan.replace("InMemoryFileIndex", "")
+
+
+def test_a_temporary_default_lasts_for_overlapping_blocks_and_yields_to_the_caller(spark):
+    session = spark.newSession()
+    with ExitStack() as later:
+        with temporary_default(session, OPEN_FILES, "5"):
+            later.enter_context(temporary_default(session, OPEN_FILES, "5"))
+        assert session.conf.get(OPEN_FILES) == "5"
+    assert session.conf.get(OPEN_FILES, None) is None
+    session.conf.set(OPEN_FILES, "0")
+    with temporary_default(session, OPEN_FILES, "5"):
+        assert session.conf.get(OPEN_FILES) == "0"
+    assert session.conf.get(OPEN_FILES, None) == "0"
