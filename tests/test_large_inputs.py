@@ -211,3 +211,17 @@ def test_a_temporary_default_lasts_for_overlapping_blocks_and_yields_to_the_call
     with temporary_default(session, OPEN_FILES, "5"):
         assert session.conf.get(OPEN_FILES) == "0"
     assert session.conf.get(OPEN_FILES, None) == "0"
+
+
+def test_retention_fills_the_dates_of_its_live_table_side_by_side(spark, town, monkeypatch):
+    open_files, insert = [], DataFrameWriter.insertInto
+
+    def noting(writer, table):
+        if table.endswith(f"`{STATUS.table}`"):
+            open_files.append(int(spark.conf.get(OPEN_FILES)))
+        insert(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", noting)
+    checked(spark, "status_retention", town)
+    assert len(open_files) == 2 and min(open_files) > 7
+    assert spark.conf.get(OPEN_FILES, None) is None
