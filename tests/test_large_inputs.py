@@ -168,6 +168,7 @@ def test_histories_that_are_dealt_out_still_differ_by_every_unpaired_row(spark):
         "region_bikes_in_use",
         "stuck_bike_counts",
         "turnover_by_weather",
+        "station_dock_needs",
     ],
 )
 def test_reports_on_levels_get_tasks_in_proportion_to_their_rows(spark, large_awkward, name):
