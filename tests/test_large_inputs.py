@@ -169,6 +169,7 @@ def test_histories_that_are_dealt_out_still_differ_by_every_unpaired_row(spark):
         "stuck_bike_counts",
         "turnover_by_weather",
         "station_dock_needs",
+        "weather_turnover_regression",
     ],
 )
 def test_reports_on_levels_get_tasks_in_proportion_to_their_rows(spark, large_awkward, name):
