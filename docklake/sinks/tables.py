@@ -247,6 +247,7 @@ class AppendTable(_Table):
         keys: Sequence[str],
         partitions: Partitions | None = None,
         narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+        shuffler: Shuffler = Shuffler(),
     ) -> int:
         """Add one row for each key that the table lacks, null equalling null. Safe to repeat after a stop.
 
@@ -255,10 +256,11 @@ class AppendTable(_Table):
         """
         # As one struct, the key compares nulls as equal, and one shuffle serves both steps.
         key = F.struct(*keys).alias("_key")
-        stored = narrow(self.read_partitions(partitions or self.partitions_of(rows))).select(key)
-        offered = rows.select(key, *rows.drop(*keys).columns).dropDuplicates(["_key"])
+        stored = shuffler.shorten(narrow(self.read_partitions(partitions or self.partitions_of(rows)))).select(key)
+        keyed = shuffler.shorten(rows).select(key, *rows.drop(*keys).columns)
+        offered = shuffler.by_hash(keyed, ["_key"]).dropDuplicates(["_key"])
         missing = offered.join(stored, "_key", "left_anti").select("_key.*", "*").drop("_key")
-        return self.append(self._gathered(missing))
+        return self.append(shuffler.restore(self._gathered(missing)))
 
 
 class ReplaceTable(_Table):

@@ -89,7 +89,7 @@ def start_new_reports(
                 return stored.limit(0)
             return lookup_join(stored, measured(rows.select(*report[:2]).distinct()), report[:2])
 
-        table.append_missing(rows, report, {"utc_date": dates}, narrow)
+        table.append_missing(rows, report, {"utc_date": dates}, narrow, Shuffler.fitted(rows, "station_id"))
 
     return start(reports, namespace, REPORTS_TABLE, update, every)
 

@@ -15,7 +15,7 @@ from docklake.operators.rows import rows_differing
 from docklake.operators.shuffles import Shuffler
 from docklake.plans import sql
 from docklake.session import temporary_default
-from docklake.sinks import Layout
+from docklake.sinks import AppendTable, Layout
 from docklake.sources.dataset import Dataset
 from tests.awkward_tables import write_tables
 from tests.support import (
@@ -228,3 +228,16 @@ def test_retention_fills_the_dates_of_its_live_table_side_by_side(spark, town, m
     checked(spark, "status_retention", town)
     assert len(open_files) == 2 and min(open_files) > 7
     assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_new_reports_are_told_apart_with_short_ids_in_bounded_tasks(spark, town, written_plans):
+    checked(spark, "stream_new_reports", town)
+    assert "_alias" in written_plans[-1]
+    assert re.search(rf"hashpartitioning\(_key#\d+, {TASKS}\), REPARTITION_BY_NUM", written_plans[-1])
+
+
+def test_stored_keys_are_recognized_under_the_stand_ins_of_a_later_batch(spark, namespace):
+    batches = [frame(spark, [(name,) for name in names], "id string") for names in (["0", "b", None], [None, *"bcc"])]
+    table = AppendTable(namespace, "ids", batches[0].schema)
+    assert [table.append_missing(rows, ["id"], shuffler=Shuffler.fitted(rows, "id")) for rows in batches] == [3, 1]
+    assert_same_rows(table.read(), [("0",), ("b",), ("c",), (None,)])
