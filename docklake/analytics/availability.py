@@ -13,7 +13,8 @@ from docklake.functions.aggregates import greatest_pair, pack, unpack
 from docklake.functions.clock import LOCAL_ZONE, MICROS_PER_SECOND, SLOT
 from docklake.operators import quantiles
 from docklake.operators.sequences import Timeline, runs
-from docklake.operators.skew import lookup_join, measured
+from docklake.operators.shuffles import Shuffler
+from docklake.operators.skew import measured, sparse_join
 from docklake.operators.slots import per_slot
 
 
@@ -96,7 +97,7 @@ def anomalies(status: DataFrame, zone: str = LOCAL_ZONE, min_peers: int = 20, sp
     )
     # Only the few groups that have an anomaly are read again, to find its stamps.
     return (
-        lookup_join(status.select("station_id", STAMP, BIKES).withColumns(calendar), measured(affected), peers)
+        sparse_join(status.select("station_id", STAMP, BIKES).withColumns(calendar), measured(affected), peers)
         .groupBy("station_id", STAMP, "usual_bikes", "spread")
         .agg(F.max(BIKES).alias("bikes"))
         .where((F.col("bikes") >= 0) & is_unusual)
@@ -111,14 +112,16 @@ def near_zeros(status: DataFrame, zeros: DataFrame, counts: Sequence[str]) -> Da
     put in order. A count is null where only another one is near a zero.
     """
     half_hour = clock.period(STAMP, MAX_SILENCE)
+    shuffler = Shuffler.fitted(status, "station_id")
     relevant = (
-        zeros.withColumn("half_hour", F.explode(F.array(half_hour, half_hour + 1)))
+        shuffler.shorten(zeros)
+        .withColumn("half_hour", F.explode(F.array(half_hour, half_hour + 1)))
         .groupBy("station_id", "half_hour")
         .agg(*(F.bool_or(F.col(name) == 0).alias(f"no_{name}") for name in counts))
     )
-    rows = status.select("station_id", STAMP, *counts, half_hour.alias("half_hour"))
-    return (
-        lookup_join(rows, measured(relevant), ["station_id", "half_hour"])
+    rows = shuffler.shorten(status.select("station_id", STAMP, *counts, half_hour.alias("half_hour")))
+    return shuffler.restore(
+        sparse_join(rows, measured(relevant), ["station_id", "half_hour"])
         .groupBy("station_id", STAMP)
         .agg(*(F.max(F.when(F.col(f"no_{name}"), F.col(name))).alias(name) for name in counts))
     )

@@ -241,3 +241,9 @@ def test_stored_keys_are_recognized_under_the_stand_ins_of_a_later_batch(spark,
     table = AppendTable(namespace, "ids", batches[0].schema)
     assert [table.append_missing(rows, ["id"], shuffler=Shuffler.fitted(rows, "id")) for rows in batches] == [3, 1]
     assert_same_rows(table.read(), [("0",), ("b",), ("c",), (None,)])
+
+
+@pytest.mark.parametrize("name", ["station_outage_episodes"])
+def test_only_readings_near_a_zero_are_shuffled(spark, town, shuffled_facts, name):
+    assert checked(spark, name, town).count() == 5
+    assert shuffled_facts["station_id", "half_hour"].count() < ROWS / 10
