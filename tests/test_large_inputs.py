@@ -243,7 +243,7 @@ def test_stored_keys_are_recognized_under_the_stand_ins_of_a_later_batch(spark,
     assert_same_rows(table.read(), [("0",), ("b",), ("c",), (None,)])
 
 
-@pytest.mark.parametrize("name", ["station_outage_episodes"])
+@pytest.mark.parametrize("name", ["station_outage_episodes", "stream_empty_alerts"])
 def test_only_readings_near_a_zero_are_shuffled(spark, town, shuffled_facts, name):
     assert checked(spark, name, town).count() == 5
     assert shuffled_facts["station_id", "half_hour"].count() < ROWS / 10
