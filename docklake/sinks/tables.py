@@ -26,7 +26,7 @@ READER_GRACE_SECONDS = 3600
 """How long a run keeps content that it has replaced, for readers that had already begun."""
 
 MAX_OPEN_FILES = 32
-"""How many partitions an appending task writes side by side. It sorts the rows that are left if it meets more."""
+"""How many partitions a task writes side by side. It sorts the rows that are left if it meets more."""
 
 Partitions = Mapping[str, list]
 """Some of a table's partitions, as the values that each partition column may have."""
@@ -130,6 +130,18 @@ class _Table:
         """For rows that a shuffle has scattered: give each folder few files, yet split a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _without_sorting(self, rows: DataFrame) -> AbstractContextManager:
+        """By default, each task sorts all its rows by partition, and spills many times the size of their files."""
+        if not self.partition_by:
+            return nullcontext()
+        return temporary_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
+
+    def _compactly(self, rows: DataFrame) -> AbstractContextManager:
+        """Once a file has more ids than Parquet's dictionary holds, the default codec keeps each nearly in full."""
+        if not self.partition_by:
+            return nullcontext()
+        return temporary_default(rows.sparkSession, "spark.sql.parquet.compression.codec", "zstd")
+
     def _add_partitions(self, folders: Mapping[str, Folder]) -> None:
         clauses = [f"{_partition_clause(name)} LOCATION {sql_text(folder.path)}" for name, folder in folders.items()]
         if clauses:
@@ -210,12 +222,6 @@ class AppendTable(_Table):
         self.spark.catalog.refreshTable(self.name)
         return row_count
 
-    def _without_sorting(self, rows: DataFrame) -> AbstractContextManager:
-        """By default, each task sorts all its rows by partition, and spills many times the size of their files."""
-        if not self.partition_by:
-            return nullcontext()
-        return temporary_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
-
     def _forget_earlier_staging(self, batch: Batch, folder: Folder) -> None:
         """A stream never goes back to a batch once it has begun the next, so what this run staged for that can go."""
         number, earlier = self._namespace.own_staging.get((self.name, batch.writer), (batch.number, None))
@@ -301,7 +307,7 @@ class ReplaceTable(_Table):
             batch: Makes a repeated call only finish what a stopped one began, without computing ``rows`` again.
             sort_by: The order of rows within each file.
             verify: Gets the new files read back, and raises to leave the table as it was.
-            gathered: Says that each task holds few dates already, so the rows are written without a shuffle.
+            gathered: Says that each task holds few dates already, so the rows are written without a shuffle or sort.
         """
         content = self._conform(rows) if gathered else self._gathered(self._conform(rows))
         if sort_by:
@@ -309,7 +315,8 @@ class ReplaceTable(_Table):
         made: list[Folder] = []
 
         def write(folder: Folder) -> None:
-            content.write.parquet(folder.path, partitionBy=self.partition_by)
+            with self._compactly(rows), self._without_sorting(rows) if gathered and not sort_by else nullcontext():
+                content.write.parquet(folder.path, partitionBy=self.partition_by)
             if verify:
                 verify(self.spark.read.schema(content.schema).parquet(folder.path))
             if self.date_column:

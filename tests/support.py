@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from threading import Lock
 from urllib.parse import unquote, urlsplit
 
 import duckdb
@@ -32,6 +33,9 @@ AS_ON_A_CLUSTER = {
 }
 """Settings under which small tables get the plans of large ones."""
 
+_capturing = Lock()
+"""Threads share one standard output, so only one at a time may capture it."""
+
 
 def local_session(warehouse: Path) -> SparkSession:
     """The time zone is an unusual one on purpose: no result may depend on it."""
@@ -98,7 +102,7 @@ def unreadable(files: Iterable[str | Path]) -> Iterator[None]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _capturing, redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
 

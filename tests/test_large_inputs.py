@@ -3,13 +3,14 @@
 import re
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from docklake import plans
 from docklake.feeds import STATUS
-from docklake.jobs import hourly, migration
+from docklake.jobs import hourly, migration, silver
 from docklake.operators import shuffles, skew
 from docklake.operators.rows import rows_differing
 from docklake.operators.shuffles import Shuffler
@@ -34,6 +35,7 @@ QUERIES = plans.ready_made()
 STATIONS, SLOTS, TASKS = 50, 40, 10
 ROWS = STATIONS * SLOTS
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+CODEC = "spark.sql.parquet.compression.codec"
 
 
 def record(station: int, slot: int) -> dict:
@@ -105,6 +107,10 @@ def checked(spark, name: str, folder: str) -> DataFrame:
     return result
 
 
+def codecs_of(rows: DataFrame) -> set[str]:
+    return {pq.read_metadata(path).row_group(0).column(0).compression for path in rows.inputFiles()}
+
+
 @pytest.mark.parametrize(("how", "words"), [("inner", 1000), ("left", 1000), ("left", 1)])
 def test_a_sparse_join_equals_a_plain_one_even_with_an_overfull_filter(spark, monkeypatch, how, words):
     monkeypatch.setattr(skew, "MAX_SIEVE_WORDS", words)
@@ -187,6 +193,21 @@ def test_a_cleaned_table_is_made_and_filed_by_date_in_one_shuffle(spark, large_a
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+def test_cleaned_status_is_filed_compactly_and_without_a_second_sort(spark, town, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        if f"/{silver.STATUS_TABLE}/" in path:
+            open_files.append(int(spark.conf.get(OPEN_FILES)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    cleaned = checked(spark, "silver_station_status", town)
+    assert len(open_files) == 1 and open_files[0] > 1
+    assert codecs_of(cleaned) == {"ZSTD"}
+    assert spark.conf.get(OPEN_FILES, None) is None and spark.conf.get(CODEC, None) is None
+
+
 def test_an_hourly_refresh_shuffles_only_readings_of_the_hours_that_it_touches(spark, town, shuffled_facts):
     checked(spark, "station_hourly_refresh", town)
     assert shuffled_facts["station_id", "hour_start"].count() < ROWS / 10
