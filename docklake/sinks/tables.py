@@ -197,7 +197,7 @@ class AppendTable(_Table):
         written = Observation()
         writer = self._conform(rows).observe(written, F.count("*").alias("rows")).write
         if batch is None:
-            with self._without_sorting(rows):
+            with self._compactly(rows), self._without_sorting(rows):
                 writer.insertInto(self.name)
             return written.get["rows"]
 
@@ -210,7 +210,7 @@ class AppendTable(_Table):
 
         def write(folder: Folder) -> None:
             nonlocal row_count
-            with self._without_sorting(rows):
+            with self._compactly(rows), self._without_sorting(rows):
                 writer.save(folder.path, format=file_format, partitionBy=self.partition_by)
             row_count = written.get["rows"]
             self._forget_earlier_staging(batch, folder if was_attempted else self._staging / batch.name)

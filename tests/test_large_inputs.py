@@ -16,7 +16,7 @@ from docklake.operators.rows import rows_differing
 from docklake.operators.shuffles import Shuffler
 from docklake.plans import sql
 from docklake.session import temporary_default
-from docklake.sinks import AppendTable, Layout
+from docklake.sinks import AppendTable, Layout, Namespace
 from docklake.sources.dataset import Dataset
 from tests.awkward_tables import write_tables
 from tests.support import (
@@ -251,6 +251,20 @@ def test_retention_fills_the_dates_of_its_live_table_side_by_side(spark, town, m
     assert spark.conf.get(OPEN_FILES, None) is None
 
 
+def test_retention_keeps_its_rows_compactly(spark, town):
+    assert codecs_of(checked(spark, "status_retention", town)) == {"ZSTD"}
+    assert spark.conf.get(CODEC, None) is None
+
+
+def test_an_append_keeps_the_codec_that_the_caller_chose(spark, schema):
+    session = spark.newSession()
+    session.conf.set(CODEC, "gzip")
+    rows = frame(session, [("a", 1)], "id string, part int").coalesce(1)
+    table = AppendTable(Namespace(session, schema=schema), "ids", rows.schema, ["part"])
+    table.append(rows)
+    assert codecs_of(table.read()) == {"GZIP"}
+
+
 def test_new_reports_are_told_apart_with_short_ids_in_bounded_tasks(spark, town, written_plans):
     checked(spark, "stream_new_reports", town)
     assert "_alias" in written_plans[-1]
