@@ -18,6 +18,7 @@ from docklake.plans import sql
 from docklake.session import temporary_default
 from docklake.sinks import AppendTable, Layout, Namespace
 from docklake.sources.dataset import Dataset
+from docklake.streaming import alerts
 from tests.awkward_tables import write_tables
 from tests.support import (
     assert_matches_sql,
@@ -282,3 +283,9 @@ def test_stored_keys_are_recognized_under_the_stand_ins_of_a_later_batch(spark,
 def test_only_readings_near_a_zero_are_shuffled(spark, town, shuffled_facts, name):
     assert checked(spark, name, town).count() == 5
     assert shuffled_facts["station_id", "half_hour"].count() < ROWS / 10
+
+
+def test_empty_alerts_remember_every_reading_compactly(spark, town, namespace, schema):
+    alerts.start_empty_alerts(Dataset(spark, town).history_stream(STATUS), schema=schema, every=None).awaitTermination()
+    seen = namespace.read(f"{alerts.EMPTY_ALERTS_TABLE}_seen_readings")
+    assert seen.count() == ROWS and codecs_of(seen) == {"ZSTD"}
