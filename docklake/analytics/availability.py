@@ -109,25 +109,23 @@ def near_zeros(status: DataFrame, zeros: DataFrame, counts: Sequence[str]) -> Da
     """Each station's greatest ``counts`` per stamp, where they can bear on a run of the ``zeros`` in those rows.
 
     That is in the half hour of a zero and in the next: a small part of the table, and the only part that has to be
-    put in order. A count is null where only another one is near a zero.
+    put in order. A count is null where only another one is near a zero. ``station_id`` may hold short stand-ins.
     """
     half_hour = clock.period(STAMP, MAX_SILENCE)
-    shuffler = Shuffler.fitted(status, "station_id")
     relevant = (
-        shuffler.shorten(zeros)
-        .withColumn("half_hour", F.explode(F.array(half_hour, half_hour + 1)))
+        zeros.withColumn("half_hour", F.explode(F.array(half_hour, half_hour + 1)))
         .groupBy("station_id", "half_hour")
         .agg(*(F.bool_or(F.col(name) == 0).alias(f"no_{name}") for name in counts))
     )
-    rows = shuffler.shorten(status.select("station_id", STAMP, *counts, half_hour.alias("half_hour")))
-    return shuffler.restore(
+    rows = status.select("station_id", STAMP, *counts, half_hour.alias("half_hour"))
+    return (
         sparse_join(rows, measured(relevant), ["station_id", "half_hour"])
         .groupBy("station_id", STAMP)
         .agg(*(F.max(F.when(F.col(f"no_{name}"), F.col(name))).alias(name) for name in counts))
     )
 
 
-def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str, shuffler: Shuffler = Shuffler()) -> DataFrame:
     """Maximal runs of zero readings that follow each other closely, with the close reading that ended each."""
 
     def is_zero(row: Column) -> Column:
@@ -137,7 +135,8 @@ def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataF
         return (is_zero(earlier) == is_zero(later)) & basis.follows_closely(earlier[STAMP], later[STAMP])
 
     timeline = Timeline(keys, [STAMP], READING_TIMELINE.block_seconds)
-    flagged = readings.withColumn("is_zero", F.col(value) == 0)
+    block = [*keys, clock.period(STAMP, timeline.block_seconds)]
+    flagged = shuffler.by_hash(readings.select(*keys, STAMP, (F.col(value) == 0).alias("is_zero")), block)
     last_at, next_at = F.col("last")[STAMP], F.col("next")[STAMP]
     return runs(flagged, timeline, ["is_zero"], continues, wanted=is_zero).select(
         *keys,
@@ -150,10 +149,12 @@ def zero_episodes(readings: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 def outage_episodes(status: DataFrame) -> DataFrame:
     """Each stretch in which a station had no bikes (kind 'empty') or no free docks (kind 'full')."""
-    counts = near_zeros(status, status.where((F.col(BIKES) == 0) | (F.col(DOCKS) == 0)), [BIKES, DOCKS])
+    shuffler = Shuffler.fitted(status, "station_id")
+    rows = shuffler.shorten(status)
+    counts = near_zeros(rows, rows.where((F.col(BIKES) == 0) | (F.col(DOCKS) == 0)), [BIKES, DOCKS])
     kinds = [F.col(BIKES).alias("empty"), F.col(DOCKS).alias("full")]
-    readings = counts.unpivot(["station_id", STAMP], kinds, "kind", "available")
-    return zero_episodes(readings.where(F.col("available") >= 0), ["station_id", "kind"], "available")
+    readings = counts.unpivot(["station_id", STAMP], kinds, "kind", "available").where(F.col("available") >= 0)
+    return shuffler.restore(zero_episodes(readings, ["station_id", "kind"], "available", shuffler))
 
 
 def service_level(status: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

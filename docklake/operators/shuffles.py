@@ -77,7 +77,7 @@ class Shuffler:
             return rows
         return self._translate(rows, "_alias", "_id", F.substr(self.long_id, F.lit(len(_UNLISTED) + 1)))
 
-    def by_hash(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def by_hash(self, rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
         """Partition ahead of a grouping, window or join on ``keys``, which then needs no shuffle of its own."""
         return rows.repartition(self.tasks, *keys) if self.tasks else rows
 

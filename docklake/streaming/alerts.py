@@ -12,11 +12,15 @@ from docklake.feeds import STAMP
 from docklake.functions import clock
 from docklake.functions.clock import HOUR, MINUTE
 from docklake.operators import guards
+from docklake.operators.rows import union_all
+from docklake.operators.shuffles import Shuffler
 from docklake.operators.skew import Lookup, lookup_join, measured
 from docklake.operators.temporal import band_join
 from docklake.scratch import materialize
+from docklake.session import cores
 from docklake.sinks import DEFAULT_CATALOG, DEFAULT_SCHEMA, AppendTable, Batch, Namespace, ReplaceTable
 from docklake.streaming.runner import TEN_MINUTES, start
+from docklake.streaming.seen import NUMBER, SeenRows
 from docklake.streaming.spans import SpanTable, consecutive, days_near, with_session
 
 FEED_FAILURES_TABLE = "feed_failure_alerts"
@@ -122,7 +126,7 @@ def start_empty_alerts(
     """
     namespace = Namespace(status.sparkSession, catalog, schema)
     counts = status.where(F.col(BIKES) >= 0).select("station_id", STAMP, BIKES, clock.utc_date(STAMP).alias("utc_date"))
-    seen = AppendTable(namespace, f"{EMPTY_ALERTS_TABLE}_seen_readings", counts.schema, ["utc_date"])
+    seen = SeenRows(namespace, f"{EMPTY_ALERTS_TABLE}_seen_readings", counts.schema)
     alert_schema = T.StructType.fromDDL(
         "station_id string, empty_since timestamp, alert_at timestamp, cleared_at timestamp, last_at timestamp, "
         "last_date date"
@@ -130,30 +134,42 @@ def start_empty_alerts(
     alerts = SpanTable(namespace, EMPTY_ALERTS_TABLE, alert_schema, "empty_since")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        seen.append(rows, batch)
-        for days in consecutive(days_near(rows, STAMP, _LOOK_AHEAD)):
-            span = (F.min(STAMP).alias("changed_at"), F.max(STAMP).alias("changed_until"))
-            changed = measured(rows.where(F.col("utc_date").isin(days)).groupBy("station_id").agg(*span))
-            readings = _readings_to_review(seen.read_partitions({"utc_date": days}), changed)
+        stretches = list(consecutive(days_near(rows, STAMP, _LOOK_AHEAD)))
+        if not stretches:
+            return
+        changes = [_changed_spans(rows.where(F.col("utc_date").isin(days))) for days in stretches]
+        numbers = seen.numbers_for(union_all(changes))
+        seen.append(rows, numbers, batch)
+        for days, spans in zip(stretches, changes):
+            changed = measured(spans.join(numbers.rows, "station_id"))
+            readings = _readings_to_review(seen.read(days, numbers), changed)
             dates = alerts.dates_reaching(days)
-            stored = lookup_join(alerts.read(dates), changed, ["station_id"], "left")
-            alerts.replace(_revise_alerts(stored, readings), dates, Batch(f"{batch.writer}-{days[0]}", batch.number))
+            stored = lookup_join(alerts.read(dates), changed, ["station_id"], "left").drop(NUMBER)
+            revised = _revise_alerts(stored, readings, changed)
+            alerts.replace(revised, dates, Batch(f"{batch.writer}-{days[0]}", batch.number))
 
     return start(counts, namespace, EMPTY_ALERTS_TABLE, update, every)
 
 
+def _changed_spans(rows: DataFrame) -> DataFrame:
+    """Each station's first and last stamp. A task shuffles a row for nearly every station, so there is one per core."""
+    span = (F.min(STAMP).alias("changed_at"), F.max(STAMP).alias("changed_until"))
+    return materialize(rows.coalesce(cores(rows.sparkSession)).groupBy("station_id").agg(*span), "changes")
+
+
 def _readings_to_review(status: DataFrame, changed: Lookup) -> DataFrame:
     """Each station's readings near a zero, from shortly before its ``changed_at`` to after its ``changed_until``."""
 
     def under_review(rows: DataFrame) -> DataFrame:
         reviewed = clock.shift("changed_at", -_LOOK_BACK), clock.shift("changed_until", _LOOK_AHEAD)
-        return lookup_join(rows, changed, ["station_id"], condition=F.col(STAMP).between(*reviewed))
+        return lookup_join(rows, changed, [NUMBER], condition=F.col(STAMP).between(*reviewed)).select(*rows.columns)
 
-    readings = near_zeros(status, under_review(status.where(F.col(BIKES) == 0)), [BIKES])
-    return materialize(under_review(readings).withColumnRenamed(BIKES, "bikes"), "readings")
+    sides = status, under_review(status.where(F.col(BIKES) == 0))
+    near = near_zeros(*(side.withColumnRenamed(NUMBER, "station_id") for side in sides), [BIKES])
+    return materialize(under_review(near.withColumnsRenamed({"station_id": NUMBER, BIKES: "bikes"})), "readings")
 
 
-def _revise_alerts(stored: DataFrame, readings: DataFrame) -> DataFrame:
+def _revise_alerts(stored: DataFrame, readings: DataFrame, changed: Lookup) -> DataFrame:
     """The ``stored`` alerts, given that a station's readings changed only from ``changed_at`` to ``changed_until``."""
 
     def in_reach(start: str) -> Column:
@@ -172,23 +188,25 @@ def _revise_alerts(stored: DataFrame, readings: DataFrame) -> DataFrame:
     began_before = F.col("started_at") < F.col("changed_at")
     earlier = F.when(began_before & (F.col("started_at") <= F.col("earlier.last_at")), F.col("earlier"))
     due_at = clock.shift("started_at", EMPTY_FOR)
-    episodes = (
-        zero_episodes(readings, ["station_id", "changed_at", "changed_until"], "bikes")
+    runs = materialize(zero_episodes(readings, [NUMBER], "bikes", Shuffler.fitted(readings)), "runs")
+    alerting = (
+        lookup_join(runs, changed, [NUMBER])
         .where(in_reach("started_at") & ((F.col("last_at") >= due_at) | began_before))
         .join(continued, "station_id", "left")
         .join(going_on, "station_id", "left")
         .withColumns({"earlier": earlier, "due_at": due_at})
         .where(F.col("earlier").isNotNull() | (F.col("last_at") >= F.col("due_at")))
     )
+    episodes = materialize(alerting, "episodes")
     # Within an episode, the first reading that is due comes at most MAX_SILENCE after that moment.
-    zeros = readings.where(F.col("bikes") == 0).select("station_id", STAMP)
+    zeros = readings.where(F.col("bikes") == 0).select(NUMBER, STAMP)
     raised = (
-        band_join(zeros, episodes.select("station_id", "due_at"), "station_id", STAMP, "due_at", MAX_SILENCE)
+        band_join(zeros, episodes.select(NUMBER, "due_at"), NUMBER, STAMP, "due_at", MAX_SILENCE)
         .where(F.col(STAMP) >= F.col("due_at"))
-        .groupBy("station_id", "due_at")
+        .groupBy(NUMBER, "due_at")
         .agg(F.min(STAMP).alias("raised_at"))
     )
-    revised = episodes.join(raised, ["station_id", "due_at"], "left").select(
+    revised = episodes.join(raised, [NUMBER, "due_at"], "left").select(
         "station_id",
         F.coalesce("earlier.empty_since", "started_at").alias("empty_since"),
         F.coalesce("earlier.alert_at", "raised_at").alias("alert_at"),

@@ -15,7 +15,7 @@ from docklake.operators import shuffles, skew
 from docklake.operators.rows import rows_differing
 from docklake.operators.shuffles import Shuffler
 from docklake.plans import sql
-from docklake.session import temporary_default
+from docklake.session import cores, temporary_default
 from docklake.sinks import AppendTable, Layout, Namespace
 from docklake.sources.dataset import Dataset
 from docklake.streaming import alerts
@@ -26,6 +26,7 @@ from tests.support import (
     at,
     envelope,
     frame,
+    local_path,
     plan_of,
     poll,
     status_frame,
@@ -289,3 +290,36 @@ def test_empty_alerts_remember_every_reading_compactly(spark, town, namespace, s
     alerts.start_empty_alerts(Dataset(spark, town).history_stream(STATUS), schema=schema, every=None).awaitTermination()
     seen = namespace.read(f"{alerts.EMPTY_ALERTS_TABLE}_seen_readings")
     assert seen.count() == ROWS and codecs_of(seen) == {"ZSTD"}
+
+
+def test_empty_alerts_remember_readings_in_less_room_than_their_ids(spark, namespace, schema, tmp_path):
+    # Made-up ids of 32 random bytes each. As in the files of a very large feed, none recurs.
+    rows = status_frame(spark, [status_row(str(station), 0, 1) for station in range(ROWS)])
+    rows.withColumn("station_id", F.sha2("station_id", 256)).write.parquet(f"{tmp_path}/{STATUS.table}.parquet")
+    status = Dataset(spark, str(tmp_path)).history_stream(STATUS)
+    alerts.start_empty_alerts(status, schema=schema, every=None).awaitTermination()
+    seen = namespace.read(f"{alerts.EMPTY_ALERTS_TABLE}_seen_readings")
+    assert seen.count() == ROWS
+    assert sum(local_path(file).stat().st_size for file in seen.inputFiles()) < 16 * ROWS
+
+
+def test_empty_alerts_order_their_readings_once_and_by_number(spark, town, written_plans, monkeypatch):
+    # The few readings near a zero have to fill more than one task.
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 10)
+    checked(spark, "stream_empty_alerts", town)
+    (plan,) = (plan for plan in written_plans if "_block" in plan)
+    assert len(re.findall(r"hashpartitioning\(station_number#\d+L, FLOOR.*REPARTITION_BY_NUM", plan)) == 1
+    assert not re.search(r"hashpartitioning\(.*_block#", plan)
+
+
+def test_empty_alerts_sum_up_a_batch_of_many_splits_in_one_task_per_core(spark, town, written_plans):
+    status = Dataset(spark, town).status.repartition(3 * cores(spark)).localCheckpoint()
+    assert alerts._changed_spans(status).count() == STATIONS
+    assert re.search(rf"\) Coalesce\n.*\nArguments: {cores(spark)}\n", written_plans[-1])
+
+
+def test_outages_get_their_long_ids_back_only_once_they_are_episodes(spark, town):
+    plan = plan_of(checked(spark, "station_outage_episodes", town))
+    assert plan.index("BroadcastHashJoin") < plan.index("Window")
+    assert re.search(rf"hashpartitioning\(station_id#\d+, kind#\d+, FLOOR.*, {TASKS}\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(.*_block#", plan)

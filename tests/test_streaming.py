@@ -139,6 +139,33 @@ def test_an_alert_is_raised_continued_cleared_and_split_by_a_late_row(schema, na
         assert_same_rows(stored, [tuple(None if m is None else at(m) for m in alert) for alert in expected])
 
 
+def test_stations_keep_their_numbers_when_others_open_and_the_job_stops(schema, namespace, stream_with, monkeypatch):
+    def catch_up(rows: list[dict]) -> None:
+        alerts.start_empty_alerts(stream_with(rows), schema=schema, every=None).awaitTermination()
+
+    table, names = f"{alerts.EMPTY_ALERTS_TABLE}_seen_readings_stations", [str(name) for name in range(600)]
+    catch_up([status_row(name, 0, 0) for name in [None, *names[::2]]])
+    first = set(namespace.read(table).collect())
+    stop_after_first_write(monkeypatch, table)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        catch_up([status_row(name, 30, 0) for name in [None, *names, *names]])
+    catch_up([])
+    listed = namespace.read(table).collect()
+    assert first < set(listed) and len(listed) == len({row.station_number for row in listed}) == len(names)
+    stored = namespace.read(alerts.EMPTY_ALERTS_TABLE).select("station_id", "empty_since", "alert_at")
+    assert_same_rows(stored, [(name, at(0), at(30)) for name in names[::2]])
+
+
+def test_readings_that_were_remembered_under_their_ids_still_count(spark, schema, namespace, stream_with):
+    columns = f"station_id string, {STAMP} timestamp, num_bikes_available int, utc_date date"
+    older = frame(spark, [(name, at(0), 0, at(0).date()) for name in "ab"], columns)
+    AppendTable(namespace, f"{alerts.EMPTY_ALERTS_TABLE}_seen_readings", older.schema, ["utc_date"]).append(older)
+    status = stream_with([status_row("a", 30, 0), status_row("a", 40, 2)])
+    alerts.start_empty_alerts(status, schema=schema, every=None).awaitTermination()
+    stored = namespace.read(alerts.EMPTY_ALERTS_TABLE).select("station_id", "empty_since", "alert_at", "cleared_at")
+    assert_same_rows(stored, [("a", at(0), at(30), at(40))])
+
+
 def test_silence_is_noticed_from_the_rows_of_others_despite_a_stop(schema, namespace, stream_with, monkeypatch):
     def catch_up(**minutes: list[int]) -> DataFrame:
         status = stream_with([status_row(name, minute) for name in minutes for minute in minutes[name]])
